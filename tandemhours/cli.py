@@ -14,7 +14,7 @@ from tandemhours.jobs import queries as job_queries
 from tandemhours.jobs.backfill import backfill_months
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract
-from tandemhours.jobs.landing import Landing
+from tandemhours.jobs.landing import Landing, open_source
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import run_merge
 from tandemhours.jobs.outputs import Outputs
@@ -29,7 +29,7 @@ from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import build_session
 from tandemhours.sources.csv_files import read_csv
 from tandemhours.sources.pull_files import list_files, read_lines
-from tandemhours.sources.tables import Database, Tables, folder_tables
+from tandemhours.sources.tables import Database, Tables
 from tandemhours.streaming import queries as stream_queries
 from tandemhours.streaming.high_hours import HighHoursAlerts
 from tandemhours.streaming.ingest import SessionIngest
@@ -38,6 +38,7 @@ from tandemhours.streaming.overlap import OverlapMatcher
 from tandemhours.streaming.report import LiveReport
 from tandemhours.streaming.revisions import RevisionUpsert
 from tandemhours.streaming.work_blocks import WorkBlocks
+from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -126,15 +127,26 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables and write its result to a new Parquet folder."""
-    QUERIES[args.name](spark, args.input).write.parquet(args.output)
+    with scratch_scope():
+        QUERIES[args.name](spark, args.input).write.parquet(args.output)
+
+
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show where the current report's sheets are, and how the latest runs ended."""
+    outputs = _outputs(spark, args)
+    run_date = outputs.reports.current_date()
+    print(f"Current report: {run_date}")
+    print(f"Sheets: {outputs.reports.sheets.location(run_date) or 'none'}")
+    if outputs.folder.exists("runs"):
+        outputs.runs().orderBy("started_at", ascending=False).show(truncate=False)
 
 
 def _source(spark: SparkSession, args: Namespace) -> Tables:
-    if args.source == "database":
+    source = args.source
+    if source == "database":
         relations = dict(pair.split("=", 1) for pair in args.relation)
-        return Database.from_environment(relations=relations).tables(spark)
-    landing = Landing(spark, args.source)
-    return landing.tables() if landing.exists() else folder_tables(spark, args.source)
+        source = Database.from_environment(relations=relations)
+    return open_source(spark, source)
 
 
 def _outputs(spark: SparkSession, args: Namespace) -> Outputs:
@@ -149,9 +161,9 @@ _ARGUMENTS = {
         action="append", default=[], metavar="TABLE=NAME", help="the database's name for a table"
     ),
     "--input": dict(required=True, help="the file or folder to read"),
-    "--output": dict(required=True, help="the folder to write to"),
+    "--output": dict(required=True, help="the folder of the results"),
     "--shared-folder": dict(help="a second folder that gets a copy of the report"),
-    "--rules": dict(type=Rules.from_file, help="a TOML file of rules that differ from the defaults"),
+    "--rules": dict(type=Rules.from_file, help="a TOML file that overrides the default rules"),
     "--run-date": dict(type=as_date, help="the run day (default: today)"),
     "--start-date": dict(type=as_date, help="cover the days from this one through the run day"),
     "--end-date": dict(type=as_date, help="stop before this day"),
@@ -195,6 +207,7 @@ _COMMANDS = {
         "--max-files",
     ),
     query: ("name", "--input", "--output"),
+    status: ("--output",),
 }
 
 
@@ -207,7 +220,9 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
-        command.set_defaults(run=run, run_date=date.today(), rules=DEFAULT_RULES, shared_folder=None)
+        command.set_defaults(
+            run=run, run_date=date.today(), rules=DEFAULT_RULES, shared_folder=None
+        )
     return parser
 
 

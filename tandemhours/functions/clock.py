@@ -25,7 +25,8 @@ def midnight(day: date | str) -> Column:
 
 def minute_number(time: ColumnOrName) -> Column:
     """The number of the clock minute in which ``time`` lies."""
-    return (as_column(time) - midnight(_ORIGIN)).cast("interval minute").cast("bigint")
+    days = _day_number(day_of(time)).cast("bigint")
+    return days * MINUTES_PER_DAY + F.hour(time) * MINUTES_PER_HOUR + F.minute(time)
 
 
 def minute_start(number: ColumnOrName) -> Column:
@@ -63,8 +64,12 @@ def business_days_after(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.greatest(_business_days_through(end) - _business_days_through(start), F.lit(0))
 
 
+def _day_number(day: ColumnOrName) -> Column:
+    return F.datediff(day, F.expr(f"DATE '{_ORIGIN}'"))
+
+
 def _business_days_through(day: ColumnOrName) -> Column:
-    elapsed = F.datediff(day, F.expr(f"DATE '{_ORIGIN}'"))
+    elapsed = _day_number(day)
     return F.floor(elapsed / 7) * 5 + F.least(elapsed % 7 + 1, F.lit(5))
 
 

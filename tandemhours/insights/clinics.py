@@ -111,9 +111,9 @@ def streaks_in_red(
     red_so_far = F.row_number().over(Window.partitionBy("direct_provider_id").orderBy("run_no"))
     return (
         reports.where(percent_band("total_supervision_percent", rules) == "red")
-        .select("direct_provider_id", "run_date")
-        .distinct()
         .join(F.broadcast(run_calendar(runs)), "run_date")
+        .groupBy("direct_provider_id", "run_no")
+        .agg(F.max("run_date").alias("run_date"), F.max("next_run_date").alias("next_run_date"))
         .withColumn("streak", F.col("run_no") - red_so_far)
         .groupBy("direct_provider_id", "streak")
         .agg(

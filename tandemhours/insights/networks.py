@@ -47,7 +47,8 @@ def chains_of_supervision(entries: DataFrame, clients: DataFrame, staff: DataFra
     ``hops`` is 0 for an analyst, and null for someone whom no analyst reaches.
     """
     links = of_role(entries, *CLIENT_ROLES).select(*_LINK).distinct()
-    providers = materialize(billing_providers(with_client(links, clients, "left_semi")).toDF("node"))
+    known_links = with_client(links, clients, "left_semi")
+    providers = billing_providers(known_links).toDF("node")
     analysts = staff.where("analyst_rows > 0").selectExpr("contact_id AS node")
     edges = known_overlap(
         entries,

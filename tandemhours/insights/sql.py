@@ -86,7 +86,8 @@ FROM (
 
 MONTH_TO_DATE_SERIES_SQL = f"""
 WITH amounts AS (
-    SELECT provider_contact_id, service_end_time::DATE AS day, entry_role AS kind, entry_minutes AS n
+    SELECT provider_contact_id, service_end_time::DATE AS day, entry_role AS kind,
+        entry_minutes AS n
     FROM ({steps.QUARTER_ENTRIES_SQL})
     WHERE entry_role = 'meeting'
         OR entry_role = 'direct' AND client_contact_id IN (SELECT client_id FROM therapy_clients)
@@ -185,7 +186,9 @@ SELECT direct_provider_id, min(run_date) AS first_run_date, max(run_date) AS las
 FROM (
     SELECT DISTINCT direct_provider_id, run_date,
         run_no - dense_rank() OVER (PARTITION BY direct_provider_id ORDER BY run_date) AS island
-    FROM (SELECT *, dense_rank() OVER (ORDER BY run_date) AS run_no FROM ({steps.SAVED_REPORTS_SQL}))
+    FROM (
+        SELECT *, dense_rank() OVER (ORDER BY run_date) AS run_no FROM ({steps.SAVED_REPORTS_SQL})
+    )
     WHERE total_supervision_percent <= 5
 )
 GROUP BY direct_provider_id, island HAVING run_count >= 3
@@ -251,7 +254,8 @@ FROM teams JOIN (
 """
 
 SUPERVISION_CHAINS_SQL = f"""
-WITH RECURSIVE links AS (SELECT DISTINCT supervisor_provider_id, direct_provider_id FROM ({_PAIRS})),
+WITH RECURSIVE
+links AS (SELECT DISTINCT supervisor_provider_id, direct_provider_id FROM ({_PAIRS})),
 reached (provider_contact_id, hops, analyst_id) USING KEY (provider_contact_id) AS (
     SELECT contact_id, 0::BIGINT, contact_id FROM ({steps.STAFF_SQL}) WHERE analyst_rows > 0
     UNION ALL

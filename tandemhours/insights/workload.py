@@ -91,7 +91,9 @@ def caseloads(entries: DataFrame, clients: DataFrame) -> DataFrame:
     return (
         known_overlap(entries, clients, month, "supervisor_provider_id", provider)
         .where(f"supervisor_provider_id != {provider}")
-        .groupingSets([[*supervisor, provider], [*supervisor, client]], *supervisor, provider, client)
+        .groupingSets(
+            [[*supervisor, provider], [*supervisor, client]], *supervisor, provider, client
+        )
         .agg(F.sum("overlap_minutes").alias("minutes"))
         .groupBy(*supervisor)
         .agg(

@@ -10,14 +10,17 @@ from tandemhours.plans.detail import DETAIL_ORDER, hours_detail
 from tandemhours.plans.entries import ALL_ROLES, select_entries
 from tandemhours.plans.meetings import meeting_hours
 from tandemhours.plans.runs import dated
+from tandemhours.session import together
 from tandemhours.sources.pull_files import latest_pull_date
 from tandemhours.sources.tables import Tables
+from tandemhours.workspace import scratch_scope
 
 
 def save_detail(entries: DataFrame, tables: Tables, outputs: Outputs, run_date: date) -> int:
     """Save the hours detail of labelled entries for a run day. Returns its number of rows."""
-    detail = dated(hours_detail(entries, tables, outputs.rules), run_date)
-    return outputs.detail.write(detail, [run_date], order=DETAIL_ORDER).metrics["rows"]
+    with scratch_scope():
+        detail = dated(hours_detail(entries, tables, outputs.rules), run_date)
+        return outputs.detail.write(detail, [run_date], order=DETAIL_ORDER).metrics["rows"]
 
 
 def save_meetings(entries: DataFrame, outputs: Outputs, run_date: date) -> int:
@@ -29,8 +32,11 @@ def save_meetings(entries: DataFrame, outputs: Outputs, run_date: date) -> int:
 def extract(tables: Tables, outputs: Outputs, period: Period, run: RunRecord) -> None:
     """Save both pulls of a period as part of ``run``."""
     entries = select_entries(tables, ALL_ROLES, period, outputs.rules)
-    run.row_counts["detail"] = save_detail(entries, tables, outputs, run.run_date)
-    run.row_counts["meetings"] = save_meetings(entries, outputs, run.run_date)
+    run.row_counts["detail"], run.row_counts["meetings"] = together(
+        outputs.spark,
+        lambda: save_detail(entries, tables, outputs, run.run_date),
+        lambda: save_meetings(entries, outputs, run.run_date),
+    )
 
 
 def last_pull_date(outputs: Outputs, raw_files: DataFrame | None = None) -> date | None:

@@ -1,6 +1,6 @@
 """A complete copy of the source tables, so that the report jobs spare the billing database."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tandemhours import schemas
 from tandemhours.files import Folder
 from tandemhours.plans.entries import with_end_month
+from tandemhours.session import together
 from tandemhours.sinks.table import StoredTable
-from tandemhours.sources.tables import CheckedTables, Tables
+from tandemhours.sources.tables import CheckedTables, Database, Tables, folder_tables
 
 
 class Landing:
@@ -26,8 +27,8 @@ class Landing:
         """
         tables = {name: source[name] for name in schemas.REPORT_SOURCES}
         tables["billing_entries"] = with_end_month(tables["billing_entries"])
-        drafts = [self._table(name).stage(rows) for name, rows in tables.items()]
-        for draft in drafts:
+        copies = (partial(self._table(name).stage, rows) for name, rows in tables.items())
+        for draft in together(self._spark, *copies):
             draft.commit()
 
     def exists(self) -> bool:
@@ -43,6 +44,14 @@ class Landing:
         return StoredTable(self._spark, self._folder / name, partition_by)
 
 
+def open_source(spark: SparkSession, source: str | Database) -> Tables:
+    """The tables of a database, of a landed copy, or of a plain folder of Parquet tables."""
+    if isinstance(source, Database):
+        return source.tables(spark)
+    landing = Landing(spark, source)
+    return landing.tables() if landing.exists() else folder_tables(spark, source)
+
+
 def profile_sources(tables: Tables) -> DataFrame:
     """Rows, nulls and exact distinct values of each source column, for checking a copy."""
     values = reduce(DataFrame.union, (_values(tables[n], n) for n in schemas.REPORT_SOURCES))
@@ -61,7 +70,7 @@ def profile_sources(tables: Tables) -> DataFrame:
 def _values(table: DataFrame, name: str) -> DataFrame:
     """A row per cell. An added row of weight 0 keeps the columns of an empty table in view."""
     columns = schemas.TABLES[name].names
-    blank = table.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS weight")
+    blank = table.sparkSession.range(1, numPartitions=1).selectExpr("0 AS weight")
     cells = ", ".join(f"'{column}', string({column})" for column in columns)
     return (
         table.withColumn("weight", F.lit(1))

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tandemhours import schemas
-from tandemhours.errors import MissingInputError
 from tandemhours.jobs.outputs import Outputs, RunRecord
 from tandemhours.periods import as_date
 from tandemhours.plans.report import compliance_report
@@ -64,10 +63,12 @@ def merge_runs(
     return outputs.reports.read(run_dates)
 
 
-def newest_report(summaries: DataFrame, meetings: DataFrame) -> tuple[DataFrame, date]:
-    """The report of the last run among the summaries, and its date."""
-    run_dates = partition_values(summaries, "run_date")
-    if not run_dates:
-        raise MissingInputError("There is no saved summary to report on")
-    run_date = as_date(run_dates[-1])
+def newest_report(
+    summaries: DataFrame, meetings: DataFrame, if_none: date
+) -> tuple[DataFrame, date]:
+    """The report of the last run among the summaries, and its date.
+
+    Without any run, the report is empty and dated ``if_none``.
+    """
+    run_date = as_date(max(partition_values(summaries, "run_date"), default=if_none))
     return compliance_report(summaries.where(summaries.run_date == run_date), meetings), run_date

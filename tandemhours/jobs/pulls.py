@@ -44,10 +44,9 @@ def replay_pulls(lines: DataFrame, meetings: DataFrame, outputs: Outputs) -> Dat
     """
     with scratch_scope():
         pulls = parse_pulls(lines)
-        # One row per calendar day.
-        is_typed = dict(
-            pulls.files.where("is_accepted").groupBy("run_date").agg(F.max("has_row_type")).collect()
-        )
+        # This brings back one row per calendar day.
+        days = pulls.files.where("is_accepted").groupBy("run_date").agg(F.max("has_row_type"))
+        is_typed = dict(days.collect())
         detail = pulls.rows
         if untyped := sorted(day for day, typed in is_typed.items() if not typed):
             log.warning("%d pulls have no row_type; overlap hours may count twice", len(untyped))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tandemhours.jobs.backfill import backfill_months
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract, save_detail, save_meetings
-from tandemhours.jobs.landing import Landing, profile_sources
+from tandemhours.jobs.landing import Landing, open_source, profile_sources
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import merge_runs, newest_report
 from tandemhours.jobs.outputs import Outputs
@@ -22,7 +22,7 @@ from tandemhours.plans.entries import CLIENT_ROLES, select_entries
 from tandemhours.plans.report import with_bands
 from tandemhours.rules import MEETING
 from tandemhours.sinks.sheets import Sheets
-from tandemhours.sources.tables import folder_tables
+from tandemhours.sources.tables import Database, folder_tables
 from tandemhours.workspace import output_folder
 
 
@@ -52,11 +52,11 @@ def report_from_start_date(
 
 
 def extract_source_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: str | Database, output_dir: str | None = None
 ) -> DataFrame:
     """Land a copy of the source tables, and count its rows, nulls and distinct values."""
     landing = Landing(spark, output_folder(spark, output_dir))
-    landing.land(folder_tables(spark, data_dir))
+    landing.land(open_source(spark, source))
     return profile_sources(landing.tables())
 
 
@@ -169,5 +169,6 @@ def export_report_by_clinic(
 ) -> DataFrame:
     """The newest report as written to a sheet per clinic, least supervised providers first."""
     tables = folder_tables(spark, data_dir)
-    report, run_date = newest_report(tables["summary_archive"], tables["meeting_pulls"])
+    summaries, meetings = tables["summary_archive"], tables["meeting_pulls"]
+    report, run_date = newest_report(summaries, meetings, if_none=DEFAULT_RUN_DATE)
     return Sheets(spark, output_folder(spark, output_dir)).write(report, run_date)

@@ -10,7 +10,9 @@ CASE WHEN total_supervision_percent >= 10 THEN 'green'
 if(bacb_supervision_codes_occurred = 'Yes', 'green', 'red') AS meeting_band
 """
 
-DAILY_REPORT_SQL = f"SELECT *, {_BANDS} FROM ({steps.whole_report(steps.MONTH_TO_DATE_ENTRIES_SQL)})"
+DAILY_REPORT_SQL = f"""
+SELECT *, {_BANDS} FROM ({steps.whole_report(steps.MONTH_TO_DATE_ENTRIES_SQL)})
+"""
 
 QUARTER_REPORT_SQL = steps.whole_report(steps.QUARTER_ENTRIES_SQL)
 
@@ -55,7 +57,8 @@ SELECT DISTINCT * FROM location_mapping WHERE location_id IS NOT NULL AND locati
 
 _PULL_FILES = rf"""
 SELECT *,
-    try_cast(regexp_extract(file_name, '^detail_(\d{{4}}-\d\d-\d\d).*\.csv$', 1) AS DATE) AS run_date,
+    try_cast(regexp_extract(file_name, '^detail_(\d{{4}}-\d\d-\d\d).*\.csv$', 1) AS DATE)
+        AS run_date,
     CASE line_text WHEN '{",".join(schemas.DETAIL.names)}' THEN 13
         WHEN '{",".join(schemas.DETAIL.names[:-1])}' THEN 12 END AS width,
     CASE WHEN run_date IS NULL THEN 'file_name' WHEN width IS NULL THEN 'header' END AS reason

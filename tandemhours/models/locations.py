@@ -35,7 +35,8 @@ def predict_locations(training: DataFrame, sessions: DataFrame) -> DataFrame:
         usual = _usual_location(visits, keys, quorum).withColumnRenamed("location", guess)
         guessed = guessed.join(splittable(usual), keys, "left")
     overall = _usual_location(visits, [], 1).scalar()
-    return guessed.select(*sessions.columns, F.coalesce(*guesses, overall).alias("predicted_location"))
+    prediction = F.coalesce(*guesses, overall)
+    return guessed.select(*sessions.columns, prediction.alias("predicted_location"))
 
 
 def _usual_location(visits: DataFrame, keys: list[str], quorum: int) -> DataFrame:

@@ -44,7 +44,7 @@ def provider_work_segments(spark: SparkSession, data_dir: str, segments: int = 4
 def impute_service_location(
     spark: SparkSession, data_dir: str, start_date: date = DEFAULT_MONTH
 ) -> DataFrame:
-    """The likely location of each direct session from ``start_date`` on, learnt from earlier ones."""
+    """The likely location of each direct session from a date on, learnt from earlier ones."""
     sessions = select_entries(folder_tables(spark, data_dir), [DIRECT]).where(
         "client_contact_id IS NOT NULL"
     )

@@ -48,7 +48,8 @@ def _provider_months(entries: DataFrame) -> DataFrame:
     """The features and outcome of each provider's months, both views counted in one pass."""
     is_early = day_of("service_end_time") < month_of(minute_start("hour")) + EARLY_DAYS
     views = F.when(is_early, F.lit(["early", "final"])).otherwise(F.lit(["final"]))
-    shares = supervised_share(client_minutes(entries).withColumn("view", F.explode(views)), ["view"])
+    minutes = client_minutes(entries).withColumn("view", F.explode(views))
+    shares = supervised_share(minutes, per=["view"])
     return (
         shares.groupBy("month_start", "provider_contact_id")
         .agg(

@@ -56,7 +56,7 @@ def work_profiles(entries: DataFrame) -> DataFrame:
 
 
 def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
-    """Add a ``segment_id`` from 0. No segment is empty, unless there are too few distinct points."""
+    """Add a ``segment_id`` from 0. No segment is empty, given enough distinct points."""
     points, count = materialize_counted(profiles)
     if not count:
         return points.withColumn("segment_id", F.lit(0))

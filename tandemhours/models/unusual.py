@@ -47,7 +47,7 @@ def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> D
         rows = _with_company(rows, traits, party)
 
     surprises = [f"{trait}_surprise" for trait in _TRAITS]
-    reasons = ", ".join(f"struct({trait}_surprise AS bits, '{trait}' AS trait)" for trait in _TRAITS)
+    reasons = ", ".join(f"struct({name}_surprise AS bits, '{name}' AS trait)" for name in _TRAITS)
     scores = materialize(
         rows.selectExpr("billing_entry_id", *_PEOPLE, *map(_surprise, _TRAITS)).selectExpr(
             "*",

@@ -20,7 +20,7 @@ def cells_touched(start: Column, end: Column, width: int) -> Column:
 
 
 def minute_masks(spans: DataFrame) -> DataFrame:
-    """A row per span and clock hour: ``hour`` is its first minute, ``mask`` has a bit per minute."""
+    """A row per span and clock hour: ``hour`` is its first minute, ``mask`` a bit per minute."""
     hours = cells_touched(F.col("start_minute"), F.col("end_minute"), MINUTES_PER_HOUR)
     mask = F.expr(
         f"shiftleft(1L, int(least(end_minute - hour, {MINUTES_PER_HOUR})))"

@@ -76,7 +76,8 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     least ``origin`` at that distance.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    frontier, found = materialize_counted(origins.selectExpr("node", "0L AS hops", "node AS origin"))
+    start = origins.selectExpr("node", "0L AS hops", "node AS origin")
+    frontier, found = materialize_counted(start)
     reached, depth = frontier, 0
     while found:
         depth += 1

@@ -52,15 +52,14 @@ def interval_join(
     crowded = find_hot_keys(census, keys, limit)
 
     left, right = (side.where("start_minute < end_minute") for side in (left, right))
-    if crowded is None:
-        pairs = _with_bounds(left, "left").join(_with_bounds(right, "right"), list(keys))
-    else:
-        pairs = (
-            _with_bounds(_with_cells(left, crowded, is_left=True), "left")
-            .join(_with_bounds(_with_cells(right, crowded, is_left=False), "right"), [*keys, *_CELL])
-            # Spans that start together meet twice, each start in the other's tile.
-            .where("_width = 0 OR _left_is_later = (_left_start > _right_start)")
-        )
+    if crowded is not None:
+        left = _with_cells(left, crowded, is_left=True)
+        right = _with_cells(right, crowded, is_left=False)
+        keys = [*keys, *_CELL]
+    pairs = _with_bounds(left, "left").join(_with_bounds(right, "right"), list(keys))
+    if crowded is not None:
+        # Spans that start together meet twice, each start in the other's tile.
+        pairs = pairs.where("_width = 0 OR _left_is_later = (_left_start > _right_start)")
     shared = F.least("_left_end", "_right_end") - F.greatest("_left_start", "_right_start")
     return (
         pairs.withColumn("overlap_minutes", shared)

@@ -1,8 +1,9 @@
 """Window functions over ordered groups of any size.
 
 Spark runs a window's partition in one task. That is fine for ordinary groups, and they take that
-path. A hot group is cut by range into slices. Each slice runs the window on its own, and a table
-with one row per slice hands over what the slices need to know of each other.
+path. A hot group, one that outweighs an average task, is cut by range into slices. Each slice runs
+the window on its own, and a table with one row per slice hands over what the slices need to know of
+each other.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from tandemhours.operators.skew import find_hot_keys
 from tandemhours.workspace import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.tandemhours.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
+DEFAULT_HOT_GROUP_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -78,19 +79,33 @@ def scan_groups(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     scans: dict[str, Scan],
+    *,
     census: DataFrame | None = None,
+    has_ties: bool = False,
 ) -> DataFrame:
     """Add a column for each of ``scans``, taken per key in ascending ``order``.
 
     Hot groups are counted at once, in ``census`` if that is given. Pass rows that have the same
-    hot keys but are cheaper to compute.
+    hot keys but are cheaper to compute. Set ``has_ties`` unless the order is unique in a group, so
+    that a long run of equal rows can be sliced too.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    hot = find_hot_keys(rows if census is None else census, keys, limit)
+    settings = rows.sparkSession.conf
+    hot = find_hot_keys(
+        rows if census is None else census,
+        keys,
+        more_than=int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))),
+        share=1 / int(settings.get("spark.sql.shuffle.partitions")),
+    )
     if hot is None:
         return _scan_whole(rows, keys, order, scans)
     ordinary = _scan_whole(rows.where(~hot), keys, order, scans)
-    return ordinary.unionByName(_scan_sliced(rows.where(hot), keys, order, scans))
+    crowd = rows.where(hot)
+    if has_ties:
+        # Sorting first makes a task that is run again give each row the same number.
+        in_order = crowd.sortWithinPartitions(*(f"`{name}`" for name in rows.columns))
+        crowd = in_order.withColumn("_tie", F.monotonically_increasing_id())
+        order = [*order, "_tie"]
+    return ordinary.unionByName(_scan_sliced(crowd, keys, order, scans).drop("_tie"))
 
 
 def _scan_whole(
@@ -117,7 +132,7 @@ def _scan_sliced(
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
         .select(
             "_slice",
-            *(scan.across(F.col(name), slices).alias(carried[name]) for name, scan in scans.items()),
+            *(scans[name].across(F.col(name), slices).alias(carried[name]) for name in scans),
         )
         .dropna(how="all", subset=list(carried.values()))
     )

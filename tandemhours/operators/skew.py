@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 10_000
+MAX_BROADCAST_ROWS = 500_000
+SALT_WAYS = 16
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> Column | None:
-    """A condition that holds for every key with more than ``more_than`` rows, or None if none has.
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], more_than: int, share: float = 0
+) -> Column | None:
+    """A condition that holds for every hot key, or None if there is none.
+
+    A key is hot if it has more than ``more_than`` rows and more than ``share`` of all rows.
 
     This runs one job, which reads only the key columns and counts before it shuffles. The
     condition is a list of hashes, so testing it needs no join on the very keys that are skewed.
@@ -18,14 +23,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> Colum
     therefore treat hot keys in a way that is also right for ordinary ones.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sizes = rows.groupBy(F.expr(key_hash).alias("key_hash")).count()
-    hot = sizes.where(f"count > {more_than}").take(MAX_LISTED_HOT_KEYS + 1)
-    if not hot:
+    # The rollup adds the total as a row without a hash, which sorts first.
+    largest = (
+        rows.selectExpr(f"{key_hash} AS key_hash")
+        .rollup("key_hash")
+        .count()
+        .where(f"count > {more_than}")
+        .orderBy(F.desc("count"), "key_hash")
+        .take(MAX_LISTED_HOT_KEYS + 2)
+    )
+    hashes = [f"{value}L" for value, size in largest[1:] if size > share * largest[0]["count"]]
+    if not hashes:
         return None
-    if len(hot) > MAX_LISTED_HOT_KEYS:
+    if len(hashes) > MAX_LISTED_HOT_KEYS:
         return F.lit(True)
-    hashes = sorted(row.key_hash for row in hot)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return F.expr(f"{key_hash} IN ({', '.join(hashes)})")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -33,8 +45,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A longer one is returned as it is and takes part in an ordinary shuffled join.
     """
-    is_small = len(lookup.select().take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS
-    return F.broadcast(lookup) if is_small else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return lookup.count() <= MAX_BROADCAST_ROWS
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -45,3 +60,29 @@ def splittable(lookup: DataFrame) -> DataFrame:
     key would stay in one task. Giving up that partitioning costs one shuffle of the small side.
     """
     return lookup.hint("rebalance")
+
+
+def left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join on an id that is often null.
+
+    A plain join would send all rows without an id to one task, only to match nothing there. Here
+    they are scattered by their content.
+    """
+    scattered = F.coalesce(key, F.xxhash64(*rows.columns))
+    matches = (scattered == F.col("_lookup_key")) & F.isnotnull(key)
+    renamed = lookup.withColumnRenamed(key, "_lookup_key")
+    return rows.join(renamed, matches, "left").drop("_lookup_key")
+
+
+def salted_semi_join(rows: DataFrame, known: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Keep the rows whose key is among the ``known`` ones, without help from adaptive execution.
+
+    Stateful streams run without it. If there are too many keys to broadcast, each key's rows are
+    spread over several tasks by the column ``spread_by``, and the key is sent to all of these.
+    """
+    keys = known.select(key)
+    if _is_small(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALT_WAYS)))
+    copies = keys.withColumn("_salt", F.explode(F.lit(list(range(SALT_WAYS)))))
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left_semi").drop("_salt")

@@ -16,7 +16,8 @@ def group_with_subtotals(
     kept = [(first, second), (first, "NULL"), ("NULL", second), ("NULL", "NULL")]
     groups = ", ".join(f"'{level}', {a}, {b}" for level, (a, b) in zip(levels, kept, strict=True))
     measures = [name for name in rows.columns if name not in (first, second)]
-    grand_total = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(levels[-1]).alias("rollup_level"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    grand_total = one_row.select(F.lit(levels[-1]).alias("rollup_level"))
     return (
         rows.selectExpr(f"stack(4, {groups}) AS (rollup_level, {first}, {second})", *measures)
         .unionByName(grand_total, allowMissingColumns=True)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tandemhours import schemas
 from tandemhours.functions.clock import MINUTES_PER_HOUR
 from tandemhours.functions.hours import hours_or_zero, to_hours
-from tandemhours.plans.entries import entry_minutes, of_role, with_client, with_default_location
+from tandemhours.operators.skew import left_lookup
+from tandemhours.plans.entries import entry_minutes, of_role, with_client
 from tandemhours.plans.overlap import (
     PAIR_KEY,
     SIDE_NAMES,
@@ -33,12 +34,12 @@ from tandemhours.rules import (
     DIRECT,
     DIRECT_ONLY_ROW,
     OVERLAP_ROW,
-    SUPERVISION,
     SUPERVISION_ONLY_ROW,
     Rules,
 )
 from tandemhours.schemas import HOURS
 from tandemhours.sources.tables import Tables
+from tandemhours.workspace import materialize
 
 # The order of saved detail files. Nulls come first.
 DETAIL_ORDER = (
@@ -59,38 +60,27 @@ _ACCOUNTS = {
 }
 
 
-def billed_time(entries: DataFrame, role: str, per: Sequence[str] = ()) -> DataFrame:
-    """The postings of one role's billed ``minutes``.
-
-    A direct session that was billed twice is posted once, a supervision session twice.
-    """
-    if role == DIRECT:
-        rows, row_type = distinct_sessions(entries, per), DIRECT_ONLY_ROW
-    else:
-        rows, row_type = with_default_location(entries), SUPERVISION_ONLY_ROW
-    return (
-        of_role(rows, role)
-        .withColumns({"row_type": F.lit(row_type), "minutes": entry_minutes()})
-        .withColumnsRenamed(SIDE_NAMES[role])
-        .select(*per, "client_contact_id", "row_type", *_ACCOUNTS[row_type], "minutes")
-    )
-
-
 def billed_totals(entries: DataFrame, clients: DataFrame, role: str) -> DataFrame:
     """One role's ``total_minutes`` per known client, person and location, before any weight."""
-    postings = billed_time(entries, role).drop("row_type")
-    account = [name for name in postings.columns if name != "minutes"]
-    totals = postings.groupBy(*account).agg(F.sum("minutes").alias("total_minutes"))
+    account = _ACCOUNTS[DIRECT_ONLY_ROW if role == DIRECT else SUPERVISION_ONLY_ROW]
+    totals = (
+        _billed_postings(distinct_sessions(of_role(entries, role)))
+        .groupBy("client_contact_id", *account)
+        .agg(F.sum("minutes").alias("total_minutes"))
+    )
     return with_client(totals, clients, "left_semi")
 
 
 def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """A row per account, with its billed ``total_minutes`` and the ``overlap_hours`` against it."""
-    overlap = in_hours(total_overlap(overlapping_sessions(entries, per), *per, *PAIR_KEY))
+    """A row per account, with its billed ``total_minutes`` and the ``overlap_hours`` against it.
+
+    The entries are read once, so all postings see the same state even of a live database.
+    """
+    sessions = materialize(distinct_sessions(entries, per))
+    overlap = in_hours(total_overlap(overlapping_sessions(sessions, per), *per, *PAIR_KEY))
     return (
         _overlap_postings(overlap, per)
-        .unionByName(billed_time(entries, DIRECT, per), allowMissingColumns=True)
-        .unionByName(billed_time(entries, SUPERVISION, per), allowMissingColumns=True)
+        .unionByName(_billed_postings(sessions, per), allowMissingColumns=True)
         .groupBy(*per, "client_contact_id", "row_type", *PAIR_KEY)
         .agg(
             F.sum("minutes").alias("total_minutes"),
@@ -99,6 +89,23 @@ def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _billed_postings(sessions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """A direct session that was billed twice is posted once, a supervision session twice."""
+    role = F.col("entry_role")
+    is_direct = role == DIRECT
+    return sessions.select(
+        *per,
+        "client_contact_id",
+        F.when(is_direct, DIRECT_ONLY_ROW).otherwise(SUPERVISION_ONLY_ROW).alias("row_type"),
+        *(
+            F.when(role == side, F.col(column)).alias(names[column])
+            for side, names in SIDE_NAMES.items()
+            for column in ("provider_contact_id", "service_location_name")
+        ),
+        (entry_minutes() * F.when(is_direct, 1).otherwise(F.col("copies"))).alias("minutes"),
+    )
+
+
 def _overlap_postings(overlap: DataFrame, per: Sequence[str]) -> DataFrame:
     accounts = ", ".join(
         ", ".join([f"'{row_type}'", *(name if name in key else "NULL" for name in PAIR_KEY)])
@@ -133,12 +140,16 @@ def _with_residual(accounts: DataFrame) -> DataFrame:
 def _residuals(accounts: DataFrame, clients: DataFrame, row_type: str) -> DataFrame:
     known = with_client(accounts.where(F.col("row_type") == row_type), clients, "left_semi")
     return _with_residual(known).select(
-        "client_contact_id", *_ACCOUNTS[row_type], "total_minutes", "overlap_hours", "residual_hours"
+        "client_contact_id",
+        *_ACCOUNTS[row_type],
+        "total_minutes",
+        "overlap_hours",
+        "residual_hours",
     )
 
 
 def direct_residuals(accounts: DataFrame, clients: DataFrame, staff: DataFrame) -> DataFrame:
-    """Direct hours left without supervision. Overlap that was counted twice can make them negative."""
+    """Direct hours left without supervision. Overlap that counts twice can make them negative."""
     return _residuals(apply_weights(accounts, staff), clients, DIRECT_ONLY_ROW)
 
 
@@ -162,18 +173,14 @@ def hours_detail(
         "first_name AS supervisor_first_name",
         "last_name AS supervisor_last_name",
     )
-    named = (
-        _with_residual(accounts)
-        .where(hours > 0)
-        .join(supervisors, "supervisor_provider_id", "left")
-        .withColumns(
-            {
-                "direct_first_name": F.col("first_name"),
-                "direct_last_name": F.col("last_name"),
-                "direct_hours": hours_or_zero(F.when(row_type != SUPERVISION_ONLY_ROW, hours)),
-                "supervision_hours": hours_or_zero(F.when(row_type != DIRECT_ONLY_ROW, hours)),
-            }
-        )
+    positive = _with_residual(accounts).where(hours > 0)
+    named = left_lookup(positive, supervisors, "supervisor_provider_id").withColumns(
+        {
+            "direct_first_name": F.col("first_name"),
+            "direct_last_name": F.col("last_name"),
+            "direct_hours": hours_or_zero(F.when(row_type != SUPERVISION_ONLY_ROW, hours)),
+            "supervision_hours": hours_or_zero(F.when(row_type != DIRECT_ONLY_ROW, hours)),
+        }
     )
     # The detail shows supervisors by name only. Overlap rows that thereby become equal merge;
     # supervision-only rows stay apart.

@@ -15,7 +15,6 @@ from tandemhours.functions.clock import (
     month_of,
 )
 from tandemhours.functions.text import matches_any
-from tandemhours.operators.skew import broadcast_if_small
 from tandemhours.periods import Period
 from tandemhours.rules import DEFAULT_RULES, DIRECT, MEETING, SUPERVISION, UNKNOWN_LOCATION, Rules
 from tandemhours.schemas import END_MONTH
@@ -24,6 +23,8 @@ from tandemhours.sources.tables import Tables
 CLIENT_ROLES = (DIRECT, SUPERVISION)
 ALL_ROLES = (DIRECT, SUPERVISION, MEETING)
 
+MAX_LISTED_CODES = 1_000
+
 
 def code_role(rules: Rules = DEFAULT_RULES) -> Column:
     """The role of ``service_code``; null for a code that does not reach the report."""
@@ -39,11 +40,24 @@ def code_role(rules: Rules = DEFAULT_RULES) -> Column:
 def with_role(
     entries: DataFrame, codes: DataFrame, roles: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Keep the entries whose code has one of ``roles``, and add it as ``entry_role``."""
-    wanted = codes.select("service_code_id", code_role(rules).alias("entry_role")).where(
-        F.col("entry_role").isin(*roles)
-    )
-    return entries.join(broadcast_if_small(wanted), "service_code_id")
+    """Keep the entries whose code has one of ``roles``, and add it as ``entry_role``.
+
+    Normally only a handful of codes qualify. They are then spelled out as a filter, which reaches
+    the file or database scan and saves a join on the most skewed column of the table.
+    """
+    labelled = codes.select("service_code_id", code_role(rules).alias("entry_role"))
+    wanted = of_role(labelled, *roles)
+    listed = wanted.take(MAX_LISTED_CODES + 1)
+    if len(listed) > MAX_LISTED_CODES:
+        return entries.join(wanted, "service_code_id").select(*entries.columns, "entry_role")
+
+    def has_role(*names: str) -> Column:
+        return F.col("service_code_id").isin(sorted(id_ for id_, role in listed if role in names))
+
+    role = F.when(has_role(roles[0]), roles[0])
+    for name in roles[1:]:
+        role = role.when(has_role(name), name)
+    return entries.where(has_role(*roles)).withColumn("entry_role", role)
 
 
 def in_period(entries: DataFrame, period: Period) -> DataFrame:

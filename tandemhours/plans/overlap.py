@@ -82,13 +82,15 @@ def overlapping_entries(entries: DataFrame, clients: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_sessions(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def overlapping_sessions(
+    sessions: DataFrame, per: Sequence[str] = (), census: DataFrame | None = None
+) -> DataFrame:
     """Every direct session and supervision session of one client that share a minute.
 
-    A row stands for ``pair_count`` pairs of entries, each of ``overlap_minutes``. Copies of a
-    session are counted first and joined once, so that their number does not multiply the work.
+    A row stands for ``pair_count`` pairs of entries, each of ``overlap_minutes``. The copies of a
+    session are joined as one row, so that their number does not multiply the work.
     """
-    pairs = _pair_up(distinct_sessions(entries, per), census=_pairable(entries), per=per)
+    pairs = _pair_up(sessions, sessions if census is None else census, per)
     return pairs.withColumn("pair_count", F.expr("direct_copies * supervision_copies"))
 
 
@@ -105,7 +107,8 @@ def total_overlap(pairs: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 def known_overlap(entries: DataFrame, clients: DataFrame, *by: ColumnOrName) -> DataFrame:
     """``total_overlap`` of the known clients, who are looked up after the rows are summed."""
-    return with_client(total_overlap(overlapping_sessions(entries), *by), clients, "left_semi")
+    pairs = overlapping_sessions(distinct_sessions(entries), census=_pairable(entries))
+    return with_client(total_overlap(pairs, *by), clients, "left_semi")
 
 
 def in_hours(totals: DataFrame) -> DataFrame:

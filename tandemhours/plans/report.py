@@ -93,7 +93,8 @@ def flat_sheet(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def _in_sheet_order(report: DataFrame, sheet: list[str], rules: Rules) -> DataFrame:
-    numbered = scan_groups(report, sheet, nulls_last(*_SHEET_ORDER), {"row_position": position()})
+    order = nulls_last(*_SHEET_ORDER)
+    numbered = scan_groups(report, sheet, order, {"row_position": position()}, has_ties=True)
     columns = (f"`{name}`" for name in report.columns)
     return with_bands(numbered.select("row_position", *columns), rules)
 

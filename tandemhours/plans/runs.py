@@ -41,7 +41,9 @@ def beside_previous_run(saved: DataFrame, keys: Sequence[str], **totals: Column)
         run_calendar(saved)
         .where("trunc(run_date, 'month') = trunc(previous_run_date, 'month')")
         .selectExpr(
-            "run_date", "previous_run_date", "explode(array(run_date, previous_run_date)) AS read_on"
+            "run_date",
+            "previous_run_date",
+            "explode(array(run_date, previous_run_date)) AS read_on",
         )
     )
     both = [

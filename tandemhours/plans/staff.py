@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.text import match_key, matches_any
-from tandemhours.operators.skew import splittable
+from tandemhours.operators.skew import left_lookup, splittable
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.tables import Tables
 
@@ -41,7 +41,7 @@ def staff_records(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def with_staff_record(rows: DataFrame, staff: DataFrame, provider: str) -> DataFrame:
     """Add the name, record counts and weight of the person in the column ``provider``."""
     lookup = staff.withColumnRenamed("contact_id", provider)
-    return rows.join(lookup, provider, "left").fillna(_UNMATCHED)
+    return left_lookup(rows, lookup, provider).fillna(_UNMATCHED)
 
 
 def billing_providers(entries: DataFrame) -> DataFrame:

@@ -116,6 +116,7 @@ def collapse_supervisors(detail: DataFrame, *measures: Column) -> DataFrame:
     part_direct = F.coalesce(
         F.max(F.when(is_overlap, direct)), F.sum(F.when(is_direct_only, direct))
     )
+    part_supervision = F.sum(F.when(counts, supervision))
     return (
         detail.where("direct_provider_id IS NOT NULL")
         .groupBy(
@@ -126,7 +127,7 @@ def collapse_supervisors(detail: DataFrame, *measures: Column) -> DataFrame:
         )
         .agg(
             hours_or_zero(part_direct).cast(HOURS).alias("direct_hours"),
-            hours_or_zero(F.sum(F.when(counts, supervision))).cast(HOURS).alias("supervision_hours"),
+            hours_or_zero(part_supervision).cast(HOURS).alias("supervision_hours"),
             F.min(F.when(counts & location.isNotNull(), location_rank)).alias("location_rank"),
             *measures,
         )
@@ -165,7 +166,8 @@ def with_clinic(hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     again, so two offices with one clean name stay two rows.
     """
     office = clean_clinic("client_office_location_name", rules)
-    substitute = F.when(is_diagnostics(office), blank_to_null(clean_clinic("first_location", rules)))
+    place = blank_to_null(clean_clinic("first_location", rules))
+    substitute = F.when(is_diagnostics(office), place)
     return hours.withColumns(
         {"clinic": F.coalesce(substitute, office), "is_relabelled": substitute.isNotNull()}
     )

@@ -86,7 +86,7 @@ def explain_gap(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
         [
             *_coverage_points(sessions),
-            _account_points(sessions, overlapping_sessions(entries), clients, staff),
+            _account_points(sessions, overlapping_sessions(sessions), clients, staff),
             _meeting_points(entries),
             _report_points(report),
         ],

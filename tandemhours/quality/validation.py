@@ -54,7 +54,8 @@ class EntryScreen:
         The sound entries are those that are not in the quarantine. So every entry lands in
         exactly one of the two, and the lookups run once.
         """
-        quarantine = self.quarantine.stage(with_broken_rules(tables).where("size(broken_rules) > 0"))
+        checked = with_broken_rules(tables)
+        quarantine = self.quarantine.stage(checked.where("size(broken_rules) > 0"))
         failed = quarantine.read()
         passed = tables["billing_entries"].join(failed, "billing_entry_id", "left_anti")
         violations = failed.selectExpr("billing_entry_id", "explode(broken_rules) AS broken_rule")

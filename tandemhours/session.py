@@ -1,13 +1,22 @@
-"""The Spark session that the command line uses. The library itself accepts any session."""
+"""Starting a Spark session, and keeping it busy. The library itself accepts any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     # Split a hot join key even when the following aggregation then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column costs more than planning these jobs does.
+    # One run compiles more classes than the default cache holds, and each micro-batch reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Recording a Python call site for every column doubles the time to build these plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,3 +27,15 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start a session. The master, memory and shuffle width are left to ``spark-submit``."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at the same time, and return their results in order.
+
+    One action then uses the executors that another leaves idle. All keep the caller's job group,
+    and all have ended before the first error, if any, is raised.
+    """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
+    return [action.result() for action in running]

@@ -4,15 +4,20 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tandemhours.files import Folder
 from tandemhours.functions.text import sheet_folder
 from tandemhours.plans.report import clinic_counts, clinic_sheets, flat_sheet
 from tandemhours.rules import DEFAULT_RULES, Rules
+from tandemhours.session import together
 from tandemhours.sinks.table import Draft, StoredTable
 
 log = logging.getLogger(__name__)
 
+# A clinic's sheet is one file up to this many rows, and may continue in further files after that.
+PAGE_ROWS = 100_000
+
 
 class Sheets:
     """The exports of each run date, below one folder."""
@@ -31,10 +36,12 @@ class Sheets:
             log.warning("The report of %s has no clinic column; writing a single sheet", run_date)
             return [self.flat.stage(flat_sheet(report, self._rules), [run_date], order=order)]
         sheets = clinic_sheets(report, self._rules).withColumn("sheet", sheet_folder("clinic"))
-        return [
-            self.by_clinic.stage(sheets, [run_date], order=order),
-            self.counts.stage(clinic_counts(report), [run_date]),
-        ]
+        page = F.expr(f"(row_position - 1) div {PAGE_ROWS}")
+        return together(
+            report.sparkSession,
+            lambda: self.by_clinic.stage(sheets, [run_date], order=order, page=page),
+            lambda: self.counts.stage(clinic_counts(report), [run_date]),
+        )
 
     def write(self, report: DataFrame, run_date: date) -> DataFrame:
         """Export one run's report in place of any earlier export, and return the written rows."""
@@ -42,3 +49,7 @@ class Sheets:
         for draft in drafts:
             draft.commit()
         return drafts[0].read([run_date]).drop("sheet")
+
+    def location(self, run_date: date) -> str | None:
+        """The folder that holds a run's sheets, or None if it has none."""
+        return self.by_clinic.location(run_date) or self.flat.location(run_date)

@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops halfway
 leaves nothing to read. Here every write goes to new folders::
 
-    PATH/run_date=2024-03-31/version=000007-1f3a9c20/part-00000.csv
+    PATH/run_date=2024-03-31/table_version=000007-1f3a9c20/part-00000.csv
 
 and counts only once a small file in ``PATH/_commits`` names them. Readers follow the newest
 commit. Nothing is ever moved or deleted. A table has one writer at a time.
@@ -27,6 +27,8 @@ from tandemhours.files import Folder
 from tandemhours.functions.columns import ColumnOrName
 from tandemhours.sources import csv_files
 
+_VERSION = "table_version"
+
 # How Spark spells a null partition value in a path.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -105,6 +107,11 @@ class StoredTable:
         """The committed partition values as text, in order."""
         return sorted(self.last_commit().folders)
 
+    def location(self, partition: object = "") -> str | None:
+        """The folder that holds a partition's committed files, or None if it has none."""
+        name = self.last_commit().folders.get(partition_text(partition))
+        return name and self.folder / name
+
     def read(self, partitions: Iterable | None = None, content: Commit | None = None) -> DataFrame:
         """The whole table, or the given partitions. Asking for what was never written fails."""
         content = content or self.last_commit()
@@ -132,6 +139,7 @@ class StoredTable:
         replace: Iterable | None = None,
         *,
         order: Sequence[ColumnOrName] = (),
+        page: Column | None = None,
         measure: Sequence[Column] = (),
         batch_id: int | None = None,
     ) -> Draft:
@@ -139,11 +147,12 @@ class StoredTable:
 
         They replace the whole table, or, if ``replace`` lists partitions, these and any others
         that they fall into. A listed partition without rows becomes empty. With ``order``, the
-        files of a folder hold its rows in that order when taken by name.
+        files of a folder hold its rows in that order when taken by name. ``page`` is a value that
+        rises with the order; if it is given, a new file begins only where a new page does.
         """
         last = self.last_commit()
         version = f"{last.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        metrics = self._write_files(rows, version, order, measure)
+        metrics = self._write_files(rows, version, order, page, measure)
 
         folders = self._folders_of(version)
         expected = map(partition_text, replace or ()) if self.partition_by else [""]
@@ -174,12 +183,17 @@ class StoredTable:
         rows: DataFrame,
         version: str,
         order: Sequence[ColumnOrName],
+        page: Column | None,
         measure: Sequence[Column],
     ) -> dict[str, int]:
-        layout = [name for name in (self.partition_by, "version", self._group_by) if name]
+        layout = [name for name in (self.partition_by, _VERSION, self._group_by) if name]
         seen = Observation()
-        rows = rows.withColumn("version", F.lit(version))
-        if order:
+        rows = rows.withColumn(_VERSION, F.lit(version))
+        if page is not None:
+            # Small pages cost by the file, not by the byte, so they are not merged into one task.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartitionByRange(tasks, *layout, page)
+        elif order:
             rows = rows.repartitionByRange(*layout, *order)
         # Measured after the range shuffle, whose sampling would count each row a second time.
         rows = rows.observe(seen, F.count("*").alias("rows"), *measure)
@@ -202,7 +216,7 @@ class StoredTable:
 
     def _folder_name(self, partition: str, version: str) -> str:
         parent = f"{self.partition_by}={partition}/" if self.partition_by else ""
-        return f"{parent}version={version}"
+        return f"{parent}{_VERSION}={version}"
 
     def _folders_of(self, version: str) -> dict[str, str | None]:
         names = self.folder.glob(self._folder_name("*", version))

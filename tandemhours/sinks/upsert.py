@@ -79,7 +79,7 @@ class ClientTable:
         self._table.write(self._with_bucket(rows).hint("rebalance", "client_bucket"))
 
     def refresh(self, clients: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of ``clients`` by ``rows``; a client without new rows is left with none."""
+        """Replace all rows of ``clients`` by ``rows``, which may leave a client with none."""
         fresh = self._with_bucket(materialize(rows))
         stage_upsert(self._table, fresh, [self.KEY], self._with_bucket(clients)).commit()
 

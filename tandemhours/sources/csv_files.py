@@ -19,7 +19,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_STRICT = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+_STRICT = {
+    **_DIALECT,
+    "multiLine": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    # Left unset, this is the NUL character, which the parser then drops from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 

@@ -7,7 +7,7 @@ large file is spread over many tasks.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -49,9 +49,8 @@ class ParsedPulls:
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name`` of each file in a folder, without reading any. The folder may be absent."""
-    if not Folder(spark, path).exists():
-        return spark.range(0).selectExpr("string(NULL) AS file_name")
-    return spark.read.format("binaryFile").load(path).select(_file_name())
+    names = Folder(spark, path).glob("*")
+    return spark.createDataFrame([(name,) for name in names], "file_name string")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -61,7 +60,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Spark cuts a large file into blocks and reads each from front to back.
     lines = materialize(
         spark.read.text(path).select(
-            _file_name(),
+            # The name comes as it stands in a URI, in which a plus sign is not a space.
+            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
@@ -71,11 +71,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.PULL_LINES.names)
 
 
-def _file_name() -> Column:
-    """Spark reports names as they stand in a URI, in which a plus sign is not a space."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-
-
 def latest_pull_date(files: DataFrame) -> date | None:
     """The greatest of the first dates in the names of CSV files, or None if no name has one."""
     first_date = F.regexp_substr("file_name", F.lit(_ISO_DATE))

@@ -53,7 +53,7 @@ class HighHoursAlerts(StreamJob):
             .select(*_KEY, *_ARRIVAL_ORDER, entry_minutes().alias("step"))
             .dropna()
         )
-        months = [month for month in partition_values(steps, "month_start") if month in stored.folders]
+        months = stored.folders.keys() & partition_values(steps, "month_start")
         outlook = materialize(_outlook(steps, self.totals.read(months) if months else None))
 
         alerts = _first_over(steps, outlook, self.rules.high_hours_limit * MINUTES_PER_HOUR)

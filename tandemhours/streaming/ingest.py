@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tandemhours.functions.clock import event_time, minute_number
-from tandemhours.plans.entries import CLIENT_ROLES, with_client, with_default_location, with_role
+from tandemhours.operators.skew import salted_semi_join
+from tandemhours.plans.entries import CLIENT_ROLES, with_default_location, with_role
 from tandemhours.plans.overlap import SESSION_KEY
 from tandemhours.streaming.job import StreamJob
 from tandemhours.streaming.timeliness import is_timely, watermark_delay
@@ -19,7 +20,8 @@ class SessionIngest(StreamJob):
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         labelled = with_role(arrivals, self.tables["service_codes"], CLIENT_ROLES, self.rules)
-        entries = with_client(labelled, self.tables["therapy_clients"], "left_semi")
+        clients = self.tables["therapy_clients"].selectExpr("client_id AS client_contact_id")
+        entries = salted_semi_join(labelled, clients, "client_contact_id", "billing_entry_id")
         sessions = (
             with_default_location(entries.where(is_timely()))
             .select(*SESSION_KEY, event_time(minute_number("service_end_time")).alias("ended"))

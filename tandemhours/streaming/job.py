@@ -1,5 +1,6 @@
 """What all stream jobs share: reading the inbox, checkpoints, and replaying a stored table."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
@@ -18,6 +19,8 @@ from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+_CUTS = "replay_cuts.json"
+
 
 class StreamJob(ABC):
     """A job that reads arriving Parquet files and keeps its results below ``path``.
@@ -32,7 +35,9 @@ class StreamJob(ABC):
     arrival: str = "entered_at"
     """The column in whose order rows arrive."""
 
-    def __init__(self, spark: SparkSession, path: str, tables: Tables, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, path: str, tables: Tables, rules: Rules = DEFAULT_RULES
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.tables = tables
@@ -85,16 +90,19 @@ class StreamJob(ABC):
         arrival = F.col(self.arrival)
         if self.schema[self.arrival].dataType == schemas.TIME:
             arrival = minute_number(arrival)
-        shares = [(n + 1) / deliveries for n in range(deliveries)]
-        bounds = history.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]
-
-        waiting = history.select(*self.schema.names)
-        for number, bound in enumerate(sorted(set(bounds))):
+        # The cuts are estimates. They are saved, so that a resumed replay makes the same ones.
+        if not self.folder.exists(_CUTS):
+            shares = [(n + 1) / deliveries for n in range(deliveries)]
+            quantiles = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+            self.folder.create_text(_CUTS, json.dumps(sorted(set(quantiles))[:-1]))
+        cuts = json.loads(self.folder.read_text(_CUTS))
+
+        delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
+        for number in range(len(cuts) + 1):
             name = f"replay/{number:04d}"
-            if not self.folder.glob(f"{name}/*.parquet"):
-                waiting.where(arrival <= bound).write.mode("append").parquet(self.folder / name)
+            if not self.folder.exists(f"{name}/_SUCCESS"):
+                history.where(delivery == number).write.parquet(self.folder / name)
             self.run(self.folder / "replay/*")
-            waiting = waiting.where(arrival > bound)
         return self.result()
 
     def append_to(self, rows: DataFrame, name: str) -> DataStreamWriter:

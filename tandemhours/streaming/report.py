@@ -61,7 +61,7 @@ class LiveReport(StreamJob):
         everything = received.read()
         arrived = of_role(received.read([batch_id]), *CLIENT_ROLES)
         clients = materialize(arrived.select(ClientTable.KEY).dropna().distinct())
-        theirs = materialize(everything.join(clients, ClientTable.KEY, "left_semi"))
+        theirs = everything.join(clients, ClientTable.KEY, "left_semi")
         self._detail.refresh(clients, hours_detail(theirs, self.tables, self.rules))
 
         summary = provider_summary(dated(self._detail.read(), self.run_date), self.rules)

@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 ARRIVAL_DEADLINE = timedelta(days=7)
 LONGEST_SESSION = timedelta(hours=24)
 
-# Covers the cutting of times to minutes or hours, and that a watermark also drops rows exactly on it.
+# Times are cut to minutes or hours, and a watermark also drops the rows that lie exactly on it.
 _MARGIN = timedelta(hours=2)
 
 
 def is_timely() -> Column:
     """Whether an entry arrived between its end and the deadline. Never null."""
-    delay = F.expr("entered_at - service_end_time")
-    return F.coalesce(delay.between(F.lit(timedelta(0)), F.lit(ARRIVAL_DEADLINE)), F.lit(False))
+    entered, end = F.col("entered_at"), F.col("service_end_time")
+    return F.coalesce((entered >= end) & (entered - end <= F.lit(ARRIVAL_DEADLINE)), F.lit(False))
 
 
 def has_usual_length() -> Column:
     """Whether an entry ends after its start, by no more than the longest session."""
-    length = F.expr("service_end_time - service_start_time")
-    return (length > F.lit(timedelta(0))) & (length <= F.lit(LONGEST_SESSION))
+    start, end = F.col("service_start_time"), F.col("service_end_time")
+    return (end > start) & (end - start <= F.lit(LONGEST_SESSION))
 
 
 def watermark_delay(lead: timedelta = timedelta(0)) -> str:
