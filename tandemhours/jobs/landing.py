@@ -3,7 +3,6 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tandemhours import schemas
 from tandemhours.files import Folder
@@ -54,30 +53,14 @@ def open_source(spark: SparkSession, source: str | Database) -> Tables:
 
 def profile_sources(tables: Tables) -> DataFrame:
     """Rows, nulls and exact distinct values of each source column, for checking a copy."""
-    values = reduce(DataFrame.union, (_values(tables[n], n) for n in schemas.REPORT_SOURCES))
-    return (
-        values.groupBy("table_name", "column_name", "value")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("weight").alias("row_count"),
-            F.expr("sum(IF(value IS NULL, weight, 0)) AS null_count"),
-            F.count("value").alias("distinct_count"),
-        )
-    )
+    return reduce(DataFrame.union, (_profile(tables, name) for name in schemas.REPORT_SOURCES))
 
 
-def _values(table: DataFrame, name: str) -> DataFrame:
-    """A row per cell. An added row of weight 0 keeps the columns of an empty table in view."""
-    columns = schemas.TABLES[name].names
-    blank = table.sparkSession.range(1, numPartitions=1).selectExpr("0 AS weight")
-    cells = ", ".join(f"'{column}', string({column})" for column in columns)
-    return (
-        table.withColumn("weight", F.lit(1))
-        .unionByName(blank, allowMissingColumns=True)
-        .selectExpr(
-            f"'{name}' AS table_name",
-            f"stack({len(columns)}, {cells}) AS (column_name, value)",
-            "weight",
-        )
+def _profile(tables: Tables, name: str) -> DataFrame:
+    per_column = ", ".join(
+        f"struct('{column}' AS column_name, count(*) AS row_count,"
+        f" count_if({column} IS NULL) AS null_count, count(DISTINCT {column}) AS distinct_count)"
+        for column in schemas.TABLES[name].names
     )
+    counts = tables[name].selectExpr(f"array({per_column}) AS columns")
+    return counts.selectExpr(f"'{name}' AS table_name", "inline(columns)")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tandemhours.functions.columns import ColumnOrName, or_zero
 from tandemhours.operators.skew import find_hot_keys
+from tandemhours.session import shuffle_tasks
 from tandemhours.workspace import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.tandemhours.hotGroupRows"
@@ -89,12 +90,12 @@ def scan_groups(
     hot keys but are cheaper to compute. Set ``has_ties`` unless the order is unique in a group, so
     that a long run of equal rows can be sliced too.
     """
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     hot = find_hot_keys(
         rows if census is None else census,
         keys,
-        more_than=int(settings.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))),
-        share=1 / int(settings.get("spark.sql.shuffle.partitions")),
+        more_than=int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))),
+        share=1 / shuffle_tasks(spark),
     )
     if hot is None:
         return _scan_whole(rows, keys, order, scans)
@@ -120,30 +121,33 @@ def _scan_sliced(
 ) -> DataFrame:
     # Range bounds come from a sample. Saving the slices fixes them for both readers and for any
     # task that has to be run again.
-    slice_of_group = F.struct(F.spark_partition_id().alias("number"), F.struct(*keys).alias("key"))
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_of_group)
-    )
+    tasks = shuffle_tasks(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
-    slices = Window.partitionBy("_slice.key").orderBy("_slice.number")
+    # As a struct, keys that are null still match each other in the join.
+    group = F.struct(*keys).alias("_group")
+    slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = {name: f"_carried_{name}" for name in scans}
     handovers = (
-        sliced.groupBy("_slice")
+        sliced.groupBy(*keys, "_slice")
         .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in scans.items()))
         .select(
+            group,
             "_slice",
             *(scans[name].across(F.col(name), slices).alias(carried[name]) for name in scans),
         )
         .dropna(how="all", subset=list(carried.values()))
     )
-    # Only groups that cross a range bound hand anything over: at most two rows per partition.
+    # Only groups that cross a range bound hand anything over: at most two rows per task.
     return (
-        _scan_whole(sliced, ["_slice"], order, scans)
-        .join(F.broadcast(handovers), "_slice", "left")
+        _scan_whole(sliced.repartitionById(tasks, "_slice"), [*keys, "_slice"], order, scans)
+        .select("*", group)
+        .join(F.broadcast(handovers), ["_group", "_slice"], "left")
         .withColumns(
             {name: scan.combine(F.col(name), F.col(carried[name])) for name, scan in scans.items()}
         )
-        .drop("_slice", *carried.values())
+        .drop("_group", "_slice", *carried.values())
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tandemhours.errors import ConcurrentWriteError, MissingInputError
 from tandemhours.files import Folder
 from tandemhours.functions.columns import ColumnOrName
+from tandemhours.session import shuffle_tasks
 from tandemhours.sources import csv_files
 
 _VERSION = "table_version"
@@ -191,8 +192,7 @@ class StoredTable:
         rows = rows.withColumn(_VERSION, F.lit(version))
         if page is not None:
             # Small pages cost by the file, not by the byte, so they are not merged into one task.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            rows = rows.repartitionByRange(tasks, *layout, page)
+            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *layout, page)
         elif order:
             rows = rows.repartitionByRange(*layout, *order)
         # Measured after the range shuffle, whose sampling would count each row a second time.

@@ -115,7 +115,10 @@ def _check_files(lines: DataFrame) -> DataFrame:
 
 def _check_records(records: DataFrame) -> DataFrame:
     """Add the typed fields and the ``reason`` to reject. Only rejected lines keep their text."""
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    line = F.col("line_text")
+    has_quotes = line.contains('"')
+    by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    fields = F.when(has_quotes, by_grammar).otherwise(F.split(line, ","))
     texts = {name: _field_text(place) for place, name in enumerate(schemas.DETAIL.names)}
     bad_number = " OR ".join(
         f"{field.name} IS NULL AND {texts[field.name]} IS NOT NULL"
@@ -123,7 +126,7 @@ def _check_records(records: DataFrame) -> DataFrame:
         if field.dataType in _NUMBER_FORMS
     )
     reason = (
-        F.when(~F.col("line_text").rlike(_RECORD), "quoting")
+        F.when(has_quotes & ~line.rlike(_RECORD), "quoting")
         .when(F.expr("size(fields) != field_count"), "field_count")
         .when(F.expr(bad_number), "number")
     )
