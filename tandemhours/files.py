@@ -47,6 +47,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+        storage.mkdirs(path.getParent())
         if not storage.rename(unfinished, path):
             raise FileExistsError(self / name)
 

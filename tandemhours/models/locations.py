@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.models.segments import day_part
-from tandemhours.operators.skew import splittable
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.workspace import materialize
 
 # The habits that are asked, from the most specific on, each with the number of earlier sessions
@@ -33,7 +33,7 @@ def predict_locations(training: DataFrame, sessions: DataFrame) -> DataFrame:
     guesses = [f"guess_{rank}" for rank in range(len(_HABITS))]
     for guess, (keys, quorum) in zip(guesses, _HABITS, strict=True):
         usual = _usual_location(visits, keys, quorum).withColumnRenamed("location", guess)
-        guessed = guessed.join(splittable(usual), keys, "left")
+        guessed = join_aggregate(guessed, usual, keys, "left")
     overall = _usual_location(visits, [], 1).scalar()
     prediction = F.coalesce(*guesses, overall)
     return guessed.select(*sessions.columns, prediction.alias("predicted_location"))

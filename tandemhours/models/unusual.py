@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tandemhours.functions.text import match_key
 from tandemhours.operators.ordered import position, scan_groups
-from tandemhours.operators.skew import broadcast_if_small, splittable
+from tandemhours.operators.skew import broadcast_if_small, join_aggregate
 from tandemhours.plans.entries import entry_minutes, with_client
 from tandemhours.workspace import materialize
 
@@ -91,7 +91,7 @@ def _with_company(rows: DataFrame, traits: DataFrame, party: str) -> DataFrame:
             F.expr("map_from_entries(collect_list(struct(class, count))) AS profile"),
         )
     )
-    return rows.join(splittable(profiles), party, "left").selectExpr(
+    return join_aggregate(rows, profiles, [party], "left").selectExpr(
         *rows.columns,
         f"coalesce(entries - 1, 0) AS {party}_others",
         *(f"coalesce(profile[{trait}] - 1, 0) AS {party}_{trait}" for trait in _TRAITS),

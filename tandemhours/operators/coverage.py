@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, align_down
-from tandemhours.operators.skew import splittable
+from tandemhours.operators.skew import join_aggregate
 
 
 def cells_touched(start: Column, end: Column, width: int) -> Column:
@@ -39,7 +39,7 @@ def covered_minutes(
     """
     own = masks.groupBy(*keys, *owners, "hour").agg(F.bit_or("mask").alias("mask"))
     covered = cover.groupBy(*keys, "hour").agg(F.bit_or("mask").alias("cover"))
-    return own.join(splittable(covered), [*keys, "hour"], "left").selectExpr(
+    return join_aggregate(own, covered, [*keys, "hour"], "left").selectExpr(
         *keys,
         *owners,
         "hour",
@@ -56,9 +56,9 @@ def subtract_spans(spans: DataFrame, cover: DataFrame, keys: Sequence[str]) -> D
     start, end = F.col("start_minute"), F.col("end_minute")
     whole = F.array(_gap(start, end))
     inside = F.filter("_gaps", lambda gap: (gap["_from"] < end) & (gap["_until"] > start))
+    by_day = spans.withColumn("_day", align_down(start, MINUTES_PER_DAY))
     return (
-        spans.withColumn("_day", align_down(start, MINUTES_PER_DAY))
-        .join(splittable(_gaps_by_day(cover, keys)), [*keys, "_day"], "left")
+        join_aggregate(by_day, _gaps_by_day(cover, keys), [*keys, "_day"], "left")
         .select(*spans.columns, F.inline(F.coalesce(inside, whole)))
         .withColumns(
             {"start_minute": F.greatest(start, "_from"), "end_minute": F.least(end, "_until")}

@@ -52,14 +52,16 @@ def _is_small(lookup: DataFrame) -> bool:
     return lookup.count() <= MAX_BROADCAST_ROWS
 
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare an aggregated lookup table for a join against rows that may have a hot key.
+def join_aggregate(
+    rows: DataFrame, aggregate: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows that may have a hot key to a table that was just grouped by that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight from a shuffle. A table that was just grouped by the join key does not, so the hot
-    key would stay in one task. Giving up that partitioning costs one shuffle of the small side.
+    straight from a shuffle. The aggregate would be joined where it lies, and the hot key would
+    stay in one task. Giving up its partitioning costs one shuffle of the smaller side.
     """
-    return lookup.hint("rebalance")
+    return rows.join(aggregate.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def left_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.text import match_key, matches_any
-from tandemhours.operators.skew import left_lookup, splittable
+from tandemhours.operators.skew import join_aggregate, left_lookup
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.tables import Tables
 
@@ -29,13 +29,9 @@ def staff_records(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .agg(F.count("*").alias("employee_rows"), F.count_if(is_analyst).alias("analyst_rows"))
         .withColumn("weight", F.expr("employee_rows - analyst_rows"))
     )
-    return (
-        tables["contacts"]
-        .withColumns({"first_key": match_key("first_name"), "last_key": match_key("last_name")})
-        .join(splittable(records), ["first_key", "last_key"], "left")
-        .drop("first_key", "last_key")
-        .fillna(_UNMATCHED)
-    )
+    keys = {"first_key": match_key("first_name"), "last_key": match_key("last_name")}
+    contacts = tables["contacts"].withColumns(keys)
+    return join_aggregate(contacts, records, list(keys), "left").drop(*keys).fillna(_UNMATCHED)
 
 
 def with_staff_record(rows: DataFrame, staff: DataFrame, provider: str) -> DataFrame:

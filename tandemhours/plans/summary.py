@@ -13,7 +13,7 @@ from tandemhours import schemas
 from tandemhours.functions.columns import nulls_last
 from tandemhours.functions.hours import exact, hours_or_zero
 from tandemhours.functions.text import blank_to_null, clean_clinic, display_name, is_diagnostics
-from tandemhours.operators.skew import splittable
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.rules import DEFAULT_RULES, DIRECT_ONLY_ROW, OVERLAP_ROW, Rules
 from tandemhours.schemas import HOURS
 
@@ -92,7 +92,7 @@ def without_supervisors(detail: DataFrame, supervisors: DataFrame | None = None)
     if supervisors is None:
         supervisors = supervisor_names(detail)
     name = ["run_date", "direct_first_name", "direct_last_name"]
-    kept = detail.join(splittable(supervisors.toDF(*name)), name, "left_anti")
+    kept = join_aggregate(detail, supervisors.toDF(*name), name, "left_anti")
     return kept.select(*detail.columns)
 
 

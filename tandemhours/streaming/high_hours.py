@@ -57,8 +57,9 @@ class HighHoursAlerts(StreamJob):
         outlook = materialize(_outlook(steps, self.totals.read(months) if months else None))
 
         alerts = _first_over(steps, outlook, self.rules.high_hours_limit * MINUTES_PER_HOUR)
-        raised = self.alerts.write(alerts.withColumn("batch", F.lit(batch_id)), [batch_id])
-        totals = outlook.join(raised.read([batch_id]), _KEY, "left").selectExpr(
+        saved = self.alerts.write(alerts.withColumn("batch", F.lit(batch_id)), replace=[])
+        raised = saved.read([batch_id] if saved.metrics["rows"] else [])
+        totals = outlook.join(raised, _KEY, "left").selectExpr(
             *_KEY, "before + change AS minutes", "is_alerted OR batch IS NOT NULL AS is_alerted"
         )
         self.totals.write(totals.hint("rebalance", "month_start"), months, batch_id=batch_id)

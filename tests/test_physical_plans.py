@@ -11,7 +11,7 @@ from tandemhours.insights import queries as insights
 from tandemhours.jobs.landing import Landing
 from tandemhours.operators.interval_join import interval_join
 from tandemhours.operators.ordered import position, scan_groups
-from tandemhours.operators.skew import splittable
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.periods import Period
 from tandemhours.plans import queries as steps
 from tandemhours.plans.entries import select_entries
@@ -112,7 +112,7 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan_of):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, NOTHING_IS_SMALL | sensitive):
-        joined = facts.join(splittable(facts.groupBy("key").count()), "key")
+        joined = join_aggregate(facts, facts.groupBy("key").count(), ["key"])
         total = joined.selectExpr("max(count + id)")
         total.collect()
         assert "skew=true" in plan_of(total)
