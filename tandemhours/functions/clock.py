@@ -59,6 +59,12 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def day_part(time: ColumnOrName) -> Column:
+    """``morning`` before 12:00, ``midday`` before 16:00, and ``late`` from then on."""
+    hour = F.hour(time)
+    return F.when(hour < 12, "morning").when(hour < 16, "midday").when(hour >= 16, "late")
+
+
 def business_days_after(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Mondays to Fridays after the date ``start``, up to and including ``end``; at least 0."""
     return F.greatest(_business_days_through(end) - _business_days_through(start), F.lit(0))

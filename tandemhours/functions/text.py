@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from tandemhours.functions.columns import ColumnOrName, as_column
 from tandemhours.rules import DEFAULT_RULES, Rules
 
-# The characters that have Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space at either end. The look-behind keeps long inner runs from being rescanned.
+_LEADING_SPACE = r"(?U)\A\s++"
+_TRAILING_SPACE = r"(?U)(?<!\s)\s++\z"
 
 # What spreadsheets allow in the name of a sheet.
 SHEET_LABEL_LENGTH = 31
@@ -34,11 +32,11 @@ def clean_clinic(raw_name: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column
 
     Fragments are deleted wherever they stand, so ``North Clinical Lab`` gives ``Northal Lab``.
     """
-    space = F.lit(WHITE_SPACE)
-    name = F.trim(F.regexp_replace(raw_name, "(?iu)^ORGANIZATION[:_]", ""), space)
+    name = F.regexp_replace(raw_name, "(?iu)^ORGANIZATION[:_]", "")
+    name = F.regexp_replace(name, f"{_LEADING_SPACE}|{_TRAILING_SPACE}", "")
     for fragment in (*rules.address_fragments, *rules.clinic_suffixes):
         name = F.replace(name, F.lit(fragment))
-    return F.rtrim(name, space)
+    return F.regexp_replace(name, _TRAILING_SPACE, "")
 
 
 def blank_to_null(clean_name: ColumnOrName) -> Column:

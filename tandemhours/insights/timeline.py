@@ -39,12 +39,12 @@ def supervised_share(minutes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     however often it was billed. ``per`` names columns whose values are kept apart.
     """
     direct = of_role(minutes, DIRECT).where("provider_contact_id IS NOT NULL")
-    hours = covered_minutes(
+    blocks = covered_minutes(
         direct, of_role(minutes, SUPERVISION), [*_CLIENT, *per], ["provider_contact_id"]
     )
-    month = month_of(minute_start("hour")).alias("month_start")
+    month = month_of(minute_start("block")).alias("month_start")
     return (
-        hours.groupBy(*per, month, "provider_contact_id")
+        blocks.groupBy(*per, month, "provider_contact_id")
         .agg(
             F.sum("minutes").alias("direct_minutes"),
             F.sum("covered_minutes").alias("supervised_minutes"),

@@ -1,6 +1,8 @@
 """A forecast of each office's daily direct hours, for planning supervisors' time."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import MINUTES_PER_HOUR, day_of
@@ -29,20 +31,31 @@ def daily_hours_forecast(
         .groupBy(office, day_of("service_end_time").alias("day"))
         .agg(F.expr("sum(end_minute - start_minute) AS minutes"))
         .groupBy(office)
-        .agg(F.sort_array(F.collect_list(F.struct("minutes", "day"))).alias("days"))
-    )
-    weekdays = [day.weekday() for day in history.days()]
-    weekday = F.weekday("service_date")
-    days_seen = F.lit([weekdays.count(n) for n in range(7)])[weekday]
-    busy = F.filter("days", lambda item: F.weekday(item["day"]) == weekday)["minutes"]
-    ascending = F.concat(F.array_repeat(F.lit(0), days_seen - F.size(busy)), busy)
-    trimmed = F.floor(days_seen * TRIMMED_SHARE).cast("int")
-    middle = F.slice(ascending, trimmed + 1, days_seen - 2 * trimmed)
-    mean = F.aggregate("middle", F.lit(0.0), lambda total, x: total + x) / F.greatest(
-        F.size("middle"), F.lit(1)
+        .agg(F.collect_list(F.struct("day", "minutes")).alias("days"))
     )
     return (
         worked.withColumn("service_date", F.explode(F.lit(horizon.days()).cast("array<date>")))
-        .withColumn("middle", middle)
-        .select(office, "service_date", (mean / MINUTES_PER_HOUR).alias("forecast_hours"))
+        .withColumn("precedents", _same_weekday_minutes(history))
+        .select(
+            office,
+            "service_date",
+            (_trimmed_mean("precedents") / MINUTES_PER_HOUR).alias("forecast_hours"),
+        )
     )
+
+
+def _same_weekday_minutes(history: Period) -> Column:
+    """The minutes of every day in the history that has the weekday of ``service_date``, sorted."""
+    weekday = F.weekday("service_date")
+    occurrences = Counter(day.weekday() for day in history.days())
+    worked = F.filter("days", lambda item: F.weekday(item["day"]) == weekday)["minutes"]
+    idle_days = F.lit([occurrences[n] for n in range(7)])[weekday] - F.size(worked)
+    return F.sort_array(F.concat(worked, F.array_repeat(F.lit(0), idle_days)))
+
+
+def _trimmed_mean(ascending: str) -> Column:
+    """The mean of a sorted array without its two ends; 0 for an empty one."""
+    trimmed = F.floor(F.size(ascending) * TRIMMED_SHARE).cast("int")
+    kept = F.size(ascending) - 2 * trimmed
+    total = F.aggregate(F.slice(ascending, trimmed + 1, kept), F.lit(0.0), lambda a, b: a + b)
+    return total / F.greatest(kept, F.lit(1))

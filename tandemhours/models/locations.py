@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.models.segments import day_part
+from tandemhours.functions.clock import day_part
 from tandemhours.operators.skew import join_aggregate
 from tandemhours.workspace import materialize
 

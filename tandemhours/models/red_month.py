@@ -46,7 +46,7 @@ def red_month_risk(entries: DataFrame, month: date, rules: Rules = DEFAULT_RULES
 
 def _provider_months(entries: DataFrame) -> DataFrame:
     """The features and outcome of each provider's months, both views counted in one pass."""
-    is_early = day_of("service_end_time") < month_of(minute_start("hour")) + EARLY_DAYS
+    is_early = day_of("service_end_time") < month_of(minute_start("block")) + EARLY_DAYS
     views = F.when(is_early, F.lit(["early", "final"])).otherwise(F.lit(["final"]))
     minutes = client_minutes(entries).withColumn("view", F.explode(views))
     shares = supervised_share(minutes, per=["view"])

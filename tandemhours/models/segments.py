@@ -1,14 +1,14 @@
 """Clusters of providers who work alike, so that supervision can be scheduled to match.
 
 This is Lloyd's k-means as a loop of aggregations. MLlib's version starts from a random draw that
-depends on how the rows are partitioned. This one starts from equal groups and sums in decimals, so
-its result depends on the rows alone.
+depends on how the rows are partitioned. This one starts from equal groups along the first feature
+and sums in decimals, so its result depends on the rows alone.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.functions.clock import day_of
+from tandemhours.functions.clock import day_of, day_part
 from tandemhours.operators.ordered import position, scan_groups
 from tandemhours.plans.entries import of_role, plausible_spans
 from tandemhours.rules import DIRECT
@@ -18,8 +18,6 @@ FEATURES = ("morning_share", "midday_share", "late_share", "day_load")
 
 MIN_ENTRIES = 10
 FULL_DAY_MINUTES = 480
-MIDDAY_FROM_HOUR = 12
-LATE_FROM_HOUR = 16
 
 # The clusters are settled once at most this share of the providers would still move.
 SETTLED_SHARE = 0.01
@@ -27,16 +25,6 @@ SETTLED_SHARE = 0.01
 Centre = tuple[float, ...]
 
 
-def day_part(time: str) -> Column:
-    """``morning``, ``midday`` or ``late``."""
-    hour = F.hour(time)
-    return (
-        F.when(hour < MIDDAY_FROM_HOUR, "morning")
-        .when(hour < LATE_FROM_HOUR, "midday")
-        .otherwise("late")
-    )
-
-
 def work_profiles(entries: DataFrame) -> DataFrame:
     """When each provider's direct sessions start, and how full their working days are."""
     part = day_part("service_start_time")
@@ -57,28 +45,20 @@ def work_profiles(entries: DataFrame) -> DataFrame:
 
 def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     """Add a ``segment_id`` from 0. No segment is empty, given enough distinct points."""
-    points, count = materialize_counted(profiles)
-    if not count:
-        return points.withColumn("segment_id", F.lit(0))
-
-    centres, _ = _means(_equal_groups(points, count, segments), F.col("group"), F.col("group"))
-    earlier = None
-    while True:
-        nearest = _nearest(centres)
-        means, moved = _means(points, nearest, nearest if earlier is None else _nearest(earlier))
-        if len(means) < segments and (outlier := _farthest(points, means)):
-            earlier, centres = None, [*means, outlier]
-        elif earlier is not None and moved <= SETTLED_SHARE * count:
-            return points.withColumn("segment_id", _nearest(earlier))
-        else:
-            earlier, centres = (centres if len(means) == len(centres) else None), means
-
-
-def _equal_groups(points: DataFrame, count: int, segments: int) -> DataFrame:
-    """Cut the providers into equal groups along the first feature."""
-    order = [FEATURES[0], "provider_contact_id"]
-    ranked = scan_groups(points.withColumn("all", F.lit(0)), ["all"], order, {"place": position()})
-    return ranked.withColumn("group", F.expr(f"(place - 1) * {segments} div {count}"))
+    points, count = materialize_counted(profiles.withColumn("everyone", F.lit(True)))
+    points = scan_groups(
+        points, ["everyone"], [FEATURES[0], "provider_contact_id"], {"place": position()}
+    )
+    segment = F.expr(f"int((place - 1) * {segments} div {max(count, 1)})")
+    means, _ = _means(points, segment, before=segment)
+    while means:
+        outlier = _farthest(points, means) if len(means) < segments else None
+        nearest = _nearest([*means, outlier] if outlier else means)
+        means, moved = _means(points, nearest, before=segment)
+        if not outlier and moved <= SETTLED_SHARE * count:
+            break
+        segment = nearest
+    return points.select(*profiles.columns, segment.alias("segment_id"))
 
 
 def _means(points: DataFrame, segment: Column, before: Column) -> tuple[list[Centre], int]:

@@ -2,7 +2,7 @@
 
 Spans are the half-open ranges ``[start_minute, end_minute)`` and last from one minute to one day.
 No operator here pairs spans with each other. The covering side is first reduced to one row per
-key and hour or day, so a crowded key costs no more per row than a quiet one.
+key and block of time, so a crowded key costs no more per row than a quiet one.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tandemhours.functions.clock import MINUTES_PER_DAY, MINUTES_PER_HOUR, align_down
 from tandemhours.operators.skew import join_aggregate
 
+# The minutes of an hour are the bits of one number. A block has this many hours, so that a typical
+# session takes one or two rows. Blocks must divide the day.
+_MASKS = tuple(f"_hour_{n}" for n in range(4))
+
 
 def cells_touched(start: Column, end: Column, width: int) -> Column:
     """The first minutes of all cells of that width that the span ``[start, end)`` reaches into."""
@@ -20,13 +24,20 @@ def cells_touched(start: Column, end: Column, width: int) -> Column:
 
 
 def minute_masks(spans: DataFrame) -> DataFrame:
-    """A row per span and clock hour: ``hour`` is its first minute, ``mask`` a bit per minute."""
-    hours = cells_touched(F.col("start_minute"), F.col("end_minute"), MINUTES_PER_HOUR)
-    mask = F.expr(
-        f"shiftleft(1L, int(least(end_minute - hour, {MINUTES_PER_HOUR})))"
-        " - shiftleft(1L, int(greatest(start_minute - hour, 0)))"
+    """A row per span and ``block`` of hours, named by its first minute, with a bit per minute."""
+    start, end = F.col("start_minute"), F.col("end_minute")
+    blocks = cells_touched(start, end, len(_MASKS) * MINUTES_PER_HOUR)
+
+    def bit_at(minute: str, hour: int) -> str:
+        into_hour = f"{minute} - block - {hour * MINUTES_PER_HOUR}"
+        return f"shiftleft(1L, int(greatest(0, least({into_hour}, {MINUTES_PER_HOUR}))))"
+
+    return spans.withColumn("block", F.explode(blocks)).withColumns(
+        {
+            mask: F.expr(f"{bit_at('end_minute', hour)} - {bit_at('start_minute', hour)}")
+            for hour, mask in enumerate(_MASKS)
+        }
     )
-    return spans.withColumn("hour", F.explode(hours)).withColumn("mask", mask)
 
 
 def covered_minutes(
@@ -34,17 +45,19 @@ def covered_minutes(
 ) -> DataFrame:
     """Count distinct minutes, and those of them that ``cover`` has too under the same keys.
 
-    Both inputs come from ``minute_masks``. The result has a row per key, owner and ``hour``, with
+    Both inputs come from ``minute_masks``. The result has a row per key, owner and ``block``, with
     ``minutes`` and ``covered_minutes``.
     """
-    own = masks.groupBy(*keys, *owners, "hour").agg(F.bit_or("mask").alias("mask"))
-    covered = cover.groupBy(*keys, "hour").agg(F.bit_or("mask").alias("cover"))
-    return join_aggregate(own, covered, [*keys, "hour"], "left").selectExpr(
+    own = masks.groupBy(*keys, *owners, "block").agg(*(F.bit_or(m).alias(m) for m in _MASKS))
+    covered = cover.groupBy(*keys, "block").agg(*(F.bit_or(m).alias(f"{m}_cover") for m in _MASKS))
+    minutes = " + ".join(f"bit_count({m})" for m in _MASKS)
+    in_both = " + ".join(f"bit_count({m} & {m}_cover)" for m in _MASKS)
+    return join_aggregate(own, covered, [*keys, "block"], "left").selectExpr(
         *keys,
         *owners,
-        "hour",
-        "bit_count(mask) AS minutes",
-        "bit_count(mask & coalesce(cover, 0L)) AS covered_minutes",
+        "block",
+        f"{minutes} AS minutes",
+        f"coalesce({in_both}, 0) AS covered_minutes",
     )
 
 

@@ -96,7 +96,11 @@ def with_default_location(entries: DataFrame) -> DataFrame:
 
 
 def with_client(rows: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the client's name and office. By default, rows of unknown clients drop out."""
+    """Add the client's name and office. By default, rows of unknown clients drop out.
+
+    The clients grow with the data, so the join has no hint. Spark broadcasts them while their
+    files are small, and otherwise splits a hot client over several tasks.
+    """
     return rows.join(
         clients.withColumnRenamed("client_id", "client_contact_id"), "client_contact_id", how
     )

@@ -7,9 +7,8 @@ large file is spread over many tasks.
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tandemhours import schemas
 from tandemhours.errors import MissingInputError
@@ -116,36 +115,32 @@ def _check_files(lines: DataFrame) -> DataFrame:
 def _check_records(records: DataFrame) -> DataFrame:
     """Add the typed fields and the ``reason`` to reject. Only rejected lines keep their text."""
     line = F.col("line_text")
-    has_quotes = line.contains('"')
-    by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    fields = F.when(has_quotes, by_grammar).otherwise(F.split(line, ","))
-    texts = {name: _field_text(place) for place, name in enumerate(schemas.DETAIL.names)}
-    bad_number = " OR ".join(
-        f"{field.name} IS NULL AND {texts[field.name]} IS NOT NULL"
-        for field in schemas.DETAIL
-        if field.dataType in _NUMBER_FORMS
-    )
+    values, bad_number = {}, F.lit(False)
+    for place, field in enumerate(schemas.DETAIL):
+        value = text = F.nullif(F.get("fields", place), F.lit(""))
+        if form := _NUMBER_FORMS.get(field.dataType):
+            value = F.regexp_extract(text, form, 1).try_cast(field.dataType)
+            bad_number |= text.isNotNull() & value.isNull()
+        values[field.name] = value
     reason = (
-        F.when(has_quotes & ~line.rlike(_RECORD), "quoting")
-        .when(F.expr("size(fields) != field_count"), "field_count")
-        .when(F.expr(bad_number), "number")
+        F.when(line.contains('"') & ~line.rlike(_RECORD), "quoting")
+        .when(F.size("fields") != F.col("field_count"), "field_count")
+        .when(bad_number, "number")
     )
     return (
-        records.withColumn("fields", fields)
-        .selectExpr("*", *(_field_value(texts[field.name], field) for field in schemas.DETAIL))
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+        records.withColumn("fields", _split_fields(line))
+        .withColumns({**values, "reason": reason})
+        .withColumn("line_text", F.when(F.isnotnull("reason"), line))
         .drop("fields", "field_count")
     )
 
 
-def _field_text(place: int) -> str:
-    raw = f"get(fields, {place})"
-    unquoted = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""nullif(IF(startswith({raw}, '"'), {unquoted}, {raw}), '')"""
+def _split_fields(line: Column) -> Column:
+    """The unquoted fields of a well-formed line. Most lines have no quotes and are simply split."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-def _field_value(text: str, field: StructField) -> str:
-    if form := _NUMBER_FORMS.get(field.dataType):
-        text = f"try_cast(regexp_extract({text}, r'{form}') AS {field.dataType.simpleString()})"
-    return f"{text} AS {field.name}"
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))

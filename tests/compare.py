@@ -17,6 +17,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement over the tables of a folder."""
+    return connect(data_dir).sql(sql).to_arrow_table()
+
+
 def bag(table: pa.Table) -> Counter:
     """The rows without their order, and with floats cut to twelve significant digits."""
     columns = [
@@ -42,7 +47,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Assert that a result is what the statement gives."""
-    assert_same_table(result.toArrow(), connect(data_dir).sql(sql).to_arrow_table())
+    assert_same_table(result.toArrow(), run_sql(sql, data_dir))
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:

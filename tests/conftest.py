@@ -10,6 +10,9 @@ from tandemhours.operators.ordered import HOT_GROUP_ROWS_SETTING
 from tandemhours.session import build_session
 from tests.odd_tables import write_odd_tables
 
+# With these limits, even small tables have both ordinary and hot keys.
+LOW_LIMITS = {CROWDED_SPANS_SETTING: "40", HOT_GROUP_ROWS_SETTING: "12"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -63,6 +66,5 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 @pytest.fixture
 def hot_keys(spark) -> Iterator[None]:
-    """Lower the limits so far that small tables have both ordinary and hot keys."""
-    with settings(spark, {CROWDED_SPANS_SETTING: "40", HOT_GROUP_ROWS_SETTING: "12"}):
+    with settings(spark, LOW_LIMITS):
         yield

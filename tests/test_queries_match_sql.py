@@ -1,6 +1,11 @@
 """Every query that SQL can state gives the rows and types of its DuckDB statement."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from tandemhours.insights import queries as insights
 from tandemhours.insights import sql as insight_sql
@@ -14,7 +19,8 @@ from tandemhours.revisions import queries as revisions
 from tandemhours.revisions import sql as revision_sql
 from tandemhours.streaming import queries as streams
 from tandemhours.streaming import sql as stream_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, run_sql
+from tests.conftest import LOW_LIMITS, settings
 
 STATEMENTS = {
     jobs.daily_report_run: job_sql.DAILY_REPORT_SQL,
@@ -90,11 +96,37 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+def run_selected(request, spark: SparkSession, data_dir: str) -> dict[Callable, Future]:
+    """Run the queries of the selected tests several at a time, as each leaves most cores idle."""
+    selected = [
+        test.callspec.params["query"]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(run, query) for query in reversed(selected)}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with settings(spark, LOW_LIMITS):
+        return run_selected(request, spark, odd_dir)
+
+
 @each_query
-def test_on_sample_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), STATEMENTS[query], small_dir)
+def test_on_sample_tables(sample_results, small_dir, query):
+    assert_same_table(sample_results[query].result(), run_sql(STATEMENTS[query], small_dir))
 
 
 @each_query
-def test_on_odd_tables_with_hot_keys(spark, odd_dir, hot_keys, query):
-    assert_matches_sql(query(spark, odd_dir), STATEMENTS[query], odd_dir)
+def test_on_odd_tables_with_hot_keys(odd_results, odd_dir, query):
+    assert_same_table(odd_results[query].result(), run_sql(STATEMENTS[query], odd_dir))
