@@ -51,11 +51,18 @@ class Folder:
         if not storage.rename(unfinished, path):
             raise FileExistsError(self / name)
 
-    def remove(self, name: str) -> None:
-        """Remove an entry that the caller created earlier in this run."""
-        storage, path = self._locate(name)
-        storage.delete(path, True)
-
     def _locate(self, name: str):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self / name)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder inside ``parent``. Nothing else is ever removed."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent._spark, parent / f"tandemhours-scratch-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        storage, path = self._locate("")
+        storage.delete(path, True)

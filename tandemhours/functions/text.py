@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from tandemhours.functions.columns import ColumnOrName, as_column
 from tandemhours.rules import DEFAULT_RULES, Rules
 
+# How the billing system writes places: an optional prefix, the word that marks a diagnostics
+# office, and what stands for no place at all. The two patterns ignore case.
+ORGANIZATION_PREFIX = "(?iu)^ORGANIZATION[:_]"
+DIAGNOSTICS = "(?iu)Diagnostics"
+BLANK_PLACES = ("", "nan")
+
 # Unicode white space at either end. The look-behind keeps long inner runs from being rescanned.
 _LEADING_SPACE = r"(?U)\A\s++"
 _TRAILING_SPACE = r"(?U)(?<!\s)\s++\z"
@@ -32,7 +38,7 @@ def clean_clinic(raw_name: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column
 
     Fragments are deleted wherever they stand, so ``North Clinical Lab`` gives ``Northal Lab``.
     """
-    name = F.regexp_replace(raw_name, "(?iu)^ORGANIZATION[:_]", "")
+    name = F.regexp_replace(raw_name, ORGANIZATION_PREFIX, "")
     name = F.regexp_replace(name, f"{_LEADING_SPACE}|{_TRAILING_SPACE}", "")
     for fragment in (*rules.address_fragments, *rules.clinic_suffixes):
         name = F.replace(name, F.lit(fragment))
@@ -42,12 +48,12 @@ def clean_clinic(raw_name: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column
 def blank_to_null(clean_name: ColumnOrName) -> Column:
     """Null for a cleaned location that says nothing: the empty text or ``nan``."""
     name = as_column(clean_name)
-    return F.when(~name.isin("", "nan"), name)
+    return F.when(~name.isin(*BLANK_PLACES), name)
 
 
 def is_diagnostics(clinic: ColumnOrName) -> Column:
     """Whether the name is that of a diagnostics office, which is no place of treatment."""
-    return as_column(clinic).rlike("(?iu)Diagnostics")
+    return as_column(clinic).rlike(DIAGNOSTICS)
 
 
 def display_name(first_name: ColumnOrName, last_name: ColumnOrName) -> Column:

@@ -36,7 +36,7 @@ class Landing:
 
     def tables(self) -> Tables:
         """The landed copy, as a source for any job."""
-        return CheckedTables(lambda name: self._table(name).read())
+        return CheckedTables(lambda name: self._table(name).read(), keep=[schemas.END_MONTH])
 
     def _table(self, name: str) -> StoredTable:
         partition_by = schemas.END_MONTH if name == "billing_entries" else None

@@ -2,7 +2,7 @@
 
 An entry has four traits: time, length, place and code. For each, the provider's and the client's
 other entries say how likely its value is. The score adds up the surprise, in bits, and averages the
-two views. Someone with few entries is judged mostly by what is usual in the client's office.
+two views. For someone with few entries, what is usual in the client's office counts most.
 """
 
 from pyspark.sql import DataFrame

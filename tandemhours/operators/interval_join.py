@@ -53,7 +53,8 @@ def interval_join(
 
     left, right = (side.where("start_minute < end_minute") for side in (left, right))
     if crowded is not None:
-        left = _with_cells(left, crowded, is_left=True)
+        # Spark's size estimates ignore the tiles, so it must not broadcast on the strength of them.
+        left = _with_cells(left, crowded, is_left=True).hint("merge")
         right = _with_cells(right, crowded, is_left=False)
         keys = [*keys, *_CELL]
     pairs = _with_bounds(left, "left").join(_with_bounds(right, "right"), list(keys))

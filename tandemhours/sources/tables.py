@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -18,16 +18,22 @@ Tables = Mapping[str, DataFrame]
 
 
 class CheckedTables(Tables):
-    """Opens each table on first use and gives it the declared column names and types."""
+    """Opens each table on first use and gives it the declared column names and types.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    Undeclared columns are dropped, except for those in ``keep``.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], keep: Sequence[str] = ()):
         self._open_table = open_table
+        self._keep = keep
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             schema = schemas.TABLES[name]
-            self._opened[name] = conform(self._open_table(name), schema, name)
+            table = self._open_table(name)
+            kept = (column for column in self._keep if column in table.columns)
+            self._opened[name] = table.selectExpr(*_declared_columns(table, schema, name), *kept)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -107,11 +113,8 @@ def find_column(columns: Iterable[str], name: str) -> str | None:
     return next((column for column in columns if plain(column) == plain(name)), None)
 
 
-def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
-    """Select the declared columns, failing if one is missing or has another type.
-
-    The partition column of stored billing entries is kept too, so that scans can skip months.
-    """
+def _declared_columns(table: DataFrame, schema: StructType, name: str) -> list[str]:
+    """An expression for each declared column. Fails if one is missing or has another type."""
     selected = []
     for declared in schema:
         column = find_column(table.columns, declared.name)
@@ -123,9 +126,7 @@ def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
                 f"{name}.{declared.name} is {actual.simpleString()}, not {wanted.simpleString()}"
             )
         selected.append(f"CAST(`{column}` AS {wanted.simpleString()}) AS {declared.name}")
-    if schemas.END_MONTH in table.columns:
-        selected.append(schemas.END_MONTH)
-    return table.selectExpr(*selected)
+    return selected
 
 
 def _fits(actual: DataType, wanted: DataType) -> bool:

@@ -3,7 +3,8 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tandemhours import schemas
 from tandemhours.files import Folder
 from tandemhours.functions.clock import minute_number
 from tandemhours.rules import DEFAULT_RULES, Rules
+from tandemhours.session import is_local, shuffle_tasks
 from tandemhours.sources.tables import Tables
 from tandemhours.workspace import scratch_scope
 
@@ -62,12 +64,12 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", self.folder / f"checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(reader.parquet(inbox)).items()
-        ]
+        writers = self.writers(reader.parquet(inbox))
+        with _fitted_state_partitions(self.spark):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=self.folder / f"progress/{name}")
+                for name, writer in writers.items()
+            ]
 
     def run(self, inbox: str, every: str | None = None, max_files: int | None = None) -> None:
         """``start`` and wait until all streams have ended. If one fails, the others are stopped."""
@@ -127,6 +129,24 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
     return rows.writeStream.foreachBatch(handle_in_scope)
 
 
+@contextmanager
+def _fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start streams on one machine with no more partitions than it has cores.
+
+    A stream keeps the shuffle width that it starts with, and saves files for every partition of
+    its state in every batch. On a cluster, the width is left as it was set.
+    """
+    tasks, cores = shuffle_tasks(spark), spark.sparkContext.defaultParallelism
+    if tasks <= cores or not is_local(spark):
+        yield
+        return
+    spark.conf.set("spark.sql.shuffle.partitions", cores)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 def _rows_dropped(query: StreamingQuery) -> int:
     operators = (state for progress in query.recentProgress for state in progress.stateOperators)
     return sum(state.numRowsDroppedByWatermark for state in operators)

@@ -9,9 +9,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhours.files import Folder
+from tandemhours.files import Folder, ScratchFolder
+from tandemhours.session import is_local
 
-_scratch_tables: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch", default=None)
+_scratch_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tandemhours-"))
         path = context.getCheckpointDir()
@@ -42,11 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     need, and Spark learns the true size of the rows when it chooses a join.
     """
     spark = rows.sparkSession
-    folder, name = shared_folder(spark), f"tandemhours-scratch-{uuid.uuid4().hex}"
+    folder = ScratchFolder(shared_folder(spark))
     if (made := _scratch_tables.get()) is not None:
-        made.append((folder, name))
-    rows.write.parquet(folder / name)
-    return spark.read.schema(rows.schema).parquet(folder / name)
+        made.append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -61,11 +62,11 @@ def scratch_scope() -> Iterator[None]:
 
     Use it around work whose results are all saved elsewhere, such as one micro-batch.
     """
-    made: list[tuple[Folder, str]] = []
+    made: list[ScratchFolder] = []
     token = _scratch_tables.set(made)
     try:
         yield
     finally:
         _scratch_tables.reset(token)
-        for folder, name in made:
-            folder.remove(name)
+        for folder in made:
+            folder.remove()

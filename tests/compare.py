@@ -1,12 +1,16 @@
-"""Comparing Spark results with DuckDB statements over the same folder of tables."""
+"""Getting at results, and comparing them with DuckDB statements over the same tables."""
 
+import csv
+import io
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tandemhours import schemas
+from tandemhours.sinks.table import StoredTable
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -54,3 +58,9 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order with nulls first."""
     picked = result.select(*columns) if columns else result
     return sorted(map(tuple, picked.collect()), key=lambda row: [(x is not None, x) for x in row])
+
+
+def csv_lines(table: StoredTable, partition: object, group: str = ".") -> list[list[list[str]]]:
+    """The records of each file in a committed folder, with the files in order of name."""
+    files = sorted(Path(table.location(partition)).glob(f"{group}/*.csv"))
+    return [list(csv.reader(io.StringIO(file.read_bytes().decode()))) for file in files]

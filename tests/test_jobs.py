@@ -22,8 +22,7 @@ from tandemhours.rules import DIRECT_ONLY_ROW
 from tandemhours.sources.tables import folder_tables
 from tandemhours.streaming.meetings import MeetingTotals
 from tests.builders import clinic_tables, direct, frame, meeting, supervision
-from tests.compare import rows
-from tests.test_storage import csv_lines
+from tests.compare import csv_lines, rows
 
 YESTERDAY, TODAY = date(2024, 1, 11), date(2024, 1, 12)
 
@@ -176,6 +175,7 @@ def test_reports_are_replayed_from_a_folder_of_pulls(source_dir, outputs, comman
     record = f"1,C,North,7,A,B,,8,0,,,,{DIRECT_ONLY_ROW}"
     (raw / f"detail_{TODAY}.csv").write_text(f"{header}\n{record}\n")
     (raw / f"detail_{YESTERDAY}.csv").write_text(f"{header}\n")
+    assert command("load", "--input", raw) == 0
     assert command("replay", "--source", source_dir, "--input", raw) == 0
     assert rows(outputs.reports.read(), "run_date", *HOURS) == [(TODAY, 7, 8, 1)]
     assert csv_lines(outputs.summary, YESTERDAY) == [[schemas.SUMMARY.names]]

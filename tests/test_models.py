@@ -1,6 +1,5 @@
 """The models against held-out data and plain baselines, and on inputs too small to learn from."""
 
-from collections import Counter
 from datetime import date
 from math import log2
 
@@ -194,7 +193,7 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
     assert [row.audit_rank for row in ranked] == list(range(1, 66))
     top = [(row.billing_entry_id, row.main_reason) for row in ranked[:4]]
     assert top == list(enumerate(oddities, start=1))
-    assert Counter(row.unusual_score is None for row in ranked) == {False: 65}
+    assert all(row.unusual_score >= 0 for row in ranked)
 
     # None of the 33 other entries of this provider, client and office is at the airport.
     likelihood = PRIOR_ENTRIES * (0.5 / 34) / (33 + PRIOR_ENTRIES)

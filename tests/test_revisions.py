@@ -6,18 +6,12 @@ from tandemhours.revisions.current import CurrentEntries
 from tandemhours.revisions.history import entry_versions
 from tandemhours.revisions.queries import billing_entry_history
 from tandemhours.revisions.refresh import OverlapStore
-from tests.builders import at, clinic_tables, direct, frame, supervision
+from tests.builders import at, clinic_tables, direct, frame, revision, supervision
 from tests.compare import rows
 
 SESSION = direct(1, "09:00", "10:00")
 
 
-def revision(number: int, entry_id: int, time: str, entry: tuple | None) -> tuple:
-    """An update to the content of ``entry``, or a delete."""
-    kind, content = ("update", entry[:6]) if entry else ("delete", [None] * 6)
-    return number, entry_id, at(time), kind, *content
-
-
 def revisions(spark, *listed: tuple):
     return frame(spark, [revision(*item) for item in listed], schemas.BILLING_REVISIONS)
 

@@ -9,6 +9,8 @@ import pytest
 
 from tandemhours import schemas
 from tandemhours.errors import MissingInputError, SchemaError
+from tandemhours.periods import Period
+from tandemhours.plans.entries import in_period
 from tandemhours.sources.csv_files import read_csv
 from tandemhours.sources.pull_files import latest_pull_date, list_files, parse_pulls, read_lines
 from tandemhours.sources.tables import Database, folder_tables
@@ -46,7 +48,7 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, tmp_path
     for name, value in {"url": url, **login}.items():
         monkeypatch.setenv(f"TANDEMHOURS_JDBC_{name.upper()}", value)
     billed = [direct(n, "09:00:00.000001", "10:00", location=" a ") for n in range(9)]
-    billed.append(direct(None, None, "10:00", location=""))
+    billed += [direct(None, None, "00:00", location=""), direct(1, "23:00", "2024-01-11 00:00")]
     entries = frame(spark, numbered(billed), schemas.BILLING_ENTRIES)
     camel_case = entries.toDF(*(name.title().replace("_", "") for name in entries.columns))
     camel_case.coalesce(1).write.jdbc(url, "entries", properties=login)
@@ -56,6 +58,8 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, tmp_path
     assert read.dtypes == entries.dtypes
     assert rows(read) == rows(entries)
     assert read.selectExpr("spark_partition_id()").distinct().count() == 3
+    one_day = in_period(read, Period(date(2024, 1, 10), date(2024, 1, 11)))
+    assert rows(one_day, "billing_entry_id") == [(n,) for n in range(1, 11)]
     assert "secret" not in repr(database) and "derby" not in repr(database)
 
 

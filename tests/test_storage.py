@@ -1,7 +1,5 @@
 """Stored tables, sheets, the report store and scratch space."""
 
-import csv
-import io
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -19,18 +17,12 @@ from tandemhours.sinks.table import StoredTable
 from tandemhours.sinks.upsert import stage_upsert
 from tandemhours.workspace import materialize, scratch_scope, shared_folder
 from tests.builders import frame
-from tests.compare import rows
+from tests.compare import csv_lines, rows
 
 ITEMS = "id bigint, part bigint, note string"
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
 
-def csv_lines(table: StoredTable, partition: object, group: str = ".") -> list[list[list[str]]]:
-    """The records of each file in a committed folder, with the files in order of name."""
-    files = sorted(Path(table.location(partition)).glob(f"{group}/*.csv"))
-    return [list(csv.reader(io.StringIO(file.read_bytes().decode()))) for file in files]
-
-
 def file_contents(folder: Path) -> dict[Path, bytes]:
     return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
 

@@ -16,9 +16,17 @@ from tandemhours.streaming.overlap import OverlapMatcher
 from tandemhours.streaming.report import LiveReport
 from tandemhours.streaming.revisions import RevisionUpsert
 from tandemhours.streaming.work_blocks import WorkBlocks
-from tests.builders import arrow_table, at, clinic_tables, direct, meeting, numbered, supervision
+from tests.builders import (
+    arrow_table,
+    at,
+    clinic_tables,
+    direct,
+    meeting,
+    numbered,
+    revision,
+    supervision,
+)
 from tests.compare import rows
-from tests.test_revisions import revision
 
 
 class Inbox:
