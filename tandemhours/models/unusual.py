@@ -2,7 +2,8 @@
 
 An entry has four traits: time, length, place and code. For each, the provider's and the client's
 other entries say how likely its value is. The score adds up the surprise, in bits, and averages the
-two views. For someone with few entries, what is usual in the client's office counts most.
+two views. Where someone has few entries, the habits of the client's office fill in, and where the
+office has few, those of the whole organisation.
 """
 
 from pyspark.sql import DataFrame
@@ -12,28 +13,33 @@ from tandemhours.functions.text import match_key
 from tandemhours.operators.ordered import position, scan_groups
 from tandemhours.operators.skew import broadcast_if_small, join_aggregate
 from tandemhours.plans.entries import entry_minutes, with_client
-from tandemhours.workspace import materialize
+from tandemhours.workspace import materialize, materialize_counted
 
-# The office's habits weigh as much as this many of a person's own entries.
+# The habits of the wider circle weigh as much as this many entries of one's own.
 PRIOR_ENTRIES = 10
 
+# A service that is dated further than this from its entry probably has the wrong year.
+STRAY_DAYS = 180
+
 # Places and codes are free text. They are hashed into this many classes each, which bounds the
-# size of anyone's profile.
+# size of any profile.
 TRAIT_CLASSES = 4096
 
 # Each trait as a class number below TRAIT_CLASSES.
 _TRAITS = {
-    # Three-hour blocks, on weekdays and at weekends.
-    "time": "coalesce(1 + hour(service_start_time) div 3"
-    " + IF(weekday(date(service_start_time)) < 5, 0, 8), 0)",
-    # Lengths that are within a factor of two; missing, inverted and empty ones stand apart.
-    "length": "CASE WHEN minutes > 0 THEN 3 + floor(log2(minutes))"
-    " WHEN minutes = 0 THEN 2 WHEN minutes < 0 THEN 1 ELSE 0 END",
+    # Three-hour blocks, on weekdays and at weekends. Missing and stray dates stand apart.
+    "time": f"""CASE WHEN moment IS NULL THEN 0
+        WHEN abs(datediff(date(entered_at), date(moment))) > {STRAY_DAYS} THEN 1
+        ELSE 2 + hour(moment) div 3 + IF(weekday(date(moment)) < 5, 0, 8) END""",
+    # Lengths within a factor of two. Missing, inverted and empty ones stand apart.
+    "length": """CASE WHEN minutes > 0 THEN 3 + floor(log2(minutes))
+        WHEN minutes = 0 THEN 2 WHEN minutes < 0 THEN 1 ELSE 0 END""",
     "place": f"pmod(xxhash64(lower(trim(service_location_name))), {TRAIT_CLASSES})",
     "code": f"pmod(xxhash64(coalesce(code, string(service_code_id))), {TRAIT_CLASSES})",
 }
 
 _PEOPLE = ("provider_contact_id", "client_contact_id")
+_SURPRISES = [f"{trait}_surprise" for trait in _TRAITS]
 
 
 def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFrame:
@@ -41,24 +47,27 @@ def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> D
 
     ``main_reason`` is the most surprising trait. ``audit_rank`` counts from the most unusual entry.
     """
-    traits = materialize(_traits(entries, codes, clients))
-    rows = traits
-    for party in ("office", *_PEOPLE):
-        rows = _with_company(rows, traits, party)
+    traits, count = materialize_counted(_traits(entries, codes, clients))
+    rows = _with_likelihood(_with_overall_likelihood(traits, count), traits, "office", "overall")
+    for person in _PEOPLE:
+        rows = _with_likelihood(rows, traits, person, "office")
+
+    def surprise(trait: str) -> str:
+        likelihoods = " * ".join(f"{person}_{trait}" for person in _PEOPLE)
+        return f"round(-log2({likelihoods}) / {len(_PEOPLE)}, 4) AS {trait}_surprise"
 
-    surprises = [f"{trait}_surprise" for trait in _TRAITS]
     reasons = ", ".join(f"struct({name}_surprise AS bits, '{name}' AS trait)" for name in _TRAITS)
     scores = materialize(
-        rows.selectExpr("billing_entry_id", *_PEOPLE, *map(_surprise, _TRAITS)).selectExpr(
+        rows.selectExpr("billing_entry_id", *_PEOPLE, *map(surprise, _TRAITS)).selectExpr(
             "*",
-            f"round({' + '.join(surprises)}, 4) AS unusual_score",
+            f"round({' + '.join(_SURPRISES)}, 4) AS unusual_score",
             f"greatest({reasons}).trait AS main_reason",
-            "0 AS all",
+            "true AS everyone",
         )
     )
     order = [-F.col("unusual_score"), "billing_entry_id"]
-    return scan_groups(scores, ["all"], order, {"audit_rank": position()}).select(
-        "audit_rank", "billing_entry_id", *_PEOPLE, "unusual_score", "main_reason", *surprises
+    return scan_groups(scores, ["everyone"], order, {"audit_rank": position()}).select(
+        "audit_rank", "billing_entry_id", *_PEOPLE, "unusual_score", "main_reason", *_SURPRISES
     )
 
 
@@ -69,9 +78,10 @@ def _traits(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFra
         f"int({place * TRAIT_CLASSES} + {formula}) AS {trait}"
         for place, (trait, formula) in enumerate(_TRAITS.items())
     )
+    moment = F.coalesce("service_start_time", "service_end_time")
     numbers = (
         entries.join(broadcast_if_small(code_texts), "service_code_id", "left")
-        .withColumn("minutes", entry_minutes())
+        .withColumns({"moment": moment, "minutes": entry_minutes()})
         .selectExpr("billing_entry_id", *_PEOPLE, *classes)
     )
     return with_client(numbers, clients, "left").selectExpr(
@@ -79,29 +89,35 @@ def _traits(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFra
     )
 
 
-def _with_company(rows: DataFrame, traits: DataFrame, party: str) -> DataFrame:
-    """Add how many other entries the party has, and how many of these share each trait."""
-    profiles = (
-        traits.selectExpr(party, f"explode(array({', '.join(_TRAITS)})) AS class")
-        .groupBy(party, "class")
+def _profiles(traits: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number of ``entries`` and a ``profile`` that counts them by class."""
+    return (
+        traits.selectExpr(*keys, f"explode(array({', '.join(_TRAITS)})) AS class")
+        .groupBy(*keys, "class")
         .count()
-        .groupBy(party)
+        .groupBy(*keys)
         .agg(
             F.expr(f"sum(count) div {len(_TRAITS)} AS entries"),
             F.expr("map_from_entries(collect_list(struct(class, count))) AS profile"),
         )
     )
-    return join_aggregate(rows, profiles, [party], "left").selectExpr(
-        *rows.columns,
-        f"coalesce(entries - 1, 0) AS {party}_others",
-        *(f"coalesce(profile[{trait}] - 1, 0) AS {party}_{trait}" for trait in _TRAITS),
+
+
+def _with_overall_likelihood(traits: DataFrame, entries: int) -> DataFrame:
+    """Add each trait's share of all entries. The entry itself counts half, so none is 0."""
+    return traits.withColumn("profile", _profiles(traits).select("profile").scalar()).selectExpr(
+        *traits.columns,
+        *(f"(profile[{trait}] - 0.5D) / {max(entries, 1)} AS overall_{trait}" for trait in _TRAITS),
     )
 
 
-def _surprise(trait: str) -> str:
-    usual = f"(office_{trait} + 0.5D) / (office_others + 1)"
-    bits = (
-        f"log2(({who}_others + {PRIOR_ENTRIES}) / ({who}_{trait} + {PRIOR_ENTRIES} * {usual}))"
-        for who in _PEOPLE
+def _with_likelihood(rows: DataFrame, traits: DataFrame, party: str, prior: str) -> DataFrame:
+    """Add each trait's share of the party's other entries, drawn towards its share in ``prior``."""
+    return join_aggregate(rows, _profiles(traits, party), [party], "left").selectExpr(
+        *rows.columns,
+        *(
+            f"(coalesce(profile[{trait}] - 1, 0) + {PRIOR_ENTRIES} * {prior}_{trait})"
+            f" / (coalesce(entries - 1, 0) + {PRIOR_ENTRIES}) AS {party}_{trait}"
+            for trait in _TRAITS
+        ),
     )
-    return f"round(({' + '.join(bits)}) / {len(_PEOPLE)}, 4) AS {trait}_surprise"

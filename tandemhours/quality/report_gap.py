@@ -30,8 +30,11 @@ from tandemhours.workspace import materialize
 _PROVIDER = "direct_provider_id"
 _ACCOUNT = ("client_contact_id", _PROVIDER, "direct_service_location_name")
 
-# Each output column as minutes, for direct time and for supervision. The terms are the points
-# that the functions below measure.
+# Two more places than the report has, so that its rounding shows.
+_FINE_HOURS = "decimal(18,4)"
+
+# Each output column, for direct time and for supervision. The terms are the points that the
+# functions below measure.
 _COLUMNS = {
     "exact_hours": ("distinct_direct", "distinct_supervised + distinct_meetings"),
     "double_billing": (
@@ -92,21 +95,27 @@ def explain_gap(
         ],
     )
     names = [name for name in points.columns if name != _PROVIDER]
-    rows = ", ".join(
-        ", ".join([f"'{measure}'", *(f"double({terms[side]})" for terms in _COLUMNS.values())])
-        for side, measure in enumerate((DIRECT, SUPERVISION))
-    )
+    measures = [_measure(DIRECT, side=0), _measure(SUPERVISION, side=1)]
     return (
         points.where(F.isnotnull(_PROVIDER))
         .groupBy(F.col(_PROVIDER).alias("provider_contact_id"))
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
-        .withColumn("is_reported", F.expr("int(report_rows > 0)"))
-        .selectExpr("provider_contact_id", f"stack(2, {rows}) AS (measure, {', '.join(_COLUMNS)})")
-        .withColumn("gap_hours", F.expr("reported_hours - exact_hours"))
-        .withColumns({name: F.col(name) / MINUTES_PER_HOUR for name in (*_COLUMNS, "gap_hours")})
+        .agg(
+            *(_in_hours(or_zero(F.sum(name))).alias(name) for name in names),
+            F.expr("int(count(reported_direct) > 0) AS is_reported"),
+        )
+        .select("provider_contact_id", F.inline(F.array(*measures)))
+        .withColumn("gap_hours", F.expr("reported_hours - exact_hours").cast(_FINE_HOURS))
     )
 
 
+def _measure(name: str, side: int) -> Column:
+    amounts = (
+        F.expr(formulas[side]).cast(_FINE_HOURS).alias(column)
+        for column, formulas in _COLUMNS.items()
+    )
+    return F.struct(F.lit(name).alias("measure"), *amounts)
+
+
 def _coverage_points(sessions: DataFrame) -> list[DataFrame]:
     """Direct and supervised minutes counted once, and supervised minutes counted per session."""
     masks = minute_masks(plausible_spans(sessions))
@@ -199,7 +208,6 @@ def _meeting_points(entries: DataFrame) -> DataFrame:
 def _report_points(report: DataFrame) -> DataFrame:
     return report.selectExpr(
         _PROVIDER,
-        "1 AS report_rows",
         f"direct_hours * {MINUTES_PER_HOUR} AS reported_direct",
         f"supervision_hours * {MINUTES_PER_HOUR} AS reported_overlap",
         f"bacb_supervision_hours * {MINUTES_PER_HOUR} AS reported_meetings",
@@ -209,3 +217,7 @@ def _report_points(report: DataFrame) -> DataFrame:
 def _as_rounded(minutes: str) -> Column:
     """Minutes after their trip through hours with two places."""
     return to_hours(minutes) * MINUTES_PER_HOUR
+
+
+def _in_hours(minutes: Column) -> Column:
+    return (minutes.cast("decimal(20,2)") / MINUTES_PER_HOUR).cast(_FINE_HOURS)

@@ -184,17 +184,21 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
     # What is odd for the first provider is routine for the second.
     night_shift = direct(2, "02:00", "04:00", client=2, location="Airport")
     anonymous = direct(None, "09:00", None, client=None, location=None)
-    routine = [direct(1, "09:00", "11:00")] * 30 + [night_shift] * 30 + [anonymous]
-    tables = clinic_tables(spark, [*oddities.values(), *routine])
+    routine = [direct(1, "09:00", "11:00")] * 30 + [night_shift] * 30
+    tables = clinic_tables(spark, [*oddities.values(), anonymous, *routine])
     scores = score_entries(
         tables["billing_entries"], tables["service_codes"], tables["therapy_clients"]
     )
     ranked = sorted(scores.collect())
     assert [row.audit_rank for row in ranked] == list(range(1, 66))
-    top = [(row.billing_entry_id, row.main_reason) for row in ranked[:4]]
-    assert top == list(enumerate(oddities, start=1))
+    # An entry without provider and client is compared with everyone's, and stands out too.
+    assert {row.billing_entry_id for row in ranked[:5]} == {1, 2, 3, 4, 5}
+    top = {row.main_reason: row for row in ranked[:5] if row.provider_contact_id}
+    assert [top[reason].billing_entry_id for reason in oddities] == [1, 2, 3, 4]
+    # What nobody does ranks above what only others do.
+    assert set(list(top)[:2]) == {"length", "code"}
     assert all(row.unusual_score >= 0 for row in ranked)
 
-    # None of the 33 other entries of this provider, client and office is at the airport.
-    likelihood = PRIOR_ENTRIES * (0.5 / 34) / (33 + PRIOR_ENTRIES)
-    assert ranked[2].place_surprise == pytest.approx(-log2(likelihood), abs=1e-4)
+    # 30 other entries are at the airport, but none of the 33 of this office, provider and client.
+    likelihood = 30.5 / 65 * (PRIOR_ENTRIES / (33 + PRIOR_ENTRIES)) ** 2
+    assert top["place"].place_surprise == pytest.approx(-log2(likelihood), abs=1e-4)

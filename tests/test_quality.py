@@ -65,7 +65,7 @@ def test_each_cause_of_the_gap_is_told_from_the_others(spark):
     report = report_of_entries(dated(labelled, date(2024, 1, 31)), tables)
     gaps = explain_gap(report, labelled, tables["therapy_clients"], staff_records(tables))
     found = {
-        (row.provider_contact_id, row.measure, cause): round(row[cause], 4)
+        (row.provider_contact_id, row.measure, cause): float(row[cause])
         for row in gaps.collect()
         for cause in CAUSES
         if row[cause]
@@ -89,11 +89,11 @@ def test_each_cause_of_the_gap_is_told_from_the_others(spark):
 def test_the_causes_lead_from_exact_hours_to_the_published_ones(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     gaps = explain_report_gap(spark, data_dir).toPandas()
-    assert (gaps[list(CAUSES)].sum(axis=1) - gaps.gap_hours).abs().max(skipna=False) < 1e-6
+    assert (gaps[list(CAUSES)].sum(axis=1) == gaps.gap_hours).all()
     assert (gaps[["double_billing", "simultaneous_supervisors"]] >= 0).all(axis=None)
     assert (gaps.collapsed_rows <= 0).all()
 
     published = connect(data_dir).sql(DAILY_REPORT_SQL).df().groupby("direct_provider_id")
     for measure, column in [("direct", "direct_hours"), ("supervision", "total_supervision_hours")]:
         reported = gaps[gaps.measure == measure].set_index("provider_contact_id").reported_hours
-        assert reported.sub(published[column].sum(), fill_value=0).abs().max() < 1e-6
+        assert reported.astype(float).sub(published[column].sum(), fill_value=0).abs().max() < 1e-6
