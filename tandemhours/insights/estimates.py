@@ -18,6 +18,9 @@ SKETCH_REGISTER_BITS = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILE_PERCENTS = (50, 90, 99)
 
+# Only this many tasks' sketches are merged into one, so that no task has to receive them all.
+TASKS_PER_SKETCH = 1_000
+
 FREQUENT_COLUMNS = (
     "client_contact_id",
     "provider_contact_id",
@@ -70,25 +73,28 @@ def length_quantiles(entries: DataFrame) -> DataFrame:
 def frequent_values(entries: DataFrame, share: float = 0.01) -> DataFrame:
     """The ids and locations on at least ``share`` of all entries; none that is on under half that.
 
-    One pass fills a frequent-items sketch per column. With ``m`` counters its counts are off by at
-    most ``3.5 / m`` of the rows. That is kept well below a quarter of the share, and the line is
-    drawn at three quarters.
+    Each group of tasks lists its most frequent values from a sketch, and the lists are added up.
+    The sketches and the cut-off of the lists each err by at most a tenth of the share, and the
+    line is drawn at three quarters of it.
     """
-    listed, counters = int(2 / share), int(40 / share)
+    # A sketch with m counters is off by at most 3.5 / m of its rows.
+    listed, counters = int(10 / share), int(40 / share)
     sketches = (
-        f"approx_top_k({name}, {listed}, {counters}) AS {name}" for name in FREQUENT_COLUMNS
-    )
-    tops = ", ".join(
-        f"'{name}', CAST({name} AS array<struct<item: string, count: bigint>>)"
+        F.expr(f"approx_top_k({name}, {listed}, {counters})")
+        .cast("array<struct<column_value: string, count: bigint>>")
+        .alias(name)
         for name in FREQUENT_COLUMNS
     )
     return (
-        entries.selectExpr("count(*) AS entries", *sketches)
-        .selectExpr("entries", f"stack({len(FREQUENT_COLUMNS)}, {tops}) AS (column_name, top)")
-        .selectExpr("entries", "column_name", "inline(top) AS (column_value, estimated_count)")
-        .where(F.col("estimated_count") >= F.col("entries") * (0.75 * share))
-        .where("column_value IS NOT NULL")
-        .drop("entries")
+        entries.withColumn("tasks", F.expr(f"spark_partition_id() div {TASKS_PER_SKETCH}"))
+        .groupBy("tasks")
+        .agg(*sketches)
+        .unpivot("tasks", list(FREQUENT_COLUMNS), "column_name", "top")
+        .select("column_name", F.inline("top"))
+        .groupBy("column_name", "column_value")
+        .agg(F.sum("count").alias("estimated_count"))
+        .where(F.col("estimated_count") >= 0.75 * share * entries.count())
+        .dropna()
     )
 
 

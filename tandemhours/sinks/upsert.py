@@ -27,7 +27,7 @@ def stage_upsert(
         return table.stage(fresh.limit(0), replace=[])
     stored = table.read(set(touched) & set(table.partitions()))
     kept = stored.join(outdated.select(*keys), list(keys), "left_anti")
-    return table.stage(fresh.unionByName(kept).hint("rebalance", column), replace=touched)
+    return table.stage(fresh.hint("rebalance", column).unionByName(kept), replace=touched)
 
 
 def newer_than_stored(

@@ -35,7 +35,7 @@ class StreamJob(ABC):
     """The declared schema of the arriving files."""
 
     arrival: str = "entered_at"
-    """The column in whose order rows arrive."""
+    """The column in whose order rows arrive: a later file holds no earlier rows."""
 
     def __init__(
         self, spark: SparkSession, path: str, tables: Tables, rules: Rules = DEFAULT_RULES
@@ -95,7 +95,7 @@ class StreamJob(ABC):
         # The cuts are estimates. They are saved, so that a resumed replay makes the same ones.
         if not self.folder.exists(_CUTS):
             shares = [(n + 1) / deliveries for n in range(deliveries)]
-            quantiles = history.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+            quantiles = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
             self.folder.create_text(_CUTS, json.dumps(sorted(set(quantiles))[:-1]))
         cuts = json.loads(self.folder.read_text(_CUTS))
 

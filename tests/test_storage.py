@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,3 +176,15 @@ def test_scratch_tables_last_until_their_scope_ends(spark):
         assert shared_folder(spark).exists(name)
     assert not shared_folder(spark).exists(name)
     assert kept.count() == 3
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    session = Mock()
+    session.conf.get.return_value = None
+    session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf.get.return_value = "hdfs:///scratch/"
+    assert shared_folder(session).path == "hdfs:///scratch"
+    session.sparkContext.setCheckpointDir.assert_not_called()
