@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,7 +22,7 @@ from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls, replay_pulls
 from tandemhours.jobs.transform import run_transform
 from tandemhours.models import queries as model_queries
-from tandemhours.periods import as_date
+from tandemhours.periods import Period, as_date
 from tandemhours.plans import queries as step_queries
 from tandemhours.quality import queries as quality_queries
 from tandemhours.revisions import queries as revision_queries
@@ -127,8 +128,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables and write its result to a new Parquet folder."""
+    function = QUERIES[args.name]
     with scratch_scope():
-        QUERIES[args.name](spark, args.input).write.parquet(args.output)
+        function(spark, args.input, **_parameters(function, args.set)).write.parquet(args.output)
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
@@ -141,6 +143,18 @@ def status(spark: SparkSession, args: Namespace) -> None:
         outputs.runs().orderBy("started_at", ascending=False).show(truncate=False)
 
 
+def _parameters(function: Callable, pairs: Sequence[str]) -> dict[str, object]:
+    """Turn ``NAME=VALUE`` pairs into arguments of the types that ``function`` declares."""
+    declared = get_type_hints(function)
+    parameters = {}
+    for name, text in (pair.split("=", 1) for pair in pairs):
+        if name not in declared:
+            raise ValueError(f"{function.__name__} has no parameter {name}")
+        kind = next(iter(get_args(declared[name])), declared[name])
+        parameters[name] = {date: as_date, Period: Period.parse}.get(kind, kind)(text)
+    return parameters
+
+
 def _source(spark: SparkSession, args: Namespace) -> Tables:
     source = args.source
     if source == "database":
@@ -174,6 +188,12 @@ _ARGUMENTS = {
     "--meetings": dict(help="a CSV to read instead of the run day's saved meeting hours"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'"),
     "--max-files": dict(type=int, help="the most files to take into one micro-batch"),
+    "--set": dict(
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the query, such as top=5 or period=2025-01-01/2025-04-01",
+    ),
 }
 
 _SOURCE = ("--source", "--relation")
@@ -206,7 +226,7 @@ _COMMANDS = {
         "--every",
         "--max-files",
     ),
-    query: ("name", "--input", "--output"),
+    query: ("name", "--input", "--output", "--set"),
     status: ("--output",),
 }
 

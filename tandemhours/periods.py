@@ -36,6 +36,12 @@ class Period:
         start = day.replace(day=1)
         return cls(start, (start + timedelta(days=31)).replace(day=1))
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read ``START/END``, where the end is the first day after the period."""
+        start, _, end = text.partition("/")
+        return cls(as_date(start), as_date(end))
+
     def days(self) -> list[date]:
         """Every day of the period, in order."""
         return [self.start + timedelta(days=n) for n in range((self.end - self.start).days)]

@@ -36,18 +36,19 @@ class OverlapMatcher(StreamJob):
                 of_role(cells, role)
                 .select(
                     "client_contact_id",
-                    event_time("hour").alias("hour"),
+                    "hour",
+                    event_time("hour").alias("hour_began"),
                     F.col("billing_entry_id").alias(f"{role}_entry_id"),
                     F.col("start_minute").alias(f"{role}_start"),
                     F.col("end_minute").alias(f"{role}_end"),
                     F.expr("start_minute >= hour").alias(f"{role}_starts_here"),
                 )
-                .withWatermark("hour", watermark_delay(LONGEST_SESSION))
+                .withWatermark("hour_began", watermark_delay(LONGEST_SESSION))
             )
 
         pairs = (
             side(DIRECT)
-            .join(side(SUPERVISION), ["client_contact_id", "hour"])
+            .join(side(SUPERVISION), ["client_contact_id", "hour", "hour_began"])
             # A pair meets in every hour that it shares, and counts in the first of these.
             .where("direct_starts_here OR supervision_starts_here")
             .selectExpr(

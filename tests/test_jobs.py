@@ -232,6 +232,13 @@ def test_named_queries_run_from_the_command_line(spark, source_dir, outputs, com
     assert command("query", "overlap_pairs", "--input", source_dir) == 1
 
 
+def test_named_queries_take_parameters(spark, source_dir, outputs, command):
+    query = ("query", "base_entries", "--input", source_dir, "--set")
+    assert command(*query, "colour=red") == 1
+    assert command(*query, "period=2024-01-11/2024-01-12") == 0
+    assert rows(spark.read.parquet(outputs.folder.path), "provider_contact_id") == [(2,)]
+
+
 def test_streams_run_from_the_command_line(spark, source_dir, tables, outputs, command):
     inbox = f"{source_dir}/billing_*"
     assert command("stream", "meetings", "--source", source_dir, "--input", inbox) == 0

@@ -113,6 +113,12 @@ def test_entries_pair_across_batches_and_are_forgotten_later(create, inbox):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_entries_from_before_the_first_watermark_pair_once(create, inbox):
+    job, times = create(OverlapMatcher), ("1969-12-31 09:00", "1969-12-31 12:00")
+    inbox.deliver(job, direct(1, *times), supervision(8, *times))
+    assert rows(job.result()) == [(1, 2, 1, 180)]
+
+
 def test_meeting_totals_take_late_entries_once(create, inbox):
     job = create(MeetingTotals)
     inbox.deliver(job, meeting(1, "09:00", "10:00"), meeting(1, None, "2024-05-01 10:00"))
