@@ -4,12 +4,14 @@ Every step is saved in the shared folder, so plans stay short and a lost executo
 The searches run until they are done, however long the paths are.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.workspace import materialize, materialize_counted
 
-# A breadth-first search folds its finished levels into one table this often.
+# A breadth-first search folds its finished levels into one table, and sheds edges, this often.
 LEVELS_PER_FOLD = 8
 
 
@@ -73,21 +75,23 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Search breadth first along directed edges from all the distinct ``node`` of ``origins``.
 
     The result has a row per reached ``node``, with the fewest ``hops`` from any origin and the
-    least ``origin`` at that distance.
+    least ``origin`` at that distance. Most nodes are found in the first hops, and edges into found
+    nodes are shed as the search goes on, so a long tail works on what is left of the graph.
     """
-    edges = materialize(edges.select("source", "target").distinct())
+    edges = materialize(edges.selectExpr("source", "target AS node").distinct())
     start = origins.selectExpr("node", "0L AS hops", "node AS origin")
     frontier, found = materialize_counted(start)
-    reached, depth = frontier, 0
+    folded, recent, depth = [], frontier, 0
     while found:
-        depth += 1
+        if depth % LEVELS_PER_FOLD == 1:
+            folded.append(materialize(recent))
+            edges = materialize(edges.join(folded[-1], "node", "left_anti"))
+            recent = frontier.limit(0)
         frontier, found = materialize_counted(
             edges.join(frontier.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy("node")
             .agg(F.expr("min(hops) + 1 AS hops"), F.expr("min(origin) AS origin"))
-            .join(reached.select("node"), "node", "left_anti")
+            .join(recent, "node", "left_anti")
         )
-        reached = reached.unionByName(frontier)
-        if depth % LEVELS_PER_FOLD == 0:
-            reached = materialize(reached)
-    return reached
+        recent, depth = recent.unionByName(frontier), depth + 1
+    return reduce(DataFrame.unionByName, folded, recent)
