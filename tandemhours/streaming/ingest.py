@@ -7,9 +7,12 @@ from tandemhours.functions.clock import event_time, minute_number
 from tandemhours.operators.skew import salted_semi_join
 from tandemhours.plans.entries import CLIENT_ROLES, with_default_location, with_role
 from tandemhours.plans.overlap import SESSION_KEY
+from tandemhours.streaming.busy_clients import entry_salt
 from tandemhours.streaming.job import StreamJob
 from tandemhours.streaming.timeliness import is_timely, watermark_delay
 
+COPY_SALTS = 256
+
 
 class SessionIngest(StreamJob):
     """Stores each direct or supervision session of a known client once.
@@ -22,13 +25,17 @@ class SessionIngest(StreamJob):
         labelled = with_role(arrivals, self.tables["service_codes"], CLIENT_ROLES, self.rules)
         clients = self.tables["therapy_clients"].selectExpr("client_id AS client_contact_id")
         entries = salted_semi_join(labelled, clients, "client_contact_id", "billing_entry_id")
-        sessions = (
+        ended = event_time(minute_number("service_end_time"))
+        timely = (
             with_default_location(entries.where(is_timely()))
-            .select(*SESSION_KEY, event_time(minute_number("service_end_time")).alias("ended"))
+            .select(*SESSION_KEY, ended.alias("ended"), entry_salt(COPY_SALTS).alias("salt"))
             .withWatermark("ended", watermark_delay())
-            .dropDuplicates()
-            .drop("ended")
         )
+        if busy := self.busy_clients():
+            # A first pass leaves at most one copy of a session per salt for the second.
+            is_busy = timely.client_contact_id.isin(busy)
+            timely = timely.where(~is_busy).union(timely.where(is_busy).dropDuplicates())
+        sessions = timely.drop("salt").dropDuplicates().drop("ended")
         return {
             "sessions": self.append_to(sessions, "sessions"),
             "set_aside": self.append_to(entries.where(~is_timely()), "set_aside"),

@@ -17,12 +17,11 @@ from tandemhours.functions.clock import minute_number
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import is_local, shuffle_tasks
 from tandemhours.sources.tables import Tables
+from tandemhours.streaming.busy_clients import find_busy_clients
 from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-_CUTS = "replay_cuts.json"
-
 
 class StreamJob(ABC):
     """A job that reads arriving Parquet files and keeps its results below ``path``.
@@ -64,11 +63,10 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writers = self.writers(reader.parquet(inbox))
         with _fitted_state_partitions(self.spark):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.folder / f"progress/{name}")
-                for name, writer in writers.items()
+                for name, writer in self.writers(reader.parquet(inbox)).items()
             ]
 
     def run(self, inbox: str, every: str | None = None, max_files: int | None = None) -> None:
@@ -92,13 +90,13 @@ class StreamJob(ABC):
         arrival = F.col(self.arrival)
         if self.schema[self.arrival].dataType == schemas.TIME:
             arrival = minute_number(arrival)
-        # The cuts are estimates. They are saved, so that a resumed replay makes the same ones.
-        if not self.folder.exists(_CUTS):
+
+        def estimate_cuts() -> list[int]:
             shares = [(n + 1) / deliveries for n in range(deliveries)]
             quantiles = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-            self.folder.create_text(_CUTS, json.dumps(sorted(set(quantiles))[:-1]))
-        cuts = json.loads(self.folder.read_text(_CUTS))
+            return sorted(set(quantiles))[:-1]
 
+        cuts = self._decided_once("replay_cuts", estimate_cuts)
         delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
         for number in range(len(cuts) + 1):
             name = f"replay/{number:04d}"
@@ -115,6 +113,18 @@ class StreamJob(ABC):
         """The rows that ``append_to`` has committed to a folder."""
         return self.spark.read.parquet(self.folder / name)
 
+    def busy_clients(self) -> list[int]:
+        """The clients whose state this job spreads over several partitions."""
+        return self._decided_once(
+            "busy_clients", lambda: find_busy_clients(self.tables["billing_entries"])
+        )
+
+    def _decided_once(self, name: str, decide: Callable[[], list[int]]) -> list[int]:
+        """Save a decision on the first run, so that every later run keeps to it."""
+        if not self.folder.exists(f"{name}.json"):
+            self.folder.create_text(f"{name}.json", json.dumps(decide()))
+        return json.loads(self.folder.read_text(f"{name}.json"))
+
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Pass each micro-batch and its number to ``handle``, clearing its scratch tables afterwards.

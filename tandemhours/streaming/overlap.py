@@ -1,6 +1,6 @@
 """Matching direct and supervision entries as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,6 +8,7 @@ from tandemhours.functions.clock import MINUTES_PER_HOUR, event_time
 from tandemhours.operators.coverage import cells_touched
 from tandemhours.plans.entries import CLIENT_ROLES, of_role, plausible_spans, with_role
 from tandemhours.rules import DIRECT, SUPERVISION
+from tandemhours.streaming.busy_clients import entry_salt
 from tandemhours.streaming.job import StreamJob
 from tandemhours.streaming.timeliness import (
     LONGEST_SESSION,
@@ -16,13 +17,15 @@ from tandemhours.streaming.timeliness import (
     watermark_delay,
 )
 
+GRID_SIDE = 4
+
 
 class OverlapMatcher(StreamJob):
     """Appends each overlapping pair of timely entries as soon as its second entry arrives.
 
-    The two roles are joined on client and clock hour. That spreads a busy client over many state
-    partitions, compares an entry only with those of its own hours, and lets the watermark drop
-    each hour once no timely entry can reach it any more.
+    The two roles are joined on client and clock hour. That compares an entry only with those of
+    its own hours, and lets the watermark drop each hour once no timely entry can reach it any more.
+    The hours of a busy client are divided further, into the squares of a grid.
     """
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -30,12 +33,15 @@ class OverlapMatcher(StreamJob):
         entries = with_role(usable, self.tables["service_codes"], CLIENT_ROLES, self.rules)
         hours = cells_touched(F.col("start_minute"), F.col("end_minute"), MINUTES_PER_HOUR)
         cells = plausible_spans(entries).withColumn("hour", F.explode(hours))
+        is_busy = F.col("client_contact_id").isin(self.busy_clients())
 
         def side(role: str) -> DataFrame:
+            squares = F.when(is_busy, _grid_squares(role)).otherwise(F.lit([0]))
             return (
                 of_role(cells, role)
                 .select(
                     "client_contact_id",
+                    F.explode(squares).alias("square"),
                     "hour",
                     event_time("hour").alias("hour_began"),
                     F.col("billing_entry_id").alias(f"{role}_entry_id"),
@@ -48,7 +54,7 @@ class OverlapMatcher(StreamJob):
 
         pairs = (
             side(DIRECT)
-            .join(side(SUPERVISION), ["client_contact_id", "hour", "hour_began"])
+            .join(side(SUPERVISION), ["client_contact_id", "hour", "hour_began", "square"])
             # A pair meets in every hour that it shares, and counts in the first of these.
             .where("direct_starts_here OR supervision_starts_here")
             .selectExpr(
@@ -64,3 +70,11 @@ class OverlapMatcher(StreamJob):
 
     def result(self) -> DataFrame:
         return self.appended("overlap_pairs")
+
+
+def _grid_squares(role: str) -> Column:
+    """A row of the grid for a direct entry, a column for supervision. Any two cross just once."""
+    own = entry_salt(GRID_SIDE)
+    if role == DIRECT:
+        return F.array(*(own * GRID_SIDE + column for column in range(GRID_SIDE)))
+    return F.array(*(own + row * GRID_SIDE for row in range(GRID_SIDE)))

@@ -1,5 +1,6 @@
 """The stream jobs between batches: what they show, what they forget, and how they resume."""
 
+from collections import ChainMap
 from datetime import date
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tandemhours.rules import Rules
+from tandemhours.sources.tables import folder_tables
 from tandemhours.streaming.high_hours import HighHoursAlerts
 from tandemhours.streaming.ingest import SessionIngest
 from tandemhours.streaming.job import StreamJob
@@ -15,6 +17,7 @@ from tandemhours.streaming.meetings import MeetingTotals
 from tandemhours.streaming.overlap import OverlapMatcher
 from tandemhours.streaming.report import LiveReport
 from tandemhours.streaming.revisions import RevisionUpsert
+from tandemhours.streaming.sql import TIMELY_PAIRS_SQL, TIMELY_SESSIONS_SQL
 from tandemhours.streaming.work_blocks import WorkBlocks
 from tests.builders import (
     arrow_table,
@@ -26,7 +29,7 @@ from tests.builders import (
     revision,
     supervision,
 )
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 
 
 class Inbox:
@@ -119,6 +122,20 @@ def test_entries_from_before_the_first_watermark_pair_once(create, inbox):
     assert rows(job.result()) == [(1, 2, 1, 180)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "sql"),
+    [(SessionIngest, TIMELY_SESSIONS_SQL), (OverlapMatcher, TIMELY_PAIRS_SQL)],
+    ids=["ingest", "overlap"],
+)
+def test_spreading_busy_clients_changes_no_result(spark, odd_dir, tmp_path, job_type, sql):
+    tables = folder_tables(spark, odd_dir)
+    earlier = [direct(1, "09:00", "10:00", client=client) for client in [1, 2] * 9 + [3, None]]
+    history = {"billing_entries": clinic_tables(spark, earlier)["billing_entries"]}
+    job = job_type(spark, tmp_path, ChainMap(history, tables))
+    assert_matches_sql(job.replay(tables["billing_entries"]), sql, odd_dir)
+    assert job_type(spark, tmp_path, tables).busy_clients() == [1, 2]
+
+
 def test_meeting_totals_take_late_entries_once(create, inbox):
     job = create(MeetingTotals)
     inbox.deliver(job, meeting(1, "09:00", "10:00"), meeting(1, None, "2024-05-01 10:00"))
