@@ -42,9 +42,17 @@ class Commit:
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     """The folder of each partition value; None for a partition that has no files."""
+    older_schemas: dict[str, dict] = field(default_factory=dict)
+    """The schema of each partition that has other columns than the last write had."""
     batch_id: int = -1
     """The last micro-batch that went into the table."""
 
+    def schema_of(self, *partitions: str) -> StructType:
+        """The columns that any of these partitions has, or else those of the last write."""
+        schemas = [self.older_schemas.get(value, self.schema) for value in partitions]
+        columns = {c["name"]: c for schema in schemas or [self.schema] for c in schema["fields"]}
+        return StructType.fromJson({"fields": list(columns.values())})
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -122,7 +130,7 @@ class StoredTable:
         if missing := sorted(wanted - set(content.folders)):
             raise MissingInputError(f"{self.folder.path} has nothing for {', '.join(missing)}")
 
-        schema = StructType.fromJson(content.schema)
+        schema = content.schema_of(*sorted(wanted))
         paths = [self.folder / name for name in map(content.folders.get, sorted(wanted)) if name]
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -159,10 +167,16 @@ class StoredTable:
         expected = map(partition_text, replace or ()) if self.partition_by else [""]
         for value in set(expected) - set(folders):
             folders[value] = self._write_header(rows, self._folder_name(value, version))
+        kept = [] if replace is None else sorted(last.folders.keys() - folders.keys())
         content = Commit(
             number=last.number + 1,
             schema=rows.schema.jsonValue(),
-            folders=folders if replace is None else {**last.folders, **folders},
+            folders={value: last.folders[value] for value in kept} | folders,
+            older_schemas={
+                value: schema.jsonValue()
+                for value in kept
+                if (schema := last.schema_of(value)).names != rows.columns
+            },
             batch_id=last.batch_id if batch_id is None else batch_id,
         )
         return Draft(self, content, metrics)

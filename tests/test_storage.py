@@ -168,6 +168,18 @@ def test_publishing_archives_the_earlier_report_untouched(spark, tmp_path):
     assert store.current().count() == 2
 
 
+def test_an_archived_report_keeps_its_own_columns(spark, tmp_path):
+    store = ReportStore(spark, tmp_path)
+    monday = report_of(spark, MONDAY, ["North"])
+    tuesday = report_of(spark, TUESDAY, ["Blue"]).withColumnRenamed("clinic", "team")
+    store.publish(monday, MONDAY)
+    store.publish(tuesday, TUESDAY)
+    store.publish(tuesday, TUESDAY)
+    assert store.read([MONDAY]).columns == monday.columns
+    assert store.current().columns == tuesday.columns
+    assert rows(store.read(), "clinic", "team") == [(None, "Blue"), ("North", None)]
+
+
 def test_scratch_tables_last_until_their_scope_ends(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
