@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of the storage that Spark would use."""
+        storage, path = self._locate("")
+        return storage.makeQualified(path).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` inside it, is there."""
         storage, path = self._locate(name)
@@ -37,6 +42,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_file`` with text, in UTF-8."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         storage, path = self._locate(name)
         if storage.exists(path):
@@ -44,7 +53,7 @@ class Folder:
         _, unfinished = self._locate(f".{uuid.uuid4().hex}.unfinished")
         stream = storage.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         storage.mkdirs(path.getParent())

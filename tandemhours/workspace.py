@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +70,10 @@ def scratch_scope() -> Iterator[None]:
         _scratch_tables.reset(token)
         for folder in made:
             folder.remove()
+
+
+def distil(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it made on the way."""
+    caller = copy_context()
+    with scratch_scope():
+        return caller.run(materialize, build())

@@ -1,13 +1,12 @@
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tandemhours.operators.interval_join import CROWDED_SPANS_SETTING
 from tandemhours.operators.ordered import HOT_GROUP_ROWS_SETTING
-from tandemhours.session import build_session
+from tandemhours.session import build_session, settings
 from tests.odd_tables import write_odd_tables
 
 # With these limits, even small tables have both ordinary and hot keys.
@@ -32,14 +31,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,22 +53,6 @@ def odd_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def hot_keys(spark) -> Iterator[None]:
     with settings(spark, LOW_LIMITS):
