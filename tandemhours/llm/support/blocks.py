@@ -35,7 +35,7 @@ def map_tasks(
     layout = to_arrow_schema(fields)
 
     def run(batches: Iterator[Block]) -> Iterator[Block]:
-        for columns in work(block for batch in batches for block in _cut(batch)):
+        for columns in work(blocks_of(batches)):
             yield pa.record_batch(list(columns), schema=layout)
 
     return rows.mapInArrow(run, fields)
@@ -80,6 +80,11 @@ def sum_over_blocks(
     return result
 
 
+def blocks_of(batches: Iterable[Block]) -> Iterator[Block]:
+    """Cut batches into blocks of about ``BLOCK_BYTES``."""
+    return (block for batch in batches for block in _cut(batch))
+
+
 def texts_in(block: Block, column: str = "text") -> list[str]:
     """A block's texts, with null as the empty text."""
     return [text or "" for text in block[column].to_pylist()]
