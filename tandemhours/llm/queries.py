@@ -3,16 +3,21 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandemhours.llm.captures import assemble_captures, with_originals
 from tandemhours.llm.decontamination import find_leaks, flag_contamination
 from tandemhours.llm.language import identify_languages, learn_profiles
 from tandemhours.llm.near_duplicates import near_duplicate_groups
+from tandemhours.llm.quality import learn_quality, score_quality
 from tandemhours.llm.repeats import find_repeats
 from tandemhours.llm.sentence_pieces import encode_pieces
 from tandemhours.llm.support.corpus import in_fold, read_table
 from tandemhours.llm.token_counts import count_tokens
+from tandemhours.llm.toxicity import learn_toxicity, score_toxicity
+from tandemhours.llm.warc import page_id_in, read_records, write_archives
+from tandemhours.workspace import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -61,6 +66,21 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``pages`` to WARC archives, and report each page's capture as it is read back."""
+    folder = output_folder(spark, output_dir)
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = with_originals(assemble_captures(read_records(spark, folder, payloads=False)))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        page_id_in(F.col("metadata")).alias("page_id"),
+        stored["payload_bytes"].alias("payload_bytes"),
+        stored["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        page_id_in(F.col("original.metadata")).alias("refers_to"),
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
     return find_repeats(read_table(spark, data_dir, "documents")).select(
@@ -70,3 +90,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's toxicity and offending sentences. A third of the labels are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)
+    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(*_verdict(held_out, threshold), "sentences")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """How likely each document is of good quality. A fifth of the labels are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = learn_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(*_verdict(held_out, threshold))
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
