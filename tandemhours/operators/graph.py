@@ -1,7 +1,7 @@
 """Graph searches as repeated joins. Edges have the columns ``source`` and ``target``.
 
 Every step is saved in the shared folder, so plans stay short and a lost executor costs one step.
-The searches run until they are done, however long the paths are.
+The searches run until they are done, however long the paths are, and keep only their result.
 """
 
 from functools import reduce
@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.workspace import materialize, materialize_counted
+from tandemhours.workspace import distil, materialize, materialize_counted
 
 # A breadth-first search folds its finished levels into one table, and sheds edges, this often.
 LEVELS_PER_FOLD = 8
@@ -24,6 +24,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     number of steps grows with the logarithm of the size. See Bögeholz, Brand and Todor,
     "In-database connected component analysis" (2020).
     """
+    leaders = distil(lambda: _final_leaders(edges))
+    return _relabel(nodes.withColumn("component", F.col("node")), "component", leaders)
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    """The component's name, as ``leader``, for each ``member`` that has an edge."""
     steps = []
     edges, remaining = materialize_counted(_without_repeats(edges))
     while remaining:
@@ -32,14 +38,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         contracted = _relabel(_relabel(edges, "source", leaders), "target", leaders)
         edges, remaining = materialize_counted(_without_repeats(contracted))
 
-    labelled = nodes.withColumn("component", F.col("node"))
     if not steps:
-        return labelled
+        return edges.toDF("member", "leader")
     # Resolve from the smallest graph outwards, so that each table is joined only once.
     final = steps.pop()
     while steps:
         final = _relabel(steps.pop(), "leader", final)
-    return _relabel(labelled, "component", final)
+    return final
 
 
 def _without_repeats(edges: DataFrame) -> DataFrame:
@@ -78,6 +83,10 @@ def nearest_origins(origins: DataFrame, edges: DataFrame) -> DataFrame:
     least ``origin`` at that distance. Most nodes are found in the first hops, and edges into found
     nodes are shed as the search goes on, so a long tail works on what is left of the graph.
     """
+    return distil(lambda: _search(origins, edges))
+
+
+def _search(origins: DataFrame, edges: DataFrame) -> DataFrame:
     edges = materialize(edges.selectExpr("source", "target AS node").distinct())
     start = origins.selectExpr("node", "0L AS hops", "node AS origin")
     frontier, found = materialize_counted(start)

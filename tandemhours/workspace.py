@@ -1,5 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,15 +20,17 @@ _scratch_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch",
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A session on one machine falls back to a temporary folder. A cluster has to name one, because
-    its executors share no local disk.
+    A session on one machine falls back to a temporary folder that lasts as long as the process. A
+    cluster has to name one, because its executors share no local disk.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tandemhours-"))
+        temporary = tempfile.mkdtemp(prefix="tandemhours-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
