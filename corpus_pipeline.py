@@ -71,7 +71,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = distil(partial(stage, spark, docs, sf_dir))
-    return docs
+
+    def build() -> DataFrame:
+        docs = read_table(spark, sf_dir, "documents")
+        *filters, last = (stage for _, stage in STAGES)
+        for stage in filters:
+            docs = distil(partial(stage, spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return distil(build)
