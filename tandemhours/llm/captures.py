@@ -24,10 +24,11 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A row has ``capture_id``, ``target_uri``, ``date``, the ``response`` (which may be a revisit or
     a resource), and arrays of its ``requests`` and ``metadata`` in the order of their ids.
 
-    Links are followed in both directions and over any number of steps. A record belongs to the
-    nearest response, and among equally near ones to that with the least id. One that reaches none
-    is a capture of its own, without a response. A record that was archived twice counts once.
-    Records without an id or of other types, such as ``warcinfo``, belong to no capture.
+    Links are followed in both directions and over any number of steps, also through records that
+    are missing. A record belongs to the nearest response, and among equally near ones to that with
+    the least id. One that reaches none is a capture of its own, without a response. A record that
+    was archived twice counts once. Records without an id or of other types, such as ``warcinfo``,
+    belong to no capture. Other columns are ignored, and no rows give none.
     """
 
     def build() -> DataFrame:

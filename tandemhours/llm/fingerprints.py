@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from tandemhours.llm.support.arrays import mix, sorted_set
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks
 
-_GEAR = (mix(np.arange(256)) >> 32).astype(np.uint32)
+GEAR = (mix(np.arange(256)) >> 32).astype(np.uint32)
 _NORMALISATION_BITS = 2
 _LENGTH_MASK = 0xFFFF
 
@@ -40,7 +40,7 @@ class Chunker:
 
     def split(self, data: bytes) -> list[bytes]:
         """Cut bytes into chunks. Only the last can be shorter than ``shortest``."""
-        hashes = _GEAR.take(np.frombuffer(data, np.uint8))
+        hashes = GEAR.take(np.frombuffer(data, np.uint8))
         for reach in 1, 2, 4, 8, 16:
             hashes[reach:] += hashes[:-reach] << reach
         odds = 2**32 // self.normal
