@@ -118,4 +118,5 @@ def stratified_sample(entries: DataFrame, clients: DataFrame, size: int, seed: i
 
 def _with_office_month(entries: DataFrame, clients: DataFrame) -> DataFrame:
     ended = entries.where("service_end_time IS NOT NULL")
-    return with_office(ended.withColumn("month_start", month_of("service_end_time")), clients)
+    dated = ended.withColumn("month_start", month_of("service_end_time"))
+    return with_office(dated, clients, spread_by="billing_entry_id")

@@ -20,9 +20,11 @@ from tandemhours.operators.coverage import (
     subtract_spans,
 )
 from tandemhours.operators.interval_join import interval_join
-from tandemhours.operators.ordered import running_max, scan_groups
+from tandemhours.operators.ordered import position, running_max, scan_groups
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.plans.entries import of_role, plausible_spans, with_office
 from tandemhours.rules import DIRECT, SUPERVISION
+from tandemhours.workspace import materialize
 
 _CLIENT = ["client_contact_id"]
 
@@ -68,23 +70,15 @@ def unsupervised_stretches(entries: DataFrame) -> DataFrame:
 def double_bookings(entries: DataFrame) -> DataFrame:
     """Pairs of direct entries in which one provider served two clients at once.
 
-    Distinct bookings are matched first and their entries joined in afterwards. Copies of a booking
-    never clash with each other, and this way they are not compared either.
+    Only entries of different clients ever meet in the join, so its work follows the result.
     """
     provider = "provider_contact_id"
-    booking = F.struct("client_contact_id", "start_minute", "end_minute")
     spans = plausible_spans(of_role(entries, DIRECT).dropna(subset=[provider, *_CLIENT]))
-    bookings = spans.select(provider, *_CLIENT, "start_minute", "end_minute").distinct()
-    clashes = interval_join(
-        bookings.withColumn("one", booking).drop(*_CLIENT),
-        bookings.withColumn("other", booking).drop(*_CLIENT),
-        [provider],
-        census=spans,
-    ).where("one.client_contact_id < other.client_contact_id")
-    for side in ("one", "other"):
-        billed = spans.select(provider, booking.alias(side), F.expr(f"billing_entry_id {side}_id"))
-        clashes = clashes.join(billed, [provider, side])
-    return clashes.selectExpr(
+    rivals = materialize(opposed_bookings(spans))
+    keys, when = [provider, "level", "branch"], ["start_minute", "end_minute"]
+    lower = rivals.where("NOT is_upper").selectExpr(*keys, *when, "billing_entry_id AS one_id")
+    upper = rivals.where("is_upper").selectExpr(*keys, *when, "billing_entry_id AS other_id")
+    return interval_join(lower, upper, keys, census=rivals).selectExpr(
         "least(one_id, other_id) AS first_entry_id",
         "greatest(one_id, other_id) AS second_entry_id",
         provider,
@@ -92,6 +86,28 @@ def double_bookings(entries: DataFrame) -> DataFrame:
     )
 
 
+def opposed_bookings(spans: DataFrame) -> DataFrame:
+    """Deal each provider's spans to sides, so that any two clients face each other exactly once.
+
+    A provider's clients are numbered. Two numbers have one highest bit in which they differ: at
+    that ``level`` they share a ``branch``, and just one ``is_upper``. So a span takes a row for
+    each doubling of its provider's clients, and none if there is only one client.
+    """
+    provider = "provider_contact_id"
+    pairs = materialize(spans.select(provider, *_CLIENT).distinct())
+    counts = pairs.groupBy(provider).count().where("count > 1")
+    places = scan_groups(pairs, [provider], _CLIENT, {"place": position()})
+    sides = (
+        join_aggregate(places, counts, [provider])
+        .withColumn("level", F.expr("explode(sequence(0, length(bin(count - 1)) - 1))"))
+        .withColumn("node", F.expr("shiftright(place - 1, level)"))
+        .where("shiftleft(node | 1, level) < count")
+        .selectExpr(provider, *_CLIENT, "level", "node div 2 AS branch", "node % 2 = 1 AS is_upper")
+    )
+    bookings = spans.select(provider, *_CLIENT, "billing_entry_id", "start_minute", "end_minute")
+    return bookings.join(sides, [provider, *_CLIENT]).drop(*_CLIENT)
+
+
 def busiest_minutes(entries: DataFrame, clients: DataFrame) -> DataFrame:
     """Each office's peak of simultaneous direct entries per day, and the supervision at that time.
 
@@ -103,7 +119,7 @@ def busiest_minutes(entries: DataFrame, clients: DataFrame) -> DataFrame:
     role = F.col("entry_role")
     so_far = Window.partitionBy(*office_day).orderBy("minute")
     return (
-        with_office(plausible_spans(entries), clients)
+        with_office(plausible_spans(entries), clients, spread_by="billing_entry_id")
         .withColumn("day", F.explode(days))
         .selectExpr("*", "stack(2, greatest(start_minute, day), 1, end_minute, -1) (minute, step)")
         .where(f"minute < day + {MINUTES_PER_DAY}")

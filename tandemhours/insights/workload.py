@@ -21,9 +21,9 @@ def daily_progress(entries: DataFrame, clients: DataFrame) -> DataFrame:
     provider = "provider_contact_id"
     amounts = ("direct_minutes", "overlap_minutes", "meeting_minutes")
     day = day_of("service_end_time").alias("day")
-    direct = with_client(of_role(entries, DIRECT), clients, "left_semi").select(
-        provider, day, entry_minutes().alias("direct_minutes")
-    )
+    per_client = of_role(entries, DIRECT).groupBy("client_contact_id", provider, day)
+    billed = per_client.agg(F.sum(entry_minutes()).alias("direct_minutes"))
+    direct = with_client(billed, clients, "left_semi")
     meetings = meeting_entries(entries).select(
         provider, day, entry_minutes().alias("meeting_minutes")
     )

@@ -25,11 +25,15 @@ def daily_hours_forecast(
     """
     office = "client_office_location_name"
     spans = plausible_spans(in_period(of_role(entries, DIRECT), history))
+    day = day_of("service_end_time").alias("day")
+    per_client = spans.groupBy("client_contact_id", day).agg(
+        F.expr("sum(end_minute - start_minute) AS minutes")
+    )
     # One list per office, with at most an item per day of the history.
     worked = (
-        with_office(spans, clients)
-        .groupBy(office, day_of("service_end_time").alias("day"))
-        .agg(F.expr("sum(end_minute - start_minute) AS minutes"))
+        with_office(per_client, clients)
+        .groupBy(office, "day")
+        .agg(F.sum("minutes").alias("minutes"))
         .groupBy(office)
         .agg(F.collect_list(F.struct("day", "minutes")).alias("days"))
     )

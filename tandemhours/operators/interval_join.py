@@ -7,13 +7,13 @@ a crowded key that would compare every span with every other, in one task. Its s
 cells of time instead:
 
 * Two spans overlap exactly when the later start lies inside the other span.
-* Each span is tiled, without gap or excess, by whole days, hours, quarter hours, five-minute
-  blocks and minutes. Its start lies in one cell of each of those widths.
-* A start therefore lies inside a span exactly when one of its five cells is a tile of that span.
+* Each span is tiled, without gap or excess, by cells of a few widths, from years down to single
+  minutes. Its start lies in one cell of each of those widths.
+* A start therefore lies inside a span exactly when one of its cells is a tile of that span.
 
 So every match on a cell is a real overlap, spans that merely come close are never compared, and
-the key is spread over as many tasks as it has cells. A span that lasts a year costs a few hundred
-rows.
+the key is spread over as many tasks as it has cells. Even a span that lasts a century costs
+under two hundred rows. The spans of ordinary keys stay one row each, however many keys are crowded.
 """
 
 from collections.abc import Sequence
@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import align_down, align_up
-from tandemhours.operators.skew import find_hot_keys
+from tandemhours.operators.skew import IS_HOT, HotKeys, find_hot_keys
 
 CROWDED_SPANS_SETTING = "spark.tandemhours.crowdedKeySpans"
 DEFAULT_CROWDED_SPANS = 1_000
 
 # In minutes. Each width divides the one before it.
-CELL_WIDTHS = (1440, 60, 15, 5, 1)
+CELL_WIDTHS = (1024 * 1440, 32 * 1440, 1440, 60, 15, 5, 1)
 
 _CELL = ["_width", "_cell", "_left_is_later"]
 
@@ -54,8 +54,8 @@ def interval_join(
     left, right = (side.where("start_minute < end_minute") for side in (left, right))
     if crowded is not None:
         # Spark's size estimates ignore the tiles, so it must not broadcast on the strength of them.
-        left = _with_cells(left, crowded, is_left=True).hint("merge")
-        right = _with_cells(right, crowded, is_left=False)
+        left = with_cells(left, crowded, is_left=True).hint("merge")
+        right = with_cells(right, crowded, is_left=False)
         keys = [*keys, *_CELL]
     pairs = _with_bounds(left, "left").join(_with_bounds(right, "right"), list(keys))
     if crowded is not None:
@@ -74,7 +74,7 @@ def _with_bounds(spans: DataFrame, side: str) -> DataFrame:
     return spans.withColumnsRenamed(names)
 
 
-def _with_cells(spans: DataFrame, crowded: Column, is_left: bool) -> DataFrame:
+def with_cells(spans: DataFrame, crowded: HotKeys, is_left: bool) -> DataFrame:
     """A row per start cell and tile of each crowded span; one row, of width 0, for any other."""
     levels = _levels(pairwise(("NULL", *CELL_WIDTHS)))
     uncut = _levels([("NULL", 0)])
@@ -93,10 +93,11 @@ def _with_cells(spans: DataFrame, crowded: Column, is_left: bool) -> DataFrame:
     cells = F.when(width > 0, start_then_tiles).otherwise(F.expr("array(0L)"))
     left_is_later = "_width > 0 AND " + ("_place = 0" if is_left else "_place > 0")
     return (
-        spans.select("*", F.inline(F.when(crowded, levels).otherwise(uncut)))
+        crowded.mark(spans)
+        .select("*", F.inline(F.when(F.col(IS_HOT), levels).otherwise(uncut)))
         .select("*", F.posexplode(cells).alias("_place", "_cell"))
         .withColumn("_left_is_later", F.expr(left_is_later))
-        .drop("_coarser", "_place")
+        .drop("_coarser", "_place", IS_HOT)
     )
 
 

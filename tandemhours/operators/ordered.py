@@ -9,11 +9,11 @@ each other.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tandemhours.functions.columns import ColumnOrName, or_zero
-from tandemhours.operators.skew import find_hot_keys
+from tandemhours.operators.skew import IS_HOT, find_hot_keys
 from tandemhours.session import shuffle_tasks
 from tandemhours.workspace import materialize
 
@@ -75,6 +75,11 @@ def following(value: ColumnOrName) -> Scan:
     )
 
 
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is never worth splitting."""
+    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -94,13 +99,14 @@ def scan_groups(
     hot = find_hot_keys(
         rows if census is None else census,
         keys,
-        more_than=int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS))),
+        more_than=hot_group_rows(spark),
         share=1 / shuffle_tasks(spark),
     )
     if hot is None:
         return _scan_whole(rows, keys, order, scans)
-    ordinary = _scan_whole(rows.where(~hot), keys, order, scans)
-    crowd = rows.where(hot)
+    marked = hot.mark(rows)
+    ordinary = _scan_whole(marked.where(~F.col(IS_HOT)).drop(IS_HOT), keys, order, scans)
+    crowd = marked.where(IS_HOT).drop(IS_HOT)
     if has_ties:
         # Sorting first makes a task that is run again give each row the same number.
         in_order = crowd.sortWithinPartitions(*(f"`{name}`" for name in rows.columns))

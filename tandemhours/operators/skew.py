@@ -1,43 +1,120 @@
 """Finding hot keys, and joining in ways that survive them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tandemhours.session import shuffle_tasks
+from tandemhours.workspace import materialize
+
 MAX_LISTED_HOT_KEYS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 SALT_WAYS = 16
+# A hot key is cut into pieces this many times smaller than an average task.
+PIECES_PER_TASK = 16
+
+IS_HOT = "_is_hot"
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot keys of a table, known by their hashes.
+
+    Another key may share a hash, so hot keys must be treated in a way that is right for any key.
+    """
+
+    key_hash: Column
+    is_listed: Column
+    """Holds for the hottest keys, and needs no join on the very keys that are skewed."""
+    unlisted: DataFrame | None
+    """The rest, if there are too many to list. None of them is large enough to skew a join."""
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``IS_HOT``."""
+        if self.unlisted is None:
+            return rows.withColumn(IS_HOT, self.is_listed)
+        scattered = F.when(self.is_listed, F.xxhash64("*")).otherwise(self.key_hash)
+        return (
+            rows.withColumn("_probe", scattered)
+            .join(self.unlisted, F.col("_probe") == F.col("_key_hash"), "left")
+            .withColumn(IS_HOT, self.is_listed | F.isnotnull("_key_hash"))
+            .drop("_probe", "_key_hash")
+        )
 
 
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], more_than: int, share: float = 0
-) -> Column | None:
-    """A condition that holds for every hot key, or None if there is none.
-
-    A key is hot if it has more than ``more_than`` rows and more than ``share`` of all rows.
+) -> HotKeys | None:
+    """The keys with more than ``more_than`` rows and more than ``share`` of all rows, if any.
 
-    This runs one job, which reads only the key columns and counts before it shuffles. The
-    condition is a list of hashes, so testing it needs no join on the very keys that are skewed.
-    It may hold for other keys too, and holds for all when too many are hot to list. Callers must
-    therefore treat hot keys in a way that is also right for ordinary ones.
+    This runs a job, which reads only the key columns and counts before it shuffles.
     """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = F.xxhash64(*(f"`{key}`" for key in keys))
+    total, largest = _largest_keys(rows, key_hash, more_than, MAX_LISTED_HOT_KEYS + 1)
+    least = max(more_than, share * total)
+    hashes = [f"{value}L" for value, size in largest if size > least]
+    if not hashes:
+        return None
+
+    def is_listed(expression: str) -> Column:
+        listed = ", ".join(hashes[:MAX_LISTED_HOT_KEYS])
+        return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+    unlisted = None
+    if len(hashes) > MAX_LISTED_HOT_KEYS:
+        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+        further = sizes.where((F.col("count") > least) & ~is_listed("_key_hash"))
+        unlisted = broadcast_if_small(materialize(further.select("_key_hash")))
+    return HotKeys(key_hash, is_listed(f"xxhash64({', '.join(f'`{k}`' for k in keys)})"), unlisted)
+
+
+def _largest_keys(
+    rows: DataFrame, key_hash: Column, more_than: int, limit: int
+) -> tuple[int, list[tuple[int, int]]]:
+    """The number of rows, and the hash and size of the largest keys."""
     # The rollup adds the total as a row without a hash, which sorts first.
     largest = (
-        rows.selectExpr(f"{key_hash} AS key_hash")
+        rows.select(key_hash.alias("key_hash"))
         .rollup("key_hash")
         .count()
         .where(f"count > {more_than}")
         .orderBy(F.desc("count"), "key_hash")
-        .take(MAX_LISTED_HOT_KEYS + 2)
+        .take(limit + 1)
     )
-    hashes = [f"{value}L" for value, size in largest[1:] if size > share * largest[0]["count"]]
-    if not hashes:
-        return None
-    if len(hashes) > MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
-    return F.expr(f"{key_hash} IN ({', '.join(hashes)})")
+    return largest[0]["count"] if largest else 0, largest[1:]
+
+
+def spread_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """Look rows up by a key that may be hot or often null, without help from adaptive execution.
+
+    A short lookup is broadcast. Otherwise the large keys are counted, in ``census`` if that is
+    given. The rows of each are spread by the column ``spread_by``, in proportion to their number,
+    and the key's row of the lookup is sent to all of them.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(key)
+    total, largest = _largest_keys(rows if census is None else census, key_hash, 0, 2 * tasks)
+    shares = {value: size * tasks / total for value, size in largest}
+    pieces = [f"{value}L, {ceil(n * PIECES_PER_TASK)}" for value, n in shares.items() if n >= 0.5]
+    if not pieces:
+        return rows.join(lookup, key, how)
+    ways = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(pieces)})"), key_hash), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    copies = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
+    )
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tandemhours.functions.clock import (
     month_of,
 )
 from tandemhours.functions.text import matches_any
+from tandemhours.operators.skew import spread_lookup
 from tandemhours.periods import Period
 from tandemhours.rules import DEFAULT_RULES, DIRECT, MEETING, SUPERVISION, UNKNOWN_LOCATION, Rules
 from tandemhours.schemas import END_MONTH
@@ -95,20 +96,28 @@ def with_default_location(entries: DataFrame) -> DataFrame:
     return entries.withColumn("service_location_name", location)
 
 
-def with_client(rows: DataFrame, clients: DataFrame, how: str = "inner") -> DataFrame:
+def with_client(
+    rows: DataFrame,
+    clients: DataFrame,
+    how: str = "inner",
+    spread_by: str | None = None,
+    census: DataFrame | None = None,
+) -> DataFrame:
     """Add the client's name and office. By default, rows of unknown clients drop out.
 
-    The clients grow with the data, so the join has no hint. Spark broadcasts them while their
-    files are small, and otherwise splits a hot client over several tasks.
+    Sum rows per client first where that is possible. Otherwise name the column ``spread_by``,
+    which tells a client's rows apart, so that those of a house account go to many tasks.
     """
-    return rows.join(
-        clients.withColumnRenamed("client_id", "client_contact_id"), "client_contact_id", how
-    )
+    lookup = clients.withColumnRenamed("client_id", "client_contact_id")
+    if spread_by is None:
+        return rows.join(lookup, "client_contact_id", how)
+    return spread_lookup(rows, lookup, "client_contact_id", spread_by, how, census)
 
 
-def with_office(rows: DataFrame, clients: DataFrame) -> DataFrame:
+def with_office(rows: DataFrame, clients: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Keep the rows whose client has an office, and add its raw name."""
-    return with_client(rows, clients.select("client_id", "client_office_location_name").dropna())
+    offices = clients.select("client_id", "client_office_location_name").dropna()
+    return with_client(rows, offices, spread_by=spread_by)
 
 
 def entry_minutes() -> Column:
@@ -138,7 +147,8 @@ def plausible_spans(entries: DataFrame) -> DataFrame:
 
 def describe_entries(entries: DataFrame, clients: DataFrame) -> DataFrame:
     """Labelled entries of known clients, with client, location and length spelled out."""
-    return with_client(with_default_location(entries), clients).select(
+    located = with_default_location(entries)
+    return with_client(located, clients, spread_by="billing_entry_id").select(
         "billing_entry_id",
         "entry_role",
         "client_contact_id",

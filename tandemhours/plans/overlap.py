@@ -70,7 +70,8 @@ def distinct_sessions(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 def overlapping_entries(entries: DataFrame, clients: DataFrame) -> DataFrame:
     """Every direct entry and supervision entry of one known client that share a minute."""
     entries = _pairable(entries)
-    return _pair_up(with_client(entries, clients, "left_semi"), census=entries).select(
+    pairs = _pair_up(entries, census=entries)
+    return with_client(pairs, clients, "left_semi", "direct_entry_id", census=entries).select(
         "direct_entry_id",
         "supervision_entry_id",
         "client_contact_id",

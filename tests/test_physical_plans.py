@@ -8,18 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.insights import queries as insights
+from tandemhours.insights.timeline import opposed_bookings
 from tandemhours.jobs.landing import Landing
+from tandemhours.operators import skew
 from tandemhours.operators.interval_join import interval_join
 from tandemhours.operators.ordered import position, scan_groups
 from tandemhours.operators.skew import join_aggregate
 from tandemhours.periods import Period
 from tandemhours.plans import queries as steps
-from tandemhours.plans.entries import select_entries
+from tandemhours.plans.entries import select_entries, with_client
 from tandemhours.plans.meetings import meeting_hours
 from tandemhours.quality import queries as quality
 from tandemhours.rules import MEETING
+from tandemhours.session import settings
 from tandemhours.sources.tables import folder_tables
-from tests.conftest import settings
+from tests.compare import rows
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -116,3 +119,38 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark, plan_of):
         total = joined.selectExpr("max(count + id)")
         total.collect()
         assert "skew=true" in plan_of(total)
+
+
+def test_the_house_account_and_missing_clients_are_spread_without_any_help(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    client = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 5000 END AS client_contact_id"
+    entries = spark.range(60_000).selectExpr("id AS billing_entry_id", client)
+    clients = spark.range(5000).selectExpr("id AS client_id", "-id AS office")
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        found = with_client(entries, clients, "left", spread_by="billing_entry_id")
+        assert largest_task_share(found.where("office <=> -client_contact_id")) < 0.2
+        assert rows(found.selectExpr("count(*)", "count(office)")) == [(60_000, 40_000)]
+
+
+def test_entries_are_never_shuffled_on_the_client_alone(
+    spark, odd_dir, hot_keys, plan_of, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(steps.overlap_pairs(spark, odd_dir))
+    assert not re.search(r"hashpartitioning\(client_contact_id#\w+, \d+\)", plan)
+
+
+def test_bookings_of_a_single_client_never_reach_the_pair_join(spark):
+    def bookings(count: int, client: int) -> DataFrame:
+        return spark.range(count).selectExpr(
+            "id AS billing_entry_id",
+            "1L AS provider_contact_id",
+            f"{client}L AS client_contact_id",
+            "id % 200 AS start_minute",
+            "600 + id div 200 AS end_minute",
+        )
+
+    assert opposed_bookings(bookings(40_000, 1)).isEmpty()
+    sides = opposed_bookings(bookings(40_000, 1).union(bookings(1, 2))).groupBy("is_upper").count()
+    assert rows(sides) == [(False, 40_000), (True, 1)]
