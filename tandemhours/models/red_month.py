@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import day_of, midnight, minute_start, month_of
@@ -14,8 +14,10 @@ from tandemhours.workspace import materialize
 
 EARLY_DAYS = 15
 
-# With fewer examples of either outcome than this, a fit says less than the rule of thumb.
-MIN_EXAMPLES = 5
+# The prior is a grid of early percentages and direct hours, which weighs as much as this many
+# real examples. It decides alone where there is no history, and fades as history grows.
+PRIOR_EXAMPLES = 6
+_PRIOR_PERCENTS, _PRIOR_HOURS = [0.0, 2.0, 5.0, 10.0, 25.0], [5, 20, 80]
 
 _FEATURES = {
     "level": "log1p(early_percent)",
@@ -62,14 +64,30 @@ def _provider_months(entries: DataFrame) -> DataFrame:
     )
 
 
-def _fit_log_odds(history: DataFrame, rules: Rules) -> Column:
-    outcomes = history.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(outcomes) < MIN_EXAMPLES:
-        # Even odds at the edge of the red band, falling as the early percentage rises.
-        return 2 * (F.log1p(F.lit(rules.red_up_to)) - F.col("level"))
+def _prior_examples(spark: SparkSession, rules: Rules) -> DataFrame:
+    """Even odds at the edge of the red band, falling as the early percentage rises."""
+    log_odds = 2 * (F.log1p(F.lit(rules.red_up_to)) - F.col("level"))
+    return (
+        spark.range(1, numPartitions=1)
+        .withColumn("early_percent", F.explode(F.lit(_PRIOR_PERCENTS)))
+        .withColumn("early_minutes", F.explode(F.lit([60 * hours for hours in _PRIOR_HOURS])))
+        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+        .select(
+            *_FEATURES,
+            (1 / (1 + F.exp(-log_odds))).alias("label"),
+            F.lit(PRIOR_EXAMPLES / (len(_PRIOR_PERCENTS) * len(_PRIOR_HOURS))).alias("weight"),
+        )
+    )
+
 
-    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(history)
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
+def _fit_log_odds(history: DataFrame, rules: Rules) -> Column:
+    observed = history.select(*_FEATURES, "label", F.lit(1.0).alias("weight"))
+    examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
+        observed.union(_prior_examples(history.sparkSession, rules))
+    )
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, tol=1e-4
+    ).fit(examples)
     # Rounding removes the last digits, which depend on the order in which tasks were summed.
     terms = (
         round(float(weight), 5) * F.col(name)

@@ -13,7 +13,7 @@ from tandemhours.functions.text import match_key
 from tandemhours.operators.ordered import position, scan_groups
 from tandemhours.operators.skew import broadcast_if_small, join_aggregate
 from tandemhours.plans.entries import entry_minutes, with_client
-from tandemhours.workspace import materialize, materialize_counted
+from tandemhours.workspace import distil, materialize, materialize_counted
 
 # The habits of the wider circle weigh as much as this many entries of one's own.
 PRIOR_ENTRIES = 10
@@ -21,11 +21,6 @@ PRIOR_ENTRIES = 10
 # A service that is dated further than this from its entry probably has the wrong year.
 STRAY_DAYS = 180
 
-# Places and codes are free text. They are hashed into this many classes each, which bounds the
-# size of any profile.
-TRAIT_CLASSES = 4096
-
-# Each trait as a class number below TRAIT_CLASSES.
 _TRAITS = {
     # Three-hour blocks, on weekdays and at weekends. Missing and stray dates stand apart.
     "time": f"""CASE WHEN moment IS NULL THEN 0
@@ -34,8 +29,9 @@ _TRAITS = {
     # Lengths within a factor of two. Missing, inverted and empty ones stand apart.
     "length": """CASE WHEN minutes > 0 THEN 3 + floor(log2(minutes))
         WHEN minutes = 0 THEN 2 WHEN minutes < 0 THEN 1 ELSE 0 END""",
-    "place": f"pmod(xxhash64(lower(trim(service_location_name))), {TRAIT_CLASSES})",
-    "code": f"pmod(xxhash64(coalesce(code, string(service_code_id))), {TRAIT_CLASSES})",
+    "place": "lower(trim(service_location_name))",
+    # Code texts are in lower case, so they cannot be mistaken for the stand-in.
+    "code": "coalesce(code, 'ID ' || service_code_id)",
 }
 
 _PEOPLE = ("provider_contact_id", "client_contact_id")
@@ -47,77 +43,78 @@ def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> D
 
     ``main_reason`` is the most surprising trait. ``audit_rank`` counts from the most unusual entry.
     """
-    traits, count = materialize_counted(_traits(entries, codes, clients))
-    rows = _with_likelihood(_with_overall_likelihood(traits, count), traits, "office", "overall")
-    for person in _PEOPLE:
-        rows = _with_likelihood(rows, traits, person, "office")
-
-    def surprise(trait: str) -> str:
-        likelihoods = " * ".join(f"{person}_{trait}" for person in _PEOPLE)
-        return f"round(-log2({likelihoods}) / {len(_PEOPLE)}, 4) AS {trait}_surprise"
-
     reasons = ", ".join(f"struct({name}_surprise AS bits, '{name}' AS trait)" for name in _TRAITS)
-    scores = materialize(
-        rows.selectExpr("billing_entry_id", *_PEOPLE, *map(surprise, _TRAITS)).selectExpr(
-            "*",
-            f"round({' + '.join(_SURPRISES)}, 4) AS unusual_score",
-            f"greatest({reasons}).trait AS main_reason",
-            "true AS everyone",
+
+    def build() -> DataFrame:
+        traits, count = materialize_counted(_traits(entries, codes))
+        surprises = _surprises(traits, clients, count // len(_TRAITS))
+        by_trait = (
+            F.max(F.when(F.col("habit.trait") == trait, F.col("bits"))).alias(f"{trait}_surprise")
+            for trait in _TRAITS
         )
-    )
+        return (
+            traits.withColumn("cell", F.struct(*_PEOPLE, "habit"))
+            .join(surprises, "cell")
+            .groupBy("billing_entry_id", *_PEOPLE)
+            .agg(*by_trait)
+            .selectExpr(
+                "*",
+                f"round({' + '.join(_SURPRISES)}, 4) AS unusual_score",
+                f"greatest({reasons}).trait AS main_reason",
+                "true AS everyone",
+            )
+        )
+
     order = [-F.col("unusual_score"), "billing_entry_id"]
-    return scan_groups(scores, ["everyone"], order, {"audit_rank": position()}).select(
+    return scan_groups(distil(build), ["everyone"], order, {"audit_rank": position()}).select(
         "audit_rank", "billing_entry_id", *_PEOPLE, "unusual_score", "main_reason", *_SURPRISES
     )
 
 
-def _traits(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFrame:
-    """Entries as numbers only. Each trait has its own range, so one map can count them all."""
+def _traits(entries: DataFrame, codes: DataFrame) -> DataFrame:
+    """A row per entry and ``habit``: a trait with its value. In a struct, null values match too."""
     code_texts = codes.select("service_code_id", match_key("service_code").alias("code"))
-    classes = (
-        f"int({place * TRAIT_CLASSES} + {formula}) AS {trait}"
-        for place, (trait, formula) in enumerate(_TRAITS.items())
-    )
+    habits = (f"struct('{name}' AS trait, string({sql}) AS value)" for name, sql in _TRAITS.items())
     moment = F.coalesce("service_start_time", "service_end_time")
-    numbers = (
+    return (
         entries.join(broadcast_if_small(code_texts), "service_code_id", "left")
         .withColumns({"moment": moment, "minutes": entry_minutes()})
-        .selectExpr("billing_entry_id", *_PEOPLE, *classes)
-    )
-    return with_client(numbers, clients, "left").selectExpr(
-        *numbers.columns, "xxhash64(client_office_location_name) AS office"
+        .selectExpr("billing_entry_id", *_PEOPLE, f"explode(array({', '.join(habits)})) AS habit")
     )
 
 
-def _profiles(traits: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the number of ``entries`` and a ``profile`` that counts them by class."""
-    return (
-        traits.selectExpr(*keys, f"explode(array({', '.join(_TRAITS)})) AS class")
-        .groupBy(*keys, "class")
-        .count()
-        .groupBy(*keys)
-        .agg(
-            F.expr(f"sum(count) div {len(_TRAITS)} AS entries"),
-            F.expr("map_from_entries(collect_list(struct(class, count))) AS profile"),
+def _surprises(traits: DataFrame, clients: DataFrame, entries: int) -> DataFrame:
+    """The ``bits`` of each ``cell``, which is a provider, a client and a habit.
+
+    Values are counted as they are, however many there are. All lookups run on the counted cells.
+    """
+    counted = traits.groupBy(*_PEOPLE, "habit").count()
+    cells = materialize(
+        with_client(counted, clients, "left").select(
+            *counted.columns, F.struct("client_office_location_name").alias("office")
         )
     )
-
-
-def _with_overall_likelihood(traits: DataFrame, entries: int) -> DataFrame:
-    """Add each trait's share of all entries. The entry itself counts half, so none is 0."""
-    return traits.withColumn("profile", _profiles(traits).select("profile").scalar()).selectExpr(
-        *traits.columns,
-        *(f"(profile[{trait}] - 0.5D) / {max(entries, 1)} AS overall_{trait}" for trait in _TRAITS),
+    overall = cells.groupBy("habit").agg(
+        # The entry itself counts half, so that no share is 0.
+        ((F.sum("count") - 0.5) / max(entries, 1)).alias("overall_share")
+    )
+    rows = _with_share(join_aggregate(cells, overall, ["habit"]), cells, "office", "overall")
+    for person in _PEOPLE:
+        rows = _with_share(rows, cells, person, "office")
+    likelihood = " * ".join(f"{person}_share" for person in _PEOPLE)
+    return rows.select(
+        F.struct(*_PEOPLE, "habit").alias("cell"),
+        F.expr(f"round(-log2({likelihood}) / {len(_PEOPLE)}, 4) AS bits"),
     )
 
 
-def _with_likelihood(rows: DataFrame, traits: DataFrame, party: str, prior: str) -> DataFrame:
-    """Add each trait's share of the party's other entries, drawn towards its share in ``prior``."""
-    return join_aggregate(rows, _profiles(traits, party), [party], "left").selectExpr(
+def _with_share(rows: DataFrame, cells: DataFrame, party: str, prior: str) -> DataFrame:
+    """Add the habit's share of the party's other entries, drawn towards its share in ``prior``."""
+    alike = cells.groupBy(party, "habit").agg(F.sum("count").alias("alike"))
+    totals = cells.groupBy(party).agg(F.expr(f"sum(count) div {len(_TRAITS)} AS entries"))
+    with_alike = join_aggregate(rows, alike, [party, "habit"], "left")
+    return join_aggregate(with_alike, totals, [party], "left").selectExpr(
         *rows.columns,
-        *(
-            f"(coalesce(profile[{trait}] - 1, 0) + {PRIOR_ENTRIES} * {prior}_{trait})"
-            f" / (coalesce(entries - 1, 0) + {PRIOR_ENTRIES}) AS {party}_{trait}"
-            for trait in _TRAITS
-        ),
+        f"(coalesce(alike - 1, 0) + {PRIOR_ENTRIES} * {prior}_share)"
+        f" / (coalesce(entries - 1, 0) + {PRIOR_ENTRIES}) AS {party}_share",
     )

@@ -202,3 +202,33 @@ def test_planted_oddities_rank_first_and_for_the_right_reason(spark):
     # 30 other entries are at the airport, but none of the 33 of this office, provider and client.
     likelihood = 30.5 / 65 * (PRIOR_ENTRIES / (33 + PRIOR_ENTRIES)) ** 2
     assert top["place"].place_surprise == pytest.approx(-log2(likelihood), abs=1e-4)
+
+
+def test_equally_rare_places_are_equally_unusual(spark):
+    places = ["Home"] * 200 + [f"motel {n}" for n in (*range(340, 360), "x")]
+    tables = clinic_tables(spark, [direct(1, "09:00", "10:00", location=p) for p in places])
+    scores = score_entries(
+        tables["billing_entries"], tables["service_codes"], tables["therapy_clients"]
+    )
+    [(usual, homes), (rare, motels)] = rows(scores.groupBy("place_surprise").count())
+    assert (homes, motels) == (200, 21)
+    assert usual < 1 < 10 < rare
+
+
+def test_every_earlier_month_moves_the_risk_however_few_there_are(spark):
+    def risk(earlier_providers: int) -> float:
+        # Half of their time is supervised at first, yet they all end December in the red.
+        december = [
+            entry
+            for n in range(10, 10 + earlier_providers)
+            for entry in (
+                direct(n, "2023-12-04 09:00", "2023-12-04 10:00", client=n),
+                supervision(8, "2023-12-04 09:00", "2023-12-04 09:30", client=n),
+                direct(n, "2023-12-20 01:00", "2023-12-20 23:00", client=n),
+            )
+        ]
+        january = [direct(1, "09:00", "10:00"), supervision(8, "09:00", "09:30")]
+        entries = select_entries(clinic_tables(spark, december + january), CLIENT_ROLES)
+        return red_month_risk(entries, date(2024, 1, 1)).first().red_probability
+
+    assert 0 < risk(0) < risk(1) < risk(6) < 1
