@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +18,17 @@ from tandemhours.jobs.extract import run_extract
 from tandemhours.jobs.landing import Landing, open_source
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import run_merge
+from tandemhours.jobs.monitor import RunMonitor
 from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls, replay_pulls
+from tandemhours.jobs.retention import RETENTION_DAYS, PullShelves
 from tandemhours.jobs.transform import run_transform
 from tandemhours.models import queries as model_queries
 from tandemhours.periods import Period, as_date
 from tandemhours.plans import queries as step_queries
 from tandemhours.quality import queries as quality_queries
 from tandemhours.revisions import queries as revision_queries
+from tandemhours.revisions.current import CurrentEntries
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import build_session
 from tandemhours.sources.csv_files import read_csv
@@ -112,6 +115,24 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     replay_pulls(read_lines(spark, args.input), meetings, _outputs(spark, args))
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take a working copy of a folder of raw pulls, and archive the files past their retention."""
+    shelves = PullShelves(spark, args.output)
+    with scratch_scope():
+        shelves.check_in(read_lines(spark, args.input))
+    shelves.expire(args.run_date, args.retention_days)
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Check an output folder for missed runs, shrinking clinics and falling hours."""
+    RunMonitor(_outputs(spark, args)).run().orderBy("calendar_date", ascending=False).show()
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the stored current entries without the versions that revisions have replaced."""
+    CurrentEntries(spark, args.output).compact()
+
+
 def clean_lookup(spark: SparkSession, args: Namespace) -> None:
     """Save a copy of a CSV lookup without its repeated and incomplete rows."""
     lookup = LocationLookup(spark, args.output)
@@ -136,6 +157,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show where the current report's sheets are, and how the latest runs ended."""
     outputs = _outputs(spark, args)
+    outputs.reports.settle()
     run_date = outputs.reports.current_date()
     print(f"Current report: {run_date}")
     print(f"Sheets: {outputs.reports.sheets.location(run_date) or 'none'}")
@@ -155,6 +177,12 @@ def _parameters(function: Callable, pairs: Sequence[str]) -> dict[str, object]:
     return parameters
 
 
+def _pause(text: str) -> timedelta:
+    """Read a length of time such as ``5 minutes``."""
+    amount, unit = text.split()
+    return timedelta(**{f"{unit.removesuffix('s')}s": float(amount)})
+
+
 def _source(spark: SparkSession, args: Namespace) -> Tables:
     source = args.source
     if source == "database":
@@ -186,8 +214,9 @@ _ARGUMENTS = {
     "--detail": dict(help="a CSV to read instead of the run day's saved detail"),
     "--summary": dict(help="a CSV to read instead of the run day's saved summary"),
     "--meetings": dict(help="a CSV to read instead of the run day's saved meeting hours"),
-    "--every": dict(help="keep running at this interval, such as '5 minutes'"),
-    "--max-files": dict(type=int, help="the most files to take into one micro-batch"),
+    "--every": dict(type=_pause, help="keep running with this pause, such as '5 minutes'"),
+    "--max-files": dict(type=int, help="about how many files' rows to take into one micro-batch"),
+    "--retention-days": dict(type=int, default=RETENTION_DAYS, help="how long pulls stay at hand"),
     "--set": dict(
         action="append",
         default=[],
@@ -215,6 +244,9 @@ _COMMANDS = {
     land: (*_SOURCE, "--output"),
     load: ("--input", "--output"),
     replay: (*_SOURCE, "--input", "--output", "--rules"),
+    expire: ("--input", "--output", "--run-date", "--retention-days"),
+    monitor: ("--output",),
+    compact: ("--output",),
     clean_lookup: ("--input", "--output"),
     stream: (
         "job",

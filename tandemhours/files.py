@@ -1,6 +1,10 @@
 """Listings and small marker files on any storage that Spark can reach."""
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +36,18 @@ class Folder:
         found = (status.getPath().toString() for status in storage.globStatus(path) or ())
         return sorted("/".join(entry.split("/")[-depth:]) for entry in found)
 
+    def last_number(self, name_of: Callable[[int], str]) -> int:
+        """The last of the files that are numbered from 1 without gaps, or 0 if there is none.
+
+        A search stays quick after a stream has made millions, where a listing would not.
+        """
+
+        def is_unused(number: int) -> bool:
+            return not self.exists(name_of(number))
+
+        bound = next(filter(is_unused, (2**power for power in count())))
+        return bisect_left(range(1, bound), True, key=is_unused)
+
     def read_text(self, name: str) -> str:
         """The whole content of a small file."""
         storage, path = self._locate(name)
@@ -65,6 +81,37 @@ class Folder:
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
 
+class OutputFolder(Folder):
+    """A folder whose entries have fixed names and are replaced as a whole, by renaming.
+
+    New content is completed in ``_drafts``. What it replaces is kept in ``_superseded``.
+    """
+
+    def new_draft(self, name: str | None = None) -> str:
+        """The entry in which to prepare content, by default under a name of its own."""
+        return f"_drafts/{name or uuid.uuid4().hex}"
+
+    def replace(self, name: str, draft: str) -> None:
+        """Let the entry ``draft`` take the place of the entry ``name``, which need not exist."""
+        self.supersede(name)
+        self.move(draft, name)
+
+    def supersede(self, name: str) -> None:
+        """Take an entry out of sight, if it is there."""
+        if self.exists(name):
+            moment = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            self.move(name, f"_superseded/{moment}/{name}")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. The new name must be free."""
+        (storage, source), (_, target) = self._locate(name), self._locate(new_name)
+        if storage.exists(target):
+            raise FileExistsError(self / new_name)
+        storage.mkdirs(target.getParent())
+        if not storage.rename(source, target):
+            raise OSError(f"Could not move {self / name} to {self / new_name}")
+
+
 class ScratchFolder(Folder):
     """A new, uniquely named folder inside ``parent``. Nothing else is ever removed."""
 

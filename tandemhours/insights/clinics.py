@@ -127,7 +127,7 @@ def streaks_in_red(
     )
 
 
-def changes_between_runs(summaries: DataFrame) -> DataFrame:
+def changes_between_runs(summaries: DataFrame, runs: DataFrame) -> DataFrame:
     """The providers and clinics whose hours differ from the run before, and by how much."""
 
     def change(hours: str) -> Column:
@@ -141,10 +141,9 @@ def changes_between_runs(summaries: DataFrame) -> DataFrame:
         .when(F.greatest(direct, supervision) > 0, "increased")
     )
     keys = ["clinic", "direct_provider_id"]
+    totals = {"direct": _total("direct_hours"), "supervision": _total("supervision_hours")}
     return (
-        beside_previous_run(
-            summaries, keys, direct=_total("direct_hours"), supervision=_total("supervision_hours")
-        )
+        beside_previous_run(summaries, runs, keys, **totals)
         .select(
             "run_date",
             *keys,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tandemhours.insights import clinics, estimates, networks, timeline, workload
+from tandemhours.jobs.outputs import saved_runs
 from tandemhours.periods import DEFAULT_QUARTER, Period
 from tandemhours.plans.entries import ALL_ROLES, CLIENT_ROLES, select_entries
 from tandemhours.plans.report import compliance_report
@@ -98,7 +99,7 @@ def red_streaks(spark: SparkSession, data_dir: str, min_runs: int = 3) -> DataFr
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed for each provider and clinic since the run before, including hours that fell."""
-    return clinics.changes_between_runs(folder_tables(spark, data_dir)["summary_archive"])
+    return clinics.changes_between_runs(*saved_runs(spark, data_dir, "summary_archive"))
 
 
 def allocate_meeting_hours(spark: SparkSession, data_dir: str) -> DataFrame:

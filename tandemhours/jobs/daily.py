@@ -2,13 +2,15 @@
 
 from datetime import date
 
-from tandemhours.jobs.extract import extract
+from tandemhours.jobs.extract import save_pulls, take_pulls
 from tandemhours.jobs.merge import publish
 from tandemhours.jobs.outputs import Outputs, RunRecord
-from tandemhours.jobs.transform import transform
+from tandemhours.jobs.transform import summarise
 from tandemhours.periods import Period, as_date
 from tandemhours.plans.report import compliance_report
+from tandemhours.session import together
 from tandemhours.sources.tables import Tables
+from tandemhours.workspace import scratch_scope
 
 
 def run_report(
@@ -17,18 +19,23 @@ def run_report(
     """Extract, transform, merge and publish for one run day.
 
     The report covers the month up to the day before, or, given a start date, the days from then
-    through the run day. Each stage reads what the one before it saved, so no work is done twice
-    and a lost executor sets the run back by one stage at most.
+    through the run day. Stages hand over through Parquet in the shared folder, so no work is done
+    twice and a lost executor sets the run back by one stage at most. Their CSV files are written
+    alongside, and the report is published only when all of them are saved.
 
     A run that stops leaves the earlier report current. Running the day again replaces whatever the
     day had saved, so that is also the way to recover.
     """
-    with outputs.recorded_run("report", run_date) as run:
+    with outputs.recorded_run("report", run_date) as run, scratch_scope():
         if start_date is None:
             period = Period.month_to_date(run_date)
         else:
             period = Period.through(as_date(start_date), run_date)
-        extract(tables, outputs, period, run)
-        summary = transform(outputs.detail.read([run_date]), outputs, [run_date], run)
-        publish(compliance_report(summary, outputs.meetings.read([run_date])), outputs, run)
+        detail, meetings = take_pulls(tables, period, run_date, outputs.rules)
+        _, summary = together(
+            outputs.spark,
+            lambda: save_pulls(detail, meetings, outputs, run),
+            lambda: summarise(detail, outputs, [run_date], run),
+        )
+        publish(compliance_report(summary, meetings), outputs, run)
     return run

@@ -10,38 +10,56 @@ from tandemhours.plans.detail import DETAIL_ORDER, hours_detail
 from tandemhours.plans.entries import ALL_ROLES, select_entries
 from tandemhours.plans.meetings import meeting_hours
 from tandemhours.plans.runs import dated
+from tandemhours.rules import Rules
 from tandemhours.session import together
 from tandemhours.sources.pull_files import latest_pull_date
 from tandemhours.sources.tables import Tables
-from tandemhours.workspace import scratch_scope
+from tandemhours.workspace import distil, materialize, scratch_scope
 
 
-def save_detail(entries: DataFrame, tables: Tables, outputs: Outputs, run_date: date) -> int:
-    """Save the hours detail of labelled entries for a run day. Returns its number of rows."""
-    with scratch_scope():
-        detail = dated(hours_detail(entries, tables, outputs.rules), run_date)
-        return outputs.detail.write(detail, [run_date], order=DETAIL_ORDER).metrics["rows"]
+def take_detail(entries: DataFrame, tables: Tables, run_date: date, rules: Rules) -> DataFrame:
+    """The hours detail of labelled entries for a run day, saved in the shared folder."""
+    return distil(lambda: dated(hours_detail(entries, tables, rules), run_date))
 
 
-def save_meetings(entries: DataFrame, outputs: Outputs, run_date: date) -> int:
-    """Save the meeting hours of labelled entries for a run day. Returns their number of rows."""
-    hours = dated(meeting_hours(entries), run_date)
-    return outputs.meetings.write(hours, [run_date], order=["provider_contact_id"]).metrics["rows"]
+def take_pulls(tables: Tables, period: Period, run_date: date, rules: Rules) -> list[DataFrame]:
+    """The detail and the meeting hours of a period, each computed once."""
+    entries = select_entries(tables, ALL_ROLES, period, rules)
+    return together(
+        entries.sparkSession,
+        lambda: take_detail(entries, tables, run_date, rules),
+        lambda: materialize(dated(meeting_hours(entries), run_date)),
+    )
+
+
+def save_detail(detail: DataFrame, outputs: Outputs, run_date: date) -> int:
+    """Save a run day's detail as CSV. Returns its number of rows."""
+    return outputs.detail.write(detail, [run_date], order=DETAIL_ORDER)["rows"]
+
 
+def save_meetings(meetings: DataFrame, outputs: Outputs, run_date: date) -> int:
+    """Save a run day's meeting hours as CSV. Returns their number of rows."""
+    return outputs.meetings.write(meetings, [run_date], order=["provider_contact_id"])["rows"]
 
-def extract(tables: Tables, outputs: Outputs, period: Period, run: RunRecord) -> None:
-    """Save both pulls of a period as part of ``run``."""
-    entries = select_entries(tables, ALL_ROLES, period, outputs.rules)
+
+def save_pulls(detail: DataFrame, meetings: DataFrame, outputs: Outputs, run: RunRecord) -> None:
+    """Save both pulls as part of ``run``."""
     run.row_counts["detail"], run.row_counts["meetings"] = together(
         outputs.spark,
-        lambda: save_detail(entries, tables, outputs, run.run_date),
-        lambda: save_meetings(entries, outputs, run.run_date),
+        lambda: save_detail(detail, outputs, run.run_date),
+        lambda: save_meetings(meetings, outputs, run.run_date),
     )
 
 
-def last_pull_date(outputs: Outputs, raw_files: DataFrame | None = None) -> date | None:
-    """The date of the newest pull, in the output folder or among the names in ``raw_files``."""
-    dates = [as_date(text) for text in outputs.detail.partitions()]
+def last_pull_date(
+    outputs: Outputs, run_date: date, raw_files: DataFrame | None = None
+) -> date | None:
+    """The date of the newest pull, in the output folder or among the names in ``raw_files``.
+
+    The output folder counts only before the run day. Otherwise a rerun would resume from the very
+    pull that it replaces, and lose that pull's earlier days.
+    """
+    dates = [day for day in map(as_date, outputs.detail.dates()) if day < run_date]
     if raw_files is not None:
         dates.append(latest_pull_date(raw_files))
     return max(filter(None, dates), default=None)
@@ -60,12 +78,12 @@ def run_extract(
     It starts at ``start_date``, or else resumes from the newest pull. It includes the run day,
     unless an exclusive ``end_date`` is given. Pulls of other days are left as they are.
     """
-    with outputs.recorded_run("extract", run_date) as run:
+    with outputs.recorded_run("extract", run_date) as run, scratch_scope():
         if start_date is None:
-            period = Period.resumed(last_pull_date(outputs, raw_files), run_date)
+            period = Period.resumed(last_pull_date(outputs, run_date, raw_files), run_date)
         else:
             period = Period.through(as_date(start_date), run_date)
         if end_date is not None:
             period = Period(period.start, as_date(end_date))
-        extract(tables, outputs, period, run)
+        save_pulls(*take_pulls(tables, period, run_date, outputs.rules), outputs, run)
     return period

@@ -61,6 +61,7 @@ def _profile(tables: Tables, name: str) -> DataFrame:
         f"struct('{column}' AS column_name, count(*) AS row_count,"
         f" count_if({column} IS NULL) AS null_count, count(DISTINCT {column}) AS distinct_count)"
         for column in schemas.TABLES[name].names
+        if column in tables[name].columns
     )
     counts = tables[name].selectExpr(f"array({per_column}) AS columns")
     return counts.selectExpr(f"'{name}' AS table_name", "inline(columns)")

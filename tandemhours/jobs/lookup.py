@@ -1,26 +1,42 @@
 """Upkeep of the hand-kept location lookup."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tandemhours.files import Folder
+from tandemhours.errors import MissingInputError
+from tandemhours.files import OutputFolder
 from tandemhours.plans.locations import clean_lookup
-from tandemhours.sinks.table import StoredTable
+from tandemhours.sinks.writing import write_files
+from tandemhours.sources.csv_files import LOSSLESS_READ_OPTIONS
+
+_NAME = "location_mapping"
 
 
 class LocationLookup:
-    """A working copy of the lookup, as CSV. The file that people edit is never written to."""
+    """A working copy of the lookup, as CSV. The file that people edit is never written to.
+
+    Without a ``schema``, all columns are read as text.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, Folder(spark, path) / "location_mapping", csv=True)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self._spark = spark
+        self._root = OutputFolder(spark, path)
+        self._schema = schema
 
     def check_out(self, lookup: DataFrame) -> None:
         """Make ``lookup`` the working copy."""
-        self._table.write(lookup)
+        draft = self._root.new_draft()
+        write_files(lookup, self._root / draft, csv=True)
+        self._root.replace(_NAME, draft)
 
     def clean(self) -> DataFrame:
         """Replace the working copy by its distinct, complete rows, and return these."""
-        return self._table.write(clean_lookup(self.read())).read()
+        self.check_out(clean_lookup(self.read()))
+        return self.read()
 
     def read(self) -> DataFrame:
         """The working copy."""
-        return self._table.read()
+        if not self._root.exists(_NAME):
+            raise MissingInputError(f"No working copy in {self._root.path}")
+        reader = self._spark.read.options(**LOSSLESS_READ_OPTIONS)
+        return reader.csv(self._root / _NAME, self._schema)

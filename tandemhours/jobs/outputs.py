@@ -10,10 +10,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tandemhours import schemas
 from tandemhours.files import Folder
+from tandemhours.plans.runs import listed_runs
 from tandemhours.rules import DEFAULT_RULES, Rules
+from tandemhours.sinks.csv_table import DatedCsv
 from tandemhours.sinks.reports import ReportStore
 from tandemhours.sinks.table import StoredTable
+from tandemhours.sources.tables import folder_tables
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +57,11 @@ class Outputs:
         self.spark = spark
         self.rules = rules
         self.folder = Folder(spark, path)
-        self.detail = StoredTable(spark, self.folder / "detail", "run_date", csv=True)
-        self.meetings = StoredTable(spark, self.folder / "meetings", "run_date", csv=True)
-        self.summary = StoredTable(spark, self.folder / "summary", "run_date", csv=True)
+        self.detail = DatedCsv(spark, path, "detail", schemas.dated(schemas.DETAIL))
+        self.meetings = DatedCsv(spark, path, "meetings", schemas.dated(schemas.MEETINGS))
+        self.summary = DatedCsv(spark, path, "summary", schemas.dated(schemas.SUMMARY))
+        self.exceptions = DatedCsv(spark, path, "exceptions", schemas.dated(schemas.HIGH_HOURS))
+        self.metrics = StoredTable(spark, self.folder / "metrics", "run_date")
         self.reports = ReportStore(spark, path, rules)
         self.shared_reports = ReportStore(spark, shared_path, rules) if shared_path else None
 
@@ -78,3 +84,23 @@ class Outputs:
     def runs(self) -> DataFrame:
         """A row for each recorded run."""
         return self.spark.read.schema(_RUN_SCHEMA).json(self.folder / "runs")
+
+    def findings(self, run_date: date) -> DataFrame:
+        """A run's saved counts and exceptions as one list, each with a ``finding_count``."""
+        counts = self.metrics.read([run_date]).unpivot("run_date", None, "finding", "finding_count")
+        exceptions = self.exceptions.read([run_date]).drop("excess_hours")
+        listed = exceptions.selectExpr("*", "'high_hours' AS finding", "1L AS finding_count")
+        return counts.unionByName(listed, allowMissingColumns=True)
+
+
+def saved_runs(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``detail_pulls`` or ``summary_archive``, and a table with the dates of the runs.
+
+    ``path`` is an output folder, where a run without rows is still a run, or a folder of tables.
+    """
+    outputs = Outputs(spark, path)
+    stage = {"detail_pulls": outputs.detail, "summary_archive": outputs.summary}[name]
+    if dates := stage.dates():
+        return stage.read(dates), listed_runs(spark, dates)
+    rows = folder_tables(spark, path)[name]
+    return rows, rows

@@ -3,27 +3,32 @@
 Without ``output_dir``, a job writes to a new folder inside the session's shared folder.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandemhours import schemas
 from tandemhours.jobs.backfill import backfill_months
 from tandemhours.jobs.daily import run_report
-from tandemhours.jobs.extract import run_extract, save_detail, save_meetings
+from tandemhours.jobs.extract import run_extract, save_detail, save_meetings, take_detail
 from tandemhours.jobs.landing import Landing, open_source, profile_sources
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import merge_runs, newest_report
 from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls, replay_pulls
+from tandemhours.jobs.retention import RETENTION_DAYS, PullShelves
 from tandemhours.jobs.transform import transform
 from tandemhours.periods import DEFAULT_QUARTER, DEFAULT_RUN_DATE, Period
 from tandemhours.plans.entries import CLIENT_ROLES, select_entries
+from tandemhours.plans.meetings import meeting_hours
 from tandemhours.plans.report import with_bands
-from tandemhours.rules import MEETING
+from tandemhours.plans.runs import dated
+from tandemhours.rules import DEFAULT_RULES, MEETING
 from tandemhours.sinks.sheets import Sheets
 from tandemhours.sources.tables import Database, folder_tables
-from tandemhours.workspace import output_folder
+from tandemhours.workspace import output_folder, scratch_scope
 
 
 def daily_report_run(
@@ -38,6 +43,20 @@ def daily_report_run(
     return with_bands(outputs.reports.read([run_date]))
 
 
+def audit_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    limit: float = DEFAULT_RULES.high_hours_limit,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """What a daily run saved about itself: the rows it removed, and who is above the limit."""
+    rules = replace(DEFAULT_RULES, high_hours_limit=limit)
+    outputs = Outputs(spark, output_folder(spark, output_dir), rules=rules)
+    run_report(folder_tables(spark, data_dir), outputs, run_date)
+    return outputs.findings(run_date)
+
+
 def report_from_start_date(
     spark: SparkSession,
     data_dir: str,
@@ -70,7 +89,9 @@ def extract_hours_detail(
     """The saved split of billed time into direct-only, overlapped and supervision-only hours."""
     tables = folder_tables(spark, data_dir)
     outputs = Outputs(spark, output_folder(spark, output_dir))
-    save_detail(select_entries(tables, CLIENT_ROLES, period), tables, outputs, run_date)
+    entries = select_entries(tables, CLIENT_ROLES, period)
+    with scratch_scope():
+        save_detail(take_detail(entries, tables, run_date, outputs.rules), outputs, run_date)
     return outputs.detail.read([run_date]).drop("run_date")
 
 
@@ -84,7 +105,7 @@ def extract_meeting_hours(
     """The saved hours of each provider's supervision meetings without the client."""
     entries = select_entries(folder_tables(spark, data_dir), [MEETING], period)
     outputs = Outputs(spark, output_folder(spark, output_dir))
-    save_meetings(entries, outputs, run_date)
+    save_meetings(dated(meeting_hours(entries), run_date), outputs, run_date)
     return outputs.meetings.read([run_date]).drop("run_date")
 
 
@@ -134,7 +155,7 @@ def clean_location_mapping(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The location lookup, saved back without its repeated and incomplete rows."""
-    lookup = LocationLookup(spark, output_folder(spark, output_dir))
+    lookup = LocationLookup(spark, output_folder(spark, output_dir), schemas.LOCATION_MAPPING)
     lookup.check_out(folder_tables(spark, data_dir)["location_mapping"])
     return lookup.clean()
 
@@ -155,6 +176,20 @@ def rejected_pull_lines(
     return quarantine
 
 
+def archive_expired_pulls(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    retention_days: int = RETENTION_DAYS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Each raw pull's shelf and size, after those past their retention went into the archive."""
+    shelves = PullShelves(spark, output_folder(spark, output_dir))
+    shelves.check_in(folder_tables(spark, data_dir)["pull_lines"])
+    shelves.expire(run_date, retention_days)
+    return shelves.inventory()
+
+
 def replay_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

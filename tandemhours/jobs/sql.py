@@ -2,8 +2,9 @@
 
 from tandemhours import schemas
 from tandemhours.plans import sql as steps
+from tandemhours.quality.sql import transform_metrics
 
-_BANDS = """
+BANDS = """
 CASE WHEN total_supervision_percent >= 10 THEN 'green'
     WHEN total_supervision_percent > 5 THEN 'yellow'
     WHEN total_supervision_percent IS NOT NULL THEN 'red' END AS percent_band,
@@ -11,7 +12,7 @@ if(bacb_supervision_codes_occurred = 'Yes', 'green', 'red') AS meeting_band
 """
 
 DAILY_REPORT_SQL = f"""
-SELECT *, {_BANDS} FROM ({steps.whole_report(steps.MONTH_TO_DATE_ENTRIES_SQL)})
+SELECT *, {BANDS} FROM ({steps.whole_report(steps.MONTH_TO_DATE_ENTRIES_SQL)})
 """
 
 QUARTER_REPORT_SQL = steps.whole_report(steps.QUARTER_ENTRIES_SQL)
@@ -118,7 +119,7 @@ REPLAYED_REPORTS_SQL = steps.report(
 )
 
 NEWEST_REPORT_SQL = f"""
-SELECT *, {_BANDS} FROM ({steps.SAVED_REPORTS_SQL})
+SELECT *, {BANDS} FROM ({steps.SAVED_REPORTS_SQL})
 WHERE run_date = (SELECT max(run_date) FROM summary_archive)
 """
 
@@ -132,3 +133,28 @@ SELECT regexp_replace(left(clinic, 31), '[/\\?*\[\]:]', '_', 'g') AS sheet_label
     row_number() OVER (PARTITION BY clinic {SHEET_ORDER}) AS row_position, *
 FROM ({NEWEST_REPORT_SQL}) WHERE clinic IS NOT NULL
 """
+
+SHELVED_PULLS_SQL = r"""
+SELECT file_name, file_date,
+    if(file_date < DATE '2024-03-31' - 90 AND file_date < max(file_date) OVER (), 'archived', 'raw')
+        AS shelf,
+    count(*) AS line_count, sum(length(line_text))::BIGINT AS char_count
+FROM (
+    SELECT *, try_cast(
+        if(file_name LIKE '%.csv', regexp_extract(file_name, '\d{4}-\d\d-\d\d'), NULL) AS DATE
+    ) AS file_date
+    FROM pull_lines
+)
+GROUP BY file_name, file_date
+"""
+
+RUN_FINDINGS_SQL = f"""
+WITH own_detail AS ({steps.detail(steps.MONTH_TO_DATE_ENTRIES_SQL)})
+FROM (
+    UNPIVOT ({transform_metrics("own_detail", "SELECT DATE '2024-03-31' AS run_date")})
+    ON COLUMNS(* EXCLUDE (run_date)) INTO NAME finding VALUE finding_count
+)
+UNION ALL BY NAME
+SELECT * EXCLUDE (supervision_hours), 'high_hours' AS finding, 1 AS finding_count
+FROM ({steps.summary("FROM own_detail")}) WHERE direct_hours > 200
+"""

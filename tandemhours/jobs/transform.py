@@ -5,45 +5,66 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tandemhours import schemas
 from tandemhours.jobs.outputs import Outputs, RunRecord
-from tandemhours.plans.runs import dated
-from tandemhours.plans.summary import has_high_hours, provider_summary, summary_order
+from tandemhours.plans.runs import dated, listed_runs
+from tandemhours.plans.summary import as_summary, high_hours, roll_up, summary_order
+from tandemhours.quality.runs import merge_counting, transform_metrics
+from tandemhours.session import together
 from tandemhours.sinks.table import partition_values
 from tandemhours.sources.csv_files import empty_as_null, read_csv
+from tandemhours.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 
-def transform(
+def summarise(
     detail: DataFrame,
     outputs: Outputs,
-    run_dates: Sequence[date | str] | None = None,
+    run_dates: Sequence[date | str],
     run: RunRecord | None = None,
 ) -> DataFrame:
-    """Summarise any number of runs in one pass, save each one's summary, and return what is saved.
+    """Save each run's summary, its counts of removed rows, and its rows with too many hours.
 
-    ``run_dates`` defaults to those of the detail. Each gets a file, even if no row is left for it.
+    The detail is read once. The summary is returned from a table in the shared folder.
     """
-    if run_dates is None:
-        run_dates = partition_values(detail, "run_date")
-    rules = outputs.rules
-    saved = outputs.summary.write(
-        provider_summary(detail, rules),
-        run_dates,
-        order=summary_order(),
-        measure=[F.count_if(has_high_hours(rules)).alias("high_hours")],
+    spark, rules = outputs.spark, outputs.rules
+    merged = merge_counting(detail)
+    hours = materialize(roll_up(merged, rules))
+    summary = as_summary(hours)
+    metrics = transform_metrics(merged, hours, listed_runs(spark, run_dates))
+    saved, exceptions, _ = together(
+        spark,
+        lambda: outputs.summary.write(summary, run_dates, order=summary_order()),
+        lambda: outputs.exceptions.write(high_hours(summary, rules).hint("rebalance"), run_dates),
+        lambda: outputs.metrics.write(metrics, run_dates),
     )
     warnings = []
-    if count := saved.metrics["high_hours"]:
+    if count := exceptions["rows"]:
         warnings.append(f"{count} summary rows have over {rules.high_hours_limit} direct hours")
         log.warning(warnings[-1])
     if run is not None:
-        run.row_counts["summary"] = saved.metrics["rows"]
+        run.row_counts["summary"] = saved["rows"]
         run.warnings += warnings
-    return saved.read(run_dates)
+    return summary
+
+
+def transform(
+    detail: DataFrame,
+    outputs: Outputs,
+    run_dates: Sequence[date | str] | None = None,
+    run: RunRecord | None = None,
+) -> DataFrame:
+    """``summarise`` any number of runs in one pass, and return the summaries as they are saved.
+
+    ``run_dates`` defaults to those of the detail. Each gets a file, even if no row is left for it.
+    """
+    if run_dates is None:
+        run_dates = partition_values(detail, "run_date")
+    with scratch_scope():
+        summarise(detail, outputs, run_dates, run)
+    return outputs.summary.read(run_dates)
 
 
 def run_transform(outputs: Outputs, run_date: date, detail_path: str | None = None) -> RunRecord:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.text import blank_to_null, clean_clinic, is_diagnostics
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.csv_files import empty_as_null
 
@@ -13,6 +14,25 @@ def clean_lookup(lookup: DataFrame) -> DataFrame:
     return empty_as_null(lookup).dropna().distinct()
 
 
+def lookup_conflicts(lookup: DataFrame) -> DataFrame:
+    """The clean pairs whose id has several names or whose name has several ids.
+
+    Pairs are counted and not gathered, so a name that thousands of ids bear fills no task.
+    """
+    rows = pairs = clean_lookup(lookup)
+    for key, name in ("location_id", "names_for_id"), ("location_name", "ids_for_name"):
+        several = pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        rows = join_aggregate(rows, several, [key], "left").fillna({name: 1})
+    kind = (
+        F.when(F.col("ids_for_name") == 1, "several_names")
+        .when(F.col("names_for_id") == 1, "several_ids")
+        .otherwise("both")
+    )
+    return rows.where("names_for_id > 1 OR ids_for_name > 1").select(
+        *pairs.columns, "names_for_id", "ids_for_name", kind.alias("conflict_kind")
+    )
+
+
 def clinic_name_map(
     clients: DataFrame, entries: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def dedup_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supervisor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that supervise in each saved run, and are therefore kept out of its report."""
-    return summary.supervisor_names(folder_tables(spark, data_dir)["detail_pulls"])
+    return summary.supervisor_names(dedup_detail(spark, data_dir))
 
 
 def drop_supervisors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +114,14 @@ def clean_clinic_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows on each clinic's sheet, for every saved run."""
     return report.clinic_counts(folder_tables(spark, data_dir)["summary_archive"])
+
+
+def unreported_meeting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved meeting hours that reach no report, because their provider has no summary row."""
+    tables = folder_tables(spark, data_dir)
+    return report.unreported_meetings(tables["summary_archive"], tables["meeting_pulls"])
+
+
+def stale_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids with several names and names with several ids, which cleaning the lookup leaves."""
+    return locations.lookup_conflicts(folder_tables(spark, data_dir)["location_mapping"])

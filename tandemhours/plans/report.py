@@ -20,7 +20,6 @@ from tandemhours.plans.meetings import meeting_hours
 from tandemhours.plans.summary import provider_summary
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.tables import Tables
-from tandemhours.workspace import materialize
 
 # Least supervised first. The other columns only break ties.
 _SHEET_ORDER = (
@@ -55,7 +54,7 @@ def report_of_entries(
     entries: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The whole calculation at once, for labelled entries that each carry their ``run_date``."""
-    detail = materialize(hours_detail(entries, tables, rules, per=["run_date"]))
+    detail = hours_detail(entries, tables, rules, per=["run_date"])
     meetings = meeting_hours(entries, per=["run_date"])
     return compliance_report(provider_summary(detail, rules), meetings)
 
@@ -71,6 +70,18 @@ def with_meetings(rows: DataFrame, meetings: DataFrame) -> DataFrame:
     return rows.join(by_provider, ["run_date", "direct_provider_id"], "left")
 
 
+def unreported_meetings(summaries: DataFrame, meetings: DataFrame) -> DataFrame:
+    """The meeting rows that reach no report, and whether their run has any summary at all."""
+    reported = summaries.selectExpr("run_date", "direct_provider_id AS provider_contact_id")
+    # There is at most one run a day, so the list of runs is short.
+    runs = summaries.select("run_date", F.lit(True).alias("run_has_summary")).distinct()
+    return (
+        meetings.join(reported.distinct(), reported.columns, "left_anti")
+        .join(F.broadcast(runs), "run_date", "left")
+        .fillna({"run_has_summary": False})
+    )
+
+
 def with_bands(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add the traffic lights ``percent_band`` and ``meeting_band``."""
     return report.withColumns(

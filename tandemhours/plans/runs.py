@@ -3,15 +3,24 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Hours restart each month, so a month's first run is not compared with the one before.
+IS_COMPARED = "trunc(run_date, 'month') = trunc(previous_run_date, 'month')"
+
 
 def dated(rows: DataFrame, run_date: date) -> DataFrame:
     """Mark rows as those of one run."""
     return rows.drop("run_date").select(F.lit(run_date).alias("run_date"), "*")
 
 
+def listed_runs(spark: SparkSession, run_dates: Sequence[date | str]) -> DataFrame:
+    """These days as a table of ``run_date``, so that runs without any row can be counted too."""
+    days = F.lit([str(day) for day in run_dates]).cast("array<date>")
+    return spark.range(1, numPartitions=1).select(F.explode(days).alias("run_date"))
+
+
 def run_calendar(saved: DataFrame) -> DataFrame:
     """A row per ``run_date``, with its ``run_no``, ``previous_run_date`` and ``next_run_date``.
 
@@ -30,16 +39,18 @@ def run_calendar(saved: DataFrame) -> DataFrame:
     )
 
 
-def beside_previous_run(saved: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def beside_previous_run(
+    saved: DataFrame, runs: DataFrame, keys: Sequence[str], **totals: Column
+) -> DataFrame:
     """Aggregate per run and keys, and set each total beside the one from the run before.
 
     The result has ``run_date``, the keys, ``previous_run_date``, and each total under its name and
     as ``previous_NAME``. A total is null where its run lacks the keys; null keys match each other.
-    Hours restart each month, so a month's first run is not compared.
+    The runs are the dates in ``runs``, and a month's first one gives no rows.
     """
     readings = (
-        run_calendar(saved)
-        .where("trunc(run_date, 'month') = trunc(previous_run_date, 'month')")
+        run_calendar(runs)
+        .where(IS_COMPARED)
         .selectExpr(
             "run_date",
             "previous_run_date",

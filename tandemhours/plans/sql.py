@@ -363,8 +363,8 @@ SUPERVISION_RESIDUAL_SQL = undated(
 
 DEDUP_DETAIL_SQL = deduplicated("FROM detail_pulls")
 
-SUPERVISOR_NAMES_SQL = """
-SELECT DISTINCT run_date, supervisor_first_name, supervisor_last_name FROM detail_pulls
+SUPERVISOR_NAMES_SQL = f"""
+SELECT DISTINCT run_date, supervisor_first_name, supervisor_last_name FROM ({DEDUP_DETAIL_SQL})
 WHERE supervisor_first_name || supervisor_last_name IS NOT NULL
 """
 
@@ -392,3 +392,20 @@ CLINIC_COUNTS_SQL = f"""
 SELECT run_date, clinic, count(*) AS row_count FROM ({SAVED_REPORTS_SQL})
 WHERE clinic IS NOT NULL GROUP BY ALL
 """
+
+UNREPORTED_MEETINGS_SQL = """
+SELECT *, run_date IN (SELECT run_date FROM summary_archive) AS run_has_summary
+FROM meeting_pulls m WHERE NOT EXISTS (
+    FROM summary_archive s
+    WHERE s.run_date = m.run_date AND direct_provider_id = provider_contact_id
+)
+"""
+
+LOOKUP_CONFLICTS_SQL = """
+SELECT *, count(*) OVER (PARTITION BY location_id) AS names_for_id,
+    count(*) OVER (PARTITION BY location_name) AS ids_for_name,
+    CASE WHEN least(names_for_id, ids_for_name) > 1 THEN 'both'
+        WHEN names_for_id > 1 THEN 'several_names' ELSE 'several_ids' END AS conflict_kind
+FROM (SELECT DISTINCT * FROM location_mapping WHERE location_id IS NOT NULL AND location_name <> '')
+QUALIFY names_for_id + ids_for_name > 2
+"""

@@ -16,6 +16,7 @@ from tandemhours.functions.text import blank_to_null, clean_clinic, display_name
 from tandemhours.operators.skew import join_aggregate
 from tandemhours.rules import DEFAULT_RULES, DIRECT_ONLY_ROW, OVERLAP_ROW, Rules
 from tandemhours.schemas import HOURS
+from tandemhours.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -173,14 +174,19 @@ def with_clinic(hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def roll_up(merged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """``office_hours`` and clinic of those who do not supervise. Reads ``merged`` twice."""
+    return with_clinic(office_hours(without_supervisors(merged)), rules)
+
+
+def as_summary(hours: DataFrame) -> DataFrame:
+    """The columns of ``roll_up`` that a summary shows."""
+    return hours.select("run_date", *schemas.SUMMARY.names)
+
+
 def provider_summary(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct and supervised hours per run, provider and office, without those who supervise."""
-    detail = with_row_type(detail)
-    # Rows that name no supervisor cannot change which names survive the merge.
-    supervised = detail.dropna(how="all", subset=["supervisor_first_name", "supervisor_last_name"])
-    supervisors = supervisor_names(merge_duplicates(supervised))
-    hours = office_hours(without_supervisors(merge_duplicates(detail), supervisors))
-    return with_clinic(hours, rules).select("run_date", *schemas.SUMMARY.names)
+    return as_summary(roll_up(materialize(merge_duplicates(with_row_type(detail))), rules))
 
 
 def has_high_hours(rules: Rules = DEFAULT_RULES) -> Column:

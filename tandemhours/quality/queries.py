@@ -1,7 +1,7 @@
 """The quality checks, each run on a folder of tables.
 
 Without ``output_dir``, a check that saves its findings writes to a new folder inside the session's
-shared folder.
+shared folder. The checks of saved runs also take an output folder of the daily job.
 """
 
 from dataclasses import replace
@@ -9,13 +9,15 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tandemhours.jobs.outputs import saved_runs
 from tandemhours.periods import DEFAULT_QUARTER, DEFAULT_RUN_DATE, Period
 from tandemhours.plans.entries import ALL_ROLES, CLIENT_ROLES, select_entries
 from tandemhours.plans.report import report_of_entries
 from tandemhours.plans.runs import dated
 from tandemhours.plans.staff import staff_records
-from tandemhours.plans.summary import high_hours
+from tandemhours.plans.summary import high_hours, roll_up
 from tandemhours.quality import billing, names, runs
+from tandemhours.quality.lineage import trace_entries
 from tandemhours.quality.reconciliation import reconcile
 from tandemhours.quality.report_gap import explain_gap
 from tandemhours.quality.validation import EntryScreen
@@ -33,8 +35,10 @@ _DAYS_WITH_BASELINE = Period(
 def stage_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The saved counts of what each step of the transform removed or changed, per run."""
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/transform_metrics")
+    detail, run_dates = saved_runs(spark, data_dir, "detail_pulls")
     with scratch_scope():
-        table.write(runs.transform_metrics(folder_tables(spark, data_dir)["detail_pulls"]))
+        merged = runs.merge_counting(detail)
+        table.write(runs.transform_metrics(merged, roll_up(merged), run_dates))
     return table.read()
 
 
@@ -84,14 +88,21 @@ def explain_report_gap(
     return explain_gap(report, entries, tables["therapy_clients"], staff_records(tables))
 
 
+def trace_entries_to_report(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """For every billing entry, the rows of the daily report behind which it stands, or why none."""
+    return trace_entries(folder_tables(spark, data_dir), run_date)
+
+
 def row_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per clinic from run to run, with an alert where a run seems incomplete."""
-    return runs.clinic_row_drift(folder_tables(spark, data_dir)["summary_archive"])
+    return runs.clinic_row_drift(*saved_runs(spark, data_dir, "summary_archive"))
 
 
 def run_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of the newest report on each day, and whether it was older than allowed."""
-    return runs.freshness(folder_tables(spark, data_dir)["summary_archive"])
+    return runs.freshness(*saved_runs(spark, data_dir, "summary_archive"))
 
 
 def late_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:

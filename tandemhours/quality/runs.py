@@ -1,20 +1,18 @@
-"""Checks of the saved runs: what the transform removed, and whether runs are whole and on time."""
+"""Checks of the saved runs: what the transform removed, and whether runs are whole and on time.
+
+``runs`` is any table whose ``run_date`` values are the runs, which may have no summary rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandemhours import schemas
 from tandemhours.functions.clock import business_days_after
 from tandemhours.functions.columns import or_zero
 from tandemhours.plans import summary
 from tandemhours.plans.runs import beside_previous_run, run_calendar
 from tandemhours.quality.billing import ALLOWED_LAG_DAYS
-from tandemhours.rules import (
-    DEFAULT_RULES,
-    DIRECT_ONLY_ROW,
-    OVERLAP_ROW,
-    SUPERVISION_ONLY_ROW,
-    Rules,
-)
+from tandemhours.rules import DIRECT_ONLY_ROW, OVERLAP_ROW, SUPERVISION_ONLY_ROW
 from tandemhours.workspace import materialize
 
 # A run seems incomplete when a clinic has less than this percentage of its previous rows.
@@ -27,22 +25,25 @@ _ROW_TYPES = {
 }
 
 
-def transform_metrics(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per run, the rows that each step of the transform removed, kept or relabelled."""
+def merge_counting(detail: DataFrame) -> DataFrame:
+    """``merge_duplicates``, saved, with each row's ``copies`` and distinct ``variants``."""
     detail = summary.with_row_type(detail)
-    variants = detail.groupBy(*detail.columns).agg(F.count("*").alias("copies"))
-    merged = materialize(
-        summary.merge_duplicates(
-            variants, F.sum("copies").alias("copies"), F.count("*").alias("variants")
-        )
-    )
+    variants = detail.groupBy(*schemas.dated(schemas.DETAIL).names).count()
+    measures = F.sum("count").alias("copies"), F.count("*").alias("variants")
+    return materialize(summary.merge_duplicates(variants, *measures))
+
+
+def transform_metrics(merged: DataFrame, summarised: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, the rows that each step of the transform removed, kept or relabelled.
+
+    Takes ``merge_counting`` and its ``roll_up``. A date in ``runs`` without any row counts zeros.
+    """
     supervisors = summary.supervisor_names(merged)
     kept = summary.without_supervisors(merged, supervisors)
-    summarised = summary.with_clinic(summary.office_hours(kept), rules)
-
     typed = (f"int(row_type = '{row_type}') AS {name}" for name, row_type in _ROW_TYPES.items())
     tallies = merged.selectExpr("run_date", "copies", "variants", "1 AS merged")
     for step in (
+        runs.select("run_date"),
         supervisors.selectExpr("run_date", "1 AS supervisor_names"),
         kept.selectExpr("run_date", "1 AS kept", *typed),
         summarised.selectExpr("run_date", "1 AS summary_rows", "int(is_relabelled) AS relabelled"),
@@ -66,10 +67,10 @@ def transform_metrics(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
-def clinic_row_drift(summaries: DataFrame) -> DataFrame:
+def clinic_row_drift(summaries: DataFrame, runs: DataFrame) -> DataFrame:
     """Each clinic's number of rows beside that of the run before, with an alert on a steep fall."""
     rows, previous = or_zero("row_count"), or_zero("previous_row_count")
-    return beside_previous_run(summaries, ["clinic"], row_count=F.count("*")).select(
+    return beside_previous_run(summaries, runs, ["clinic"], row_count=F.count("*")).select(
         "run_date",
         "clinic",
         "previous_run_date",
@@ -79,18 +80,17 @@ def clinic_row_drift(summaries: DataFrame) -> DataFrame:
     )
 
 
-def freshness(summaries: DataFrame) -> DataFrame:
+def freshness(summaries: DataFrame, runs: DataFrame) -> DataFrame:
     """For each day from the first run to the last, how many business days old the report was."""
     days_served = "sequence(run_date, coalesce(next_run_date - 1, run_date))"
     lag = business_days_after("run_date", "calendar_date")
     return (
-        summaries.groupBy("run_date")
-        .count()
-        .join(F.broadcast(run_calendar(summaries)), "run_date")
+        run_calendar(runs)
+        .join(summaries.groupBy("run_date").count(), "run_date", "left")
         .withColumn("calendar_date", F.explode(F.expr(days_served)))
         .select(
             "calendar_date",
-            F.expr("IF(calendar_date = run_date, count, 0) AS row_count"),
+            F.expr("IF(calendar_date = run_date, coalesce(count, 0), 0) AS row_count"),
             F.col("run_date").alias("latest_run_date"),
             lag.alias("lag_business_days"),
             (lag > ALLOWED_LAG_DAYS).alias("is_breach"),

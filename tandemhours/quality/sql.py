@@ -14,27 +14,34 @@ def _count_in_run(rows: str, condition: str = "true") -> str:
 
 _ROW_TYPES = f"({steps.OVERLAPPED}, {steps.DIRECT_ONLY}, {steps.SUPERVISION_ONLY})"
 
-TRANSFORM_METRICS_SQL = f"""
-WITH unequal AS (SELECT DISTINCT * FROM detail_pulls),
-merged AS ({steps.DEDUP_DETAIL_SQL}),
-supervisors AS (SELECT DISTINCT run_date, supervisor_first_name, supervisor_last_name FROM merged),
-remaining AS ({steps.unsupervising("FROM merged")}),
-offices AS ({steps.per_office("FROM remaining")})
-SELECT run_date,
-    {_count_in_run("detail_pulls")} AS input_rows,
-    {_count_in_run("detail_pulls")} - {_count_in_run("unequal")} AS exact_duplicates,
-    {_count_in_run("unequal")} - {_count_in_run("merged")} AS keyed_duplicates,
-    {_count_in_run("supervisors", "supervisor_first_name || supervisor_last_name IS NOT NULL")}
-        AS supervisor_names,
-    {_count_in_run("merged")} - {_count_in_run("remaining")} AS supervisor_rows,
-    {_count_in_run("remaining", f"row_type = {steps.OVERLAPPED}")} AS overlap_rows,
-    {_count_in_run("remaining", f"row_type = {steps.DIRECT_ONLY}")} AS direct_only_rows,
-    {_count_in_run("remaining", f"row_type = {steps.SUPERVISION_ONLY}")} AS supervision_only_rows,
-    {_count_in_run("remaining", f"ifnull(row_type, '') NOT IN {_ROW_TYPES}")} AS other_rows,
-    {_count_in_run("offices")} AS summary_rows,
-    {_count_in_run("offices", steps.IS_RELABELLED)} AS relabelled_rows
-FROM (SELECT DISTINCT run_date FROM detail_pulls) r
-"""
+
+def transform_metrics(detail: str, runs: str) -> str:
+    """The counts of the transform, for the table named ``detail`` and the dates in ``runs``."""
+    return f"""
+    WITH unequal AS (SELECT DISTINCT * FROM {detail}),
+    merged AS ({steps.deduplicated(f"FROM {detail}")}),
+    names AS (SELECT DISTINCT run_date, supervisor_first_name, supervisor_last_name FROM merged),
+    remaining AS ({steps.unsupervising("FROM merged")}),
+    offices AS ({steps.per_office("FROM remaining")})
+    SELECT run_date,
+        {_count_in_run(detail)} AS input_rows,
+        {_count_in_run(detail)} - {_count_in_run("unequal")} AS exact_duplicates,
+        {_count_in_run("unequal")} - {_count_in_run("merged")} AS keyed_duplicates,
+        {_count_in_run("names", "supervisor_first_name || supervisor_last_name IS NOT NULL")}
+            AS supervisor_names,
+        {_count_in_run("merged")} - {_count_in_run("remaining")} AS supervisor_rows,
+        {_count_in_run("remaining", f"row_type = {steps.OVERLAPPED}")} AS overlap_rows,
+        {_count_in_run("remaining", f"row_type = {steps.DIRECT_ONLY}")} AS direct_only_rows,
+        {_count_in_run("remaining", f"row_type = {steps.SUPERVISION_ONLY}")}
+            AS supervision_only_rows,
+        {_count_in_run("remaining", f"ifnull(row_type, '') NOT IN {_ROW_TYPES}")} AS other_rows,
+        {_count_in_run("offices")} AS summary_rows,
+        {_count_in_run("offices", steps.IS_RELABELLED)} AS relabelled_rows
+    FROM (SELECT DISTINCT run_date FROM ({runs})) r
+    """
+
+
+TRANSFORM_METRICS_SQL = transform_metrics("detail_pulls", "FROM detail_pulls")
 
 HIGH_HOURS_SQL = """
 SELECT * EXCLUDE (supervision_hours), (direct_hours - 200)::DECIMAL(10,2) AS excess_hours
@@ -212,3 +219,58 @@ WHERE (
     WHERE a IS NOT NULL AND b IS NOT NULL
 ) = 1
 """
+
+ENTRY_FATES_SQL = f"""
+WITH merged AS ({steps.deduplicated(steps.detail(steps.MONTH_TO_DATE_ENTRIES_SQL))}),
+remaining AS ({steps.unsupervising("FROM merged")}),
+shown AS (
+    SELECT direct_provider_id, client_office_location_name, if(
+        {steps.IS_RELABELLED},
+        {steps.cleaned("first_location")},
+        {steps.cleaned("client_office_location_name")}
+    ) AS clinic
+    FROM ({steps.per_office("FROM remaining")})
+),
+partners AS ({steps.pairs(steps.MONTH_TO_DATE_ENTRIES_SQL)}),
+everything AS (
+    SELECT billing_entry_id, provider_contact_id, client_id, weight, first_name, last_name,
+        ifnull(entry_role, 'other') AS entry_role, client_office_location_name AS office,
+        ifnull(service_end_time >= '2024-03-01' AND service_end_time < '2024-03-31', false)
+            AS inside
+    FROM billing_entries
+    LEFT JOIN ({steps.CODE_ROLES_SQL}) USING (service_code_id)
+    LEFT JOIN therapy_clients ON client_id = client_contact_id
+    LEFT JOIN ({steps.STAFF_SQL}) ON contact_id = provider_contact_id
+),
+links AS (
+    SELECT billing_entry_id, shown.* FROM everything
+    JOIN shown ON direct_provider_id = provider_contact_id
+    WHERE inside AND (
+        entry_role = 'meeting' OR entry_role = 'direct' AND office = client_office_location_name
+    )
+    UNION
+    SELECT billing_entry_id, shown.* FROM everything
+    JOIN partners ON supervision_entry_id = billing_entry_id
+    JOIN shown ON shown.direct_provider_id = partners.direct_provider_id
+        AND office = client_office_location_name
+)
+SELECT billing_entry_id, entry_role, CASE
+    WHEN direct_provider_id IS NOT NULL THEN 'reported'
+    WHEN NOT inside THEN 'outside_window'
+    WHEN entry_role = 'other' THEN 'other_code'
+    WHEN entry_role <> 'meeting' AND client_id IS NULL THEN 'unknown_client'
+    WHEN entry_role <> 'meeting' AND office IS NULL THEN 'no_office'
+    WHEN entry_role = 'supervision' THEN if(
+        billing_entry_id IN (SELECT supervision_entry_id FROM partners),
+        'no_report_row',
+        'no_overlap'
+    )
+    WHEN provider_contact_id IS NULL THEN 'no_provider'
+    WHEN weight = 0 THEN 'analyst'
+    WHEN EXISTS (
+        FROM merged WHERE supervisor_first_name = first_name AND supervisor_last_name = last_name
+    ) THEN 'supervisor_name'
+    ELSE 'no_report_row'
+END AS fate, direct_provider_id, client_office_location_name, clinic
+FROM everything LEFT JOIN links USING (billing_entry_id)
+"""

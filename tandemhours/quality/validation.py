@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.files import Folder
-from tandemhours.operators.skew import broadcast_if_small
+from tandemhours.operators.skew import spread_lookup
 from tandemhours.sinks.table import StoredTable
 from tandemhours.sources.tables import Tables
+from tandemhours.workspace import materialize, scratch_scope
 
 # The condition under which an entry breaks each rule. A null outcome breaks nothing.
 BROKEN_WHEN = {
@@ -14,52 +15,64 @@ BROKEN_WHEN = {
     "missing_provider": "provider_contact_id IS NULL",
     "missing_start": "service_start_time IS NULL",
     "missing_end": "service_end_time IS NULL",
-    "unknown_client": "client_contact_id IS NOT NULL AND known_client IS NULL",
-    "unknown_provider": "provider_contact_id IS NOT NULL AND known_provider IS NULL",
-    "unknown_code": "service_code_id IS NOT NULL AND known_code IS NULL",
+    "unknown_client": "is_unknown_client",
+    "unknown_provider": "is_unknown_provider",
+    "unknown_code": "is_unknown_code",
     "inverted": "service_end_time < service_start_time",
     "zero_length": "service_end_time = service_start_time",
     "too_long": "service_end_time - service_start_time > INTERVAL 24 HOURS",
     "entered_early": "entered_at < service_end_time",
 }
 
+# Each id of an entry, with the table and column in which it must be found.
+_REFERENCES = {
+    "client": ("client_contact_id", "therapy_clients", "client_id"),
+    "provider": ("provider_contact_id", "contacts", "contact_id"),
+    "code": ("service_code_id", "service_codes", "service_code_id"),
+}
+
 
 def with_broken_rules(tables: Tables) -> DataFrame:
-    """The billing entries, each with the array of its ``broken_rules``."""
-    entries = tables["billing_entries"]
-    codes = broadcast_if_small(tables["service_codes"].selectExpr("service_code_id AS known_code"))
-    clients = tables["therapy_clients"].selectExpr("client_id AS known_client")
-    providers = tables["contacts"].selectExpr("contact_id AS known_provider")
+    """The billing entries, each with the array of its ``broken_rules``.
+
+    The entries are read once, so all checks see the same state even of a live database. Unknown
+    ids are found among the distinct ids, and only these few are joined back.
+    """
+    checked = entries = materialize(tables["billing_entries"])
+    for name, (column, table, key) in _REFERENCES.items():
+        known = tables[table].selectExpr(f"{key} AS {column}")
+        unknown = entries.select(column).dropna().distinct().join(known, column, "left_anti")
+        flagged = materialize(unknown).withColumn(f"is_unknown_{name}", F.lit(True))
+        checked = spread_lookup(checked, flagged, column, "billing_entry_id", "left", entries)
     outcomes = ", ".join(f"IF({test}, '{rule}', NULL)" for rule, test in BROKEN_WHEN.items())
-    return (
-        entries.join(codes, F.expr("service_code_id = known_code"), "left")
-        .join(clients, F.expr("client_contact_id = known_client"), "left")
-        .join(providers, F.expr("provider_contact_id = known_provider"), "left")
-        .selectExpr(*entries.columns, f"array_compact(array({outcomes})) AS broken_rules")
-    )
+    return checked.selectExpr(*entries.columns, f"array_compact(array({outcomes})) AS broken_rules")
 
 
 class EntryScreen:
-    """Sorts billing entries into a table of sound ones and a quarantine."""
+    """Sorts billing entries into sound ones and a quarantine, which one write saves together."""
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        self.sound = StoredTable(spark, folder / "sound_entries")
-        self.quarantine = StoredTable(spark, folder / "quarantined_entries")
+        self._screened = StoredTable(spark, folder / "screened_entries", "verdict")
         self.rule_counts = StoredTable(spark, folder / "broken_rule_counts")
 
     def run(self, tables: Tables) -> DataFrame:
-        """Screen all entries, and return a row per entry and rule that it breaks.
-
-        The sound entries are those that are not in the quarantine. So every entry lands in
-        exactly one of the two, and the lookups run once.
-        """
-        checked = with_broken_rules(tables)
-        quarantine = self.quarantine.stage(checked.where("size(broken_rules) > 0"))
-        failed = quarantine.read()
-        passed = tables["billing_entries"].join(failed, "billing_entry_id", "left_anti")
+        """Screen all entries, and return a row per entry and rule that it breaks."""
+        verdict = F.expr("IF(size(broken_rules) = 0, 'sound', 'quarantined')")
+        with scratch_scope():
+            checked = with_broken_rules(tables).withColumn("verdict", verdict)
+            screened = self._screened.stage(checked, ["sound", "quarantined"])
+        failed = screened.read(["quarantined"])
         violations = failed.selectExpr("billing_entry_id", "explode(broken_rules) AS broken_rule")
         counts = violations.groupBy("broken_rule").agg(F.count("*").alias("entry_count"))
-        for draft in (quarantine, self.sound.stage(passed), self.rule_counts.stage(counts)):
+        for draft in (screened, self.rule_counts.stage(counts)):
             draft.commit()
         return violations
+
+    def sound(self) -> DataFrame:
+        """The entries that break no rule."""
+        return self._screened.read(["sound"]).drop("verdict", "broken_rules")
+
+    def quarantine(self) -> DataFrame:
+        """The other entries, with all their ``broken_rules``."""
+        return self._screened.read(["quarantined"]).drop("verdict")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.files import Folder
-from tandemhours.plans.entries import with_end_month
-from tandemhours.schemas import END_MONTH, ENTRY_CONTENT
-from tandemhours.sinks.table import Draft, StoredTable
-from tandemhours.sinks.upsert import newer_than_stored, stage_newer
+from tandemhours.schemas import ENTRY_CONTENT
+from tandemhours.sinks.change_log import ChangeLog, outranking
+from tandemhours.sinks.table import Draft
 from tandemhours.workspace import scratch_scope
 
 ENTRY_ID = "billing_entry_id"
@@ -32,14 +31,15 @@ def deciding_revisions(revisions: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PendingMerge:
-    """Revisions that are merged into new files, but not yet shown to readers."""
+    """Revisions that are written as a load of their own, but not yet shown to readers."""
 
+    table: ChangeLog
     draft: Draft
     changes: DataFrame
 
     def entries(self) -> DataFrame:
         """The entries as they will be."""
-        return _surviving(self.draft.read())
+        return _surviving(self.table.read(self.draft.content))
 
     def touched_clients(self) -> DataFrame:
         """The clients that a changed entry belonged to before, or belongs to now."""
@@ -50,12 +50,13 @@ class PendingMerge:
 class CurrentEntries:
     """Billing entries with all merged revisions applied.
 
-    The table is partitioned by month, and a merge rewrites only the months that it changes. A
-    deleted entry stays as a marker, so that an older update delivered later cannot revive it.
+    A merge writes only the entries that it changes. A deleted entry stays as a row, so that an
+    older update delivered later cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, Folder(spark, path) / "current_entries", END_MONTH)
+        folder = Folder(spark, path) / "current_entries"
+        self._table = ChangeLog(spark, folder, ENTRY_ID, sorted_by="client_contact_id")
 
     def exists(self) -> bool:
         """Whether the entries were stored."""
@@ -63,14 +64,15 @@ class CurrentEntries:
 
     def store(self, entries: DataFrame) -> None:
         """Start the table from entries without any revision."""
-        rows = entries.selectExpr(
-            ENTRY_ID,
-            *ENTRY_CONTENT,
-            "bigint(NULL) AS revision_id",
-            "entered_at AS updated_at",
-            "false AS is_deleted",
+        self._table.write(
+            entries.selectExpr(
+                ENTRY_ID,
+                *ENTRY_CONTENT,
+                "bigint(NULL) AS revision_id",
+                "entered_at AS updated_at",
+                "false AS is_deleted",
+            )
         )
-        self._table.write(with_end_month(rows))
 
     def stage_merge(self, revisions: DataFrame) -> PendingMerge:
         """Work the revisions in. Those that were merged before, or are outranked, do nothing."""
@@ -81,14 +83,20 @@ class CurrentEntries:
             "revised_at AS updated_at",
             f"{IS_DELETE} AS is_deleted",
         )
-        changes = newer_than_stored(self._table, with_end_month(rows), ENTRY_ID, _STORED_ORDER)
-        return PendingMerge(stage_newer(self._table, changes, ENTRY_ID), changes)
+        needed = ENTRY_ID, "client_contact_id", "revision_id", "updated_at"
+        changes = outranking(rows, self._table.read().select(*needed), ENTRY_ID, _STORED_ORDER)
+        draft = self._table.stage(changes.drop("replaced"), replaced=changes)
+        return PendingMerge(self._table, draft, changes)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Until the merge is complete, readers see the old table."""
         with scratch_scope():
             self.stage_merge(revisions).draft.commit()
 
+    def compact(self) -> None:
+        """Rewrite the table without its replaced versions. This changes no result."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The surviving entries, with the ``revision_id`` and time of their last change."""
         return _surviving(self._table.read())

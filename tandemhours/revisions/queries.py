@@ -12,7 +12,6 @@ from tandemhours.periods import DEFAULT_MONTH, DEFAULT_QUARTER, Period
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.revisions.history import entry_versions, restatements
 from tandemhours.revisions.refresh import OverlapStore
-from tandemhours.schemas import END_MONTH
 from tandemhours.sinks.table import StoredTable
 from tandemhours.sources.tables import folder_tables
 from tandemhours.workspace import output_folder
@@ -27,7 +26,7 @@ def apply_billing_revisions(
     if not current.exists():
         current.store(tables["billing_entries"])
     current.merge(tables["billing_revisions"])
-    return current.read().drop(END_MONTH)
+    return current.read()
 
 
 def billing_entry_history(

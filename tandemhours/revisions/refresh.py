@@ -8,10 +8,12 @@ from tandemhours.plans.entries import CLIENT_ROLES, in_period, with_role
 from tandemhours.plans.overlap import SESSION_KEY, overlap_hours
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.rules import DEFAULT_RULES, Rules
-from tandemhours.sinks.upsert import ClientTable
+from tandemhours.sinks.change_log import ChangeLog, only_keys
 from tandemhours.sources.tables import Tables
 from tandemhours.workspace import materialize, materialize_counted, scratch_scope
 
+_CLIENT = "client_contact_id"
+
 
 class OverlapStore:
     """The overlap hours of a period, beside the current entries that they come from."""
@@ -25,7 +27,7 @@ class OverlapStore:
         rules: Rules = DEFAULT_RULES,
     ):
         self._entries = CurrentEntries(spark, path)
-        self._overlap = ClientTable(spark, Folder(spark, path) / "overlap_hours")
+        self._overlap = ChangeLog(spark, Folder(spark, path) / "overlap_hours", _CLIENT)
         self._tables = tables
         self._period = period
         self._rules = rules
@@ -47,11 +49,16 @@ class OverlapStore:
             merge = self._entries.stage_merge(revisions)
             clients, count = materialize_counted(merge.touched_clients())
             if count:
-                theirs = self._labelled(merge.entries()).join(clients, ClientTable.KEY, "left_semi")
-                self._overlap.refresh(clients, self._overlap_of(materialize(theirs)))
+                theirs = materialize(only_keys(self._labelled(merge.entries()), clients, _CLIENT))
+                self._overlap.stage(self._overlap_of(theirs), replaced=clients).commit()
             merge.draft.commit()
         return count
 
+    def compact(self) -> None:
+        """Rewrite both tables without their replaced rows. This changes no result."""
+        self._entries.compact()
+        self._overlap.compact()
+
     def read(self) -> DataFrame:
         """The stored overlap hours."""
         return self._overlap.read()

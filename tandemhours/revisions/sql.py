@@ -16,10 +16,17 @@ FROM billing_revisions
 
 _LAST_FIRST = "ORDER BY turn DESC, event_time DESC, revision_id DESC"
 
-CURRENT_ENTRIES_SQL = f"""
-SELECT billing_entry_id, {_CONTENT}, revision_id, event_time AS updated_at FROM ({_EVENTS})
-QUALIFY row_number() OVER (PARTITION BY billing_entry_id {_LAST_FIRST}) = 1 AND NOT deletes
-"""
+
+def entries_as_of(cut_off: str) -> str:
+    """The entries in their state just before a time."""
+    return f"""
+    SELECT billing_entry_id, {_CONTENT}, revision_id, event_time AS updated_at FROM ({_EVENTS})
+    WHERE event_time < TIMESTAMP '{cut_off}'
+    QUALIFY row_number() OVER (PARTITION BY billing_entry_id {_LAST_FIRST}) = 1 AND NOT deletes
+    """
+
+
+CURRENT_ENTRIES_SQL = entries_as_of("infinity")
 
 ENTRY_HISTORY_SQL = f"""
 SELECT billing_entry_id, count(*) FILTER (NOT deletes) OVER life AS version_no, {_CONTENT},

@@ -82,6 +82,14 @@ SUMMARY = _schema(
     supervision_hours=HOURS,
 )
 
+HIGH_HOURS = _schema(
+    clinic=TEXT,
+    direct_provider_id=ID,
+    direct_provider_name=TEXT,
+    direct_hours=HOURS,
+    excess_hours=HOURS,
+)
+
 TABLES = {
     "billing_entries": BILLING_ENTRIES,
     "service_codes": SERVICE_CODES,
@@ -96,5 +104,8 @@ TABLES = {
     "summary_archive": dated(SUMMARY),
 }
 
+# A source may lack these. The report does without them, and a job that needs one fails by name.
+OPTIONAL_COLUMNS = ("entered_at",)
+
 # The tables that a report is built from.
 REPORT_SOURCES = ("billing_entries", "service_codes", "therapy_clients", "contacts", "employees")

@@ -46,6 +46,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def side_session(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which leaves those of ``spark`` alone."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for key, value in {**spark.conf.getAll, **values}.items():
+        if inherited.get(key) != value:
+            other.conf.set(key, value)
+    return other
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's work runs on this machine."""
     return spark.sparkContext.master.startswith("local")

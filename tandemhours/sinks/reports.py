@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.errors import MissingInputError
-from tandemhours.files import Folder
+from tandemhours.files import OutputFolder
 from tandemhours.functions.hours import hours_or_zero
 from tandemhours.periods import as_date
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.schemas import TOTAL_HOURS
 from tandemhours.sinks.sheets import Sheets
-from tandemhours.sinks.table import StoredTable
-from tandemhours.workspace import scratch_scope
+from tandemhours.sinks.table import Draft, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -25,29 +24,42 @@ log = logging.getLogger(__name__)
 class ReportStore:
     """Reports by run date, each as a Parquet table and as sheets.
 
-    A report passes into the archive simply because a later one is committed. Its files stay where
-    and as they are, so archiving cannot fail halfway or overwrite anything.
+    Both forms are written first, under one name, and a single commit of the table then decides for
+    both. After it the sheets are moved to their fixed places. If a job dies in that moment, the
+    next job on the store finishes the moves.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
-        self.table = StoredTable(spark, Folder(spark, path) / "report", "run_date")
+        self._root = OutputFolder(spark, path)
+        self.table = StoredTable(spark, self._root / "report", "run_date")
         self.sheets = Sheets(spark, path, rules)
 
     def publish(self, report: DataFrame, run_date: date) -> int:
-        """Publish one run's report, in place of any of the same day. Returns its number of rows.
+        """Publish a run's report in place of any of the same day, and return its number of rows."""
+        self.settle()
+        draft = self.table.stage(report, [run_date])
+        self._commit(draft, [run_date])
+        return draft.rows_written
 
-        Nothing is committed until all files are written, and the report itself goes last.
+    def store(self, reports: DataFrame, run_dates: Sequence[date | str]) -> None:
+        """Put the reports of many runs into the store in one pass.
+
+        Sheets are written for the one that is current afterwards, and for each that had some.
         """
-        with scratch_scope():
-            stored = self.table.stage(report, [run_date])
-            exports = self.sheets.stage(stored.read([run_date]), run_date)
-        for draft in (*exports, stored):
-            draft.commit()
-        return stored.metrics["rows"]
-
-    def store(self, reports: DataFrame, run_dates: Iterable[date | str]) -> None:
-        """Put the reports of many runs into the store in one pass, without sheets."""
-        self.table.write(reports.hint("rebalance", "run_date"), run_dates)
+        self.settle()
+        draft = self.table.stage(reports.hint("rebalance", "run_date"), run_dates)
+        shown = {*map(as_date, sorted(draft.content.folders)[-1:]), *self.sheets.dates()}
+        self._commit(draft, shown & set(map(as_date, run_dates)))
+
+    def settle(self) -> None:
+        """Bring the sheets in line with the last commit, unless they are."""
+        self.sheets.show(self._root.new_draft(self.table.last_commit().version))
+
+    def _commit(self, draft: Draft, with_sheets: Iterable[date]) -> None:
+        for day in with_sheets:
+            self.sheets.stage(draft.read([day]), day, self._root.new_draft(draft.content.version))
+        draft.commit()
+        self.settle()
 
     def copy_current_to(self, other: ReportStore) -> bool:
         """Publish the current report in a second store, which keeps an archive of its own.

@@ -1,55 +1,115 @@
-"""The report as people read it: CSV sheets with the least supervised providers first."""
+"""The report as people read it: CSV sheets with the least supervised providers first.
 
+The newest day's sheets are in ``current``, and each earlier day's in ``archive/DATE``.
+"""
+
+import json
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tandemhours.files import Folder
+from tandemhours.errors import MissingInputError
+from tandemhours.files import OutputFolder
 from tandemhours.functions.text import sheet_folder
+from tandemhours.periods import as_date
 from tandemhours.plans.report import clinic_counts, clinic_sheets, flat_sheet
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import together
-from tandemhours.sinks.table import Draft, StoredTable
+from tandemhours.sinks.writing import write_files, write_header
+from tandemhours.sources.csv_files import LOSSLESS_READ_OPTIONS
+from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+CURRENT, ARCHIVE = "current", "archive"
+
 # A clinic's sheet is one file up to this many rows, and may continue in further files after that.
 PAGE_ROWS = 100_000
 
+_ABOUT, _COUNTS = "_about.json", "_clinic_counts"
+
 
 class Sheets:
-    """The exports of each run date, below one folder."""
+    """The exports of each run date. A day's folder is always replaced or archived as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
-        root = Folder(spark, path)
-        self.by_clinic = StoredTable(spark, root / "sheets", "run_date", csv=True, group_by="sheet")
-        self.counts = StoredTable(spark, root / "clinic_counts", "run_date")
-        self.flat = StoredTable(spark, root / "flat_sheet", "run_date", csv=True)
+        self._spark = spark
+        self._root = OutputFolder(spark, path)
         self._rules = rules
 
-    def stage(self, report: DataFrame, run_date: date) -> list[Draft]:
-        """Write one run's report as a folder per clinic, or as one table if it has no clinics."""
-        order = ["row_position"]
-        if "clinic" not in report.columns:
-            log.warning("The report of %s has no clinic column; writing a single sheet", run_date)
-            return [self.flat.stage(flat_sheet(report, self._rules), [run_date], order=order)]
-        sheets = clinic_sheets(report, self._rules).withColumn("sheet", sheet_folder("clinic"))
-        page = F.expr(f"(row_position - 1) div {PAGE_ROWS}")
-        return together(
-            report.sparkSession,
-            lambda: self.by_clinic.stage(sheets, [run_date], order=order, page=page),
-            lambda: self.counts.stage(clinic_counts(report), [run_date]),
-        )
-
     def write(self, report: DataFrame, run_date: date) -> DataFrame:
         """Export one run's report in place of any earlier export, and return the written rows."""
-        drafts = self.stage(report, run_date)
-        for draft in drafts:
-            draft.commit()
-        return drafts[0].read([run_date]).drop("sheet")
+        draft = self._root.new_draft()
+        self.stage(report, run_date, draft)
+        self.show(draft)
+        return self.read(run_date)
+
+    def stage(self, report: DataFrame, run_date: date, draft: str) -> None:
+        """Add a day to a draft: a folder per clinic, or one table if the report has no clinics."""
+        path, order = self._root / f"{draft}/{run_date}", ["row_position"]
+        with scratch_scope():
+            if "clinic" in report.columns:
+                rows = clinic_sheets(report, self._rules)
+                filed = rows.withColumn("sheet", sheet_folder("clinic"))
+                page = F.expr(f"(row_position - 1) div {PAGE_ROWS}")
+                metrics, _ = together(
+                    self._spark,
+                    lambda: write_files(filed, path, "sheet", csv=True, order=order, page=page),
+                    lambda: clinic_counts(report).write.parquet(self._root / f"{draft}/{_COUNTS}"),
+                )
+                self._root.move(f"{draft}/{_COUNTS}", f"{draft}/{run_date}/{_COUNTS}")
+            else:
+                log.warning("The report of %s has no clinic column; writing one sheet", run_date)
+                rows = flat_sheet(report, self._rules)
+                metrics = write_files(rows, path, csv=True, order=order)
+            if not metrics["rows"]:
+                write_header(rows, path)
+        about = {"run_date": str(run_date), "schema": rows.schema.jsonValue()}
+        self._root.create_text(f"{draft}/{run_date}/{_ABOUT}", json.dumps(about))
+
+    def show(self, draft: str) -> None:
+        """Move a draft's days to their places. If this is cut short, calling it again finishes."""
+        for staged in self._root.glob(f"{draft}/*"):
+            run_date, current = as_date(staged.rpartition("/")[2]), self._current_date()
+            if run_date < max(self.dates(), default=run_date):
+                self._root.replace(f"{ARCHIVE}/{run_date}", staged)
+                continue
+            if current and current < run_date:
+                self._root.move(CURRENT, f"{ARCHIVE}/{current}")
+            self._root.supersede(f"{ARCHIVE}/{run_date}")
+            self._root.replace(CURRENT, staged)
+
+    def dates(self) -> list[date]:
+        """The days that have sheets, in order."""
+        archived = (as_date(name.partition("/")[2]) for name in self._root.glob(f"{ARCHIVE}/*-*-*"))
+        return [*archived, *filter(None, [self._current_date()])]
 
     def location(self, run_date: date) -> str | None:
-        """The folder that holds a run's sheets, or None if it has none."""
-        return self.by_clinic.location(run_date) or self.flat.location(run_date)
+        """The folder that holds a day's sheets, or None if it has none."""
+        return self._root / self._place(run_date) if run_date in self.dates() else None
+
+    def read(self, run_date: date) -> DataFrame:
+        """The rows of a day's sheets."""
+        place = self._place(run_date)
+        reader = self._spark.read.schema(StructType.fromJson(self._about(place)["schema"]))
+        return reader.options(recursiveFileLookup=True, **LOSSLESS_READ_OPTIONS).csv(
+            self._root / place
+        )
+
+    def counts(self, run_date: date) -> DataFrame:
+        """The recorded number of rows of each clinic."""
+        return self._spark.read.parquet(self._root / f"{self._place(run_date)}/{_COUNTS}/part-*")
+
+    def _place(self, run_date: date) -> str:
+        return CURRENT if run_date == self._current_date() else f"{ARCHIVE}/{run_date}"
+
+    def _current_date(self) -> date | None:
+        return as_date(self._about(CURRENT)["run_date"]) if self._root.exists(CURRENT) else None
+
+    def _about(self, place: str) -> dict:
+        if not self._root.exists(f"{place}/{_ABOUT}"):
+            raise MissingInputError(f"{self._root / place} holds no sheets")
+        return json.loads(self._root.read_text(f"{place}/{_ABOUT}"))

@@ -1,32 +1,28 @@
-"""A folder of Parquet or CSV files whose content changes all at once.
+"""A folder of Parquet files whose content changes all at once.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops halfway
-leaves nothing to read. Here every write goes to new folders::
+leaves nothing to read. Here every write goes to a new folder::
 
-    PATH/run_date=2024-03-31/table_version=000007-1f3a9c20/part-00000.csv
+    PATH/table_version=000007-1f3a9c20/run_date=2024-03-31/part-00000.parquet
 
-and counts only once a small file in ``PATH/_commits`` names them. Readers follow the newest
-commit. Nothing is ever moved or deleted. A table has one writer at a time.
+and counts only once a small file in ``PATH/_commits`` names it. Readers follow the newest commit.
+Nothing is ever moved or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
-from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tandemhours.errors import ConcurrentWriteError, MissingInputError
 from tandemhours.files import Folder
-from tandemhours.functions.columns import ColumnOrName
-from tandemhours.session import shuffle_tasks
-from tandemhours.sources import csv_files
+from tandemhours.sinks.writing import no_rows, write_files
 
 _VERSION = "table_version"
 
@@ -39,6 +35,8 @@ class Commit:
     """The content of a table at one moment."""
 
     number: int = 0
+    version: str = "none"
+    """The name of the write that made this commit."""
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     """The folder of each partition value; None for a partition that has no files."""
@@ -60,8 +58,7 @@ class Draft:
 
     table: StoredTable
     content: Commit
-    metrics: dict[str, int]
-    """``rows`` written, and whatever else the writer asked to have measured."""
+    rows_written: int
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The table as it will be once the draft is committed."""
@@ -77,35 +74,16 @@ class Draft:
 
 
 class StoredTable:
-    """A table that is replaced partition by partition.
+    """A table that is replaced partition by partition."""
 
-    ``group_by`` names a column that divides each partition into further folders.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        *,
-        csv: bool = False,
-        group_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
-        self._csv = csv
-        self._group_by = group_by
 
     def last_commit(self) -> Commit:
         """The content that readers see. Its number is 0 if nothing was ever committed."""
-
-        def is_unused(number: int) -> bool:
-            return not self.folder.exists(_commit_name(number))
-
-        # Commits are numbered without gaps. A search stays quick after a stream has made millions.
-        bound = next(filter(is_unused, (2**power for power in count())))
-        last = bisect_left(range(1, bound), True, key=is_unused)
+        last = self.folder.last_number(_commit_name)
         return Commit(**json.loads(self.folder.read_text(_commit_name(last)))) if last else Commit()
 
     def exists(self) -> bool:
@@ -116,11 +94,6 @@ class StoredTable:
         """The committed partition values as text, in order."""
         return sorted(self.last_commit().folders)
 
-    def location(self, partition: object = "") -> str | None:
-        """The folder that holds a partition's committed files, or None if it has none."""
-        name = self.last_commit().folders.get(partition_text(partition))
-        return name and self.folder / name
-
     def read(self, partitions: Iterable | None = None, content: Commit | None = None) -> DataFrame:
         """The whole table, or the given partitions. Asking for what was never written fails."""
         content = content or self.last_commit()
@@ -133,13 +106,8 @@ class StoredTable:
         schema = content.schema_of(*sorted(wanted))
         paths = [self.folder / name for name in map(content.folders.get, sorted(wanted)) if name]
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        if self._csv:
-            rows = reader.options(**csv_files.LOSSLESS_READ_OPTIONS).csv(paths)
-        else:
-            rows = reader.parquet(*paths)
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.select(*(f"`{name}`" for name in schema.names))
 
     def stage(
@@ -147,29 +115,27 @@ class StoredTable:
         rows: DataFrame,
         replace: Iterable | None = None,
         *,
-        order: Sequence[ColumnOrName] = (),
-        page: Column | None = None,
-        measure: Sequence[Column] = (),
+        drop: Iterable = (),
         batch_id: int | None = None,
     ) -> Draft:
         """Write ``rows`` without showing them yet.
 
         They replace the whole table, or, if ``replace`` lists partitions, these and any others
-        that they fall into. A listed partition without rows becomes empty. With ``order``, the
-        files of a folder hold its rows in that order when taken by name. ``page`` is a value that
-        rises with the order; if it is given, a new file begins only where a new page does.
+        that they fall into. A listed partition without rows becomes empty, and those in ``drop``
+        leave the table.
         """
         last = self.last_commit()
         version = f"{last.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        metrics = self._write_files(rows, version, order, page, measure)
+        metrics = write_files(rows, self.folder / f"{_VERSION}={version}", self.partition_by)
 
-        folders = self._folders_of(version)
-        expected = map(partition_text, replace or ()) if self.partition_by else [""]
-        for value in set(expected) - set(folders):
-            folders[value] = self._write_header(rows, self._folder_name(value, version))
-        kept = [] if replace is None else sorted(last.folders.keys() - folders.keys())
+        folders = dict.fromkeys(map(partition_text, replace or ()))
+        for name in self._folders_of(version):
+            folders[name.partition("/")[2].partition("=")[2]] = name
+        gone = folders.keys() | map(partition_text, drop)
+        kept = [] if replace is None else sorted(last.folders.keys() - gone)
         content = Commit(
             number=last.number + 1,
+            version=version,
             schema=rows.schema.jsonValue(),
             folders={value: last.folders[value] for value in kept} | folders,
             older_schemas={
@@ -179,7 +145,7 @@ class StoredTable:
             },
             batch_id=last.batch_id if batch_id is None else batch_id,
         )
-        return Draft(self, content, metrics)
+        return Draft(self, content, metrics["rows"])
 
     def write(self, rows: DataFrame, replace: Iterable | None = None, **options) -> Draft:
         """``stage`` and commit in one step."""
@@ -190,51 +156,11 @@ class StoredTable:
     def superseded_folders(self) -> list[str]:
         """Folders that the last commit does not name, for a retention policy to dispose of."""
         live = set(self.last_commit().folders.values())
-        everything = self.folder.glob(self._folder_name("*", "*"))
-        return [self.folder / name for name in everything if name not in live]
+        return [self.folder / name for name in self._folders_of("*") if name not in live]
 
-    def _write_files(
-        self,
-        rows: DataFrame,
-        version: str,
-        order: Sequence[ColumnOrName],
-        page: Column | None,
-        measure: Sequence[Column],
-    ) -> dict[str, int]:
-        layout = [name for name in (self.partition_by, _VERSION, self._group_by) if name]
-        seen = Observation()
-        rows = rows.withColumn(_VERSION, F.lit(version))
-        if page is not None:
-            # Small pages cost by the file, not by the byte, so they are not merged into one task.
-            rows = rows.repartitionByRange(shuffle_tasks(self.spark), *layout, page)
-        elif order:
-            rows = rows.repartitionByRange(*layout, *order)
-        # Measured after the range shuffle, whose sampling would count each row a second time.
-        rows = rows.observe(seen, F.count("*").alias("rows"), *measure)
-        if order:
-            rows = rows.sortWithinPartitions(*layout, *order)
-        writer = rows.write.mode("append").partitionBy(*layout)
-        if self._csv:
-            writer.options(**csv_files.WRITE_OPTIONS).csv(self.folder.path)
-        else:
-            writer.parquet(self.folder.path)
-        return seen.get
-
-    def _write_header(self, rows: DataFrame, folder_name: str) -> str | None:
-        """Leave a header-only file, so that an empty run can be told from a missing one."""
-        if not self._csv or self._group_by:
-            return None
-        header = rows.drop(self.partition_by or "").limit(0)
-        header.write.options(**csv_files.WRITE_OPTIONS).csv(self.folder / folder_name)
-        return folder_name
-
-    def _folder_name(self, partition: str, version: str) -> str:
-        parent = f"{self.partition_by}={partition}/" if self.partition_by else ""
-        return f"{parent}{_VERSION}={version}"
-
-    def _folders_of(self, version: str) -> dict[str, str | None]:
-        names = self.folder.glob(self._folder_name("*", version))
-        return {name.rpartition("/")[0].partition("=")[2]: name for name in names}
+    def _folders_of(self, version: str) -> list[str]:
+        partitions = f"/{self.partition_by}=*" if self.partition_by else ""
+        return self.folder.glob(f"{_VERSION}={version}{partitions}")
 
 
 def _commit_name(number: int) -> str:

@@ -1,12 +1,10 @@
-"""Replacing some rows of a stored table while rewriting as little of it as possible."""
+"""Replacing some rows of a stored table by rewriting only the partitions that hold them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tandemhours.sinks.table import Draft, StoredTable, partition_values
-from tandemhours.workspace import materialize
 
 
 def stage_upsert(
@@ -28,60 +26,3 @@ def stage_upsert(
     stored = table.read(set(touched) & set(table.partitions()))
     kept = stored.join(outdated.select(*keys), list(keys), "left_anti")
     return table.stage(fresh.hint("rebalance", column).unionByName(kept), replace=touched)
-
-
-def newer_than_stored(
-    table: StoredTable, changes: DataFrame, key: str, rank: Sequence[str]
-) -> DataFrame:
-    """The changes, one per key, that outrank the stored row of their key or have none.
-
-    Rows rank by the SQL expressions in ``rank``. The stored row is added as the struct
-    ``replaced``. A change that was applied before does not outrank itself, so it drops out.
-    """
-    ranking = F.expr(f"struct({', '.join(f'{part} AS r{n}' for n, part in enumerate(rank))})")
-    stored = table.read() if table.exists() else changes.limit(0)
-    # The semi join comes first because it can broadcast a small load past a huge table.
-    rivals = stored.join(changes.select(key), key, "left_semi").select(
-        key, F.struct(*stored.columns).alias("replaced"), ranking.alias("rank_to_beat")
-    )
-    return materialize(
-        changes.join(rivals, key, "left")
-        .where(F.isnull("rank_to_beat") | (ranking > F.col("rank_to_beat")))
-        .select(*changes.columns, "replaced")
-    )
-
-
-def stage_newer(table: StoredTable, newer: DataFrame, key: str) -> Draft:
-    """Stage the result of ``newer_than_stored``. A row may move to another partition."""
-    outdated = newer.where("replaced IS NOT NULL").select("replaced.*")
-    return stage_upsert(table, newer.drop("replaced"), [key], outdated)
-
-
-class ClientTable:
-    """Results that each depend on one client only, and can be refreshed client by client."""
-
-    KEY = "client_contact_id"
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self._table = StoredTable(spark, path, "client_bucket")
-        self._buckets = buckets
-
-    def exists(self) -> bool:
-        """Whether the table was ever written."""
-        return self._table.exists()
-
-    def read(self) -> DataFrame:
-        """The rows of all clients."""
-        return self._table.read().drop("client_bucket")
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the rows of all clients."""
-        self._table.write(self._with_bucket(rows).hint("rebalance", "client_bucket"))
-
-    def refresh(self, clients: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of ``clients`` by ``rows``, which may leave a client with none."""
-        fresh = self._with_bucket(materialize(rows))
-        stage_upsert(self._table, fresh, [self.KEY], self._with_bucket(clients)).commit()
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("client_bucket", F.pmod(F.xxhash64(self.KEY), F.lit(self._buckets)))

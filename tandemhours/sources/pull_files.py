@@ -47,9 +47,22 @@ class ParsedPulls:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file in a folder, without reading any. The folder may be absent."""
-    names = Folder(spark, path).glob("*")
-    return spark.createDataFrame([(name,) for name in names], "file_name string")
+    """The ``file_name`` of each file in a folder, without reading any. The folder may be absent.
+
+    The names come from Spark's own file index, which unlike a scan has the empty files too. They
+    never pass through Python.
+    """
+    if not Folder(spark, path).exists():
+        return spark.range(0).selectExpr("string(NULL) AS file_name")
+    index = spark.read.format("binaryFile").load(path)._jdf.inputFiles()
+    uris = F.explode(Column(spark._jvm.org.apache.spark.sql.functions.lit(index)))
+    listed = spark.range(1, numPartitions=1).select(uris.alias("uri"))
+    return listed.select(_file_name(F.substring_index("uri", "/", -1)))
+
+
+def _file_name(as_in_uri: Column) -> Column:
+    """A file's real name. In a URI, a plus sign is not a space."""
+    return F.url_decode(F.replace(as_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +72,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Spark cuts a large file into blocks and reads each from front to back.
     lines = materialize(
         spark.read.text(path).select(
-            # The name comes as it stands in a URI, in which a plus sign is not a space.
-            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
+            _file_name(F.col("_metadata.file_name")),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line_text"),
@@ -70,10 +82,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.PULL_LINES.names)
 
 
+def date_in_name() -> Column:
+    """The first text like a date in the ``file_name`` of a CSV file. It may be no calendar date."""
+    name = F.col("file_name")
+    return F.when(name.endswith(".csv"), F.regexp_substr(name, F.lit(_ISO_DATE)))
+
+
 def latest_pull_date(files: DataFrame) -> date | None:
     """The greatest of the first dates in the names of CSV files, or None if no name has one."""
-    first_date = F.regexp_substr("file_name", F.lit(_ISO_DATE))
-    latest = files.where(F.col("file_name").endswith(".csv")).agg(F.max(first_date)).first()[0]
+    (latest,) = files.agg(F.max(date_in_name())).first()
     return None if latest is None else as_date(latest)
 
 

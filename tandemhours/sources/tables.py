@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import DataType, IntegralType, StructType
@@ -80,12 +82,15 @@ class Database:
         return CheckedTables(lambda name: self._open(spark, name))
 
     def _open(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a table over several connections, each taking a range of its leading id."""
+        """Read a table over several connections, each taking a range of its leading column."""
         relation = self.relations.get(name, name)
         whole = self._reader(spark).option("dbtable", relation).load()
         key = find_column(whole.columns, schemas.TABLES[name].names[0])
-        if key is None or not isinstance(whole.schema[key].dataType, IntegralType):
+        if key is None:
             return whole
+        if not isinstance(whole.schema[key].dataType, IntegralType):
+            ranges = _text_ranges(f'"{key}"', self.connections)
+            return self._reader(spark).jdbc(self.url, relation, predicates=ranges, properties={})
         bounds = f'SELECT MIN("{key}") AS least_id, MAX("{key}") AS greatest_id FROM {relation}'
         least, greatest = self._reader(spark).option("query", bounds).load().first()
         if least == greatest:
@@ -104,6 +109,15 @@ class Database:
         )
 
 
+def _text_ranges(column: str, count: int) -> list[str]:
+    """SQL conditions of which exactly one holds for any text or null, cut at capital letters."""
+    cuts = sorted({ascii_uppercase[n * len(ascii_uppercase) // count] for n in range(count)})[1:]
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts))
+    return [f"{column} < '{cuts[0]}' OR {column} IS NULL", *inner, f"{column} >= '{cuts[-1]}'"]
+
+
 def find_column(columns: Iterable[str], name: str) -> str | None:
     """The column called ``name``, ignoring case and underscores: ``ClientId`` is ``client_id``."""
 
@@ -118,6 +132,8 @@ def _declared_columns(table: DataFrame, schema: StructType, name: str) -> list[s
     selected = []
     for declared in schema:
         column = find_column(table.columns, declared.name)
+        if column is None and declared.name in schemas.OPTIONAL_COLUMNS:
+            continue
         if column is None:
             raise SchemaError(f"{name} has no column {declared.name}")
         actual, wanted = table.schema[column].dataType, declared.dataType

@@ -1,37 +1,60 @@
 """Clients whose entries would overload one partition of a stream's state.
 
-Where a row's state lies cannot change while a stream lives, and adaptive execution does not apply
-to it. So these clients are picked once, from the stored entries, when a job first starts.
+Adaptive execution does not apply to state, and state that exists cannot move. But no timely entry
+ends after it arrives, so hours after the latest arrival have no state yet. Each delivery is
+measured first, and a client who has become busier is spread more widely from that time on.
 """
 
+import json
+from math import ceil, log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import MINUTES_PER_HOUR, align_down, minute_number
+from tandemhours.operators.ordered import hot_group_rows
 from tandemhours.session import shuffle_tasks
 
 # The entries that arrive together lie in about this many clock hours.
 HOURS_PER_BATCH = 8
 
+BusyClients = dict[str, list[dict]]
+"""Per client id, the steps of its history: the minute ``after`` which it has so many ``ways``."""
+
 
-def find_busy_clients(history: DataFrame) -> list[int]:
-    """The clients who can fill more than an average task with a single hour.
+def find_busy_clients(delivery: DataFrame, known: BusyClients, after: int) -> BusyClients:
+    """Add the clients who can fill more than an average task with a single hour of a delivery.
 
-    Each of them has more than a task's share of all entries, so there are fewer than tasks.
+    Each of them has more than a task's share of it, so there are fewer than tasks. A client's
+    ways are the least power of four that brings the load down to that share.
     """
+    spark = delivery.sparkSession
+    task_share = max(delivery.count() / shuffle_tasks(spark), hot_group_rows(spark), 1)
     hour = align_down(minute_number("service_end_time"), MINUTES_PER_HOUR)
-    task_share = history.count() / shuffle_tasks(history.sparkSession)
-    busy = (
-        history.dropna(subset=["client_contact_id", "service_end_time"])
+    loads = (
+        delivery.dropna(subset=["client_contact_id", "service_end_time"])
         .groupBy("client_contact_id", hour)
         .count()
-        .groupBy("client_contact_id")
+        .groupBy(F.col("client_contact_id").cast("string"))
         .agg(F.greatest(F.max("count"), F.sum("count") / HOURS_PER_BATCH).alias("load"))
         .where(F.col("load") > task_share)
     )
-    return sorted(row.client_contact_id for row in busy.collect())
+    busy = dict(known)
+    for client, load in loads.collect():
+        steps, ways = busy.get(client, []), 4 ** ceil(log(load / task_share, 4))
+        if all(step["ways"] < ways for step in steps):
+            busy[client] = [*steps, {"after": after, "ways": ways}]
+    return busy
+
+
+def ways_at(busy: BusyClients, minute: Column) -> Column:
+    """Over how many partitions the row's client is spread at a numbered minute: 1 or a square."""
+    layout = "map<string, array<struct<after: bigint, ways: int>>>"
+    histories = F.from_json(F.lit(json.dumps(busy)), layout)
+    steps = F.try_element_at(histories, F.col("client_contact_id").cast("string"))
+    return F.coalesce(F.array_max(F.filter(steps, lambda s: s["after"] < minute)["ways"]), F.lit(1))
 
 
-def entry_salt(ways: int) -> Column:
+def entry_salt(ways: Column) -> Column:
     """A number below ``ways`` that spreads even the copies of one session."""
-    return F.pmod(F.hash("billing_entry_id"), F.lit(ways))
+    return F.pmod(F.hash("billing_entry_id"), ways)

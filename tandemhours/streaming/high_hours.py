@@ -25,6 +25,8 @@ class HighHoursAlerts(StreamJob):
     given batch and are simply added to. Only the entries of the others are put in order.
     """
 
+    needs_order = True
+
     @cached_property
     def totals(self) -> StoredTable:
         """The ``minutes`` so far, and whether the provider's month ``is_alerted``."""
@@ -58,7 +60,7 @@ class HighHoursAlerts(StreamJob):
 
         alerts = _first_over(steps, outlook, self.rules.high_hours_limit * MINUTES_PER_HOUR)
         saved = self.alerts.write(alerts.withColumn("batch", F.lit(batch_id)), replace=[])
-        raised = saved.read([batch_id] if saved.metrics["rows"] else [])
+        raised = saved.read([batch_id] if saved.rows_written else [])
         totals = outlook.join(raised, _KEY, "left").selectExpr(
             *_KEY, "before + change AS minutes", "is_alerted OR batch IS NOT NULL AS is_alerted"
         )

@@ -1,20 +1,19 @@
 """Taking in billing entries as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tandemhours.functions.clock import event_time, minute_number
 from tandemhours.operators.skew import salted_semi_join
 from tandemhours.plans.entries import CLIENT_ROLES, with_default_location, with_role
 from tandemhours.plans.overlap import SESSION_KEY
-from tandemhours.streaming.busy_clients import entry_salt
-from tandemhours.streaming.job import StreamJob
+from tandemhours.streaming.busy_clients import entry_salt, ways_at
+from tandemhours.streaming.job import ForgetfulJob
 from tandemhours.streaming.timeliness import is_timely, watermark_delay
 
-COPY_SALTS = 256
 
-
-class SessionIngest(StreamJob):
+class SessionIngest(ForgetfulJob):
     """Stores each direct or supervision session of a known client once.
 
     Entries that are not timely go to a side table. A session is remembered only for as long as a
@@ -25,17 +24,18 @@ class SessionIngest(StreamJob):
         labelled = with_role(arrivals, self.tables["service_codes"], CLIENT_ROLES, self.rules)
         clients = self.tables["therapy_clients"].selectExpr("client_id AS client_contact_id")
         entries = salted_semi_join(labelled, clients, "client_contact_id", "billing_entry_id")
-        ended = event_time(minute_number("service_end_time"))
+        ended = minute_number("service_end_time")
+        ways = ways_at(self.busy_clients(), ended)
         timely = (
             with_default_location(entries.where(is_timely()))
-            .select(*SESSION_KEY, ended.alias("ended"), entry_salt(COPY_SALTS).alias("salt"))
+            .withColumn("salt", F.when(ways > 1, entry_salt(ways)))
+            .select(*SESSION_KEY, "salt", event_time(ended).alias("ended"))
             .withWatermark("ended", watermark_delay())
         )
-        if busy := self.busy_clients():
-            # A first pass leaves at most one copy of a session per salt for the second.
-            is_busy = timely.client_contact_id.isin(busy)
-            timely = timely.where(~is_busy).union(timely.where(is_busy).dropDuplicates())
-        sessions = timely.drop("salt").dropDuplicates().drop("ended")
+        # For a busy client, a first pass leaves at most one copy of a session per salt.
+        thinned = timely.where("salt IS NOT NULL").dropDuplicates()
+        together = timely.where("salt IS NULL").union(thinned)
+        sessions = together.drop("salt").dropDuplicates().drop("ended")
         return {
             "sessions": self.append_to(sessions, "sessions"),
             "set_aside": self.append_to(entries.where(~is_timely()), "set_aside"),

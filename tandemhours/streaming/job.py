@@ -1,12 +1,13 @@
 """What all stream jobs share: reading the inbox, checkpoints, and replaying a stored table."""
 
-import json
 import logging
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,13 +16,18 @@ from tandemhours import schemas
 from tandemhours.files import Folder
 from tandemhours.functions.clock import minute_number
 from tandemhours.rules import DEFAULT_RULES, Rules
-from tandemhours.session import is_local, shuffle_tasks
+from tandemhours.session import shuffle_tasks, side_session
 from tandemhours.sources.tables import Tables
-from tandemhours.streaming.busy_clients import find_busy_clients
+from tandemhours.streaming.busy_clients import BusyClients, find_busy_clients
+from tandemhours.streaming.deliveries import Deliveries, Delivery
+from tandemhours.streaming.timeliness import is_forgotten
 from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+# A replay knows all its rows. It gives its state a partition for each so many, at most.
+REPLAYED_ROWS_PER_PARTITION = 10_000
+
 
 class StreamJob(ABC):
     """A job that reads arriving Parquet files and keeps its results below ``path``.
@@ -34,7 +40,10 @@ class StreamJob(ABC):
     """The declared schema of the arriving files."""
 
     arrival: str = "entered_at"
-    """The column in whose order rows arrive: a later file holds no earlier rows."""
+    """The column in whose order rows arrive: a later delivery holds no earlier rows."""
+
+    needs_order: bool = False
+    """Whether the job's batches must follow that order too."""
 
     def __init__(
         self, spark: SparkSession, path: str, tables: Tables, rules: Rules = DEFAULT_RULES
@@ -43,6 +52,7 @@ class StreamJob(ABC):
         self.folder = Folder(spark, path)
         self.tables = tables
         self.rules = rules
+        self.deliveries = Deliveries(spark, self.folder / "deliveries")
 
     @abstractmethod
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
@@ -52,57 +62,34 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(
-        self, inbox: str, every: str | None = None, max_files: int | None = None
+    def run(
+        self, inbox: str, every: timedelta | None = None, max_files: int | None = None
     ) -> list[StreamingQuery]:
-        """Look for new files at the interval ``every``, or else stop once the inbox is worked off.
+        """Work off the new files of the inbox, and return the streams as they ended.
 
-        ``max_files`` bounds the size of a micro-batch.
+        With ``every``, do so again and again after that pause. ``max_files`` bounds a micro-batch
+        to about the rows of so many files, and changes no result.
         """
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _fitted_state_partitions(self.spark):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.folder / f"progress/{name}")
-                for name, writer in self.writers(reader.parquet(inbox)).items()
-            ]
-
-    def run(self, inbox: str, every: str | None = None, max_files: int | None = None) -> None:
-        """``start`` and wait until all streams have ended. If one fails, the others are stopped."""
-        running = queries = self.start(inbox, every, max_files)
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
-        finally:
-            for query in queries:
-                query.stop()
-        if dropped := sum(map(_rows_dropped, queries)):
-            log.warning("%d rows arrived out of order, behind the watermark", dropped)
-
-    def replay(self, history: DataFrame, deliveries: int = 3) -> DataFrame:
+        while True:
+            if self.needs_order:
+                ended = self._work_off_in_order(inbox, max_files)
+            else:
+                ended = self._work_off(self.spark, inbox, max_files)
+            if every is None:
+                return ended
+            time.sleep(every.total_seconds())
+
+    def replay(self, history: DataFrame, batches: int = 3) -> DataFrame:
         """Feed a stored table through the job in order of arrival, and return the result.
 
-        The table is cut into deliveries of about equal size. The job resumes for each and stops
+        The table is cut into batches of about equal size. The job resumes for each and stops
         after it, as it would on a schedule. Replaying into the same folder delivers nothing twice.
         """
-        arrival = F.col(self.arrival)
-        if self.schema[self.arrival].dataType == schemas.TIME:
-            arrival = minute_number(arrival)
-
-        def estimate_cuts() -> list[int]:
-            shares = [(n + 1) / deliveries for n in range(deliveries)]
-            quantiles = history.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-            return sorted(set(quantiles))[:-1]
-
-        cuts = self._decided_once("replay_cuts", estimate_cuts)
-        delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-        for number in range(len(cuts) + 1):
-            name = f"replay/{number:04d}"
-            if not self.folder.exists(f"{name}/_SUCCESS"):
-                history.where(delivery == number).write.parquet(self.folder / name)
-            self.run(self.folder / "replay/*")
+        width = ceil(max(history.count(), 1) / REPLAYED_ROWS_PER_PARTITION)
+        sized = {"spark.sql.shuffle.partitions": str(min(width, shuffle_tasks(self.spark)))}
+        if not self.deliveries.last().number:
+            self._deliver(history, batches)
+        self._work_off_slices(side_session(self.spark, sized))
         return self.result()
 
     def append_to(self, rows: DataFrame, name: str) -> DataStreamWriter:
@@ -113,17 +100,91 @@ class StreamJob(ABC):
         """The rows that ``append_to`` has committed to a folder."""
         return self.spark.read.parquet(self.folder / name)
 
-    def busy_clients(self) -> list[int]:
+    def _too_late(self, previous: Delivery) -> Column:
+        """Whether a row can no longer be worked in after that delivery."""
+        return F.lit(False)
+
+    def _busy_clients(self, rows: DataFrame, previous: Delivery) -> BusyClients:
+        """The clients whose state is to be spread, once these rows are known too."""
+        return {}
+
+    def _deliver(self, rows: DataFrame, slices: int, batch_id: int = -1) -> None:
+        arrival, previous = F.col(self.arrival), self.deliveries.last()
+        if self.schema[self.arrival].dataType == schemas.TIME:
+            arrival = minute_number(arrival)
+        noted = {"batch_id": batch_id, "busy_clients": self._busy_clients(rows, previous)}
+        delivery = self.deliveries.add(rows, arrival, slices, self._too_late(previous), **noted)
+        if delivery.set_aside:
+            log.warning("%d rows came out of order and were set aside", delivery.set_aside)
+
+    def _work_off_in_order(self, inbox: str, max_files: int | None) -> list[StreamingQuery]:
+        """Take all new files as one delivery, and work that off slice by slice."""
+
+        def deliver(rows: DataFrame, batch_id: int) -> None:
+            # A batch that was cut just before a stop comes again, and must not be cut twice.
+            if batch_id > self.deliveries.last().batch_id:
+                slices = rows.select("file").distinct().count() / max_files if max_files else 1
+                self._deliver(rows.drop("file"), ceil(slices), batch_id)
+
+        files = self.spark.readStream.schema(self.schema).parquet(inbox)
+        intake = for_each_batch(files.withColumn("file", F.col("_metadata.file_path")), deliver)
+        self._run_streams({"intake": intake})
+        return self._work_off_slices(self.spark)
+
+    def _work_off_slices(self, session: SparkSession) -> list[StreamingQuery]:
+        """Work off the waiting slices, or else whatever a stop has left of the released ones."""
+        ended = None
+        for _ in self.deliveries.release():
+            ended = self._work_off(session, self.deliveries.released)
+        return ended or self._work_off(session, self.deliveries.released)
+
+    def _work_off(
+        self, session: SparkSession, inbox: str, max_files: int | None = None
+    ) -> list[StreamingQuery]:
+        reader = session.readStream.schema(self.schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return self._run_streams(self.writers(reader.parquet(inbox)))
+
+    def _run_streams(self, writers: dict[str, DataStreamWriter]) -> list[StreamingQuery]:
+        """Run streams until they have caught up. If one fails, the others are stopped."""
+        running = queries = [
+            writer.option("checkpointLocation", self.folder / f"progress/{name}")
+            .trigger(availableNow=True)
+            .start()
+            for name, writer in writers.items()
+        ]
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in queries:
+                query.stop()
+        return queries
+
+
+class ForgetfulJob(StreamJob):
+    """A job that keeps timely entries in Spark's state, until a watermark passes them.
+
+    Entries that a delivery brings after they could be forgotten never reach the watermark, which
+    would drop them unseen. They are set aside, with a warning.
+    """
+
+    needs_order = True
+
+    def busy_clients(self) -> BusyClients:
         """The clients whose state this job spreads over several partitions."""
-        return self._decided_once(
-            "busy_clients", lambda: find_busy_clients(self.tables["billing_entries"])
-        )
+        return self.deliveries.last().busy_clients
+
+    def out_of_order(self) -> DataFrame:
+        """The timely entries that were delivered too late to be worked in."""
+        return self.deliveries.set_aside(self.schema)
+
+    def _too_late(self, previous: Delivery) -> Column:
+        return F.lit(False) if previous.latest is None else is_forgotten(previous.latest)
 
-    def _decided_once(self, name: str, decide: Callable[[], list[int]]) -> list[int]:
-        """Save a decision on the first run, so that every later run keeps to it."""
-        if not self.folder.exists(f"{name}.json"):
-            self.folder.create_text(f"{name}.json", json.dumps(decide()))
-        return json.loads(self.folder.read_text(f"{name}.json"))
+    def _busy_clients(self, rows: DataFrame, previous: Delivery) -> BusyClients:
+        return find_busy_clients(rows, previous.busy_clients, after=previous.latest or 0)
 
 
 def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -137,26 +198,3 @@ def for_each_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(batch, batch_id)
 
     return rows.writeStream.foreachBatch(handle_in_scope)
-
-
-@contextmanager
-def _fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start streams on one machine with no more partitions than it has cores.
-
-    A stream keeps the shuffle width that it starts with, and saves files for every partition of
-    its state in every batch. On a cluster, the width is left as it was set.
-    """
-    tasks, cores = shuffle_tasks(spark), spark.sparkContext.defaultParallelism
-    if tasks <= cores or not is_local(spark):
-        yield
-        return
-    spark.conf.set("spark.sql.shuffle.partitions", cores)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", tasks)
-
-
-def _rows_dropped(query: StreamingQuery) -> int:
-    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-    return sum(state.numRowsDroppedByWatermark for state in operators)

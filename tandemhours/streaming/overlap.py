@@ -8,8 +8,8 @@ from tandemhours.functions.clock import MINUTES_PER_HOUR, event_time
 from tandemhours.operators.coverage import cells_touched
 from tandemhours.plans.entries import CLIENT_ROLES, of_role, plausible_spans, with_role
 from tandemhours.rules import DIRECT, SUPERVISION
-from tandemhours.streaming.busy_clients import entry_salt
-from tandemhours.streaming.job import StreamJob
+from tandemhours.streaming.busy_clients import entry_salt, ways_at
+from tandemhours.streaming.job import ForgetfulJob
 from tandemhours.streaming.timeliness import (
     LONGEST_SESSION,
     has_usual_length,
@@ -17,31 +17,32 @@ from tandemhours.streaming.timeliness import (
     watermark_delay,
 )
 
-GRID_SIDE = 4
 
-
-class OverlapMatcher(StreamJob):
+class OverlapMatcher(ForgetfulJob):
     """Appends each overlapping pair of timely entries as soon as its second entry arrives.
 
     The two roles are joined on client and clock hour. That compares an entry only with those of
     its own hours, and lets the watermark drop each hour once no timely entry can reach it any more.
-    The hours of a busy client are divided further, into the squares of a grid.
+    The hours of a busy client are divided further, into a grid that grows with its load.
     """
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         usable = arrivals.where(is_timely() & has_usual_length())
         entries = with_role(usable, self.tables["service_codes"], CLIENT_ROLES, self.rules)
         hours = cells_touched(F.col("start_minute"), F.col("end_minute"), MINUTES_PER_HOUR)
-        cells = plausible_spans(entries).withColumn("hour", F.explode(hours))
-        is_busy = F.col("client_contact_id").isin(self.busy_clients())
+        ways = ways_at(self.busy_clients(), F.col("hour"))
+        cells = (
+            plausible_spans(entries)
+            .withColumn("hour", F.explode(hours))
+            .withColumn("grid_side", F.sqrt(ways).cast("int"))
+        )
 
         def side(role: str) -> DataFrame:
-            squares = F.when(is_busy, _grid_squares(role)).otherwise(F.lit([0]))
             return (
                 of_role(cells, role)
                 .select(
                     "client_contact_id",
-                    F.explode(squares).alias("square"),
+                    F.explode(_grid_squares(role)).alias("square"),
                     "hour",
                     event_time("hour").alias("hour_began"),
                     F.col("billing_entry_id").alias(f"{role}_entry_id"),
@@ -74,7 +75,8 @@ class OverlapMatcher(StreamJob):
 
 def _grid_squares(role: str) -> Column:
     """A row of the grid for a direct entry, a column for supervision. Any two cross just once."""
-    own = entry_salt(GRID_SIDE)
+    side = F.col("grid_side")
+    own = entry_salt(side)
     if role == DIRECT:
-        return F.array(*(own * GRID_SIDE + column for column in range(GRID_SIDE)))
-    return F.array(*(own + row * GRID_SIDE for row in range(GRID_SIDE)))
+        return F.sequence(own * side, own * side + side - 1)
+    return F.sequence(own, side * side - 1, side)

@@ -6,29 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tandemhours.functions.hours import to_hours
 from tandemhours.periods import Period
 from tandemhours.plans.detail import hours_detail
-from tandemhours.plans.entries import ALL_ROLES, CLIENT_ROLES, in_period, of_role, with_role
-from tandemhours.plans.meetings import meeting_hours
+from tandemhours.plans.entries import (
+    ALL_ROLES,
+    CLIENT_ROLES,
+    entry_minutes,
+    in_period,
+    of_role,
+    with_role,
+)
+from tandemhours.plans.meetings import meeting_entries
 from tandemhours.plans.overlap import SESSION_KEY
 from tandemhours.plans.report import compliance_report
 from tandemhours.plans.runs import dated
-from tandemhours.plans.summary import provider_summary
+from tandemhours.plans.summary import as_summary, merge_duplicates, roll_up
 from tandemhours.rules import DEFAULT_RULES, Rules
+from tandemhours.session import together
+from tandemhours.sinks.change_log import ChangeLog, only_keys
 from tandemhours.sinks.reports import ReportStore
-from tandemhours.sinks.table import StoredTable
-from tandemhours.sinks.upsert import ClientTable
 from tandemhours.sources.tables import Tables
 from tandemhours.streaming.job import StreamJob, for_each_batch
-from tandemhours.workspace import materialize
+from tandemhours.workspace import materialize, materialize_counted
+
+_CLIENT, _PROVIDER = "client_contact_id", "provider_contact_id"
 
 
 class LiveReport(StreamJob):
     """Publishes a complete report for one run day after each batch that bears on it.
 
     A client's detail depends on that client's entries alone, so only the clients in a batch are
-    computed again. The summary is then rebuilt from the stored detail, because one new supervisor
-    can remove rows anywhere in it.
+    computed again and freed of duplicates. Meeting minutes are running totals. Only the last
+    roll-up is repeated for everyone, because one new supervisor can remove rows anywhere in it.
     """
 
     def __init__(
@@ -45,8 +55,9 @@ class LiveReport(StreamJob):
         self.reports = ReportStore(spark, path, rules)
         # Each run day has its own period, and so its own progress and state.
         self._name = f"live_report_{run_date}"
-        self._received = StoredTable(spark, self.folder / f"{self._name}/entries", "batch")
-        self._detail = ClientTable(spark, self.folder / f"{self._name}/detail")
+        self._entries = ChangeLog(spark, self.folder / f"{self._name}/entries", _CLIENT)
+        self._merged = ChangeLog(spark, self.folder / f"{self._name}/merged_detail", _CLIENT)
+        self._meetings = ChangeLog(spark, self.folder / f"{self._name}/meetings", _PROVIDER)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         in_month = in_period(arrivals, Period.month_to_date(self.run_date))
@@ -54,19 +65,43 @@ class LiveReport(StreamJob):
         return {self._name: for_each_batch(entries.select(*SESSION_KEY), self.apply)}
 
     def apply(self, entries: DataFrame, batch_id: int) -> None:
-        """Take in a batch of labelled entries. A replayed batch replaces its earlier self."""
-        received = self._received.write(entries.withColumn("batch", F.lit(batch_id)), [batch_id])
-        if not received.metrics["rows"] and batch_id > 0:
+        """Take in a batch of labelled entries. Each table skips a batch that it already holds."""
+        entries, count = materialize_counted(entries)
+        if not count and batch_id > 0:
             return
-        everything = received.read()
-        arrived = of_role(received.read([batch_id]), *CLIENT_ROLES)
-        clients = materialize(arrived.select(ClientTable.KEY).dropna().distinct())
-        theirs = everything.join(clients, ClientTable.KEY, "left_semi")
-        self._detail.refresh(clients, hours_detail(theirs, self.tables, self.rules))
+        together(
+            self.spark,
+            lambda: self._refresh_clients(of_role(entries, *CLIENT_ROLES), batch_id),
+            lambda: self._add_meetings(meeting_entries(entries), batch_id),
+        )
+        meetings = self._meetings.read().select(
+            _PROVIDER,
+            F.lit(True).alias("bacb_supervision_codes_binary"),
+            to_hours("minutes").alias("bacb_supervision_hours"),
+        )
+        summary = as_summary(roll_up(self._merged.read(), self.rules))
+        report = compliance_report(summary, dated(meetings, self.run_date))
+        self.reports.publish(report, self.run_date)
+
+    def _refresh_clients(self, entries: DataFrame, batch_id: int) -> None:
+        arrived = entries.dropna(subset=[_CLIENT])
+        if batch_id > self._entries.last_batch_id():
+            self._entries.stage(arrived, arrived.limit(0), batch_id).commit()
+        if batch_id > self._merged.last_batch_id():
+            clients = materialize(arrived.select(_CLIENT).distinct())
+            theirs = only_keys(self._entries.read(), clients, _CLIENT)
+            detail = dated(hours_detail(theirs, self.tables, self.rules), self.run_date)
+            self._merged.stage(merge_duplicates(detail), clients, batch_id).commit()
 
-        summary = provider_summary(dated(self._detail.read(), self.run_date), self.rules)
-        meetings = dated(meeting_hours(everything), self.run_date)
-        self.reports.publish(compliance_report(summary, meetings), self.run_date)
+    def _add_meetings(self, meetings: DataFrame, batch_id: int) -> None:
+        if batch_id <= self._meetings.last_batch_id():
+            return
+        amounts = meetings.select(_PROVIDER, entry_minutes().alias("minutes"))
+        providers = amounts.select(_PROVIDER).distinct()
+        if self._meetings.exists():
+            amounts = amounts.union(only_keys(self._meetings.read(), providers, _PROVIDER))
+        totals = amounts.groupBy(_PROVIDER).agg(F.sum("minutes").alias("minutes"))
+        self._meetings.stage(totals, providers, batch_id).commit()
 
     def result(self) -> DataFrame:
         return self.reports.read([self.run_date])

@@ -6,35 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tandemhours import schemas
-from tandemhours.functions.clock import month_of
 from tandemhours.revisions.current import ENTRY_ID, REVISION_ORDER, deciding_revisions
-from tandemhours.sinks.table import StoredTable
-from tandemhours.sinks.upsert import newer_than_stored, stage_newer
+from tandemhours.sinks.change_log import ChangeLog, outranking
 from tandemhours.streaming.job import StreamJob, for_each_batch
 
 
 class RevisionUpsert(StreamJob):
     """Keeps each entry's deciding revision. A delete stays, so nothing older can undo it.
 
-    The stored table is the only state. A batch rewrites the months that gain or lose a row.
+    The stored table is the only state. A batch writes only the revisions that win.
     """
 
     schema = schemas.BILLING_REVISIONS
     arrival = "revision_id"
 
     @cached_property
-    def table(self) -> StoredTable:
+    def table(self) -> ChangeLog:
         """The stored revisions."""
-        return StoredTable(self.spark, self.folder / "latest_revisions", "revised_month")
+        return ChangeLog(self.spark, self.folder / "latest_revisions", ENTRY_ID)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"latest_revisions": for_each_batch(arrivals, self.apply)}
 
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
         """Upsert a batch. A revision never outranks itself, so a replay changes nothing."""
-        latest = deciding_revisions(revisions).withColumn("revised_month", month_of("revised_at"))
-        newer = newer_than_stored(self.table, latest, ENTRY_ID, REVISION_ORDER)
-        stage_newer(self.table, newer, ENTRY_ID).commit()
+        latest = deciding_revisions(revisions)
+        stored = self.table.read() if self.table.exists() else latest.limit(0)
+        ranks = stored.select(ENTRY_ID, *REVISION_ORDER)
+        newer = outranking(latest, ranks, ENTRY_ID, REVISION_ORDER)
+        self.table.stage(newer.drop("replaced"), newer.where("replaced IS NOT NULL")).commit()
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("revised_month")
+        return self.table.read()

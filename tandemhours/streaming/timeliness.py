@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tandemhours.functions.clock import minute_start
+
 ARRIVAL_DEADLINE = timedelta(days=7)
 LONGEST_SESSION = timedelta(hours=24)
 
@@ -18,6 +20,15 @@ def is_timely() -> Column:
     return F.coalesce((entered >= end) & (entered - end <= F.lit(ARRIVAL_DEADLINE)), F.lit(False))
 
 
+def is_forgotten(latest_arrival: int) -> Column:
+    """Whether an entry is timely, although its deadline lies before that numbered minute.
+
+    In a feed ordered by arrival, no such entry follows once that minute has been seen.
+    """
+    deadline = F.col("service_end_time") + F.lit(ARRIVAL_DEADLINE)
+    return is_timely() & (deadline < minute_start(F.lit(latest_arrival)))
+
+
 def has_usual_length() -> Column:
     """Whether an entry ends after its start, by no more than the longest session."""
     start, end = F.col("service_start_time"), F.col("service_end_time")

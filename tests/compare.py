@@ -7,10 +7,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tandemhours import schemas
-from tandemhours.sinks.table import StoredTable
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -60,7 +60,17 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, picked.collect()), key=lambda row: [(x is not None, x) for x in row])
 
 
-def csv_lines(table: StoredTable, partition: object, group: str = ".") -> list[list[list[str]]]:
-    """The records of each file in a committed folder, with the files in order of name."""
-    files = sorted(Path(table.location(partition)).glob(f"{group}/*.csv"))
+def csv_lines(folder: str | Path, group: str = "**") -> list[list[list[str]]]:
+    """The records of each CSV file that a plain reader finds, with the files in order of name."""
+    files = sorted(Path(folder).glob(f"{group}/*.csv"))
     return [list(csv.reader(io.StringIO(file.read_bytes().decode()))) for file in files]
+
+
+def csv_values(folder: str | Path, column: str) -> list[str]:
+    """One column of all CSV files below a folder, sorted."""
+    return sorted(line[head.index(column)] for head, *lines in csv_lines(folder) for line in lines)
+
+
+def stored_rows(folder: Path) -> int:
+    """The number of rows in all Parquet files that were ever written below a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))

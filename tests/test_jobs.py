@@ -1,6 +1,7 @@
 """The batch jobs as an operator meets them: files, reruns, failures and exit statuses."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,15 +15,18 @@ from tandemhours.jobs.extract import run_extract
 from tandemhours.jobs.landing import Landing
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import run_merge
+from tandemhours.jobs.monitor import RunMonitor
 from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls
-from tandemhours.jobs.transform import run_transform
+from tandemhours.jobs.retention import PullShelves
+from tandemhours.jobs.transform import run_transform, transform
 from tandemhours.periods import Period
+from tandemhours.quality.queries import row_count_drift
 from tandemhours.rules import DIRECT_ONLY_ROW
 from tandemhours.sources.tables import folder_tables
 from tandemhours.streaming.meetings import MeetingTotals
 from tests.builders import clinic_tables, direct, frame, meeting, supervision
-from tests.compare import csv_lines, rows
+from tests.compare import csv_lines, csv_values, rows
 
 YESTERDAY, TODAY = date(2024, 1, 11), date(2024, 1, 12)
 
@@ -70,7 +74,8 @@ def test_the_daily_run_saves_each_stage_and_records_itself(spark, tables, tmp_pa
 
     assert rows(outputs.reports.current(), *HOURS) == [(1, 4, 1.5), (2, 250, 1)]
     [detail], [meetings], [summary] = (
-        csv_lines(stage, TODAY) for stage in (outputs.detail, outputs.meetings, outputs.summary)
+        csv_lines(stage.location(TODAY))
+        for stage in (outputs.detail, outputs.meetings, outputs.summary)
     )
     assert [detail[0], meetings[0], summary[0]] == [
         schema.names for schema in (schemas.DETAIL, schemas.MEETINGS, schemas.SUMMARY)
@@ -79,7 +84,10 @@ def test_the_daily_run_saves_each_stage_and_records_itself(spark, tables, tmp_pa
     assert names == [("Client 1", ""), ("Client 2", ""), ("Client 2", "Last8")]
     assert meetings[1:] == [["1", "true", "1.00"], ["2", "true", "1.00"]]
     assert [line[0] for line in summary[1:]] == ["North", "South"]
-    assert len(csv_lines(outputs.reports.sheets.by_clinic, TODAY, "sheet=*")) == 2
+    assert len(csv_lines(tmp_path / "out/current", "sheet=*")) == 2
+    assert csv_values(tmp_path / "out/exceptions", "direct_provider_name") == ["First2 Last2"]
+    counts = dict(rows(outputs.findings(TODAY), "finding", "finding_count"))
+    assert (counts["input_rows"], counts["supervisor_names"], counts["high_hours"]) == (3, 1, 1)
 
     [run] = outputs.runs().collect()
     assert (run.job, run.run_date, run.status) == ("report", TODAY, "success")
@@ -95,12 +103,12 @@ def test_a_failed_run_leaves_the_old_report_and_a_rerun_recovers(tables, outputs
 
     run_report(tables, outputs, YESTERDAY)
     with monkeypatch.context() as outage:
-        outage.setattr(outputs.reports.sheets.counts, "stage", break_down)
+        outage.setattr(outputs.reports.sheets, "stage", break_down)
         with pytest.raises(OSError, match="storage is down"):
             run_report(tables, outputs, TODAY, start_date="2024-01-01")
     assert outputs.detail.read([TODAY]).count() == 4
     assert outputs.reports.current_date() == YESTERDAY
-    assert outputs.reports.sheets.by_clinic.partitions() == [str(YESTERDAY)]
+    assert outputs.reports.sheets.dates() == [YESTERDAY]
 
     run_report(tables, outputs, TODAY)
     assert outputs.detail.read([TODAY]).count() == 3
@@ -113,7 +121,9 @@ def test_a_failed_run_leaves_the_old_report_and_a_rerun_recovers(tables, outputs
 def test_the_report_of_a_month_s_first_day_is_empty_but_complete(tables, outputs):
     first = date(2024, 2, 1)
     assert set(run_report(tables, outputs, first).row_counts.values()) == {0}
-    assert csv_lines(outputs.detail, first) == [[schemas.DETAIL.names]]
+    assert csv_lines(outputs.detail.location(first)) == [[schemas.DETAIL.names]]
+    assert csv_lines(outputs.exceptions.location(first)) == [[schemas.HIGH_HOURS.names]]
+    assert rows(outputs.findings(first), "finding_count") == [(0,)] * 11
     assert outputs.reports.current().columns[-1] == "total_supervision_percent"
     assert outputs.reports.current().isEmpty()
 
@@ -122,14 +132,15 @@ def test_a_start_date_must_be_a_date(tables, outputs):
     with pytest.raises(ValueError, match="not a calendar date"):
         run_report(tables, outputs, TODAY, start_date="2024-02-30")
     assert rows(outputs.runs(), "status") == [("failure",)]
-    assert not outputs.detail.exists()
+    assert not outputs.detail.dates()
 
 
 def test_the_extract_resumes_from_the_newest_pull(spark, tables, outputs):
     tomorrow = date(2024, 1, 13)
     older = frame(spark, [("detail_2024-01-02.csv",)], "file_name string")
     assert run_extract(tables, outputs, YESTERDAY) == Period(date(2024, 1, 4), TODAY)
-    assert run_extract(tables, outputs, TODAY, raw_files=older) == Period(YESTERDAY, tomorrow)
+    for _ in "first run", "rerun":
+        assert run_extract(tables, outputs, TODAY, raw_files=older) == Period(YESTERDAY, tomorrow)
     pulled = rows(outputs.detail.read(), "run_date", "direct_provider_id")
     assert pulled == [(YESTERDAY, 1), (YESTERDAY, 1), (YESTERDAY, 2), (TODAY, 2), (TODAY, 3)]
     assert run_extract(tables, outputs, TODAY, start_date=TODAY) == Period(TODAY, tomorrow)
@@ -165,7 +176,7 @@ def test_transform_and_merge_take_files_from_elsewhere(outputs, command, tmp_pat
     assert command("merge", "--run-date", TODAY, "--meetings", meetings) == 0
     assert rows(outputs.reports.current(), *HOURS) == [(7, 8, 2)]
     assert command("status") == 0
-    assert f"/sheets/run_date={TODAY}/" in capsys.readouterr().out
+    assert "/out/current" in capsys.readouterr().out
 
 
 def test_reports_are_replayed_from_a_folder_of_pulls(source_dir, outputs, command, tmp_path):
@@ -178,7 +189,7 @@ def test_reports_are_replayed_from_a_folder_of_pulls(source_dir, outputs, comman
     assert command("load", "--input", raw) == 0
     assert command("replay", "--source", source_dir, "--input", raw) == 0
     assert rows(outputs.reports.read(), "run_date", *HOURS) == [(TODAY, 7, 8, 1)]
-    assert csv_lines(outputs.summary, YESTERDAY) == [[schemas.SUMMARY.names]]
+    assert csv_lines(outputs.summary.location(YESTERDAY)) == [[schemas.SUMMARY.names]]
 
 
 def test_loading_pulls_again_adds_nothing_and_a_repair_clears_the_quarantine(spark, outputs):
@@ -222,6 +233,7 @@ def test_cleaning_a_lookup_leaves_the_original_file(spark, outputs, command, tmp
     lookup = LocationLookup(spark, outputs.folder.path)
     expected = [("1", "A"), ("1", "a\nb"), ("3", " "), ("4", "NA")]
     assert rows(lookup.read()) == rows(lookup.clean()) == expected
+    assert csv_values(tmp_path / "out/location_mapping", "id") == ["1", "1", "3", "4"]
     assert (tmp_path / "lookup.csv").read_text() == text
 
 
@@ -244,3 +256,52 @@ def test_streams_run_from_the_command_line(spark, source_dir, tables, outputs, c
     assert command("stream", "meetings", "--source", source_dir, "--input", inbox) == 0
     totals = MeetingTotals(spark, outputs.folder.path, tables).result()
     assert rows(totals, "provider_contact_id", "bacb_supervision_hours") == [(1, 1), (2, 1)]
+
+
+def test_a_source_without_times_of_entry_gives_a_report(spark, outputs, command, tmp_path):
+    for name, table in clinic_tables(spark, ENTRIES).items():
+        pq.write_table(table.drop("entered_at").toArrow(), tmp_path / f"{name}.parquet")
+    assert command("report", "--source", tmp_path, "--run-date", TODAY) == 0
+    assert rows(outputs.reports.current(), *HOURS) == [(1, 4, 1.5), (2, 250, 1)]
+
+
+def test_the_monitor_judges_the_job_s_own_folder_and_counts_an_empty_run(spark, outputs, command):
+    def worked(day: date, provider: int, hours: int) -> tuple:
+        unsupervised = 0, None, None, None, DIRECT_ONLY_ROW
+        return day, 1, "C", "North", provider, "A", "B", "Home", hours, *unsupervised
+
+    monday, friday, saturday = (date(2024, 1, day) for day in (8, 12, 13))
+    detail = [worked(monday, 1, 5), worked(monday, 2, 5), worked(monday, 2, 5)]
+    detail += [worked(friday, 1, 4), worked(friday, 2, 6), worked(friday, 3, 1)]
+    pulls = frame(spark, detail, schemas.dated(schemas.DETAIL))
+    transform(pulls, outputs, [monday, friday, saturday])
+    assert command("monitor") == 0
+    monitor, idle = RunMonitor(outputs), (None,) * 9
+    assert [(day.day, *rest) for day, *rest in rows(monitor.run())] == [
+        (8, 2, monday, 0, False, *idle[:5], 3, 1, 0, 0),
+        (9, 0, monday, 1, False, *idle),
+        (10, 0, monday, 2, False, *idle),
+        (11, 0, monday, 3, True, *idle),
+        (12, 3, friday, 0, False, 0, 1, 0, 1, 1, 3, 0, 0, 0),
+        (13, 0, saturday, 0, False, 1, 0, 3, 0, 0, 0, 0, 0, 0),
+    ]
+    assert monitor.changed_groups.read().count() == 6
+    alerts = rows(row_count_drift(spark, outputs.folder.path).where("is_alert"))
+    assert alerts == rows(monitor.alerted_clinics.read())
+    assert alerts == [(saturday, "North", friday, 0, 3, True)]
+
+
+def test_expiry_that_was_cut_short_loses_and_doubles_no_line(spark, tmp_path, monkeypatch):
+    names = ["a_2023-12-31.csv", "b_2024-01-01.csv", "c_2023-02-30.csv", "d_2020-01-01.CSV"]
+    lines = [(name, n, text) for name in names for n, text in enumerate(["é", "", "é"], start=1)]
+    shelves = PullShelves(spark, tmp_path)
+    shelves.check_in(frame(spark, lines, schemas.PULL_LINES))
+    with monkeypatch.context() as outage:
+        outage.setattr(shelves.raw, "write", Mock(side_effect=OSError("power cut")))
+        with pytest.raises(OSError, match="power cut"):
+            shelves.expire(date(2024, 3, 31))
+    # A year later the second file is overdue too, but it is the newest.
+    for run_date in date(2024, 3, 31), date(2025, 3, 31):
+        shelves.expire(run_date)
+        stored = rows(shelves.inventory(), "file_name", "shelf", "line_count", "char_count")
+        assert stored == [(name, "archived" if name < "b" else "raw", 3, 2) for name in names]

@@ -18,7 +18,7 @@ from tests.compare import connect, rows
 def test_every_entry_is_either_sound_or_in_quarantine(spark, odd_dir, tmp_path):
     tables, screen = folder_tables(spark, odd_dir), EntryScreen(spark, tmp_path)
     violations = screen.run(tables)
-    both = screen.sound.read().unionByName(screen.quarantine.read().drop("broken_rules"))
+    both = screen.sound().unionByName(screen.quarantine().drop("broken_rules"))
     assert rows(both) == rows(tables["billing_entries"])
     counts = dict(rows(screen.rule_counts.read()))
     assert counts.keys() == BROKEN_WHEN.keys()

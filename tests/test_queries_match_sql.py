@@ -17,13 +17,15 @@ from tandemhours.quality import queries as quality
 from tandemhours.quality import sql as quality_sql
 from tandemhours.revisions import queries as revisions
 from tandemhours.revisions import sql as revision_sql
+from tandemhours.session import settings
 from tandemhours.streaming import queries as streams
 from tandemhours.streaming import sql as stream_sql
 from tests.compare import assert_same_table, run_sql
-from tests.conftest import LOW_LIMITS, settings
+from tests.conftest import LOW_LIMITS
 
 STATEMENTS = {
     jobs.daily_report_run: job_sql.DAILY_REPORT_SQL,
+    jobs.audit_daily_run: job_sql.RUN_FINDINGS_SQL,
     jobs.report_from_start_date: job_sql.QUARTER_REPORT_SQL,
     jobs.extract_source_tables: job_sql.SOURCE_PROFILE_SQL,
     jobs.extract_hours_detail: job_sql.HOURS_DETAIL_SQL,
@@ -35,6 +37,7 @@ STATEMENTS = {
     jobs.clean_location_mapping: job_sql.CLEAN_LOCATION_MAPPING_SQL,
     jobs.load_pull_files: job_sql.ACCEPTED_PULL_LINES_SQL,
     jobs.rejected_pull_lines: job_sql.REJECTED_PULL_LINES_SQL,
+    jobs.archive_expired_pulls: job_sql.SHELVED_PULLS_SQL,
     jobs.replay_from_files: job_sql.REPLAYED_REPORTS_SQL,
     jobs.export_report_by_clinic: job_sql.CLINIC_SHEETS_SQL,
     steps.base_entries: step_sql.BASE_ENTRIES_SQL,
@@ -52,6 +55,8 @@ STATEMENTS = {
     steps.provider_office_hours: step_sql.PROVIDER_OFFICE_HOURS_SQL,
     steps.clean_clinic_names: step_sql.CLEAN_CLINIC_NAMES_SQL,
     steps.clinic_counts: step_sql.CLINIC_COUNTS_SQL,
+    steps.unreported_meeting_hours: step_sql.UNREPORTED_MEETINGS_SQL,
+    steps.stale_location_ids: step_sql.LOOKUP_CONFLICTS_SQL,
     revisions.apply_billing_revisions: revision_sql.CURRENT_ENTRIES_SQL,
     revisions.billing_entry_history: revision_sql.ENTRY_HISTORY_SQL,
     revisions.incremental_overlap_refresh: revision_sql.REFRESHED_OVERLAP_SQL,
@@ -61,6 +66,7 @@ STATEMENTS = {
     quality.validate_billing_entries: quality_sql.BROKEN_RULES_SQL,
     quality.duplicate_billing: quality_sql.DUPLICATE_BILLING_SQL,
     quality.reconcile_report_to_source: quality_sql.RECONCILIATION_SQL,
+    quality.trace_entries_to_report: quality_sql.ENTRY_FATES_SQL,
     quality.row_count_drift: quality_sql.ROW_COUNT_DRIFT_SQL,
     quality.run_freshness: quality_sql.RUN_FRESHNESS_SQL,
     quality.late_entry_lag: quality_sql.LATE_ENTRY_LAG_SQL,

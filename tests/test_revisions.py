@@ -1,13 +1,14 @@
 from datetime import date
 
 from tandemhours import schemas
-from tandemhours.periods import Period
+from tandemhours.periods import DEFAULT_QUARTER, Period
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.revisions.history import entry_versions
 from tandemhours.revisions.queries import billing_entry_history
 from tandemhours.revisions.refresh import OverlapStore
+from tandemhours.sources.tables import folder_tables
 from tests.builders import at, clinic_tables, direct, frame, revision, supervision
-from tests.compare import rows
+from tests.compare import rows, stored_rows
 
 SESSION = direct(1, "09:00", "10:00")
 
@@ -53,6 +54,23 @@ def test_a_load_refreshes_the_old_and_the_new_client_only(spark, tmp_path):
     assert rows(store.read(), "client_contact_id", "overlap_hours") == [(2, 0.25), (3, 1)]
 
 
+def test_what_a_load_writes_follows_the_load_and_not_the_table(spark, small_dir, tmp_path):
+    tables = folder_tables(spark, small_dir)
+    store = OverlapStore(spark, tmp_path, tables, DEFAULT_QUARTER)
+    store.open()
+    client, groups = store.read().groupBy("client_contact_id").count().orderBy("count").first()
+    entries, overlap = tmp_path / "current_entries", tmp_path / "overlap_hours"
+    before = stored_rows(entries), stored_rows(overlap)
+
+    night = direct(1, "02:00", "02:01", client=client)
+    assert store.apply(revisions(spark, (1, -1, "12:00", night))) == 1
+    # Each table gets the new rows and one marker.
+    assert (stored_rows(entries), stored_rows(overlap)) == (before[0] + 2, before[1] + groups + 1)
+    refreshed = rows(store.read())
+    store.compact()
+    assert rows(store.read()) == refreshed
+
+
 def test_a_delete_ends_a_version_without_starting_one(spark):
     events = [(1, 1, "08:00", SESSION), (2, 1, "12:00", None), (3, 1, "13:00", SESSION)]
     versions = entry_versions(

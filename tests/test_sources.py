@@ -11,12 +11,12 @@ from tandemhours import schemas
 from tandemhours.errors import MissingInputError, SchemaError
 from tandemhours.periods import Period
 from tandemhours.plans.entries import in_period
+from tandemhours.session import settings
 from tandemhours.sources.csv_files import read_csv
 from tandemhours.sources.pull_files import latest_pull_date, list_files, parse_pulls, read_lines
 from tandemhours.sources.tables import Database, folder_tables
 from tests.builders import direct, frame, numbered
 from tests.compare import rows
-from tests.conftest import settings
 
 HEADER = ",".join(schemas.DETAIL.names)
 
@@ -60,6 +60,19 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, tmp_path
     assert read.selectExpr("spark_partition_id()").distinct().count() == 3
     one_day = in_period(read, Period(date(2024, 1, 10), date(2024, 1, 11)))
     assert rows(one_day, "billing_entry_id") == [(n,) for n in range(1, 11)]
+
+    names = [None, "", "Ann", "ann", "I", "Joy", "R", "Zoe", "Én"]
+    staff = frame(spark, [(name, "Oak", "RBT") for name in names[1:]], schemas.EMPLOYEES)
+    kinds = {"createTableColumnTypes": "employee_first_name VARCHAR(9)"}
+    staff.coalesce(1).write.options(**kinds).jdbc(url, "staff", properties=login)
+    nulled = """(SELECT NULLIF("employee_first_name", 'R') AS "employee_first_name",
+        "employee_last_name", "employment_position" FROM staff) s"""
+    by_name = Database.from_environment(relations={"employees": nulled}, connections=3)
+    employees = by_name.tables(spark)["employees"]
+    assert rows(employees, "employee_first_name") == rows(
+        frame(spark, [(name,) for name in names if name != "R"], "name string")
+    )
+    assert employees.selectExpr("spark_partition_id()").distinct().count() == 3
     assert "secret" not in repr(database) and "derby" not in repr(database)
 
 

@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 
 from tandemhours import schemas
 from tandemhours.errors import ConcurrentWriteError, MissingInputError
+from tandemhours.files import OutputFolder
 from tandemhours.plans.report import compliance_report
 from tandemhours.session import together
-from tandemhours.sinks import sheets
+from tandemhours.sinks import change_log, sheets
+from tandemhours.sinks.csv_table import DatedCsv
 from tandemhours.sinks.reports import ReportStore
 from tandemhours.sinks.table import StoredTable
 from tandemhours.sinks.upsert import stage_upsert
 from tandemhours.workspace import materialize, scratch_scope, shared_folder
 from tests.builders import frame
-from tests.compare import csv_lines, rows
+from tests.compare import csv_lines, csv_values, rows
 
 ITEMS = "id bigint, part bigint, note string"
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
 
 def file_contents(folder: Path) -> dict[Path, bytes]:
-    return {file: file.read_bytes() for file in folder.rglob("*") if file.is_file()}
+    files = (file for file in folder.rglob("*") if file.is_file())
+    return {file.relative_to(folder): file.read_bytes() for file in files}
 
 
 def report_of(spark, run_date: date, clinics: list[str | None]):
@@ -88,19 +91,41 @@ def test_csv_tables_keep_any_text(spark, tmp_path):
     def text() -> str | None:
         return random.choice([None, *["".join(random.choices(pieces, k=random.randrange(5)))] * 9])
 
-    texts = [(text(), n, text()) for n in range(3000)]
-    written = frame(spark, texts, "a string, id bigint, b string")
-    table = StoredTable(spark, tmp_path, csv=True)
-    assert table.write(written).metrics == {"rows": 3000}
-    assert rows(table.read()) == rows(written)
-
-
-def test_csv_files_are_in_order_and_an_empty_run_has_a_header(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, "part", csv=True)
-    items = frame(spark, [(n, 1, "") for n in Random(7).sample(range(500), 500)], ITEMS)
-    assert table.write(items, [1, 2], order=["id"]).metrics["rows"] == 500
-    assert [int(line[0]) for file in csv_lines(table, 1) for line in file[1:]] == list(range(500))
-    assert csv_lines(table, 2) == [[["id", "note"]]]
+    texts = [(MONDAY, text(), n, text()) for n in range(3000)]
+    written = frame(spark, texts, "run_date date, a string, id bigint, b string")
+    files = DatedCsv(spark, tmp_path, "texts", written.schema)
+    assert files.write(written, [MONDAY]) == {"rows": 3000}
+    assert rows(files.read()) == rows(written)
+
+
+def test_a_plain_reader_finds_a_day_s_newest_rows_in_order_or_just_a_header(spark, tmp_path):
+    shuffled = [(MONDAY, n) for n in Random(7).sample(range(500), 500)]
+    items = frame(spark, shuffled, "run_date date, id bigint")
+    files, monday = DatedCsv(spark, tmp_path, "items", items.schema), f"items/run_date={MONDAY}"
+    files.write(items.limit(7), [MONDAY])
+    assert files.write(items, [MONDAY, TUESDAY], order=["id"])["rows"] == 500
+    assert [int(n) for file in csv_lines(tmp_path / monday) for (n,) in file[1:]] == [*range(500)]
+    assert csv_lines(files.location(TUESDAY)) == [[["id"]]]
+    files.write(items.limit(0), [MONDAY])
+    assert csv_lines(tmp_path / "items") == [[["id"]]] * 2
+
+
+def test_a_change_log_keeps_its_rows_when_folded_or_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "LOADS_PER_FOLD", 2)
+    random, log = Random(8), change_log.ChangeLog(spark, tmp_path, "id")
+    expected = [(key, 0, "first") for key in (*range(6), 0)]
+    log.write(frame(spark, expected, ITEMS))
+    for load in range(1, 6):
+        replaced = random.sample(range(8), 2)
+        fresh = [(key, load, "") for key in (replaced[0], replaced[0], random.randrange(8))]
+        keys = frame(spark, [(key,) for key in replaced], "id bigint")
+        log.stage(frame(spark, fresh, ITEMS), keys).commit()
+        expected = [row for row in expected if row[0] not in replaced] + fresh
+        assert rows(log.read()) == sorted(expected)
+    assert StoredTable(spark, tmp_path).partitions() == ["0", "4", "5"]
+    log.compact()
+    assert StoredTable(spark, tmp_path).partitions() == ["0"]
+    assert rows(log.read()) == sorted(expected)
 
 
 def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(spark, tmp_path):
@@ -118,25 +143,25 @@ def test_clinics_with_one_label_get_separate_sheets(spark, tmp_path):
     clinics = ["A/B", "A:B", "a:b", "", "É", "Ø", "A/B"]
     written = export.write(report_of(spark, MONDAY, [*clinics, None]), MONDAY)
     assert rows(written, "clinic") == sorted((clinic,) for clinic in clinics)
-    files = csv_lines(export.by_clinic, MONDAY, "sheet=*")
-    assert sorted({line[2] for line in file[1:]}.pop() for file in files) == sorted(set(clinics))
-    assert len(csv_lines(export.by_clinic, MONDAY, "sheet=A_B-*")) == 2
-    assert dict(rows(export.counts.read(), "clinic", "row_count"))["A/B"] == 2
+    files = csv_lines(tmp_path / "current", "sheet=*")
+    assert sorted({line[3] for line in file[1:]}.pop() for file in files) == sorted(set(clinics))
+    assert len(csv_lines(tmp_path / "current", "sheet=A_B-*")) == 2
+    assert dict(rows(export.counts(MONDAY), "clinic", "row_count"))["A/B"] == 2
 
     export.write(report_of(spark, MONDAY, ["North"]), MONDAY)
-    for table in (export.by_clinic, export.counts):
-        assert rows(table.read(), "clinic") == [("North",)]
+    assert csv_values(tmp_path / "current", "clinic") == ["North"]
+    assert rows(export.counts(MONDAY), "clinic") == [("North",)]
 
 
 def test_a_large_clinic_continues_in_further_files(spark, tmp_path, hot_keys, monkeypatch):
     monkeypatch.setattr(sheets, "PAGE_ROWS", 20)
     export = sheets.Sheets(spark, tmp_path)
     export.write(report_of(spark, MONDAY, ["Big"] * 90 + ["Small"] * 5), MONDAY)
-    files = csv_lines(export.by_clinic, MONDAY, "sheet=Big-*")
+    files = csv_lines(tmp_path / "current", "sheet=Big-*")
     assert len(files) > 1
-    listed = [(int(line[1]), int(line[3])) for file in files for line in file[1:]]
+    listed = [(int(line[1]), int(line[4])) for file in files for line in file[1:]]
     assert listed == [(place, 90 - place) for place in range(1, 91)]
-    assert len(csv_lines(export.by_clinic, MONDAY, "sheet=Small-*")) == 1
+    assert len(csv_lines(tmp_path / "current", "sheet=Small-*")) == 1
 
 
 def test_a_report_without_clinics_becomes_one_sheet(spark, tmp_path, caplog):
@@ -144,7 +169,7 @@ def test_a_report_without_clinics_becomes_one_sheet(spark, tmp_path, caplog):
     for size in (5, 3):
         export.write(report_of(spark, MONDAY, [None] * size).drop("clinic"), MONDAY)
     assert "no clinic column" in caplog.text
-    listed = [line[:2] for file in csv_lines(export.flat, MONDAY) for line in file[1:]]
+    listed = [line[:3:2] for file in csv_lines(export.location(MONDAY)) for line in file[1:]]
     assert listed == [["1", "2"], ["2", "1"], ["3", "0"]]
 
 
@@ -152,12 +177,16 @@ def test_publishing_archives_the_earlier_report_untouched(spark, tmp_path):
     store, shared = ReportStore(spark, tmp_path / "main"), ReportStore(spark, tmp_path / "shared")
     store.publish(report_of(spark, MONDAY, ["North"]), MONDAY)
     assert store.copy_current_to(shared)
-    archived = file_contents(tmp_path)
+    before = {name: file_contents(tmp_path / name / "current") for name in ("main", "shared")}
+    stored = file_contents(tmp_path / "main/report")
 
     store.publish(report_of(spark, TUESDAY, ["Wrong"]), TUESDAY)
     store.publish(report_of(spark, TUESDAY, ["South", None]), TUESDAY)
     assert store.copy_current_to(shared)
-    assert archived.items() <= file_contents(tmp_path).items()
+    assert stored.items() <= file_contents(tmp_path / "main/report").items()
+    for name, files in before.items():
+        assert file_contents(tmp_path / name / f"archive/{MONDAY}") == files
+        assert csv_values(tmp_path / name / "current", "clinic") == ["South"]
     expected = [
         ("archived", MONDAY, "North"),
         ("current", TUESDAY, None),
@@ -168,6 +197,33 @@ def test_publishing_archives_the_earlier_report_untouched(spark, tmp_path):
     assert store.current().count() == 2
 
 
+def test_the_sheets_follow_the_report_however_it_is_replaced(spark, tmp_path):
+    store, current = ReportStore(spark, tmp_path), tmp_path / "current"
+    store.publish(report_of(spark, MONDAY, ["Old"]), MONDAY)
+    store.publish(report_of(spark, TUESDAY, ["Old", "Older"]), TUESDAY)
+    replayed = report_of(spark, MONDAY, ["East"]).union(report_of(spark, TUESDAY, ["West"]))
+    store.store(replayed, [MONDAY, TUESDAY])
+    assert csv_values(tmp_path / "archive", "clinic") == ["East"]
+    assert csv_values(current, "clinic") == ["West"]
+    store.publish(report_of(spark, TUESDAY, [None] * 2).drop("clinic"), TUESDAY)
+    assert csv_values(current, "direct_provider_id") == ["0", "1"]
+    store.publish(report_of(spark, TUESDAY, []), TUESDAY)
+    assert [len(file) for file in csv_lines(current)] == [1]
+
+
+def test_a_publication_that_dies_after_its_commit_is_finished_later(spark, tmp_path, monkeypatch):
+    store = ReportStore(spark, tmp_path)
+    store.publish(report_of(spark, MONDAY, ["North"]), MONDAY)
+    with monkeypatch.context() as outage:
+        outage.setattr(OutputFolder, "replace", Mock(side_effect=OSError("power cut")))
+        with pytest.raises(OSError, match="power cut"):
+            store.publish(report_of(spark, TUESDAY, ["South"]), TUESDAY)
+    ReportStore(spark, tmp_path).settle()
+    assert rows(store.current(), "clinic") == [("South",)]
+    assert csv_values(tmp_path / "current", "clinic") == ["South"]
+    assert csv_values(tmp_path / "archive", "clinic") == ["North"]
+
+
 def test_an_archived_report_keeps_its_own_columns(spark, tmp_path):
     store = ReportStore(spark, tmp_path)
     monday = report_of(spark, MONDAY, ["North"])

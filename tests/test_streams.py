@@ -1,8 +1,8 @@
 """The stream jobs between batches: what they show, what they forget, and how they resume."""
 
-from collections import ChainMap
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tandemhours.rules import Rules
 from tandemhours.sources.tables import folder_tables
+from tandemhours.streaming import busy_clients
 from tandemhours.streaming.high_hours import HighHoursAlerts
 from tandemhours.streaming.ingest import SessionIngest
 from tandemhours.streaming.job import StreamJob
@@ -29,7 +30,7 @@ from tests.builders import (
     revision,
     supervision,
 )
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, rows, stored_rows
 
 
 class Inbox:
@@ -110,8 +111,7 @@ def test_entries_pair_across_batches_and_are_forgotten_later(create, inbox):
         direct(2, "2024-03-01 09:00", "2024-03-01 10:00", client=2),
         supervision(8, "2024-03-01 09:00", "2024-03-01 10:00", client=3),
     )
-    [query] = job.start(inbox.path)
-    query.awaitTermination()
+    [query] = job.run(inbox.path)
     assert rows(job.result()) == [(4, 1, 1, 1)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
@@ -127,13 +127,58 @@ def test_entries_from_before_the_first_watermark_pair_once(create, inbox):
     [(SessionIngest, TIMELY_SESSIONS_SQL), (OverlapMatcher, TIMELY_PAIRS_SQL)],
     ids=["ingest", "overlap"],
 )
-def test_spreading_busy_clients_changes_no_result(spark, odd_dir, tmp_path, job_type, sql):
-    tables = folder_tables(spark, odd_dir)
-    earlier = [direct(1, "09:00", "10:00", client=client) for client in [1, 2] * 9 + [3, None]]
-    history = {"billing_entries": clinic_tables(spark, earlier)["billing_entries"]}
-    job = job_type(spark, tmp_path, ChainMap(history, tables))
-    assert_matches_sql(job.replay(tables["billing_entries"]), sql, odd_dir)
-    assert job_type(spark, tmp_path, tables).busy_clients() == [1, 2]
+def test_neither_a_cap_on_files_nor_spreading_changes_a_result(
+    spark, odd_dir, hot_keys, tmp_path, job_type, sql
+):
+    tables, inbox = folder_tables(spark, odd_dir), str(tmp_path / "inbox")
+    # One delivery, each of whose files has entries of all three months.
+    tables["billing_entries"].repartition(3).write.parquet(inbox)
+    job = job_type(spark, tmp_path / "out", tables)
+    with patch.object(busy_clients, "HOURS_PER_BATCH", 1):
+        job.run(inbox, max_files=1)
+    assert len(list(tmp_path.glob("out/deliveries/released/*"))) == 3
+    assert list(job.busy_clients()) == ["1"]
+    assert_matches_sql(job.result(), sql, odd_dir)
+    assert job.out_of_order().isEmpty()
+
+
+def test_a_client_who_turns_busy_later_is_spread_from_then_on(create, inbox, hot_keys):
+    job = create(OverlapMatcher)
+    inbox.deliver(job, supervision(8, "09:00", "10:30"))
+    assert job.busy_clients() == {}
+    inbox.deliver(job, *[direct(1, "10:00", "13:00")] * 60, supervision(8, "12:00", "13:00"))
+    assert [step["ways"] for step in job.busy_clients()["1"]] == [16]
+    assert rows(job.result().groupBy("overlap_minutes").count()) == [(30, 60), (60, 60)]
+
+
+def test_entries_delivered_behind_the_watermark_are_set_aside_at_once(create, inbox, caplog):
+    job = create(SessionIngest)
+    inbox.deliver(job, direct(1, "2024-01-20 09:00", "2024-01-20 10:00"))
+    just_in_time = direct(3, "2024-01-13 09:00", "2024-01-13 10:00")
+    inbox.deliver(job, direct(2, "09:00", "10:00"), just_in_time)
+    assert rows(job.result(), "provider_contact_id") == [(1,), (3,)]
+    assert rows(job.out_of_order(), "provider_contact_id") == [(2,)]
+    assert "1 rows came out of order" in caplog.text
+
+
+def test_a_batch_of_revisions_writes_only_its_own_rows(create, inbox, tmp_path):
+    job, session = create(RevisionUpsert), direct(1, "09:00", "10:00")
+    inbox.deliver(job, *(revision(n, n, "12:00", session) for n in range(500)))
+    inbox.deliver(job, revision(500, 7, "13:00", None))
+    assert stored_rows(tmp_path / "out") == 500 + 2
+
+
+def test_the_live_report_stores_only_what_a_batch_touches(create, inbox, tmp_path):
+    job = create(LiveReport, run_date=date(2024, 1, 20))
+    crowd = [build(n, "09:00", "10:00") for n in range(10, 110) for build in (direct, meeting)]
+    inbox.deliver(job, *crowd)
+    state = tmp_path / "out/live_report_2024-01-20"
+    before = stored_rows(state)
+    inbox.deliver(job, direct(1, "09:00", "10:00", client=2), meeting(10, "11:00", "11:30"))
+    # An entry, a detail row and a meeting total, the last two with their markers.
+    assert stored_rows(state) == before + 5
+    hours = rows(job.result().groupBy("bacb_supervision_hours").count())
+    assert hours == [(0, 1), (1, 99), (1.5, 1)]
 
 
 def test_meeting_totals_take_late_entries_once(create, inbox):
