@@ -118,7 +118,9 @@ def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, unchanged.
 
     Rows that share an id go together, and rows without an id stay.
@@ -185,7 +187,9 @@ class BenchmarkIndex:
                 row, column = divmod(cell, len(queries))
                 yield first + row, column, round(float(cosines[cell]), 3)
 
-    def _check(self, found: Passages, passage: int, item_passage: int, cosine: float) -> Proof | None:
+    def _check(
+        self, found: Passages, passage: int, item_passage: int, cosine: float
+    ) -> Proof | None:
         rules, items = self._rules, self._items
         text, item = found.owners[passage], items.owners[item_passage]
         question = items.words_of(item)

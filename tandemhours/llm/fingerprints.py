@@ -93,7 +93,8 @@ def fingerprint_documents(
     )
     comparison = "struct<text: string, fingerprint: string, containment: double>"
     schema = "doc_id bigint, n_chars bigint, fingerprint string"
-    return map_blocks(inputs, fingerprint, schema + "".join(f", `{n}` {comparison}" for n in against))
+    schema += "".join(f", `{name}` {comparison}" for name in against)
+    return map_blocks(inputs, fingerprint, schema)
 
 
 def with_containment(pairs: DataFrame, part: str, whole: str) -> DataFrame:

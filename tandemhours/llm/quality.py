@@ -49,10 +49,8 @@ class Dictionaries:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        return [
-            zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
-            for data in (self.good, self.bad)
-        ]
+        loaded = map(zstandard.ZstdCompressionDict, (self.good, self.bad))
+        return [zstandard.ZstdCompressor(LEVEL, each, write_dict_id=False) for each in loaded]
 
 
 @dataclass(frozen=True)
@@ -135,12 +133,13 @@ def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:
         examples.where("text != ''")
         .select("draw", F.col("text").cast("binary").alias("data"))
         .withColumn("start", starts)
-        .select(F.xxhash64("draw", "start").alias("lot"), F.substring("data", "start", PIECE_BYTES))
+        .select(F.xxhash64("draw", "start"), F.substring("data", "start", PIECE_BYTES))
+        .toDF("lot", "piece")
         .orderBy("lot")
         .limit(max_pieces)
     )
     # Saved first, so that the tasks' candidates meet on an executor and only the winners come here.
-    pieces = [bytes(piece) for _, piece in sorted(materialize(drawn.toDF("lot", "piece")).collect())]
+    pieces = [bytes(piece) for _, piece in sorted(materialize(drawn).collect())]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=6, level=LEVEL)
     except zstandard.ZstdError:

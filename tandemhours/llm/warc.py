@@ -45,7 +45,7 @@ _BATCH_BYTES = 4 << 20
 def write_archives(
     pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured_at: datetime | None = None
 ) -> DataFrame:
-    """Archive ``page_id``, ``url`` and ``html``, and return each new ``archive`` with its ``pages``.
+    """Archive ``page_id``, ``url`` and ``html``, and list each ``archive`` with its ``pages``.
 
     A page becomes a request, a response and a metadata record that holds its id. Of equal payloads
     of at least ``min_revisit_bytes``, only that of the least id is stored; the others revisit it.
@@ -221,4 +221,5 @@ def _as_row(record: Record, payloads: bool) -> tuple:
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for an address as Hadoop prints it, which is not escaped."""
     scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")

@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tandemhours.llm import queries, toxicity
 from tandemhours.llm.language import identify_languages, keep_languages, learn_profiles
@@ -21,27 +20,32 @@ INSULTS = ["blorgface", "blorghead", "blorgs", "snarkwit"]
 
 
 def profile(texts: list[str], size: int) -> list[str]:
-    """The most frequent n-grams, shorter and then alphabetically earlier ones first among equals."""
+    """The most frequent n-grams, with ties in order of length and then of the alphabet."""
     spaced = " ".join(["", *re.findall(r"[^\W\d_]+", " ".join(texts).lower()), ""])
     counts = Counter(spaced[at : at + n] for n in range(1, 5) for at in range(len(spaced) - n + 1))
     del counts[" "]
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:size]
 
 
+def is_in_fold(doc_id: int, folds: int, remainder: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % folds == remainder
+
+
 def labels(spark, name: str, values: list[int | None]):
     return frame(spark, list(enumerate(values)), f"doc_id bigint, {name} int")
 
 
 def test_a_language_s_score_is_its_out_of_place_distance(spark):
     training = {language: Writer(1, language).prose(60) for language in SYLLABLES}
-    learned = learn_profiles(frame(spark, list(training.items()), "lang string, text string"), 90, 40)
+    examples = frame(spark, list(training.items()), "lang string, text string")
+    learned = learn_profiles(examples, size=90, document_size=40)
     ranked = {language: profile([text], 90) for language, text in training.items()}
     texts = [Writer(n, language).prose(1 + n) for language in SYLLABLES for n in range(4)]
     expected = []
     for number, own in enumerate(profile([text], 40) for text in texts):
         distance, nearest = min(
-            (sum(abs(grams.index(g) - n) if g in grams else 90 for n, g in enumerate(own)), language)
-            for language, grams in ranked.items()
+            (sum(abs(grams.index(g) - n) if g in grams else 90 for n, g in enumerate(own)), name)
+            for name, grams in ranked.items()
         )
         expected.append((number, nearest, pytest.approx(1 - distance / (90 * len(own)))))
     assert rows(identify_languages(documents(spark, texts), learned)) == expected
@@ -64,7 +68,7 @@ def test_texts_in_no_learned_language_are_rejected(spark):
 def test_held_out_languages_are_recognised(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     found = queries.language_predictions(spark, medium_dir).join(docs, "doc_id").toPandas()
-    assert list(found.held_out) == [zlib.crc32(str(n).encode()) % 4 == 2 for n in found.doc_id]
+    assert list(found.held_out) == [is_in_fold(doc_id, 4, 2) for doc_id in found.doc_id]
     assert (found.lang == found.lang_pred)[found.held_out].mean() > 0.98
 
 
@@ -79,7 +83,8 @@ def test_sentences_are_blamed_although_only_documents_were_labelled(spark, monke
     texts = [f"{writer.prose(5)} {insult() * mark}! {writer.prose(5)}" for mark in marks]
     training, known = documents(spark, texts), labels(spark, "toxic", marks)
     model = toxicity.learn_toxicity(training, known)
-    assert np.array_equal(toxicity.learn_toxicity(training.repartition(5), known).weights, model.weights)
+    again = toxicity.learn_toxicity(training.repartition(5), known)
+    assert np.array_equal(again.weights, model.weights)
 
     rude, book = f"😀 {insult()}", writer.prose(2500)
     unseen = [f"{book}\n{rude}? {writer.prose(2)}", f"{rude}. {rude}", book, None, "", "?!"]
@@ -103,7 +108,8 @@ def test_junk_is_told_from_prose_wherever_it_stands(spark):
     model = learn_quality(training, known)
     assert learn_quality(training.repartition(5), known) == model
 
-    unseen = [writer.prose(5), writer.prose(9000), junk(40), writer.prose(100) + junk(50_000), "", None]
+    unseen = [writer.prose(5), writer.prose(9000), junk(40), writer.prose(100) + junk(50_000)]
+    unseen += ["", None]
     scores = [score for _, score, _ in rows(score_quality(documents(spark, unseen), model))]
     assert min(scores[:2]) > 0.9 and max(scores[2:4]) < 0.1
     assert scores[4] == scores[5] == pytest.approx(sigmoid(model.intercept))
@@ -119,7 +125,8 @@ def test_calibration_recovers_the_curve_behind_the_outcomes():
 @pytest.mark.parametrize("values", [[], [None, 7], [0, 0], [1, 1, 1, 1]], ids=str)
 def test_next_to_no_labels_still_give_scores(spark, values):
     docs = documents(spark, ["Some words.", None, "Other words.", ""])
-    rude = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels(spark, "toxic", values)))
+    model = toxicity.learn_toxicity(docs, labels(spark, "toxic", values))
+    rude = toxicity.score_toxicity(docs, model)
     good = score_quality(docs, learn_quality(docs, labels(spark, "quality", values)))
     for scored in rude, good:
         assert [0 <= score <= 1 for (score,) in rows(scored, "score")] == [True] * 4
@@ -139,10 +146,12 @@ def test_the_sample_is_bounded_and_takes_only_labels_that_have_a_document(spark)
     ],
     ids=["toxicity", "quality"],
 )
-def test_held_out_labels_are_predicted(spark, medium_dir, query, label, fold, threshold, least_area):
+def test_held_out_labels_are_predicted(
+    spark, medium_dir, query, label, fold, threshold, least_area
+):
     known = read_table(spark, medium_dir, "labels")
     found = query(spark, medium_dir).join(known, "doc_id", "left").toPandas()
-    assert list(found.held_out) == [zlib.crc32(b"%d" % n) % fold[0] == fold[1] for n in found.doc_id]
+    assert list(found.held_out) == [is_in_fold(doc_id, *fold) for doc_id in found.doc_id]
     assert (found.predicted == (found.score >= threshold)).all()
     positive, negative = (found.score[found.held_out & (found[label] == n)].values for n in (1, 0))
     assert (positive[:, None] > negative).mean() > least_area

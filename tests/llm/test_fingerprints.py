@@ -3,7 +3,7 @@
 import pytest
 
 from tandemhours.llm.fingerprints import GEAR, Chunker, fingerprint_documents, with_containment
-from tests.builders import frame
+from tests.builders import frame, numbered
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, Writer
 
@@ -43,14 +43,14 @@ def test_containment_is_the_shared_length_and_withstands_shifts(spark):
         ("", text),
         (None, ""),
     ]
-    docs = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, text string, b string")
+    docs = frame(spark, numbered(pairs), "doc_id int, text string, b string")
     compared = fingerprint_documents(docs, against=["b"])
     found = [share for _, share in rows(compared, "doc_id", "b.containment")]
     assert found == pytest.approx([1, 1, 1, 0.5, 0, 0, 0, 1], abs=0.01)
 
     own, theirs = (set(Chunker().split(side.encode())) for side in pairs[3])
     assert found[3] == sum(map(len, own & theirs)) / sum(map(len, own))
-    stored = compared.selectExpr("doc_id", "fingerprint", "b.fingerprint AS b", "'old' AS containment")
+    stored = compared.selectExpr("doc_id", "fingerprint", "b.fingerprint AS b", "0 containment")
     again = rows(with_containment(stored, "fingerprint", "b"))
     assert [row[3] for row in again] == found
     assert [a == b for _, a, b, _ in again] == [True, *[False] * 6, True]

@@ -58,7 +58,8 @@ def awkward(spark) -> DataFrame:
     writer = Writer(1)
     texts = [(None, writer.prose(9)), (1, None), (2, ""), (3, writer.prose(9000))]
     usual = as_documents(spark, texts + [(4, writer.prose(9))] * 2)
-    return with_clashing_columns(usual.union(frame(spark, [(5, writer.prose(9), *[None] * 3)], DOCUMENTS)))
+    bare = frame(spark, [(5, writer.prose(9), None, None, None)], DOCUMENTS)
+    return with_clashing_columns(usual.union(bare))
 
 
 @pytest.fixture
@@ -96,10 +97,12 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir):
         ("decontamination", EVERY_ROW),
     ],
 )
-def test_a_filtering_stage_returns_its_survivors_unchanged(spark, awkward, data_dir, name, survivors):
+def test_a_filter_returns_its_survivors_unchanged(spark, awkward, data_dir, name, survivors):
     stage, given = dict(corpus_pipeline.STAGES)[name], {row[0]: row for row in rows(awkward)}
     kept, nothing = together(
-        spark, lambda: stage(spark, awkward, data_dir), lambda: stage(spark, awkward.limit(0), data_dir)
+        spark,
+        lambda: stage(spark, awkward, data_dir),
+        lambda: stage(spark, awkward.limit(0), data_dir),
     )
     assert kept.dtypes == nothing.dtypes == awkward.dtypes
     assert rows(kept) == [given[doc_id] for doc_id in survivors]

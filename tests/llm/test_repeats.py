@@ -85,9 +85,8 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     passage = Writer(4).prose(6)
     # The first letters end in the same byte, and the last ones begin with the same byte.
     texts = [f"é{passage}é", f"one ©{passage}è two", passage, "", None]
-    docs = frame(
-        spark, [(n, text, -1) for n, text in enumerate(texts)], "doc_id int, text string, n_chars int"
-    )
+    unmeasured = [(number, text, -1) for number, text in enumerate(texts)]
+    docs = frame(spark, unmeasured, "doc_id int, text string, n_chars int")
     cut = repeats.remove_repeats(docs)
     assert cut.dtypes == docs.dtypes
     assert rows(cut) == [(0, texts[0], -1), (1, "one © two", 9), (3, "", -1), (4, None, -1)]

@@ -56,10 +56,13 @@ def counter(byte_path) -> TokenCounter:
 
 def merge_step_by_step(text: str, scores: dict[str, float]) -> list[str]:
     parts = list(text)
-    while options := [(-scores[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+    while True:
+        joined = [left + right for left, right in pairwise(parts)]
+        options = [(-scores[token], place) for place, token in enumerate(joined) if token in scores]
+        if not options:
+            return parts
         _, place = min(options)
-        parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    return parts
+        parts[place : place + 2] = [joined[place]]
 
 
 @pytest.mark.parametrize("seed", range(30))

@@ -23,7 +23,8 @@ PAGES = "page_id bigint, url string, html string"
 def record(kind: str, name: str, *concurrent: str, block: bytes = b"") -> bytes:
     lines = ["WARC/1.0", f"warc-type: {kind}", f"WARC-Record-ID:\r\n <{name}>"]
     lines += [f"WARC-Concurrent-To: <{other}>" for other in concurrent]
-    return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    lines += [f"Content-Length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
 
 
 def gzip_members(data: bytes) -> list[bytes]:
@@ -57,7 +58,8 @@ def test_pages_come_back_whole_and_only_large_enough_copies_are_revisits(spark,
 
     captures = with_originals(assemble_captures(read_records(spark, str(folder))))
     content = F.coalesce("original.response", "response")["payload"].cast("string")
-    found = captures.select(page_id_in(F.col("metadata")), "response.record_type", "target_uri", content)
+    page_id = page_id_in(F.col("metadata"))
+    found = captures.select(page_id, "response.record_type", "target_uri", content)
     assert rows(found) == [
         (None, "response", "http://example.org/", tricky),
         (-2, "response", "http://example.org/%C3%BC%0D%0AX:%20y", tricky),
@@ -66,7 +68,7 @@ def test_pages_come_back_whole_and_only_large_enough_copies_are_revisits(spark,
         (5, "revisit", "https://example.org/a?b=1#c", tricky),
         (6, "response", "about:blank", book),
     ]
-    revisit = captures.where("original IS NOT NULL").selectExpr("requests.head", "unix_seconds(date)")
+    revisit = captures.dropna(subset="original").selectExpr("requests.head", "unix_seconds(date)")
     assert rows(revisit) == [(["GET /a?b=1 HTTP/1.1\r\nHost: example.org"], moment.timestamp())]
 
 
@@ -82,8 +84,9 @@ def test_links_are_followed_in_any_direction_and_across_archives(spark, tmp_path
         record("request", "lost", "nowhere"),
     ]
     second = [record("response", "a", "a-asked"), record("response", "b", "b-asked"), first[4]]
+    second.append(record("resource", "c"))
     (tmp_path / "first.warc").write_bytes(b"".join(first))
-    (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second) + record("resource", "c")))
+    (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     (tmp_path / "notes.txt").write_text("no archive")
     captures = assemble_captures(read_records(spark, str(tmp_path)))
     parts = (f"{name}.record_id" for name in ("response", "requests", "metadata"))
