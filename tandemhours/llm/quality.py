@@ -3,7 +3,7 @@
 One zstandard dictionary is trained on good text and one on bad text. A document compresses better
 with the dictionary of the kind that it resembles. The difference of the two sizes, per byte of the
 document, is turned into a probability by a logistic curve fitted to examples that neither
-dictionary has seen.
+dictionary has seen. A few bytes say little, so a short text's score stays near the base rate.
 
 A dictionary helps mostly at the start of a frame. Texts are therefore compressed in short pieces,
 so that all parts of a long document weigh the same.
@@ -37,15 +37,16 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def advantages(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How many bytes less, per byte of each text, the good dictionary needs than the bad."""
+    def compare(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """What the good dictionary saves over the bad one per byte of each text, and the sizes."""
         with_good, with_bad = (compressor.compress for compressor in self._compressors)
-        advantages = np.zeros(len(texts))
-        for number, data in enumerate(texts):
-            pieces = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
-            saved = sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
-            advantages[number] = saved / max(len(data), 1)
-        return advantages
+
+        def saved(data: bytes) -> int:
+            pieces = (data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES))
+            return sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
+
+        sizes = np.array([len(data) for data in texts])
+        return [saved(data) for data in texts] / np.maximum(sizes, 1), sizes
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -55,11 +56,11 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log-odds of good quality are ``intercept + slope * advantage``."""
+    """The dictionaries, and the curve from their difference to the probability of good quality."""
 
     dictionaries: Dictionaries
-    intercept: float
-    slope: float
+    curve: tuple[float, ...]
+    """The log-odds without evidence, and the intercept and slope that full evidence adds."""
 
 
 def learn_quality(
@@ -81,17 +82,18 @@ def learn_quality(
         dictionaries = Dictionaries(good, bad)
         measured = map_blocks(
             examples.where(calibrates),
-            lambda block: (dictionaries.advantages(bytes_in(block)), block["label"]),
-            "advantage double, label int",
+            lambda block: (*dictionaries.compare(bytes_in(block)), block["label"]),
+            "advantage double, n_bytes bigint, label int",
         ).collect()
-    advantages, outcomes = np.array(sorted(measured)).reshape(-1, 2).T
-    return QualityModel(dictionaries, *fit_logistic_curve(advantages, outcomes == 1))
+    advantages, sizes, outcomes = np.array(sorted(measured)).reshape(-1, 3).T
+    curve = fit_logistic_curve(_curve_terms(advantages, sizes), outcomes == 1)
+    return QualityModel(dictionaries, curve)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id``, the probability ``score`` that each whole text is good, and its ``advantage``.
 
-    A null or empty text has no advantage either way and gets the score for that. Every row is
+    A null or empty text has no advantage either way and gets the base rate. Every row is
     scored on its own, so repeated rows and null ids come back as they are, and no rows give none.
     Nothing is shuffled.
     """
@@ -99,32 +101,41 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(block: Block) -> Columns:
         fitted = shared.value
-        advantages = fitted.dictionaries.advantages(bytes_in(block))
-        return block["doc_id"], sigmoid(fitted.intercept + fitted.slope * advantages), advantages
+        advantages, sizes = fitted.dictionaries.compare(bytes_in(block))
+        log_odds = (_curve_terms(advantages, sizes) * fitted.curve).sum(axis=1)
+        return block["doc_id"], sigmoid(log_odds), advantages
 
     return map_blocks(ids_and_texts(docs), score, "doc_id bigint, score double, advantage double")
 
 
-def fit_logistic_curve(values: np.ndarray, outcomes: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Platt scaling, whose softened targets keep both finite."""
+def fit_logistic_curve(terms: np.ndarray, outcomes: np.ndarray) -> tuple[float, ...]:
+    """Platt scaling, whose softened targets keep all weights finite.
+
+    The first term is constant and weighted by the base rate's log-odds. The others are fitted.
+    """
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     targets = np.where(outcomes, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design = np.column_stack([np.ones(len(values)), values])
+    base, free = np.log((positives + 1) / (negatives + 1)), terms[:, 1:]
 
-    def loss(parameters: np.ndarray) -> float:
-        log_odds = design @ parameters
+    def loss(weights: np.ndarray) -> float:
+        log_odds = base + free @ weights
         return (np.logaddexp(0, log_odds) - targets * log_odds).sum()
 
-    fitted = np.zeros(2)
+    fitted = np.zeros(free.shape[1])
     for _ in range(100):
-        chances = sigmoid(design @ fitted)
-        curvature = design.T * (chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
-        newton = np.linalg.solve(curvature, design.T @ (chances - targets))
+        chances = sigmoid(base + free @ fitted)
+        curvature = free.T * (chances * (1 - chances)) @ free + 1e-9 * np.eye(len(fitted))
+        newton = np.linalg.solve(curvature, free.T @ (chances - targets))
         better = min((fitted - newton / 2**halvings for halvings in range(8)), key=loss)
         if loss(better) > loss(fitted) - 1e-9:
             break
         fitted = better
-    return float(fitted[0]), float(fitted[1])
+    return float(base), *fitted.tolist()
+
+
+def _curve_terms(advantages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    evidence = sizes / (sizes + PIECE_BYTES)
+    return np.column_stack([np.ones(len(sizes)), evidence, evidence * advantages])
 
 
 def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:

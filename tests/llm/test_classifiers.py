@@ -112,14 +112,16 @@ def test_junk_is_told_from_prose_wherever_it_stands(spark):
     unseen += ["", None]
     scores = [score for _, score, _ in rows(score_quality(documents(spark, unseen), model))]
     assert min(scores[:2]) > 0.9 and max(scores[2:4]) < 0.1
-    assert scores[4] == scores[5] == pytest.approx(sigmoid(model.intercept))
+    assert scores[4] == scores[5] == pytest.approx(2 / 3, abs=0.1)
 
 
 def test_calibration_recovers_the_curve_behind_the_outcomes():
     random = np.random.default_rng(1)
     values = random.normal(0, 0.03, 20_000)
     outcomes = random.random(len(values)) < sigmoid(80 * values - 1)
-    assert fit_logistic_curve(values, outcomes) == pytest.approx((-1, 80), rel=0.06)
+    terms = np.column_stack([np.ones((len(values), 2)), values])
+    base, intercept, slope = fit_logistic_curve(terms, outcomes)
+    assert (base + intercept, slope) == pytest.approx((-1, 80), rel=0.06)
 
 
 @pytest.mark.parametrize("values", [[], [None, 7], [0, 0], [1, 1, 1, 1]], ids=str)
