@@ -31,14 +31,16 @@ STEM_LENGTHS = (4, 5, 6)
 SHARD_BYTES = 8 << 20
 
 _SENTENCE_ENDS = code_points(".!?\n…。！？")
-_SHARD_MODEL = "shard bigint, features array<bigint>, weights array<double>, bias double"
+_SHARD_MODEL = "bias double, features array<bigint>, weights array<double>"
 
 
 @dataclass(frozen=True)
 class Training:
     """The settings of projected AdaGrad."""
 
-    steps: int = 80
+    rounds: int = 2
+    steps: int = 40
+    """The steps that each shard takes on its own in a round."""
     rate: float = 3.0
     sparsity: float = 0.05
     """The cost of a unit of weight, against a log-likelihood summed over documents."""
@@ -78,32 +80,20 @@ def learn_toxicity(
 ) -> SentenceModel:
     """Train on the whole texts of up to ``max_examples`` documents whose ``toxic`` is 0 or 1.
 
-    The examples are dealt to shards of bounded size. Each is fitted in its own task, and the
-    models are averaged. Without toxic examples no weight is learned and all scores are near 0.
+    The examples are dealt to shards of bounded size. In each round, every shard improves the model
+    in a task of its own, and the results are averaged. Without toxic examples no weight is learned
+    and all scores are near 0.
     """
-
-    def fit(shard: pa.Table) -> pa.Table:
-        features, weights, bias = _fit(shard.sort_by("draw"), training)
-        model = {"shard": shard["shard"][0].as_py(), "features": features, "weights": weights}
-        return pa.Table.from_pylist([model | {"bias": bias}])
-
     ship_package(docs.sparkSession)
+    model = SentenceModel(np.zeros(FEATURES, np.float32), training.prior_log_odds)
     with scratch_scope():
         examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        shards = ceil((size or 1) / SHARD_BYTES)
-        models = (
-            examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
-            .repartition(4 * shards, "shard")
-            .groupBy("shard")
-            .applyInArrow(fit, _SHARD_MODEL)
-            .collect()
-        )
-    weights = np.zeros(FEATURES, np.float32)
-    for model in sorted(models):
-        weights[model.features] += np.array(model.weights) / len(models)
-    biases = sorted(model.bias for model in models) or [training.prior_log_odds]
-    return SentenceModel(weights, float(np.mean(biases)))
+        count = ceil((size or 1) / SHARD_BYTES)
+        shards = examples.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int"))
+        for _ in range(training.rounds):
+            model = _mix_round(shards.repartitionById(count, "shard"), model, training)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5) -> DataFrame:
@@ -134,7 +124,26 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
     return map_blocks(ids_and_texts(docs), score, schema)
 
 
-def _fit(examples: pa.Table, training: Training) -> tuple[np.ndarray, np.ndarray, float]:
+def _mix_round(shards: DataFrame, model: SentenceModel, training: Training) -> SentenceModel:
+    start = shards.sparkSession.sparkContext.broadcast(model)
+
+    def fit(shard: pa.Table) -> pa.Table:
+        features, weights, bias = _fit(shard.sort_by("draw"), start.value, training)
+        return pa.table({"bias": [bias], "features": [features], "weights": [weights]})
+
+    # Sorted, so that the sums do not depend on which task ends first.
+    fitted = sorted(shards.groupBy("shard").applyInArrow(fit, _SHARD_MODEL).collect())
+    if not fitted:
+        return model
+    weights = np.zeros(FEATURES, np.float32)
+    for part in fitted:
+        weights[part.features] += np.array(part.weights) / len(fitted)
+    return SentenceModel(weights, sum(part.bias for part in fitted) / len(fitted))
+
+
+def _fit(
+    examples: pa.Table, start: SentenceModel, training: Training
+) -> tuple[np.ndarray, np.ndarray, float]:
     """The features with a positive weight, these weights, and the bias."""
     is_toxic = examples["label"].to_numpy() == 1
     features, sentences, documents = _occurrences(examples)
@@ -145,7 +154,7 @@ def _fit(examples: pa.Table, training: Training) -> tuple[np.ndarray, np.ndarray
     columns = (np.cumsum(is_usable, dtype=np.int32) - 1)[features[usable]]
     sentences = sentences[usable]
 
-    weights, bias = np.zeros(is_usable.sum()), training.prior_log_odds
+    weights, bias = start.weights[is_usable].astype(np.float64), start.bias
     squares, bias_squares = np.ones_like(weights), 1.0
     for _ in range(training.steps):
         log_odds = bias + np.bincount(sentences, weights[columns], len(documents))
