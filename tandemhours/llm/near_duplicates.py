@@ -3,11 +3,13 @@
 Documents with equal shingle sets are reduced to one. The others meet in band buckets, where pairs
 are screened by their signatures and confirmed on their full sets. No bucket is expanded into pairs:
 
-1. Each member is compared with its bucket's first. That joins a crowd of near copies in linear time.
-2. Members that are still outside their bucket's largest group are compared with the whole bucket.
+1. Each member is compared with its bucket's first, which joins a crowd of copies in linear time.
+2. Large buckets shed the members that have too much text of their own to reach the threshold with
+   anyone. That empties a bucket which only boilerplate has filled, in linear time too.
+3. Members that are still outside their bucket's largest group are compared with all that is left.
 
-So every pair in a bucket is either compared or already connected. Both steps compare in panels, a
-bounded tile of documents against another, and a panel returns only the links that join groups.
+So every pair in a bucket is compared, connected or ruled out. Comparisons run in panels, a bounded
+tile of documents against another, and a panel returns only the links that join groups.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tandemhours.llm.minhash import MinHash
-from tandemhours.llm.support.arrays import bounds_of
+from tandemhours.llm.support.arrays import bounds_of, ragged_range
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks
 from tandemhours.llm.support.corpus import ids_and_texts, in_steps, one_row_per_id, without_ids
 from tandemhours.operators.graph import connected_components
@@ -104,16 +106,16 @@ def _link(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     links = _compare(_around_firsts(others), candidates, minhash)
     groups = materialize(connected_components(nodes, links))
 
-    further = _compare(_across_groups(others, groups), candidates, minhash)
+    undecided = _within_reach(materialize(_in_mixed_buckets(others, groups)), candidates, minhash)
+    further = _compare(_across_groups(undecided), candidates, minhash)
     merged = connected_components(groups.selectExpr("node AS doc_id", "component AS node"), further)
     return materialize(merged.selectExpr("doc_id AS node", "component"))
 
 
 def _around_firsts(others: DataFrame) -> DataFrame:
     """Set each first document, on the left, against the members of all its buckets at once."""
-    sides = F.expr("inline(array((true AS on_left, first AS id), (false AS on_left, doc_id AS id)))")
     return (
-        others.select("first", sides)
+        others.selectExpr("first", "stack(2, true, first, false, doc_id) AS (on_left, id)")
         .distinct()
         .selectExpr(
             "first AS contest",
@@ -125,17 +127,63 @@ def _around_firsts(others: DataFrame) -> DataFrame:
     )
 
 
-def _across_groups(others: DataFrame, groups: DataFrame) -> DataFrame:
-    """Set the members outside a bucket's largest group, on the left, against all its members."""
-    members = others.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+def _in_mixed_buckets(others: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with ``largest`` and ``size``."""
+    members = others.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").drop("first")
     mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, (count, component)) AS largest"), F.expr("count(*) AS n"))
-        .where("n > 1")
+        .agg(
+            F.expr("max_by(component, (count, component)) AS largest"),
+            F.sum("count").alias("size"),
+            F.count("*").alias("components"),
+        )
+        .where("components > 1")
+    )
+    return join_aggregate(members, mixed.drop("components"), ["bucket"])
+
+
+def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Drop from the buckets that exceed a tile all members that provably have no further link.
+
+    A shingle is a document's own if no other component in these buckets has it. Across components,
+    own shingles lie in the union but never in the intersection, which bounds the similarity.
+    """
+    is_crowded = F.col("size") > TILE_DOCUMENTS
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+
+    def list_shingles(block: Block) -> Columns:
+        sets = minhash.shingle_sets(bytes_in(block))
+        owners, _ = ragged_range([len(shingles) for shingles in sets])
+        return *block.drop_columns("text").take(owners).columns, np.hstack(sets).view(np.int64)
+
+    texts = crowd.select("doc_id", "component").distinct().join(_texts_of(candidates), "doc_id")
+    uses = map_blocks(texts, list_shingles, "doc_id bigint, component bigint, shingle bigint")
+    common = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
+    owned = materialize(
+        join_aggregate(uses, common.where("is_common"), ["shingle"], "left")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("total"), F.count_if(F.isnull("is_common")).alias("own"))
     )
-    return join_aggregate(members, mixed, ["bucket"]).selectExpr(
+    measured = crowd.join(owned, "doc_id")
+    fewest = measured.groupBy("bucket").agg(F.min("own").alias("fewest_own"))
+    hopeful = join_aggregate(measured, fewest, ["bucket"]).where(
+        f"100 * (total - own) >= {minhash.percent} * (total + fewest_own)"
+    )
+    return members.where(~is_crowded).union(hopeful.select(*members.columns))
+
+
+def _texts_of(candidates: DataFrame) -> DataFrame:
+    """Near copies compress so well that their size on disk must not decide on a broadcast."""
+    return candidates.select("doc_id", "text").hint("merge")
+
+
+def _across_groups(members: DataFrame) -> DataFrame:
+    """Set the members outside a bucket's largest group, on the left, against all its members."""
+    return members.selectExpr(
         "bucket AS contest",
         "explode(IF(component = largest, array(false), array(false, true))) AS on_left",
         "doc_id",
@@ -151,21 +199,20 @@ def _compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> Da
         .withColumn("band", F.expr("coalesce(array_position(bands, bucket) - 1, 0)"))
         .drop("bucket")
     )
-    load = F.greatest(F.lit(1 / TILE_DOCUMENTS), F.col("n_shingles") / TILE_SHINGLES)
+    # The share of a tile that a document fills. Decimals sum alike in any order.
+    load = f"cast(greatest(1 / {TILE_DOCUMENTS}, n_shingles / {TILE_SHINGLES}) AS decimal(18,8))"
     tiles = entrants.groupBy("contest").agg(
-        F.ceil(F.sum(F.when(F.col("on_left"), load.cast("decimal(18,8)")))).alias("lefts"),
-        F.ceil(F.sum(F.when(~F.col("on_left"), load.cast("decimal(18,8)")))).alias("rights"),
+        F.expr(f"bigint(ceil(sum({load}) FILTER (WHERE on_left))) AS lefts"),
+        F.expr(f"bigint(ceil(sum({load}) FILTER (WHERE NOT on_left))) AS rights"),
     )
-    # A document lies in one tile of its own side and meets every tile of the other side.
+    # A document lies in one tile of its own side and meets every tile of the other side. The panel
+    # is a single key, or Spark would leave all panels of a contest where the join has put them.
     panels = (
         join_aggregate(entrants, tiles, ["contest"])
-        .withColumn("own", F.expr("pmod(xxhash64(doc_id), bigint(IF(on_left, lefts, rights)))"))
-        .withColumn("other", F.expr("explode(sequence(0, bigint(IF(on_left, rights, lefts)) - 1))"))
-        .select(
-            *entrants.columns,
-            F.expr("IF(on_left, own, other) AS left_tile"),
-            F.expr("IF(on_left, other, own) AS right_tile"),
-        )
+        .withColumn("own", F.expr("pmod(xxhash64(doc_id), IF(on_left, lefts, rights))"))
+        .withColumn("other", F.expr("explode(sequence(0, IF(on_left, rights, lefts) - 1))"))
+        .withColumn("square", F.expr("IF(on_left, own * rights + other, other * rights + own)"))
+        .select(*entrants.columns, F.concat_ws(" ", "contest", "square").alias("panel"))
     )
 
     def screen(panel: pa.Table) -> pa.Table:
@@ -174,12 +221,11 @@ def _compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> Da
     def confirm(panel: pa.Table) -> pa.Table:
         return _confirmed_links(panel, minhash)
 
-    keys = ["contest", "left_tile", "right_tile"]
     return (
-        panels.groupBy(*keys)
+        panels.groupBy("panel")
         .applyInArrow(screen, panels.schema.toNullable())
-        .join(candidates.select("doc_id", "text"), "doc_id")
-        .groupBy(*keys)
+        .join(_texts_of(candidates), "doc_id")
+        .groupBy("panel")
         .applyInArrow(confirm, "source bigint, target bigint")
     )
 

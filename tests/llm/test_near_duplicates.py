@@ -77,6 +77,20 @@ def test_crowds_chains_borderline_pairs_and_odd_texts(spark, monkeypatch):
     assert rows(found) == groups_by_all_pairs(by_id)
 
 
+def test_a_bucket_filled_by_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compare, entrants = near_duplicates._compare, []
+
+    def counting_compare(contests, *rest):
+        entrants.append(contests.count())
+        return compare(contests, *rest)
+
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 1)
+    monkeypatch.setattr(near_duplicates, "_compare", counting_compare)
+    forms = [f"{numbers('form', 0, 104)} {numbers(f'{n}-', 0, 20)}" for n in range(40)]
+    assert near_duplicates.drop_near_duplicates(documents(spark, forms)).count() == len(forms)
+    assert entrants[0] >= len(forms) and entrants[1] == 0
+
+
 def test_the_query_on_the_sample_documents(spark, small_dir):
     texts = dict(rows(read_table(spark, small_dir, "documents"), "doc_id", "text"))
     assert rows(queries.near_duplicates(spark, small_dir)) == groups_by_all_pairs(texts)
