@@ -32,13 +32,14 @@ def map_tasks(
     """Give ``work`` the blocks of each task. It yields any number of lists of result columns."""
     ship_package(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = to_arrow_schema(fields)
+    layout, names = to_arrow_schema(fields), rows.columns
 
     def run(batches: Iterator[Block]) -> Iterator[Block]:
-        for columns in work(blocks_of(batches)):
+        for columns in work(blocks_of(batch.rename_columns(names) for batch in batches)):
             yield pa.record_batch(list(columns), schema=layout)
 
-    return rows.mapInArrow(run, fields)
+    # Columns travel under their numbers, since ``mapInArrow`` fails on names with dots.
+    return rows.toDF(*map(str, range(len(names)))).mapInArrow(run, fields)
 
 
 def map_blocks(

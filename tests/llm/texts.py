@@ -30,7 +30,7 @@ ODD_TEXTS = [
 # Names of the operators' results and working columns, to be given to them as extra input.
 CLASHING = (
     "score lang_pred n_tokens n_bytes ids kept component_id n_shingles fingerprint contaminated"
-    " item_id spans data row rest start count label draw unwanted key payload original"
+    " item_id spans data row rest start count label draw unwanted key payload original a.b"
 ).split()
 
 
