@@ -32,6 +32,7 @@ from tandemhours.llm.support.words import LETTERS, code_points, folding
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
+MAX_LANGUAGES = 256
 
 # A task counts this many characters at once before it hands the counts to Spark.
 _COUNTED_AT_ONCE = 1 << 20
@@ -70,7 +71,8 @@ def learn_profiles(docs: DataFrame, size: int = 1000, document_size: int = 300)
     """Count the n-grams of all rows that have a ``lang`` and a ``text``, and rank them.
 
     Tasks count before they shuffle and pass on only their own ``size`` best n-grams per language,
-    so a dominant language is no burden. What is collected is ``size`` rows per language.
+    so a dominant language is no burden. What is collected is ``size`` rows per language, and more
+    than ``MAX_LANGUAGES`` of these raise ``ValueError``.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     by_frequency = Window.partitionBy("lang").orderBy(F.desc("uses"), "gram")
@@ -80,9 +82,12 @@ def learn_profiles(docs: DataFrame, size: int = 1000, document_size: int = 300)
         .agg(F.sum("uses").alias("uses"))
         .select("lang", "gram", F.row_number().over(by_frequency).alias("place"))
         .where(F.col("place") <= size)
+        .limit(size * MAX_LANGUAGES + 1)
         .collect()
     )
     languages = sorted({row.lang for row in best})
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     grams, rows = np.unique(np.array([row.gram for row in best], np.int64), return_inverse=True)
     ranks = np.full((len(grams), len(languages)), -1, np.int32)
     for row, entry in zip(rows, best):
@@ -110,12 +115,12 @@ def keep_languages(
     docs: DataFrame,
     profiles: LanguageProfiles,
     wanted: frozenset[str] | None = None,
-    min_score: float = 0.2,
+    min_score: float = 0.4,
 ) -> DataFrame:
     """The rows whose text is identified as a ``wanted`` language, by default any learned one.
 
     Texts that are ``und`` go, and so do those that resemble no profile by ``min_score``, such as
-    other scripts. The rows that stay are unchanged, including their ``lang``.
+    other scripts, distant languages or strings of codes. The rows that stay are unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     accepted = frozenset(profiles.languages if wanted is None else wanted) - {UNDETERMINED}
