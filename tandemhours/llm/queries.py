@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tandemhours.llm.captures import assemble_captures, with_originals
 from tandemhours.llm.decontamination import find_leaks, flag_contamination
+from tandemhours.llm.fingerprints import fingerprint_documents
 from tandemhours.llm.language import identify_languages, learn_profiles
 from tandemhours.llm.near_duplicates import near_duplicate_groups
 from tandemhours.llm.quality import learn_quality, score_quality
@@ -66,8 +67,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's set of content-defined chunks."""
+    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``pages`` to WARC archives, and report each page's capture as it is read back."""
+    """Write ``pages`` to WARC archives in a new folder, and report each capture as read back."""
     folder = output_folder(spark, output_dir)
     write_archives(read_table(spark, data_dir, "pages"), folder)
     captures = with_originals(assemble_captures(read_records(spark, folder, payloads=False)))

@@ -2,7 +2,9 @@
 
 import pytest
 
+from tandemhours.llm.__main__ import main
 from tandemhours.llm.fingerprints import GEAR, Chunker, fingerprint_documents, with_containment
+from tandemhours.llm.support.corpus import read_table
 from tests.builders import frame, numbered
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, Writer
@@ -54,3 +56,11 @@ def test_containment_is_the_shared_length_and_withstands_shifts(spark):
     again = rows(with_containment(stored, "fingerprint", "b"))
     assert [row[3] for row in again] == found
     assert [a == b for _, a, b, _ in again] == [True, *[False] * 6, True]
+
+
+def test_the_command_line_saves_a_fingerprint_per_distinct_text(spark, small_dir, tmp_path):
+    main(["document_fingerprints", "--input", small_dir, "--output", f"{tmp_path}/out"], spark)
+    docs = read_table(spark, small_dir, "documents")
+    found = spark.read.parquet(f"{tmp_path}/out").join(docs, "doc_id")
+    counts = found.selectExpr("count(DISTINCT text)", "count(DISTINCT text, fingerprint)").first()
+    assert counts[0] == counts[1] > 0
