@@ -38,9 +38,9 @@ _SHARD_MODEL = "bias double, features array<bigint>, weights array<double>"
 class Training:
     """The settings of projected AdaGrad."""
 
-    rounds: int = 2
+    passes: int = 2
     steps: int = 40
-    """The steps that each shard takes on its own in a round."""
+    """The steps that each shard takes on its own in a pass."""
     rate: float = 3.0
     sparsity: float = 0.05
     """The cost of a unit of weight, against a log-likelihood summed over documents."""
@@ -80,7 +80,7 @@ def learn_toxicity(
 ) -> SentenceModel:
     """Train on the whole texts of up to ``max_examples`` documents whose ``toxic`` is 0 or 1.
 
-    The examples are dealt to shards of bounded size. In each round, every shard improves the model
+    The examples are dealt to shards of bounded size. In each pass, every shard improves the model
     in a task of its own, and the results are averaged. Without toxic examples no weight is learned
     and all scores are near 0.
     """
@@ -91,8 +91,8 @@ def learn_toxicity(
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
         count = ceil((size or 1) / SHARD_BYTES)
         shards = examples.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int"))
-        for _ in range(training.rounds):
-            model = _mix_round(shards.repartitionById(count, "shard"), model, training)
+        for _ in range(training.passes):
+            model = _fit_and_average(shards.repartitionById(count, "shard"), model, training)
     return model
 
 
@@ -102,8 +102,9 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
     These are all sentences with a probability of at least ``offending``, each with its ``score``
     and with ``start`` and ``end`` in characters, from its first word to its last.
 
-    A text that is null or has no word scores 0. Every row is scored on its own, so repeated rows
-    and null ids come back as they are, and no rows give none. Nothing is shuffled.
+    A text that is null or has no word scores 0. Each harmless sentence adds a tiny chance, so tens
+    of thousands of them reach a high score with none to blame. Every row is scored on its own:
+    repeated rows and null ids come back as they are, and no rows give none. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -124,7 +125,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
     return map_blocks(ids_and_texts(docs), score, schema)
 
 
-def _mix_round(shards: DataFrame, model: SentenceModel, training: Training) -> SentenceModel:
+def _fit_and_average(shards: DataFrame, model: SentenceModel, training: Training) -> SentenceModel:
     start = shards.sparkSession.sparkContext.broadcast(model)
 
     def fit(shard: pa.Table) -> pa.Table:
