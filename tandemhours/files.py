@@ -1,8 +1,9 @@
-"""Listings and small marker files on any storage that Spark can reach."""
+"""Listings, renames and small files on any storage that Spark can reach."""
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
 
@@ -87,9 +88,19 @@ class OutputFolder(Folder):
     New content is completed in ``_drafts``. What it replaces is kept in ``_superseded``.
     """
 
-    def new_draft(self, name: str | None = None) -> str:
-        """The entry in which to prepare content, by default under a name of its own."""
-        return f"_drafts/{name or uuid.uuid4().hex}"
+    def draft(self, name: str) -> str:
+        """The entry that holds the draft of this name."""
+        return f"_drafts/{name}"
+
+    @contextmanager
+    def drafting(self, name: str | None = None) -> Iterator[str]:
+        """Start a new draft. A block that succeeds has moved its content out, and the rest goes."""
+        draft = self.draft(name or uuid.uuid4().hex)
+        storage, path = self._locate(draft)
+        if storage.exists(path):
+            raise FileExistsError(self / draft)
+        yield draft
+        storage.delete(path, True)
 
     def replace(self, name: str, draft: str) -> None:
         """Let the entry ``draft`` take the place of the entry ``name``, which need not exist."""
@@ -113,7 +124,7 @@ class OutputFolder(Folder):
 
 
 class ScratchFolder(Folder):
-    """A new, uniquely named folder inside ``parent``. Nothing else is ever removed."""
+    """A new, uniquely named folder inside ``parent``, which may therefore be removed again."""
 
     def __init__(self, parent: Folder):
         super().__init__(parent._spark, parent / f"tandemhours-scratch-{uuid.uuid4().hex}")

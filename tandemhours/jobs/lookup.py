@@ -25,9 +25,9 @@ class LocationLookup:
 
     def check_out(self, lookup: DataFrame) -> None:
         """Make ``lookup`` the working copy."""
-        draft = self._root.new_draft()
-        write_files(lookup, self._root / draft, csv=True)
-        self._root.replace(_NAME, draft)
+        with self._root.drafting() as draft:
+            write_files(lookup, self._root / draft, csv=True)
+            self._root.replace(_NAME, draft)
 
     def clean(self) -> DataFrame:
         """Replace the working copy by its distinct, complete rows, and return these."""

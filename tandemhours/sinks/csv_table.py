@@ -47,15 +47,15 @@ class DatedCsv:
         A listed day without rows gets a header-only file. No day changes until all files are
         written. ``options`` are those of ``write_files``.
         """
-        draft = self._root.new_draft()
         rows = rows.select(*self._schema.names)
-        metrics = write_files(rows, self._root / draft, "run_date", csv=True, **options)
-        written = {name.partition("=")[2] for name in self._root.glob(f"{draft}/run_date=*")}
-        empty = set(map(str, run_dates)) - written
-        for day in empty:
-            write_header(rows.drop("run_date"), self._root / f"{draft}/run_date={day}")
-        for day in sorted(written | empty):
-            self._root.replace(self._day(day), f"{draft}/run_date={day}")
+        with self._root.drafting() as draft:
+            metrics = write_files(rows, self._root / draft, "run_date", csv=True, **options)
+            written = {name.partition("=")[2] for name in self._root.glob(f"{draft}/run_date=*")}
+            empty = set(map(str, run_dates)) - written
+            for day in empty:
+                write_header(rows.drop("run_date").columns, self._root, f"{draft}/run_date={day}")
+            for day in sorted(written | empty):
+                self._root.replace(self._day(day), f"{draft}/run_date={day}")
         return metrics
 
     def _day(self, run_date: date | str) -> str:

@@ -53,13 +53,14 @@ class ReportStore:
 
     def settle(self) -> None:
         """Bring the sheets in line with the last commit, unless they are."""
-        self.sheets.show(self._root.new_draft(self.table.last_commit().version))
+        self.sheets.show(self._root.draft(self.table.last_commit().version))
 
     def _commit(self, draft: Draft, with_sheets: Iterable[date]) -> None:
-        for day in with_sheets:
-            self.sheets.stage(draft.read([day]), day, self._root.new_draft(draft.content.version))
-        draft.commit()
-        self.settle()
+        with self._root.drafting(draft.content.version) as staged:
+            for day in with_sheets:
+                self.sheets.stage(draft.read([day]), day, staged)
+            draft.commit()
+            self.sheets.show(staged)
 
     def copy_current_to(self, other: ReportStore) -> bool:
         """Publish the current report in a second store, which keeps an archive of its own.

@@ -42,9 +42,9 @@ class Sheets:
 
     def write(self, report: DataFrame, run_date: date) -> DataFrame:
         """Export one run's report in place of any earlier export, and return the written rows."""
-        draft = self._root.new_draft()
-        self.stage(report, run_date, draft)
-        self.show(draft)
+        with self._root.drafting() as draft:
+            self.stage(report, run_date, draft)
+            self.show(draft)
         return self.read(run_date)
 
     def stage(self, report: DataFrame, run_date: date, draft: str) -> None:
@@ -65,8 +65,8 @@ class Sheets:
                 log.warning("The report of %s has no clinic column; writing one sheet", run_date)
                 rows = flat_sheet(report, self._rules)
                 metrics = write_files(rows, path, csv=True, order=order)
-            if not metrics["rows"]:
-                write_header(rows, path)
+        if not metrics["rows"]:
+            write_header(rows.columns, self._root, f"{draft}/{run_date}")
         about = {"run_date": str(run_date), "schema": rows.schema.jsonValue()}
         self._root.create_text(f"{draft}/{run_date}/{_ABOUT}", json.dumps(about))
 

@@ -1,11 +1,14 @@
 """Writing rows to a new folder, in order if need be, and measuring them on the way."""
 
+import io
 from collections.abc import Sequence
+from csv import writer as csv_writer
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tandemhours.files import Folder
 from tandemhours.functions.columns import ColumnOrName
 from tandemhours.session import shuffle_tasks
 from tandemhours.sources import csv_files
@@ -45,9 +48,11 @@ def write_files(
     return seen.get
 
 
-def write_header(rows: DataFrame, path: str) -> None:
-    """Leave a header-only CSV file, so that an empty run can be told from a missing one."""
-    rows.limit(0).write.options(**csv_files.WRITE_OPTIONS).csv(path, mode="append")
+def write_header(columns: Sequence[str], root: Folder, name: str) -> None:
+    """Put a header-only CSV file in a folder, so that an empty run can be told from none."""
+    header = io.StringIO()
+    csv_writer(header, lineterminator="\n").writerow(columns)
+    root.create_text(f"{name}/part-00000.csv", header.getvalue())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
