@@ -29,17 +29,17 @@ class HotKeys:
     key_hash: Column
     is_listed: Column
     """Holds for the hottest keys, and needs no join on the very keys that are skewed."""
-    unlisted: DataFrame | None
-    """The rest, if there are too many to list. None of them is large enough to skew a join."""
+    table: DataFrame | None
+    """All of them, if too many to list. No unlisted one is large enough to skew a join."""
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``IS_HOT``."""
-        if self.unlisted is None:
+        if self.table is None:
             return rows.withColumn(IS_HOT, self.is_listed)
         scattered = F.when(self.is_listed, F.xxhash64("*")).otherwise(self.key_hash)
         return (
             rows.withColumn("_probe", scattered)
-            .join(self.unlisted, F.col("_probe") == F.col("_key_hash"), "left")
+            .join(self.table, F.col("_probe") == F.col("_key_hash"), "left")
             .withColumn(IS_HOT, self.is_listed | F.isnotnull("_key_hash"))
             .drop("_probe", "_key_hash")
         )
@@ -52,23 +52,20 @@ def find_hot_keys(
 
     This runs a job, which reads only the key columns and counts before it shuffles.
     """
-    key_hash = F.xxhash64(*(f"`{key}`" for key in keys))
+    hash_sql = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    key_hash = F.expr(hash_sql)
     total, largest = _largest_keys(rows, key_hash, more_than, MAX_LISTED_HOT_KEYS + 1)
     least = max(more_than, share * total)
     hashes = [f"{value}L" for value, size in largest if size > least]
     if not hashes:
         return None
 
-    def is_listed(expression: str) -> Column:
-        listed = ", ".join(hashes[:MAX_LISTED_HOT_KEYS])
-        return F.expr(f"{expression} IN ({listed})" if listed else "false")
-
-    unlisted = None
+    listed = ", ".join(hashes[:MAX_LISTED_HOT_KEYS])
+    table = None
     if len(hashes) > MAX_LISTED_HOT_KEYS:
         sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
-        further = sizes.where((F.col("count") > least) & ~is_listed("_key_hash"))
-        unlisted = broadcast_if_small(materialize(further.select("_key_hash")))
-    return HotKeys(key_hash, is_listed(f"xxhash64({', '.join(f'`{k}`' for k in keys)})"), unlisted)
+        table = broadcast_if_small(materialize(sizes.where(F.col("count") > least).drop("count")))
+    return HotKeys(key_hash, F.expr(f"{hash_sql} IN ({listed})" if listed else "false"), table)
 
 
 def _largest_keys(
