@@ -11,6 +11,7 @@ forms. Weights are never negative, so harmless words cannot drown an insult.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil
 
 import numpy as np
@@ -52,9 +53,18 @@ class Training:
 class SentenceModel:
     """A sentence's log-odds are ``bias`` plus the weights of its features."""
 
+    features: np.ndarray
+    """The few features that have a weight, ascending."""
     weights: np.ndarray
     bias: float
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The weight of every feature. It is built where it is used."""
+        table = np.zeros(FEATURES, np.float32)
+        table[self.features] = self.weights
+        return table
+
 
 class Sentences:
     """The sentences of some texts. A sentence ends at a stop or a line feed and has a word."""
@@ -85,7 +95,7 @@ def learn_toxicity(
     and all scores are near 0.
     """
     ship_package(docs.sparkSession)
-    model = SentenceModel(np.zeros(FEATURES, np.float32), training.prior_log_odds)
+    model = SentenceModel(np.zeros(0, np.int64), np.zeros(0), training.prior_log_odds)
     with scratch_scope():
         examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
@@ -110,7 +120,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
 
     def score(block: Block) -> Columns:
         sentences = Sentences(texts_in(block))
-        by_word = shared.value.weights.take(sentences.features).sum(axis=0, dtype=np.float64)
+        by_word = shared.value.table.take(sentences.features).sum(axis=0, dtype=np.float64)
         log_odds = shared.value.bias + np.add.reduceat(by_word, sentences.first_words)
         hazards = np.bincount(sentences.owners, np.logaddexp(0, log_odds), block.num_rows)
         chances = sigmoid(log_odds)
@@ -129,8 +139,8 @@ def _fit_and_average(shards: DataFrame, model: SentenceModel, training: Training
     start = shards.sparkSession.sparkContext.broadcast(model)
 
     def fit(shard: pa.Table) -> pa.Table:
-        features, weights, bias = _fit(shard.sort_by("draw"), start.value, training)
-        return pa.table({"bias": [bias], "features": [features], "weights": [weights]})
+        own = _fit(shard.sort_by("draw"), start.value, training)
+        return pa.table({"bias": [own.bias], "features": [own.features], "weights": [own.weights]})
 
     # Sorted, so that the sums do not depend on which task ends first.
     fitted = sorted(shards.groupBy("shard").applyInArrow(fit, _SHARD_MODEL).collect())
@@ -139,13 +149,11 @@ def _fit_and_average(shards: DataFrame, model: SentenceModel, training: Training
     weights = np.zeros(FEATURES, np.float32)
     for part in fitted:
         weights[part.features] += np.array(part.weights) / len(fitted)
-    return SentenceModel(weights, sum(part.bias for part in fitted) / len(fitted))
+    features, bias = np.flatnonzero(weights), sum(part.bias for part in fitted) / len(fitted)
+    return SentenceModel(features, weights[features], bias)
 
 
-def _fit(
-    examples: pa.Table, start: SentenceModel, training: Training
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The features with a positive weight, these weights, and the bias."""
+def _fit(examples: pa.Table, start: SentenceModel, training: Training) -> SentenceModel:
     is_toxic = examples["label"].to_numpy() == 1
     features, sentences, documents = _occurrences(examples)
     # Only what occurs in a toxic document can gain weight.
@@ -155,7 +163,7 @@ def _fit(
     columns = (np.cumsum(is_usable, dtype=np.int32) - 1)[features[usable]]
     sentences = sentences[usable]
 
-    weights, bias = start.weights[is_usable].astype(np.float64), start.bias
+    weights, bias = start.table[is_usable].astype(np.float64), start.bias
     squares, bias_squares = np.ones_like(weights), 1.0
     for _ in range(training.steps):
         log_odds = bias + np.bincount(sentences, weights[columns], len(documents))
@@ -169,7 +177,7 @@ def _fit(
         bias_squares += bias_gradient**2
         weights = np.maximum(weights - training.rate * gradient / np.sqrt(squares), 0)
         bias -= training.rate * bias_gradient / np.sqrt(bias_squares)
-    return np.flatnonzero(is_usable)[weights > 0], weights[weights > 0], float(bias)
+    return SentenceModel(np.flatnonzero(is_usable)[weights > 0], weights[weights > 0], float(bias))
 
 
 def _occurrences(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
