@@ -3,7 +3,7 @@
 Documents with equal shingle sets are reduced to one. The others meet in band buckets, where pairs
 are screened by their signatures and confirmed on their full sets. No bucket is expanded into pairs:
 
-1. Each member is compared with its bucket's first, which joins a crowd of copies in linear time.
+1. Each member is compared with its bucket's hub, which joins a crowd of copies in linear time.
 2. Large buckets shed the members that have too much text of their own to reach the threshold with
    anyone. That empties a bucket which only boilerplate has filled, in linear time too.
 3. Members that are still outside their bucket's largest group are compared with all that is left.
@@ -89,36 +89,43 @@ def _sketch(minhash: MinHash, block: Block) -> Columns:
 def _link(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """``node`` and ``component`` for each document that shares a bucket with another."""
     banded = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
-    )
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(join_aggregate(banded, shared, ["bucket"]))
     involved = broadcast_if_small(members.select("doc_id").distinct())
     candidates = materialize(
         texts.join(involved, "doc_id", "left_semi").join(sketches.drop("digest"), "doc_id")
     )
 
-    others = members.where("doc_id != first")
+    others = materialize(_with_hubs(members).where("doc_id != hub"))
     nodes = candidates.selectExpr("doc_id AS node")
-    links = _compare(_around_firsts(others), candidates, minhash)
+    links = _compare(_around_hubs(others), candidates, minhash)
     groups = materialize(connected_components(nodes, links))
 
-    undecided = _within_reach(materialize(_in_mixed_buckets(others, groups)), candidates, minhash)
+    grouped = others.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    undecided = _within_reach(materialize(_in_mixed_buckets(grouped)), candidates, minhash)
     further = _compare(_across_groups(undecided), candidates, minhash)
     merged = connected_components(groups.selectExpr("node AS doc_id", "component AS node"), further)
     return materialize(merged.selectExpr("doc_id AS node", "component"))
 
 
-def _around_firsts(others: DataFrame) -> DataFrame:
-    """Set each first document, on the left, against the members of all its buckets at once."""
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Name each bucket's ``hub``: the member who meets the most others, and so is most typical."""
+    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    hubs = (
+        members.join(company, "doc_id")
+        .groupBy("bucket")
+        .agg(F.expr("max_by(doc_id, (company, doc_id)) AS hub"))
+    )
+    return join_aggregate(members.drop("size"), hubs, ["bucket"])
+
+
+def _around_hubs(others: DataFrame) -> DataFrame:
+    """Set each hub, on the left, against the members of all its buckets at once."""
     return (
-        others.selectExpr("first", "stack(2, true, first, false, doc_id) AS (on_left, id)")
+        others.selectExpr("hub", "stack(2, true, hub, false, doc_id) AS (on_left, id)")
         .distinct()
         .selectExpr(
-            "first AS contest",
+            "hub AS contest",
             "on_left",
             "id AS doc_id",
             "id AS component",
@@ -127,9 +134,8 @@ def _around_firsts(others: DataFrame) -> DataFrame:
     )
 
 
-def _in_mixed_buckets(others: DataFrame, groups: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with ``largest`` and ``size``."""
-    members = others.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").drop("first")
     mixed = (
         members.groupBy("bucket", "component")
         .count()
@@ -169,11 +175,16 @@ def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
         .agg(F.count("*").alias("total"), F.count_if(F.isnull("is_common")).alias("own"))
     )
     measured = crowd.join(owned, "doc_id")
-    fewest = measured.groupBy("bucket").agg(F.min("own").alias("fewest_own"))
-    hopeful = join_aggregate(measured, fewest, ["bucket"]).where(
-        f"100 * (total - own) >= {minhash.percent} * (total + fewest_own)"
+    least = measured.groupBy("bucket").agg(
+        F.min("own").alias("least_own"), F.min("total").alias("least_total")
+    )
+    least_union = "greatest(total + least_own, own + least_total)"
+    hopeful = materialize(
+        join_aggregate(measured, least, ["bucket"])
+        .where(f"100 * (total - own) >= {minhash.percent} * {least_union}")
+        .select("bucket", "doc_id", "component")
     )
-    return members.where(~is_crowded).union(hopeful.select(*members.columns))
+    return members.where(~is_crowded).unionByName(_in_mixed_buckets(hopeful))
 
 
 def _texts_of(candidates: DataFrame) -> DataFrame:
