@@ -8,32 +8,26 @@ are screened by their signatures and confirmed on their full sets. No bucket is
    anyone. That empties a bucket which only boilerplate has filled, in linear time too.
 3. Members that are still outside their bucket's largest group are compared with all that is left.
 
-So every pair in a bucket is compared, connected or ruled out. Comparisons run in panels, a bounded
-tile of documents against another, and a panel returns only the links that join groups.
+So every pair in a bucket is compared, connected or ruled out.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tandemhours.llm import panels
 from tandemhours.llm.minhash import MinHash
-from tandemhours.llm.support.arrays import bounds_of, ragged_range
+from tandemhours.llm.support.arrays import ragged_range
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks
 from tandemhours.llm.support.corpus import ids_and_texts, in_steps, one_row_per_id, without_ids
 from tandemhours.operators.graph import connected_components
 from tandemhours.operators.skew import broadcast_if_small, join_aggregate
 from tandemhours.workspace import materialize
 
-TILE_DOCUMENTS = 512
-TILE_SHINGLES = 400_000
-
 _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, signature binary, bands array<bigint>"
-_LINKS = pa.schema([("source", pa.int64()), ("target", pa.int64())])
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -98,12 +92,12 @@ def _link(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     others = materialize(_with_hubs(members).where("doc_id != hub"))
     nodes = candidates.selectExpr("doc_id AS node")
-    links = _compare(_around_hubs(others), candidates, minhash)
+    links = panels.compare(_around_hubs(others), candidates, minhash)
     groups = materialize(connected_components(nodes, links))
 
     grouped = others.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     undecided = _within_reach(materialize(_in_mixed_buckets(grouped)), candidates, minhash)
-    further = _compare(_across_groups(undecided), candidates, minhash)
+    further = panels.compare(_across_groups(undecided), candidates, minhash)
     merged = connected_components(groups.selectExpr("node AS doc_id", "component AS node"), further)
     return materialize(merged.selectExpr("doc_id AS node", "component"))
 
@@ -156,7 +150,7 @@ def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
     A shingle is a document's own if no other component in these buckets has it. Across components,
     own shingles lie in the union but never in the intersection, which bounds the similarity.
     """
-    is_crowded = F.col("size") > TILE_DOCUMENTS
+    is_crowded = F.col("size") > panels.TILE_DOCUMENTS
     crowd = members.where(is_crowded)
     if crowd.isEmpty():
         return members
@@ -166,7 +160,8 @@ def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
         owners, _ = ragged_range([len(shingles) for shingles in sets])
         return *block.drop_columns("text").take(owners).columns, np.hstack(sets).view(np.int64)
 
-    texts = crowd.select("doc_id", "component").distinct().join(_texts_of(candidates), "doc_id")
+    documents = crowd.select("doc_id", "component").distinct()
+    texts = documents.join(panels.texts_of(candidates), "doc_id")
     uses = map_blocks(texts, list_shingles, "doc_id bigint, component bigint, shingle bigint")
     common = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
     owned = materialize(
@@ -187,11 +182,6 @@ def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -
     return members.where(~is_crowded).unionByName(_in_mixed_buckets(hopeful))
 
 
-def _texts_of(candidates: DataFrame) -> DataFrame:
-    """Near copies compress so well that their size on disk must not decide on a broadcast."""
-    return candidates.select("doc_id", "text").hint("merge")
-
-
 def _across_groups(members: DataFrame) -> DataFrame:
     """Set the members outside a bucket's largest group, on the left, against all its members."""
     return members.selectExpr(
@@ -201,93 +191,3 @@ def _across_groups(members: DataFrame) -> DataFrame:
         "component",
         "bucket",
     )
-
-
-def _compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links between the components of each contest's left side and those of its right side."""
-    entrants = materialize(
-        contests.join(candidates.drop("text"), "doc_id")
-        .withColumn("band", F.expr("coalesce(array_position(bands, bucket) - 1, 0)"))
-        .drop("bucket")
-    )
-    # The share of a tile that a document fills. Decimals sum alike in any order.
-    load = f"cast(greatest(1 / {TILE_DOCUMENTS}, n_shingles / {TILE_SHINGLES}) AS decimal(18,8))"
-    tiles = entrants.groupBy("contest").agg(
-        F.expr(f"bigint(ceil(sum({load}) FILTER (WHERE on_left))) AS lefts"),
-        F.expr(f"bigint(ceil(sum({load}) FILTER (WHERE NOT on_left))) AS rights"),
-    )
-    # A document lies in one tile of its own side and meets every tile of the other side. The panel
-    # is a single key, or Spark would leave all panels of a contest where the join has put them.
-    panels = (
-        join_aggregate(entrants, tiles, ["contest"])
-        .withColumn("own", F.expr("pmod(xxhash64(doc_id), IF(on_left, lefts, rights))"))
-        .withColumn("other", F.expr("explode(sequence(0, IF(on_left, rights, lefts) - 1))"))
-        .withColumn("square", F.expr("IF(on_left, own * rights + other, other * rights + own)"))
-        .select(*entrants.columns, F.concat_ws(" ", "contest", "square").alias("panel"))
-    )
-
-    def screen(panel: pa.Table) -> pa.Table:
-        return _with_likely_partner(panel, minhash)
-
-    def confirm(panel: pa.Table) -> pa.Table:
-        return _confirmed_links(panel, minhash)
-
-    return (
-        panels.groupBy("panel")
-        .applyInArrow(screen, panels.schema.toNullable())
-        .join(_texts_of(candidates), "doc_id")
-        .groupBy("panel")
-        .applyInArrow(confirm, "source bigint, target bigint")
-    )
-
-
-def _likely_partners(panel: pa.Table, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row, with the right rows of other components that its signature allows.
-
-    A pair that also shares an earlier band is left to that band.
-    """
-    on_left, components, sizes, band = (
-        panel[name].to_numpy() for name in ("on_left", "component", "n_shingles", "band")
-    )
-    signatures = minhash.unpack(panel["signature"].to_pylist())
-    keys = panel["bands"].combine_chunks().flatten().to_numpy().reshape(len(panel), -1)
-    rights = np.flatnonzero(~on_left)
-    for left in np.flatnonzero(on_left):
-        partners = rights[components[rights] != components[left]]
-        estimates = minhash.estimate(signatures[left], signatures[partners])
-        partners = partners[estimates >= minhash.least_estimate]
-        if partners.size:
-            met = (keys[partners, : band[left]] == keys[left, : band[left]]).any(axis=1)
-            smaller = np.minimum(sizes[partners], sizes[left])
-            fits = 100 * smaller >= minhash.percent * np.maximum(sizes[partners], sizes[left])
-            if (partners := partners[fits & ~met]).size:
-                yield left, partners
-
-
-def _with_likely_partner(panel: pa.Table, minhash: MinHash) -> pa.Table:
-    needed = np.zeros(len(panel), bool)
-    for left, partners in _likely_partners(panel, minhash):
-        needed[left] = needed[partners] = True
-    return panel.filter(needed)
-
-
-def _confirmed_links(panel: pa.Table, minhash: MinHash) -> pa.Table:
-    panel = panel.sort_by([("doc_id", "ascending"), ("on_left", "ascending")])
-    sets = minhash.shingle_sets(bytes_in(panel))
-    sizes = panel["n_shingles"].to_numpy()
-    bounds = bounds_of(sizes)
-    vocabulary, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-    components = panel["component"].to_numpy().copy()
-    links = []
-    for left, partners in _likely_partners(panel, minhash):
-        partners = partners[components[partners] != components[left]]
-        if not partners.size:
-            continue
-        is_own = np.zeros(len(vocabulary), bool)
-        is_own[shingles[bounds[left] : bounds[left + 1]]] = True
-        common = np.add.reduceat(is_own[shingles], bounds[:-1])[partners]
-        union = sizes[partners] + sizes[left] - common
-        joined = np.unique(components[partners[100 * common >= minhash.percent * union]])
-        links += [{"source": components[left], "target": other} for other in joined]
-        components[np.isin(components, joined)] = components[left]
-    return pa.Table.from_pylist(links, _LINKS)

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tandemhours.llm import near_duplicates, queries
+from tandemhours.llm import near_duplicates, panels, queries
 from tandemhours.llm.minhash import MinHash
 from tandemhours.llm.support.corpus import read_table
 from tests.compare import rows
@@ -57,7 +57,7 @@ def test_pairs_on_the_threshold_share_a_band_and_pass_the_screen():
 
 
 def test_crowds_chains_borderline_pairs_and_odd_texts(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 24)
+    monkeypatch.setattr(panels, "TILE_DOCUMENTS", 24)
     writer = Writer(1)
     page, notice, book = writer.prose(14), writer.prose(8), writer.prose(4000)
     texts = [
@@ -78,14 +78,14 @@ def test_crowds_chains_borderline_pairs_and_odd_texts(spark, monkeypatch):
 
 
 def test_a_bucket_filled_by_boilerplate_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compare, entrants = near_duplicates._compare, []
+    compare, entrants = panels.compare, []
 
     def counting_compare(contests, *rest):
         entrants.append(contests.count())
         return compare(contests, *rest)
 
-    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 1)
-    monkeypatch.setattr(near_duplicates, "_compare", counting_compare)
+    monkeypatch.setattr(panels, "TILE_DOCUMENTS", 1)
+    monkeypatch.setattr(panels, "compare", counting_compare)
     forms = [f"{numbers('form', 0, 104)} {numbers(f'{n}-', 0, 20)}" for n in range(40)]
     assert near_duplicates.drop_near_duplicates(documents(spark, forms)).count() == len(forms)
     assert entrants[0] >= len(forms) and entrants[1] == 0
