@@ -124,7 +124,7 @@ def _removed_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
             earliest = crowded.groupBy("data").agg(F.min(F.struct(*_PASSAGE)).alias("place"))
             passages = materialize(earliest.select("place.*", "data"))
             extents = crowded.selectExpr(*_PASSAGE, "start + length(data) AS end")
-            spans.append(extents.join(passages, _PASSAGE, "left_anti"))
+            spans.append(extents.join(passages.hint("merge"), _PASSAGE, "left_anti"))
 
         # Indexing costs far more per byte than moving, so these tasks must not be merged by size.
         shards = (
@@ -155,8 +155,9 @@ def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
     segments = map_blocks(passages, partial(_segments, min_bytes, width), _SEGMENT)
     # A place is a hash of the document followed by 24 bits of the position in it.
     place = F.expr("shiftleft(xxhash64(doc_id), 24) + start + first")
-    # The more text an anchor draws, the shorter the stretch that shares its home.
-    stretch = f"CASE WHEN load <= {SHARD_BYTES >> 8} THEN 16 WHEN load <= {SHARD_BYTES >> 4} THEN 12"
+    # The more text an anchor draws, the shorter the stretch of 2^bits bytes that shares its home.
+    load = F.col("load")
+    bits = F.when(load <= SHARD_BYTES >> 8, 16).when(load <= SHARD_BYTES >> 4, 12).otherwise(8)
     homes = (
         segments.groupBy("anchor")
         .agg(
@@ -165,7 +166,7 @@ def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
             F.min(place).alias("place"),
         )
         .where("uses > 1")
-        .withColumn("bits", F.expr(f"{stretch} ELSE 8 END"))
+        .withColumn("bits", bits)
         .selectExpr(
             "anchor",
             f"IF(load > {SHARD_BYTES}, NULL, xxhash64(bits, shiftright(place, bits))) AS home",
@@ -175,8 +176,9 @@ def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
     continues = (F.lag("home").over(in_order) == F.col("home")) & (
         F.lag("after").over(in_order) == F.col("first")
     )
+    # Repetitive text compresses so well that its size on disk must not decide on a broadcast.
     routes = materialize(
-        join_aggregate(segments, homes, ["anchor"])
+        join_aggregate(segments.hint("merge"), homes, ["anchor"])
         .selectExpr(*_PASSAGE, "home", "first", "first + windows AS after")
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("opening", F.max("opening").over(in_order))
@@ -184,7 +186,7 @@ def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
         .agg(F.max("after").alias("after"))
     )
     return materialize(
-        routes.join(passages, _PASSAGE).selectExpr(
+        routes.join(passages.hint("merge"), _PASSAGE).selectExpr(
             "home",
             "doc_id",
             "start + opening AS start",
@@ -264,8 +266,9 @@ def _search(shard: list[tuple[int, int, bytes]], min_bytes: int) -> Columns:
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") <= reached, None).otherwise(F.col("start"))
     return (
-        spans.withColumn("opening", F.when(F.col("start") <= reached, None).otherwise(F.col("start")))
+        spans.withColumn("opening", opening)
         .select("doc_id", F.max("opening").over(in_order).alias("start"), "end")
         .groupBy("doc_id", "start")
         .agg(F.max("end").alias("end"))
