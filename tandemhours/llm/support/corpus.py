@@ -9,7 +9,11 @@ from tandemhours.operators.skew import broadcast_if_small
 from tandemhours.session import settings
 from tandemhours.workspace import distil
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins fill the heap during such work, and Arrow batches come on top of it, on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,5 +75,5 @@ def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 
     A saved table needs its shuffle files no longer, so they are released after every step.
     """
-    with settings(spark, _RELEASE_SHUFFLES):
+    with settings(spark, _STEP_SETTINGS):
         return distil(build)
