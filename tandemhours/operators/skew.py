@@ -94,12 +94,27 @@ def spread_lookup(
 ) -> DataFrame:
     """Look rows up by a key that may be hot or often null, without help from adaptive execution.
 
-    A short lookup is broadcast. Otherwise the large keys are counted, in ``census`` if that is
-    given. The rows of each are spread by the column ``spread_by``, in proportion to their number,
-    and the key's row of the lookup is sent to all of them.
+    A short lookup is broadcast, so its rows must be narrow. Any other goes to ``spread_join``.
     """
     if _is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    return spread_join(rows, lookup, key, spread_by, how, census)
+
+
+def spread_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join in which the hot keys of ``rows`` are salted.
+
+    The large keys are counted, in ``census`` if that is given. The rows of each are spread by the
+    column ``spread_by``, in proportion to their number, and the key's row of the lookup is sent to
+    all of them.
+    """
     tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(key)
     total, largest = _largest_keys(rows if census is None else census, key_hash, 0, 2 * tasks)
     shares = {value: size * tasks / total for value, size in largest}

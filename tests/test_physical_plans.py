@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tandemhours.insights import queries as insights
 from tandemhours.insights.timeline import opposed_bookings
@@ -22,13 +21,9 @@ from tandemhours.quality import queries as quality
 from tandemhours.rules import MEETING
 from tandemhours.session import settings
 from tandemhours.sources.tables import folder_tables
+from tests.balance import NO_HELP_WITH_SKEW, NOTHING_IS_SMALL, largest_task_share
 from tests.compare import rows
 
-NOTHING_IS_SMALL = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture
 def plan_of(capsys):
@@ -40,11 +35,6 @@ def plan_of(capsys):
     return explain
 
 
-def largest_task_share(result: DataFrame) -> float:
-    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize(
     "query",
     [
@@ -126,7 +116,7 @@ def test_the_house_account_and_missing_clients_are_spread_without_any_help(spark
     client = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 5000 END AS client_contact_id"
     entries = spark.range(60_000).selectExpr("id AS billing_entry_id", client)
     clients = spark.range(5000).selectExpr("id AS client_id", "-id AS office")
-    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+    with settings(spark, NO_HELP_WITH_SKEW):
         found = with_client(entries, clients, "left", spread_by="billing_entry_id")
         assert largest_task_share(found.where("office <=> -client_contact_id")) < 0.2
         assert rows(found.selectExpr("count(*)", "count(office)")) == [(60_000, 40_000)]
