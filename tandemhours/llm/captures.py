@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tandemhours.llm.support.corpus import in_steps
 from tandemhours.llm.warc import RECORD_SCHEMA
 from tandemhours.operators.graph import nearest_origins
+from tandemhours.operators.skew import spread_join
 from tandemhours.workspace import materialize
 
 _ANSWERS = ("response", "revisit", "resource")
@@ -64,15 +65,19 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def with_originals(captures: DataFrame) -> DataFrame:
     """Add ``original``: the ``response`` and ``metadata`` of the capture that a revisit refers to.
 
-    It is null for other captures, and for a revisit whose original is in none of the archives.
+    It is null for other captures, and for a revisit whose original is in none of the archives. A
+    column of that name is replaced. The revisits of a very common original are spread over tasks.
     """
-    refers_to = F.col("response.refers_to")
-    revisits = F.col("response.record_type").eqNullSafe("revisit") & refers_to.isNotNull()
-    originals = captures.where(~revisits).select(
-        F.col("capture_id").alias("original_id"), F.struct("response", "metadata").alias("original")
+    captures, refers_to = captures.drop("original"), F.col("response.refers_to")
+    is_revisit = F.col("response.record_type").eqNullSafe("revisit") & refers_to.isNotNull()
+    revisits, others = captures.where(is_revisit), captures.where(~is_revisit)
+    # Pages compress so well that their size on disk must not decide on a broadcast.
+    originals = others.hint("merge").select(
+        F.col("capture_id").alias("_wanted"), F.struct("response", "metadata").alias("original")
     )
-    resolved = captures.where(revisits).join(originals, refers_to == F.col("original_id"), "left")
-    return resolved.drop("original_id").unionByName(captures.where(~revisits), True)
+    wanting = revisits.withColumn("_wanted", refers_to)
+    resolved = spread_join(wanting, originals, "_wanted", spread_by="capture_id", how="left")
+    return resolved.drop("_wanted").unionByName(others, allowMissingColumns=True)
 
 
 def _of_type(*types: str) -> Column:

@@ -25,7 +25,7 @@ from tandemhours.files import Folder
 from tandemhours.llm.support.blocks import Block, Columns, map_tasks, rows_of
 from tandemhours.llm.support.corpus import in_steps, one_row_per_id
 from tandemhours.llm.warc_format import Record, as_lines, base32_sha1, gzipped_record, parse_records
-from tandemhours.operators.skew import broadcast_if_small
+from tandemhours.operators.skew import broadcast_if_small, left_lookup, spread_lookup
 from tandemhours.workspace import materialize
 
 RECORD_SCHEMA = (
@@ -62,21 +62,10 @@ def write_archives(
 
     def build() -> DataFrame:
         known = pages.selectExpr("bigint(page_id)", "string(url)", "string(html)")
-        may_revisit = f"page_id IS NOT NULL AND length(payload) >= {min_revisit_bytes}"
-        payloads = (
-            one_row_per_id(known, "page_id", "html")
-            .selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
-            .withColumn("key", F.unhex(F.sha2("payload", 256)))
-        )
-        originals = materialize(
-            payloads.where(may_revisit)
-            .groupBy("key")
-            .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        captures = payloads.join(broadcast_if_small(originals), "key", "left").selectExpr(
-            "page_id", "url", "payload", "IF(original < page_id, original, NULL) AS original"
+        payloads = one_row_per_id(known, "page_id", "html").selectExpr(
+            "page_id", "url", "binary(coalesce(html, '')) AS payload"
         )
+        captures = mark_revisits(payloads, min_revisit_bytes)
         write = partial(_write_archive, folder.uri(), crawl)
         return map_tasks(captures, write, "archive string, pages bigint")
 
@@ -85,6 +74,31 @@ def write_archives(
     return manifest
 
 
+def mark_revisits(payloads: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Add ``original``: the least ``page_id`` with an equal ``payload``, unless it is the row's.
+
+    Copies are found among digests, and pages are then told by their own id. So a payload that a
+    large share of the crawl has in common, such as an error page, never gathers in one task.
+    """
+    digests = materialize(
+        payloads.where(f"page_id IS NOT NULL AND length(payload) >= {min_bytes}").select(
+            "page_id", F.unhex(F.sha2("payload", 256)).alias("digest")
+        )
+    )
+    originals = materialize(
+        digests.groupBy("digest")
+        .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    revisits = materialize(
+        spread_lookup(digests, originals, "digest", spread_by="page_id")
+        .where("original < page_id")
+        .select("page_id", "original")
+    )
+    return left_lookup(payloads, broadcast_if_small(revisits), "page_id")
+
+
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """A row per record of the folder's ``.warc`` and ``.warc.gz`` files.
 

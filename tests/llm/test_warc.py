@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tandemhours.llm import queries
 from tandemhours.llm.captures import assemble_captures, with_originals
 from tandemhours.llm.warc import page_id_in, read_records, write_archives
+from tandemhours.operators import skew
+from tandemhours.session import settings
+from tests.balance import NO_HELP_WITH_SKEW, largest_task_share
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, Writer, with_clashing_columns
@@ -98,6 +101,20 @@ def test_links_are_followed_in_any_direction_and_across_archives(spark, tmp_path
     ]
 
 
+def test_a_payload_on_a_third_of_all_pages_is_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    html = "IF(id % 3 = 0, 'Not found', concat('Page ', id)) AS html"
+    pages = spark.range(3000).selectExpr("id AS page_id", "NULL AS url", html)
+    with settings(spark, NO_HELP_WITH_SKEW):
+        sizes = [size for (size,) in rows(write_archives(pages, str(tmp_path)), "pages")]
+        assert sum(sizes) == 3000 and max(sizes) < 0.2 * 3000
+
+        captures = with_originals(assemble_captures(read_records(spark, str(tmp_path))))
+        revisits = captures.where(page_id_in(F.col("original.metadata")) == 0)
+        assert revisits.count() == 999
+        assert largest_task_share(revisits) < 0.3
+
+
 def test_a_cut_off_archive_fails_by_name(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("resource", "a", block=b"x" * 50)[:-20])
     with pytest.raises(PythonException, match="cut.warc is damaged"):
