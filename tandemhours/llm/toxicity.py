@@ -6,7 +6,11 @@ P(toxic) = 1 - ∏(1 - p). Training maximises the likelihood of the document lab
 noisy-or. The model thereby learns which sentences to blame, and can point them out.
 
 A sentence's features are its hashed words and their beginnings, which carry over to inflected
-forms. Weights are never negative, so harmless words cannot drown an insult.
+forms. Each counts once per sentence, so repeating a harmless word does not make it an insult.
+Weights are never negative, so harmless words cannot drown one either.
+
+Once a single sentence explains a document's label, the noisy-or learns nothing from the others.
+Features that occur almost only in toxic documents therefore get a head start and cost less.
 """
 
 from collections.abc import Sequence
@@ -19,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.llm.support.arrays import mix, opens_run, sigmoid
+from tandemhours.llm.support.arrays import mix, opens_run, sigmoid, sorted_set
 from tandemhours.llm.support.blocks import Block, Columns, blocks_of, map_blocks, texts_in
 from tandemhours.llm.support.corpus import ids_and_texts, labelled_sample
 from tandemhours.llm.support.shipping import ship_package
@@ -47,6 +51,12 @@ class Training:
     """The cost of a unit of weight, against a log-likelihood summed over documents."""
     prior_log_odds: float = -10.5
     """Where the bias starts and is drawn to. Low enough for thousands of harmless sentences."""
+    offensive_log_odds: float = -8.0
+    """That a feature is offensive, before any document with it has been seen."""
+    offensive_purity: float = 0.95
+    """The share of toxic documents among those with an offensive feature."""
+    head_start: float = 6.0
+    """The weight with which a surely offensive feature begins."""
 
 
 @dataclass(frozen=True)
@@ -73,8 +83,7 @@ class Sentences:
         words = split_words(texts)
         stops = np.flatnonzero(np.isin(words.points, _SENTENCE_ENDS, kind="sort"))
         opens = opens_run(np.searchsorted(stops, words.starts))
-        self.first_words = np.flatnonzero(opens)
-        self.owners = np.searchsorted(words.bounds, self.first_words, "right") - 1
+        self.owners = np.searchsorted(words.bounds, np.flatnonzero(opens), "right") - 1
         self.starts = words.starts[opens] - words.text_starts[self.owners]
         self.ends = words.ends[np.roll(opens, -1)] - words.text_starts[self.owners]
 
@@ -82,7 +91,18 @@ class Sentences:
         for length in STEM_LENGTHS:
             stem_ends = np.minimum(words.starts + length, words.ends)
             hashes.append(mix(words.hashes_between(words.starts, stem_ends) + length))
-        self.features = (np.stack(hashes) & (FEATURES - 1)).astype(np.int32)
+        self._features = (np.concatenate(hashes) & (FEATURES - 1)).astype(np.int32)
+        self._sentences = np.tile(np.cumsum(opens, dtype=np.int32) - 1, len(hashes))
+
+    def uses(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features of each sentence, as sentence numbers and features."""
+        return _distinct_uses(self._sentences, self._features)
+
+    def log_odds(self, model: SentenceModel) -> np.ndarray:
+        """For each sentence, the log-odds that it offends."""
+        weighty = model.table.take(self._features) > 0
+        sentences, features = _distinct_uses(self._sentences[weighty], self._features[weighty])
+        return model.bias + np.bincount(sentences, model.table[features], len(self.owners))
 
 
 def learn_toxicity(
@@ -120,8 +140,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
 
     def score(block: Block) -> Columns:
         sentences = Sentences(texts_in(block))
-        by_word = shared.value.table.take(sentences.features).sum(axis=0, dtype=np.float64)
-        log_odds = shared.value.bias + np.add.reduceat(by_word, sentences.first_words)
+        log_odds = sentences.log_odds(shared.value)
         hazards = np.bincount(sentences.owners, np.logaddexp(0, log_odds), block.num_rows)
         chances = sigmoid(log_odds)
         blamed = [[] for _ in range(block.num_rows)]
@@ -163,7 +182,11 @@ def _fit(examples: pa.Table, start: SentenceModel, training: Training) -> Senten
     columns = (np.cumsum(is_usable, dtype=np.int32) - 1)[features[usable]]
     sentences = sentences[usable]
 
+    suspicion = _suspicion(documents[sentences], columns, is_toxic, training)
+    costs = training.sparsity * (1 - suspicion)
     weights, bias = start.table[is_usable].astype(np.float64), start.bias
+    if not start.features.size:
+        weights = training.head_start * suspicion
     squares, bias_squares = np.ones_like(weights), 1.0
     for _ in range(training.steps):
         log_odds = bias + np.bincount(sentences, weights[columns], len(documents))
@@ -171,7 +194,7 @@ def _fit(examples: pa.Table, start: SentenceModel, training: Training) -> Senten
         # How the negative log-likelihood changes with a document's hazard, -log P(clean).
         slopes = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-12, 50)), 1)
         by_sentence = slopes[documents] * sigmoid(log_odds)
-        gradient = np.bincount(columns, by_sentence[sentences], len(weights)) + training.sparsity
+        gradient = np.bincount(columns, by_sentence[sentences], len(weights)) + costs
         bias_gradient = by_sentence.sum() + bias - training.prior_log_odds
         squares += gradient**2
         bias_squares += bias_gradient**2
@@ -180,16 +203,33 @@ def _fit(examples: pa.Table, start: SentenceModel, training: Training) -> Senten
     return SentenceModel(np.flatnonzero(is_usable)[weights > 0], weights[weights > 0], float(bias))
 
 
+def _suspicion(
+    documents: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, training: Training
+) -> np.ndarray:
+    """The chance that each feature is offensive, given the labels of the documents that have it."""
+    documents, columns = _distinct_uses(documents, columns)
+    toxic, clean = (np.bincount(columns, kind[documents]) for kind in (is_toxic, ~is_toxic))
+    usual = (toxic.sum() + 1) / (len(columns) + 2)
+    purity = max(training.offensive_purity, usual)
+    evidence = toxic * np.log(purity / usual) + clean * np.log((1 - purity) / (1 - usual))
+    return sigmoid(training.offensive_log_odds + evidence)
+
+
+def _distinct_uses(users: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = sorted_set(users.astype(np.int64) * FEATURES + features)
+    return (pairs // FEATURES).astype(np.int32), (pairs & (FEATURES - 1)).astype(np.int32)
+
+
 def _occurrences(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every use of a feature, the sentence of each use, and the document of each sentence."""
     features, sentences, documents = [], [], []
     first_sentence = first_document = 0
     for block in blocks_of(examples.to_batches()):
         found = Sentences(texts_in(block))
-        kinds, words = found.features.shape
-        numbers = np.arange(first_sentence, first_sentence + len(found.owners), dtype=np.int32)
-        features.append(found.features.T.ravel())
-        sentences.append(np.repeat(numbers, kinds * np.diff(found.first_words, append=words)))
+        users, used = found.uses()
+        features.append(used)
+        sentences.append(first_sentence + users)
         documents.append(first_document + found.owners)
-        first_sentence, first_document = first_sentence + len(numbers), first_document + len(block)
+        first_sentence += len(found.owners)
+        first_document += len(block)
     return np.concatenate(features), np.concatenate(sentences), np.concatenate(documents)

@@ -96,6 +96,27 @@ def test_sentences_are_blamed_although_only_documents_were_labelled(spark, monke
     assert both == pytest.approx(1 - (1 - first.score) * (1 - second.score))
 
 
+def test_a_word_weighs_no_more_for_being_repeated_in_a_sentence(spark):
+    _, features = toxicity.Sentences(["buffalo"]).uses()
+    model = toxicity.SentenceModel(features, np.full(len(features), 0.1), bias=-10.0)
+    docs = documents(spark, ["Buffalo.", "buffalo " * 5000])
+    (once,), (often,) = rows(toxicity.score_toxicity(docs, model), "score")
+    assert often == once < 0.001
+
+
+def test_an_insult_is_learned_although_a_commoner_one_always_stood_near_it(spark):
+    writer, (common, rare) = Writer(2), INSULTS[:2]
+    marks = [int(n % 5 == 0) for n in range(400)]
+    texts = [
+        f"{writer.prose(5)} {common * mark}! {writer.prose(5)} {rare * (n % 40 == 0)}!"
+        for n, mark in enumerate(marks)
+    ]
+    model = toxicity.learn_toxicity(documents(spark, texts), labels(spark, "toxic", marks))
+    unseen = documents(spark, [f"{writer.prose(5)} {rare}!", writer.prose(5)])
+    scored = rows(toxicity.score_toxicity(unseen, model), "doc_id", "score")
+    assert [score > 0.7 for _, score in scored] == [True, False]
+
+
 def test_junk_is_told_from_prose_wherever_it_stands(spark):
     writer = Writer(1)
 
