@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tandemhours import workspace
+from tandemhours.files import Folder
 from tandemhours.llm.decontamination import find_leaks, flag_contamination
 from tandemhours.llm.fingerprints import fingerprint_documents
 from tandemhours.llm.language import identify_languages, learn_profiles
@@ -15,7 +17,6 @@ from tandemhours.llm.repeats import find_repeats
 from tandemhours.llm.token_counts import count_tokens
 from tandemhours.llm.toxicity import learn_toxicity, score_toxicity
 from tandemhours.session import together
-from tandemhours.workspace import shared_folder
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.texts import Writer, with_clashing_columns
@@ -68,7 +69,7 @@ def data_dir(awkward, tmp_path) -> str:
     return str(tmp_path)
 
 
-def test_each_stage_s_decisions_take_effect(spark, data_dir):
+def test_each_stage_s_decisions_take_effect(spark, data_dir, monkeypatch):
     writer = Writer(2)
     page, notice, before, after, clean = (writer.prose(count) for count in (30, 8, 20, 20, 20))
     texts = [
@@ -81,11 +82,13 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir):
         clean,
     ]
     as_documents(spark, list(enumerate(texts))).write.parquet(f"{data_dir}/documents.parquet")
-    scratch = shared_folder(spark).glob("*scratch*")
+    # Other jobs may use the shared folder meanwhile, so leftovers are counted in a part of it.
+    own = Folder(spark, workspace.output_folder(spark))
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: own)
     result = corpus_pipeline.run(spark, data_dir)
     expected = [(1, page), (3, texts[3]), (4, f"{after}\n"), (6, clean)]
     assert rows(result, "doc_id", "decoded") == expected
-    assert len(shared_folder(spark).glob("*scratch*")) == len(scratch) + 1
+    assert len(own.glob("*scratch*")) == 1
 
 
 @pytest.mark.parametrize(
