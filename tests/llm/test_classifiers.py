@@ -104,6 +104,16 @@ def test_a_word_weighs_no_more_for_being_repeated_in_a_sentence(spark):
     assert often == once < 0.001
 
 
+def test_no_number_of_harmless_sentences_makes_a_text_toxic(spark):
+    _, features = toxicity.Sentences(INSULTS[:1]).uses()
+    model = toxicity.SentenceModel(features, np.full(len(features), 3.0), bias=-10.0)
+    book = "All is well. " * 200_000
+    docs = documents(spark, [book, f"{book}{INSULTS[0]}", INSULTS[0]])
+    harmless, buried, alone = rows(toxicity.score_toxicity(docs, model), "doc_id", "score")
+    assert harmless[1] == 0
+    assert buried[1] == alone[1] > 0.7
+
+
 def test_an_insult_is_learned_although_a_commoner_one_always_stood_near_it(spark):
     writer, (common, rare) = Writer(2), INSULTS[:2]
     marks = [int(n % 5 == 0) for n in range(400)]
