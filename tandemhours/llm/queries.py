@@ -17,7 +17,7 @@ from tandemhours.llm.sentence_pieces import encode_pieces
 from tandemhours.llm.support.corpus import in_fold, read_table
 from tandemhours.llm.token_counts import count_tokens
 from tandemhours.llm.toxicity import learn_toxicity, score_toxicity
-from tandemhours.llm.warc import page_id_in, read_records, write_archives
+from tandemhours.llm.warc import crawls_in, page_id_in, read_records, write_archives
 from tandemhours.workspace import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -73,8 +73,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``pages`` to WARC archives in a new folder, and report each capture as read back."""
+    """Write ``pages`` to WARC archives in a new folder, and report each capture as read back.
+
+    A folder that holds a finished run is refused, since every page would be in it twice.
+    """
     folder = output_folder(spark, output_dir)
+    if crawls_in(spark, folder, "complete"):
+        raise FileExistsError(f"{folder} already holds archives")
     write_archives(read_table(spark, data_dir, "pages"), folder)
     captures = with_originals(assemble_captures(read_records(spark, folder, payloads=False)))
     stored = F.coalesce("original.response", "response")

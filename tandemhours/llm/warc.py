@@ -39,6 +39,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _PAGE_ID = "page-id"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile("(?:[^:/?#]+:)?(?://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
+_CRAWL_OF_ARCHIVE = r"/(crawl-\w+)-\d+\.warc\.gz$"
 _BATCH_BYTES = 4 << 20
 
 
@@ -50,6 +51,7 @@ def write_archives(
     A page becomes a request, a response and a metadata record that holds its id. Of equal payloads
     of at least ``min_revisit_bytes``, only that of the least id is stored; the others revisit it.
     Each task writes one file, which appears whole or not at all, also if the task is run again.
+    A run adds its files to the folder, and ``read_records`` sees them once it has written all.
 
     Null html is an empty payload, and a missing address is ``about:blank``. Rows that share an id
     are one page, with the html that sorts last. A page without an id is always stored in full.
@@ -69,6 +71,7 @@ def write_archives(
         write = partial(_write_archive, folder.uri(), crawl)
         return map_tasks(captures, write, "archive string, pages bigint")
 
+    folder.create_text(f"_{crawl.name}.started", "")
     manifest = in_steps(spark, build)
     folder.create_text(f"_{crawl.name}.complete", "")
     return manifest
@@ -105,9 +108,23 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
     ``head`` is a record's HTTP head or list of fields. ``payload_bytes`` and ``payload_digest``
     are measured on what follows it, while ``stated_digest`` is the record's own claim. Without
     ``payloads`` the content itself is left null. A damaged archive fails the job, by name.
+
+    The files of a ``write_archives`` that failed or still runs are passed over, so running it
+    again is the way to recover.
     """
-    archives = spark.read.load(path, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
-    return map_tasks(archives.select("path"), partial(_read_archives, payloads), RECORD_SCHEMA)
+    unfinished = crawls_in(spark, path, "started") - crawls_in(spark, path, "complete")
+    archives = (
+        spark.read.load(path, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+        .select("path")
+        .where(~F.regexp_extract("path", _CRAWL_OF_ARCHIVE, 1).isin(unfinished))
+    )
+    return map_tasks(archives, partial(_read_archives, payloads), RECORD_SCHEMA)
+
+
+def crawls_in(spark: SparkSession, path: str, state: str) -> set[str]:
+    """The runs of ``write_archives`` that have ``started`` in a folder, or are ``complete``."""
+    markers = Folder(spark, path).glob(f"_crawl-*.{state}")
+    return {marker.removeprefix("_").removesuffix(f".{state}") for marker in markers}
 
 
 def page_id_in(metadata: Column) -> Column:

@@ -7,7 +7,7 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tandemhours.llm import queries
@@ -115,6 +115,29 @@ def test_a_payload_on_a_third_of_all_pages_is_spread_over_tasks(spark, tmp_path,
         assert largest_task_share(revisits) < 0.3
 
 
+def test_what_a_failed_run_wrote_is_not_read(spark, tmp_path):
+    # With more tasks than cores, some have finished before the last one fails.
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    pages = spark.range(0, tasks, 1, tasks).selectExpr("id AS page_id", "id AS html")
+    failing = F.expr(f"IF(page_id < {tasks - 1}, 'first', raise_error('unreadable'))")
+    with pytest.raises(SparkRuntimeException, match="unreadable"):
+        write_archives(pages.withColumn("url", failing), str(tmp_path))
+    assert list(tmp_path.glob("*.warc.gz"))
+    assert read_records(spark, str(tmp_path)).isEmpty()
+
+    write_archives(pages.withColumn("url", F.lit("second")), str(tmp_path))
+    responses = read_records(spark, str(tmp_path)).where("record_type = 'response'")
+    assert rows(responses, "target_uri") == [("second",)] * tasks
+
+
+def test_the_query_refuses_a_folder_that_has_archives(spark, tmp_path):
+    frame(spark, [(1, None, "x")], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    folders = str(tmp_path), str(tmp_path / "archives")
+    assert queries.archived_pages(spark, *folders).count() == 1
+    with pytest.raises(FileExistsError):
+        queries.archived_pages(spark, *folders)
+
+
 def test_a_cut_off_archive_fails_by_name(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("resource", "a", block=b"x" * 50)[:-20])
     with pytest.raises(PythonException, match="cut.warc is damaged"):
