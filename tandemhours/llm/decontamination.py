@@ -21,6 +21,7 @@ from tandemhours.llm.support.arrays import opens_run
 from tandemhours.llm.support.blocks import Block, Columns, as_columns, map_blocks, texts_in
 from tandemhours.llm.support.corpus import ids_and_texts, in_steps, without_ids
 from tandemhours.llm.support.words import split_words
+from tandemhours.operators.skew import join_aggregate
 from tandemhours.workspace import materialize
 
 # The benchmark is collected and broadcast in parts of about this size, with a scan for each.
@@ -86,7 +87,9 @@ def find_leaks(
             found = index.value.search(texts_in(block))
             return as_columns(((ids[text], item, *proof) for text, item, proof in found), 5)
 
-        return materialize(map_blocks(texts, leaks, _LEAK))
+        saved = materialize(map_blocks(texts, leaks, _LEAK))
+        index.destroy()
+        return saved
 
     def build() -> DataFrame:
         fitted = space or fit_latent_space(texts)
@@ -106,15 +109,11 @@ def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.count_distinct(F.struct("item_id")).alias("n_items"),
         F.min(F.struct(-F.col("lcs_share"), *evidence)).alias("worst"),
     )
-    return (
-        docs.select("doc_id")
-        .join(worst, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.isnotnull("worst").alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            *(f"worst.{name}" for name in evidence),
-        )
+    return join_aggregate(docs.select("doc_id"), worst, ["doc_id"], "left").select(
+        "doc_id",
+        F.isnotnull("worst").alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        *(f"worst.{name}" for name in evidence),
     )
 
 
