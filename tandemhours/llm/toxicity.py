@@ -12,8 +12,8 @@ Weights are never negative, so harmless words cannot drown one either.
 Once a single sentence explains a document's label, the noisy-or learns nothing from the others.
 Features that occur almost only in toxic documents therefore get a head start and cost less.
 
-In training every sentence has a small base chance, the leak, which explains labels that no word
-accounts for. Scoring leaves the leak out, or length alone would make a book toxic.
+Every sentence has a small base chance, the leak, which stands for offences that no known word
+accounts for. A text's leak is bounded in scoring, or length alone would make a book toxic.
 """
 
 from collections.abc import Sequence
@@ -37,6 +37,8 @@ FEATURES = 1 << 22
 STEM_LENGTHS = (4, 5, 6)
 # One task trains on about this much text.
 SHARD_BYTES = 8 << 20
+# The most that the base chances of all its sentences add to a text's hazard, -log P(clean).
+MAX_LEAK = 0.01
 
 _SENTENCE_ENDS = code_points(".!?\n…。！？")
 _SHARD_MODEL = "bias double, features array<bigint>, weights array<double>"
@@ -101,12 +103,11 @@ class Sentences:
         """The distinct features of each sentence, as sentence numbers and features."""
         return _distinct_uses(self._sentences, self._features)
 
-    def hazards(self, model: SentenceModel) -> np.ndarray:
-        """For each sentence, -log of the chance that its words do not offend."""
+    def log_odds(self, model: SentenceModel) -> np.ndarray:
+        """For each sentence, the log-odds that it offends."""
         weighty = model.table.take(self._features) > 0
         sentences, features = _distinct_uses(self._sentences[weighty], self._features[weighty])
-        evidence = np.bincount(sentences, model.table[features], len(self.owners))
-        return np.logaddexp(0, model.bias + evidence) - np.logaddexp(0, model.bias)
+        return model.bias + np.bincount(sentences, model.table[features], len(self.owners))
 
 
 def learn_toxicity(
@@ -136,22 +137,24 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
     These are all sentences with a probability of at least ``offending``, each with its ``score``
     and with ``start`` and ``end`` in characters, from its first word to its last.
 
-    A text that is null or has no word with a weight scores 0, however long it is. Every row is
-    scored on its own: repeated rows and null ids come back as they are, and no rows give none.
-    Nothing is shuffled.
+    A text that is null or has no word scores 0, and one whose words have no weight stays below
+    ``MAX_LEAK``, however long it is. Every row is scored on its own: repeated rows and null ids
+    come back as they are, and no rows give none. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(block: Block) -> Columns:
         sentences = Sentences(texts_in(block))
-        hazards = sentences.hazards(shared.value)
-        totals = np.bincount(sentences.owners, hazards, block.num_rows)
-        chances = 1 - np.exp(-hazards)
+        log_odds = sentences.log_odds(shared.value)
+        hazards = np.bincount(sentences.owners, np.logaddexp(0, log_odds), block.num_rows)
+        counts = np.bincount(sentences.owners, minlength=block.num_rows)
+        excess_leak = np.maximum(counts * np.logaddexp(0, shared.value.bias) - MAX_LEAK, 0)
+        chances = sigmoid(log_odds)
         blamed = [[] for _ in range(block.num_rows)]
         for at in np.flatnonzero(chances >= offending):
             found = sentences.starts[at], sentences.ends[at], chances[at]
             blamed[sentences.owners[at]].append(found)
-        return block["doc_id"], 1 - np.exp(-totals), blamed
+        return block["doc_id"], 1 - np.exp(excess_leak - hazards), blamed
 
     sentence = "struct<start: bigint, end: bigint, score: double>"
     schema = f"doc_id bigint, score double, sentences array<{sentence}>"

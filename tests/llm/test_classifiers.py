@@ -108,10 +108,11 @@ def test_no_number_of_harmless_sentences_makes_a_text_toxic(spark):
     _, features = toxicity.Sentences(INSULTS[:1]).uses()
     model = toxicity.SentenceModel(features, np.full(len(features), 3.0), bias=-10.0)
     book = "All is well. " * 200_000
-    docs = documents(spark, [book, f"{book}{INSULTS[0]}", INSULTS[0]])
-    harmless, buried, alone = rows(toxicity.score_toxicity(docs, model), "doc_id", "score")
-    assert harmless[1] == 0
-    assert buried[1] == alone[1] > 0.7
+    docs = documents(spark, ["All is well.", book, f"{book}{INSULTS[0]}", INSULTS[0]])
+    line, harmless, buried, alone = (row[1] for row in rows(toxicity.score_toxicity(docs, model)))
+    assert 0 < line < harmless < 0.01
+    assert buried == pytest.approx(1 - (1 - alone) * (1 - harmless), rel=1e-4)
+    assert alone > 0.7
 
 
 def test_an_insult_is_learned_although_a_commoner_one_always_stood_near_it(spark):
