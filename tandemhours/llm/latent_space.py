@@ -22,6 +22,7 @@ from tandemhours.llm.support.words import split_words
 FREQUENCY_BUCKETS = 1 << 18
 
 _ROWS_AT_ONCE = 256
+_TERMS_AT_ONCE = 768
 
 
 @dataclass(frozen=True)
@@ -33,17 +34,18 @@ class LatentSpace:
     """A row per column of A: the right singular vectors, each divided by its singular value."""
     singular_values: np.ndarray
 
-    def embed(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The vector of each short run ``words[start:end]``. Vectors of adjacent runs add up."""
-        columns, weights = _terms(words, self.idf, len(self.basis))
-        places = starts[:, None] + np.arange((ends - starts).max(initial=0))
-        weights = weights.take(places, mode="clip") * (places < ends[:, None])
-        columns = columns.take(places, mode="clip")
-        vectors = np.empty((len(starts), 1, self.basis.shape[1]), np.float32)
-        for first in range(0, len(starts), _ROWS_AT_ONCE):
-            some = slice(first, first + _ROWS_AT_ONCE)
+    def terms(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's column of A and its weight."""
+        return _terms(words, self.idf, len(self.basis))
+
+    def embed(self, columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The unit vector of each row of terms. A row without weight has the zero vector."""
+        vectors = np.empty((len(columns), 1, self.basis.shape[1]), np.float32)
+        step = max(_TERMS_AT_ONCE // columns.shape[1], 1)
+        for first in range(0, len(columns), step):
+            some = slice(first, first + step)
             np.matmul(weights[some, None, :], self.basis.take(columns[some], 0), vectors[some])
-        return vectors[:, 0]
+        return unit_rows(vectors[:, 0])
 
 
 def fit_latent_space(

@@ -1,6 +1,7 @@
 """The latent space against an exact SVD, and the search against planted and exhaustive results."""
 
 import re
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -27,6 +28,12 @@ def planted(spark):
     return items, docs, fit_latent_space(docs)
 
 
+def amid_one_word(writer: Writer, text: str, offset: int) -> str:
+    """The text inside junk that is made up for the test: one rare word, over and over."""
+    word = writer.random.choice(writer.vocabulary[1000:])
+    return " ".join([*[word] * (24 + offset), text, *[word] * 30])
+
+
 def test_the_common_subsequence_equals_that_of_the_full_table():
     random = Random(1)
     for _ in range(300):
@@ -84,6 +91,49 @@ def test_layout_answers_excerpts_and_odd_items(spark, planted, monkeypatch):
     assert found == [(0, 1, True), (1, 2, True), (3, None, False)]
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_cosine=2)], ids=["both", "runs"])
+def test_short_verbatim_items_are_found_at_every_offset_in_repeated_words(spark, planted, rules):
+    writer = Writer(4)
+    items = {size: " ".join(writer.words(size)) for size in range(8, 26)}
+    cases = list(product(items, range(12)))
+    texts = [amid_one_word(writer, items[size], offset) for size, offset in cases]
+    benchmark = frame(spark, list(items.items()), ITEMS)
+    leaks = find_leaks(documents(spark, texts), benchmark, rules, planted[2])
+    expected = [(n, size, 1.0) for n, (size, _) in enumerate(cases)]
+    assert rows(leaks, "doc_id", "item_id", "lcs_share") == expected
+
+
+def test_short_items_without_an_intact_run_are_found_in_repeated_words(spark, planted):
+    writer = Writer(5)
+    items = {size: writer.words(size) for size in range(9, 26)}
+    edited = {
+        size: " ".join("other" if n % 7 == 6 else word for n, word in enumerate(words))
+        for size, words in items.items()
+    }
+    cases = list(product(items, range(12)))
+    texts = [amid_one_word(writer, edited[size], offset) for size, offset in cases]
+    benchmark = frame(spark, [(size, " ".join(words)) for size, words in items.items()], ITEMS)
+    leaks = find_leaks(documents(spark, texts), benchmark, space=planted[2])
+    assert rows(leaks, "doc_id", "item_id") == [(n, size) for n, (size, _) in enumerate(cases)]
+
+
+def test_the_words_around_a_short_item_do_not_dilute_its_cosine(spark, planted):
+    writer = Writer(6)
+    words = writer.words(80)
+    benchmark = frame(spark, [(1, " ".join(words[24:32]))], ITEMS)
+    leaks = find_leaks(documents(spark, [" ".join(words)]), benchmark, space=planted[2])
+    assert rows(leaks, "item_id", "cosine") == [(1, 1.0)]
+
+
+def test_the_word_sieve_changes_no_result(spark, planted, monkeypatch):
+    items, docs, space = planted
+    benchmark = frame(spark, list(enumerate(items)), ITEMS)
+    proof = "doc_id", "item_id", "lcs_share", "answer_found"
+    sieved = rows(find_leaks(docs, benchmark, space=space), *proof)
+    monkeypatch.setattr(decontamination, "_SIEVE_ITEMS", 0)
+    assert rows(find_leaks(docs, benchmark, space=space), *proof) == sieved
+
+
 def test_the_query_flags_just_the_documents_that_contain_an_item(spark, medium_dir):
     def plain(text: str) -> str:
         return " ".join(["", *re.findall(r"\w+", text.lower()), ""])
