@@ -52,7 +52,7 @@ class LeakRules:
     min_share_with_answer: float = 0.5
     """The share that is enough if the answer is there too."""
     excerpt_words: int = 19
-    """So many words of one of an item's passages, in order, are a leak however long the item is."""
+    """So many words in order, within a passage's length anywhere in an item, are always a leak."""
     min_words: int = 8
     """Fewer common words prove nothing, so shorter items are never reported.
 
@@ -188,6 +188,11 @@ class Passages:
         weights = texts.weights.take(places, mode="clip") * counted
         return space.embed(texts.columns.take(places, mode="clip"), weights)
 
+    def words_around(self, passage: int, margin: int) -> list[int]:
+        """A passage's words, with up to ``margin`` more of its text on each side."""
+        start, end = self.starts[passage] - margin, self.ends[passage] + margin
+        return self.texts.words_of(self.owners[passage], start, end)
+
     def at(self, positions: np.ndarray) -> np.ndarray:
         """The last passage that holds each position."""
         return np.searchsorted(self.starts, positions, "right") - 1
@@ -324,13 +329,9 @@ class ItemGroup:
             return None
         share, answered = common / len(question), _contains(region, answer)
         if share < (rules.min_share_with_answer if answered else rules.min_share):
-            excerpt = items.texts.words_of(
-                item, items.starts[item_passage], items.ends[item_passage]
-            )
-            nearby = found.texts.words_of(
-                text, found.starts[passage] - rules.stride, found.ends[passage] + rules.stride
-            )
-            if common_subsequence(excerpt, nearby) < rules.excerpt_words:
+            excerpt = items.words_around(item_passage, rules.stride)
+            nearby = found.words_around(passage, rules.stride)
+            if not _shares_an_excerpt(excerpt, nearby, rules):
                 return None
         return Proof(share, answered, cosine)
 
@@ -350,6 +351,15 @@ def common_subsequence(left: Sequence, right: Sequence) -> int:
     return len(left) - row.bit_count()
 
 
+def _shares_an_excerpt(item: list[int], words: list[int], rules: LeakRules) -> bool:
+    """Whether some stretch of ``item``, a passage long, has enough of ``words`` in order."""
+    size = 2 * rules.stride
+    return common_subsequence(item, words) >= rules.excerpt_words and any(
+        common_subsequence(item[start : start + size], words) >= rules.excerpt_words
+        for start in range(max(len(item) - size, 0) + 1)
+    )
+
+
 def _contains(words: list[int], phrase: list[int]) -> bool:
     return any(
         word == phrase[0] and words[place : place + len(phrase)] == phrase

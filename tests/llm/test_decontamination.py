@@ -134,6 +134,21 @@ def test_the_word_sieve_changes_no_result(spark, planted, monkeypatch):
     assert rows(find_leaks(docs, benchmark, space=space), *proof) == sieved
 
 
+def test_an_excerpt_is_found_wherever_it_starts_but_scattered_words_are_not(spark, planted):
+    writer = Writer(7)
+    item = writer.words(59)
+    excerpts = [item[start : start + 19] for start in range(41)]
+    too_short = [item[start : start + 18] for start in range(42)]
+    scattered = [item[start : start + 10] + item[start + 20 : start + 30] for start in range(12)]
+    texts = [
+        amid_one_word(writer, " ".join(words), offset)
+        for words, offset in product(excerpts + too_short + scattered, range(12))
+    ]
+    benchmark = frame(spark, [(1, " ".join(item))], ITEMS)
+    leaks = find_leaks(documents(spark, texts), benchmark, space=planted[2])
+    assert rows(leaks, "doc_id") == [(n,) for n in range(12 * len(excerpts))]
+
+
 def test_the_query_flags_just_the_documents_that_contain_an_item(spark, medium_dir):
     def plain(text: str) -> str:
         return " ".join(["", *re.findall(r"\w+", text.lower()), ""])
