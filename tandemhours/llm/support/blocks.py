@@ -86,6 +86,19 @@ def blocks_of(batches: Iterable[Block]) -> Iterator[Block]:
     return (block for batch in batches for block in _cut(batch))
 
 
+def gather(blocks: Iterable[Block], size: int) -> Iterator[list[Block]]:
+    """Put consecutive blocks together until they hold about ``size`` bytes."""
+    group, held = [], 0
+    for block in blocks:
+        group.append(block)
+        held += block.nbytes
+        if held >= size:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 def texts_in(block: Block, column: str = "text") -> list[str]:
     """A block's texts, with null as the empty text."""
     return [text or "" for text in block[column].to_pylist()]
@@ -111,6 +124,8 @@ def _cut(batch: Block) -> Iterator[Block]:
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        elif pa.types.is_list(column.type):
+            sizes += 8 * column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     numbers = (np.cumsum(sizes) - sizes) // BLOCK_BYTES
     starts = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
     for start, end in pairwise([*starts, batch.num_rows]):
