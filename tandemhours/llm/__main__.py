@@ -14,11 +14,15 @@ QUERIES = {
     for query in (
         queries.archived_pages,
         queries.benchmark_leaks,
+        queries.byte_pair_round_trip,
+        queries.conversation_audits,
         queries.document_fingerprints,
+        queries.infilled_texts,
         queries.language_predictions,
         queries.near_duplicates,
         queries.piece_round_trip,
         queries.quality_scores,
+        queries.repaired_conversations,
         queries.repeated_passages,
         queries.token_counts,
         queries.toxicity_scores,

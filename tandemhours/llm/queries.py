@@ -6,9 +6,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tandemhours.llm.byte_pairs import decode_byte_pairs, encode_byte_pairs
 from tandemhours.llm.captures import assemble_captures, with_originals
+from tandemhours.llm.conversations import audit_repairs, repair_conversations
 from tandemhours.llm.decontamination import find_leaks, flag_contamination
 from tandemhours.llm.fingerprints import fingerprint_documents
+from tandemhours.llm.infilling import fill_in_the_middle, restored
 from tandemhours.llm.language import identify_languages, learn_profiles
 from tandemhours.llm.near_duplicates import near_duplicate_groups
 from tandemhours.llm.quality import learn_quality, score_quality
@@ -22,6 +25,7 @@ from tandemhours.workspace import output_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
@@ -117,6 +121,40 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     return score_quality(docs, model).select(*_verdict(held_out, threshold))
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level BPE ids, and digests of these and of their decoding."""
+    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
+    encoded = encode_byte_pairs(read_table(spark, data_dir, "documents"), ranks)
+    return decode_byte_pairs(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut to fill in its middle, and digests of the output and its reverse."""
+    return fill_in_the_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations without blank and repeated turns, and with their roles in order."""
+    return repair_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the edits that repair it."""
+    return audit_repairs(read_table(spark, data_dir, "conversations"))
+
+
 def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
