@@ -3,12 +3,15 @@
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from itertools import count
 
 from pyspark.sql import SparkSession
 
+# Storage with this capability shows nothing of a file until all of it is written.
+_WRITES_IN_ONE_STEP = "fs.capability.outputstream.abortable"
+
 
 class Folder:
     """A folder addressed as Spark addresses it: a local path, ``hdfs://``, ``s3a://`` and so on."""
@@ -37,6 +40,14 @@ class Folder:
         found = (status.getPath().toString() for status in storage.globStatus(path) or ())
         return sorted("/".join(entry.split("/")[-depth:]) for entry in found)
 
+    def entries(self, name: str = "") -> Iterator[tuple[str, int, bool]]:
+        """The name and size of each entry of a folder, and whether it is one, as they come."""
+        storage, path = self._locate(name)
+        listing = storage.listStatusIterator(path)
+        while listing.hasNext():
+            status = listing.next()
+            yield status.getPath().getName(), status.getLen(), status.isDirectory()
+
     def last_number(self, name_of: Callable[[int], str]) -> int:
         """The last of the files that are numbered from 1 without gaps, or 0 if there is none.
 
@@ -67,16 +78,17 @@ class Folder:
         storage, path = self._locate(name)
         if storage.exists(path):
             raise FileExistsError(self / name)
-        _, unfinished = self._locate(f".{uuid.uuid4().hex}.unfinished")
-        stream = storage.create(unfinished, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        unfinished = self._write_aside(storage, content)
         storage.mkdirs(path.getParent())
         if not storage.rename(unfinished, path):
             raise FileExistsError(self / name)
 
+    def _write_aside(self, storage, content: bytes):
+        _, unfinished = self._locate(f".{uuid.uuid4().hex}.unfinished")
+        with closing(storage.create(unfinished, False)) as stream:
+            stream.write(content)
+        return unfinished
+
     def _locate(self, name: str):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(self / name)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
@@ -102,6 +114,25 @@ class OutputFolder(Folder):
         yield draft
         storage.delete(path, True)
 
+    def put_text(self, name: str, text: str) -> None:
+        """Give a small file new content in one step, so that it is never missing or half done."""
+        storage, path = self._locate(name)
+        storage.mkdirs(path.getParent())
+        if storage.hasPathCapability(path, _WRITES_IN_ONE_STEP):
+            with closing(storage.create(path, True)) as stream:
+                stream.write(text.encode())
+        elif storage.getScheme() == "file":
+            # Without the file of checksums, which would have to be renamed in a second step.
+            disk = storage.getRawFileSystem()
+            if not disk.rename(self._write_aside(disk, text.encode()), path):
+                raise OSError(f"Could not replace {self / name}")
+        else:
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf())
+            context.rename(self._write_aside(storage, text.encode()), path, options)
+
     def replace(self, name: str, draft: str) -> None:
         """Let the entry ``draft`` take the place of the entry ``name``, which need not exist."""
         self.supersede(name)

@@ -28,10 +28,10 @@ def run_report(
     """
     with outputs.recorded_run("report", run_date) as run, scratch_scope():
         if start_date is None:
-            period = Period.month_to_date(run_date)
+            run.period = Period.month_to_date(run_date)
         else:
-            period = Period.through(as_date(start_date), run_date)
-        detail, meetings = take_pulls(tables, period, run_date, outputs.rules)
+            run.period = Period.through(as_date(start_date), run_date)
+        detail, meetings = take_pulls(tables, run.period, run_date, outputs.rules)
         _, summary = together(
             outputs.spark,
             lambda: save_pulls(detail, meetings, outputs, run),

@@ -1,5 +1,6 @@
 """The first stage: from billing entries to the saved hours detail and meeting hours."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,22 +33,23 @@ def take_pulls(tables: Tables, period: Period, run_date: date, rules: Rules) ->
     )
 
 
-def save_detail(detail: DataFrame, outputs: Outputs, run_date: date) -> int:
+def save_detail(detail: DataFrame, outputs: Outputs, run_date: date, period: Period) -> int:
     """Save a run day's detail as CSV. Returns its number of rows."""
-    return outputs.detail.write(detail, [run_date], order=DETAIL_ORDER)["rows"]
+    return outputs.detail.write(detail, [run_date], period, order=DETAIL_ORDER)["rows"]
 
 
-def save_meetings(meetings: DataFrame, outputs: Outputs, run_date: date) -> int:
+def save_meetings(meetings: DataFrame, outputs: Outputs, run_date: date, period: Period) -> int:
     """Save a run day's meeting hours as CSV. Returns their number of rows."""
-    return outputs.meetings.write(meetings, [run_date], order=["provider_contact_id"])["rows"]
+    saved = outputs.meetings.write(meetings, [run_date], period, order=["provider_contact_id"])
+    return saved["rows"]
 
 
 def save_pulls(detail: DataFrame, meetings: DataFrame, outputs: Outputs, run: RunRecord) -> None:
     """Save both pulls as part of ``run``."""
     run.row_counts["detail"], run.row_counts["meetings"] = together(
         outputs.spark,
-        lambda: save_detail(detail, outputs, run.run_date),
-        lambda: save_meetings(meetings, outputs, run.run_date),
+        lambda: save_detail(detail, outputs, run.run_date, run.period),
+        lambda: save_meetings(meetings, outputs, run.run_date, run.period),
     )
 
 
@@ -84,6 +86,7 @@ def run_extract(
         else:
             period = Period.through(as_date(start_date), run_date)
         if end_date is not None:
-            period = Period(period.start, as_date(end_date))
+            period = replace(period, end=as_date(end_date))
+        run.period = period
         save_pulls(*take_pulls(tables, period, run_date, outputs.rules), outputs, run)
     return period

@@ -16,7 +16,7 @@ from tandemhours.sources.csv_files import empty_as_null, read_csv
 
 def publish(report: DataFrame, outputs: Outputs, run: RunRecord) -> None:
     """Publish the report of ``run``, and copy the current report to the shared folder, if any."""
-    run.row_counts["report"] = outputs.reports.publish(report, run.run_date)
+    run.row_counts["report"] = outputs.reports.publish(report, run.run_date, run.period)
     if outputs.shared_reports and not outputs.reports.copy_current_to(outputs.shared_reports):
         run.warnings.append("The report could not be copied to the shared folder")
 
@@ -32,6 +32,7 @@ def run_merge(
     with outputs.recorded_run("merge", run_date) as run:
         if summary_path is None:
             summary = saved_summaries(outputs, [run_date])
+            run.period = outputs.summary.period(run_date)
         else:
             summary = dated(read_csv(spark, summary_path, schemas.SUMMARY, ["clinic"]), run_date)
         if meetings_path is None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tandemhours import schemas
 from tandemhours.files import Folder
+from tandemhours.periods import Period, period_fields
 from tandemhours.plans.runs import listed_runs
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sinks.csv_table import DatedCsv
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 
 _RUN_SCHEMA = (
     "job string, run_date date, started_at timestamp, finished_at timestamp, status string,"
-    " error string, row_counts map<string, bigint>, warnings array<string>"
+    " error string, row_counts map<string, bigint>, warnings array<string>,"
+    " period_kind string, window_start date, window_end date"
 )
 
 
@@ -39,6 +41,14 @@ class RunRecord:
     error: str | None = None
     row_counts: dict[str, int] = field(default_factory=dict)
     warnings: list[str] = field(default_factory=list)
+    period: Period | None = None
+    """What the run covers. A later stage takes it over from its saved input."""
+
+    def text(self) -> str:
+        """The record as one line of JSON."""
+        record = asdict(self) | period_fields(self.period)
+        del record["period"]
+        return json.dumps(record, default=lambda time: time.isoformat())
 
 
 class Outputs:
@@ -79,7 +89,7 @@ class Outputs:
             run.finished_at = datetime.now(UTC)
             log.info("%s for %s: %s, rows %s", job, run_date, run.status, run.row_counts)
             name = f"runs/{run.started_at:%Y%m%dT%H%M%S}-{job}-{uuid.uuid4().hex[:8]}.json"
-            self.folder.create_text(name, json.dumps(asdict(run), default=lambda t: t.isoformat()))
+            self.folder.create_text(name, run.text())
 
     def runs(self) -> DataFrame:
         """A row for each recorded run."""

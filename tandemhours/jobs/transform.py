@@ -29,14 +29,14 @@ def summarise(
 
     The detail is read once. The summary is returned from a table in the shared folder.
     """
-    spark, rules = outputs.spark, outputs.rules
+    spark, rules, period = outputs.spark, outputs.rules, run and run.period
     merged = merge_counting(detail)
     hours = materialize(roll_up(merged, rules))
     summary = as_summary(hours)
     metrics = transform_metrics(merged, hours, listed_runs(spark, run_dates))
     saved, exceptions, _ = together(
         spark,
-        lambda: outputs.summary.write(summary, run_dates, order=summary_order()),
+        lambda: outputs.summary.write(summary, run_dates, period, order=summary_order()),
         lambda: outputs.exceptions.write(high_hours(summary, rules).hint("rebalance"), run_dates),
         lambda: outputs.metrics.write(metrics, run_dates),
     )
@@ -72,6 +72,7 @@ def run_transform(outputs: Outputs, run_date: date, detail_path: str | None = No
     with outputs.recorded_run("transform", run_date) as run:
         if detail_path is None:
             detail = empty_as_null(outputs.detail.read([run_date]))
+            run.period = outputs.detail.period(run_date)
         else:
             pull = read_csv(outputs.spark, detail_path, schemas.DETAIL, optional=["row_type"])
             detail = dated(pull, run_date)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 
 FIRST_PULL_DAYS = 7
@@ -14,27 +15,30 @@ class Period:
 
     start: date
     end: date
+    kind: str = field(default="given", compare=False)
+    """How the bounds were chosen. It is recorded with a report, and no calculation uses it."""
 
     @classmethod
     def month_to_date(cls, run_date: date) -> Period:
         """The finished days of the run day's month; empty on the first."""
-        return cls(run_date.replace(day=1), run_date)
+        return cls(run_date.replace(day=1), run_date, "month_to_date")
 
     @classmethod
     def through(cls, start: date, run_date: date) -> Period:
         """From a chosen day through the run day itself."""
-        return cls(start, run_date + timedelta(days=1))
+        return cls(start, run_date + timedelta(days=1), "from_start_date")
 
     @classmethod
     def resumed(cls, last_pull: date | None, run_date: date) -> Period:
         """From the day of the last pull, or a week back if there is none, through the run day."""
-        return cls.through(last_pull or run_date - timedelta(days=FIRST_PULL_DAYS), run_date)
+        start = last_pull or run_date - timedelta(days=FIRST_PULL_DAYS)
+        return replace(cls.through(start, run_date), kind="resumed")
 
     @classmethod
     def whole_month(cls, day: date) -> Period:
         """The calendar month that holds ``day``."""
         start = day.replace(day=1)
-        return cls(start, (start + timedelta(days=31)).replace(day=1))
+        return cls(start, (start + timedelta(days=31)).replace(day=1), "whole_month")
 
     @classmethod
     def parse(cls, text: str) -> Period:
@@ -47,6 +51,23 @@ class Period:
         return [self.start + timedelta(days=n) for n in range((self.end - self.start).days)]
 
 
+def period_fields(period: Period | None) -> dict[str, str | None]:
+    """A period as it stands in saved records. One that is not known is all nulls."""
+    return {
+        "period_kind": period and period.kind,
+        "window_start": period and str(period.start),
+        "window_end": period and str(period.end),
+    }
+
+
+def recorded_period(record: Mapping) -> Period | None:
+    """The period in a record that has the ``period_fields``."""
+    if record["period_kind"] is None:
+        return None
+    start, end = as_date(record["window_start"]), as_date(record["window_end"])
+    return Period(start, end, record["period_kind"])
+
+
 def as_date(value: date | str) -> date:
     """Accept a date or its ISO text; anything else is an error that names the value."""
     try:

@@ -21,6 +21,8 @@ from tandemhours.plans.summary import provider_summary
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.tables import Tables
 
+TOTALLED_HOURS = ("direct_hours", "total_supervision_hours")
+
 # Least supervised first. The other columns only break ties.
 _SHEET_ORDER = (
     "total_supervision_percent",
@@ -114,3 +116,12 @@ def clinic_counts(report: DataFrame) -> DataFrame:
     """The ``row_count`` of each run and clinic that gets a sheet."""
     with_clinic = report.where("clinic IS NOT NULL")
     return with_clinic.groupBy("run_date", "clinic").agg(F.count("*").alias("row_count"))
+
+
+def clinic_totals(report: DataFrame) -> DataFrame:
+    """The ``row_count`` and summed hours of each run and clinic. Rows without one count as null."""
+    clinic = F.col("clinic") if "clinic" in report.columns else F.lit(None).cast("string")
+    return report.groupBy("run_date", clinic.alias("clinic")).agg(
+        F.count("*").alias("row_count"),
+        *(F.sum(name).cast(schemas.TOTAL_HOURS).alias(name) for name in TOTALLED_HOURS),
+    )

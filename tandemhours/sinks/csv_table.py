@@ -1,5 +1,6 @@
 """CSV files at fixed paths, for readers who know nothing of this library."""
 
+import json
 from collections.abc import Iterable
 from datetime import date
 
@@ -8,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from tandemhours.errors import MissingInputError
 from tandemhours.files import OutputFolder
+from tandemhours.periods import Period, period_fields, recorded_period
 from tandemhours.sinks.writing import no_rows, write_files, write_header
 from tandemhours.sources.csv_files import LOSSLESS_READ_OPTIONS
 
+_PERIOD = "_period.json"
+
 
 class DatedCsv:
     """The folders ``NAME/run_date=D`` below ``path``, each with only the newest rows of its day."""
@@ -29,6 +33,17 @@ class DatedCsv:
         """The folder of a day's files, which is known before it is written."""
         return self._root / self._day(run_date)
 
+    def files(self, run_date: date | str) -> list[str]:
+        """The names of a day's CSV files, in order."""
+        return [name.rpartition("/")[2] for name in self._root.glob(f"{self._day(run_date)}/*.csv")]
+
+    def period(self, run_date: date | str) -> Period | None:
+        """The period that a day's rows were saved with, if any."""
+        name = f"{self._day(run_date)}/{_PERIOD}"
+        if not self._root.exists(name):
+            return None
+        return recorded_period(json.loads(self._root.read_text(name)))
+
     def read(self, run_dates: Iterable[date | str] | None = None) -> DataFrame:
         """The rows of all days, or of the given ones. Asking for a day never saved fails."""
         saved = self.dates()
@@ -41,11 +56,17 @@ class DatedCsv:
         rows = reader.option("basePath", self._root / self._name).csv([*map(self.location, wanted)])
         return rows.select(*self._schema.names)
 
-    def write(self, rows: DataFrame, run_dates: Iterable[date | str], **options) -> dict[str, int]:
+    def write(
+        self,
+        rows: DataFrame,
+        run_dates: Iterable[date | str],
+        period: Period | None = None,
+        **options,
+    ) -> dict[str, int]:
         """Replace these days and any others that the rows have, and return what was measured.
 
         A listed day without rows gets a header-only file. No day changes until all files are
-        written. ``options`` are those of ``write_files``.
+        written, and a ``period`` moves in with them. ``options`` are those of ``write_files``.
         """
         rows = rows.select(*self._schema.names)
         with self._root.drafting() as draft:
@@ -55,8 +76,15 @@ class DatedCsv:
             for day in empty:
                 write_header(rows.drop("run_date").columns, self._root, f"{draft}/run_date={day}")
             for day in sorted(written | empty):
+                if period:
+                    about = json.dumps(period_fields(period))
+                    self._root.create_text(f"{draft}/run_date={day}/{_PERIOD}", about)
                 self._root.replace(self._day(day), f"{draft}/run_date={day}")
         return metrics
 
+    def withdraw(self, run_date: date | str) -> None:
+        """Take a day from its place. Like any replaced folder, it is kept in ``_superseded``."""
+        self._root.supersede(self._day(run_date))
+
     def _day(self, run_date: date | str) -> str:
         return f"{self._name}/run_date={run_date}"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tandemhours.errors import MissingInputError
 from tandemhours.files import OutputFolder
 from tandemhours.functions.hours import hours_or_zero
-from tandemhours.periods import as_date
+from tandemhours.periods import Period, as_date
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.schemas import TOTAL_HOURS
 from tandemhours.sinks.sheets import Sheets
@@ -25,8 +25,8 @@ class ReportStore:
     """Reports by run date, each as a Parquet table and as sheets.
 
     Both forms are written first, under one name, and a single commit of the table then decides for
-    both. After it the sheets are moved to their fixed places. If a job dies in that moment, the
-    next job on the store finishes the moves.
+    both. After it the manifests turn to the new sheets. If a job dies in that moment, readers of
+    the sheets still find the earlier report whole, and the next job on the store finishes.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
@@ -34,11 +34,11 @@ class ReportStore:
         self.table = StoredTable(spark, self._root / "report", "run_date")
         self.sheets = Sheets(spark, path, rules)
 
-    def publish(self, report: DataFrame, run_date: date) -> int:
+    def publish(self, report: DataFrame, run_date: date, period: Period | None = None) -> int:
         """Publish a run's report in place of any of the same day, and return its number of rows."""
         self.settle()
         draft = self.table.stage(report, [run_date])
-        self._commit(draft, [run_date])
+        self._commit(draft, [run_date], period)
         return draft.rows_written
 
     def store(self, reports: DataFrame, run_dates: Sequence[date | str]) -> None:
@@ -55,10 +55,12 @@ class ReportStore:
         """Bring the sheets in line with the last commit, unless they are."""
         self.sheets.show(self._root.draft(self.table.last_commit().version))
 
-    def _commit(self, draft: Draft, with_sheets: Iterable[date]) -> None:
+    def _commit(
+        self, draft: Draft, with_sheets: Iterable[date], period: Period | None = None
+    ) -> None:
         with self._root.drafting(draft.content.version) as staged:
             for day in with_sheets:
-                self.sheets.stage(draft.read([day]), day, staged)
+                self.sheets.stage(draft.read([day]), day, staged, period)
             draft.commit()
             self.sheets.show(staged)
 
@@ -69,7 +71,7 @@ class ReportStore:
         """
         run_date = self.current_date()
         try:
-            other.publish(self.read([run_date]), run_date)
+            other.publish(self.read([run_date]), run_date, self.sheets.period(run_date))
         except Exception as error:
             log.warning("The report of %s could not be copied: %s", run_date, error)
             return False

@@ -1,24 +1,26 @@
 """The report as people read it: CSV sheets with the least supervised providers first.
 
-The newest day's sheets are in ``current``, and each earlier day's in ``archive/DATE``.
+What is published is an edition that ``manifests`` name. For those who browse folders, the executors
+also write a copy, which then goes to ``current`` for the newest day and to ``archive/DATE`` for
+each earlier one. Only these copies are ever renamed, and no manifest depends on them.
 """
 
-import json
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tandemhours.errors import MissingInputError
 from tandemhours.files import OutputFolder
 from tandemhours.functions.text import sheet_folder
-from tandemhours.periods import as_date
-from tandemhours.plans.report import clinic_counts, clinic_sheets, flat_sheet
+from tandemhours.periods import Period, period_fields
+from tandemhours.plans.report import clinic_sheets, clinic_totals, flat_sheet
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import together
-from tandemhours.sinks.writing import write_files, write_header
+from tandemhours.sinks.manifests import Manifest, Manifests
+from tandemhours.sinks.writing import no_rows, write_files, write_header
 from tandemhours.sources.csv_files import LOSSLESS_READ_OPTIONS
 from tandemhours.workspace import scratch_scope
 
@@ -26,90 +28,129 @@ log = logging.getLogger(__name__)
 
 CURRENT, ARCHIVE = "current", "archive"
 
+# Set to false where renaming a folder means copying it, as on an object store.
+BROWSABLE_COPIES_SETTING = "spark.tandemhours.browsableSheets"
+
 # A clinic's sheet is one file up to this many rows, and may continue in further files after that.
 PAGE_ROWS = 100_000
 
-_ABOUT, _COUNTS = "_about.json", "_clinic_counts"
+_MANIFEST, _TOTALS = "_manifest.json", "clinic_totals"
+_TOTALS_SCHEMA = (
+    "run_date date, clinic string, row_count bigint, direct_hours decimal(18,2),"
+    " total_supervision_hours decimal(18,2), edition string"
+)
 
 
 class Sheets:
-    """The exports of each run date. A day's folder is always replaced or archived as a whole."""
+    """The exports of each run date. A day's sheets are always replaced or archived as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self._spark = spark
         self._root = OutputFolder(spark, path)
         self._rules = rules
+        self.manifests = Manifests(spark, path)
 
-    def write(self, report: DataFrame, run_date: date) -> DataFrame:
+    def write(self, report: DataFrame, run_date: date, period: Period | None = None) -> DataFrame:
         """Export one run's report in place of any earlier export, and return the written rows."""
         with self._root.drafting() as draft:
-            self.stage(report, run_date, draft)
+            self.stage(report, run_date, draft, period)
             self.show(draft)
         return self.read(run_date)
 
-    def stage(self, report: DataFrame, run_date: date, draft: str) -> None:
+    def stage(
+        self, report: DataFrame, run_date: date, draft: str, period: Period | None = None
+    ) -> None:
         """Add a day to a draft: a folder per clinic, or one table if the report has no clinics."""
-        path, order = self._root / f"{draft}/{run_date}", ["row_position"]
+        name = f"{run_date}-{draft.rpartition('/')[2]}"
+        edition, staged = f"editions/{name}", f"{draft}/{run_date}"
+        folders = [edition, staged] if self._wants_copies() else [edition]
+        totals = clinic_totals(report).withColumn("edition", F.lit(edition))
         with scratch_scope():
             if "clinic" in report.columns:
                 rows = clinic_sheets(report, self._rules)
-                filed = rows.withColumn("sheet", sheet_folder("clinic"))
                 page = F.expr(f"(row_position - 1) div {PAGE_ROWS}")
-                metrics, _ = together(
-                    self._spark,
-                    lambda: write_files(filed, path, "sheet", csv=True, order=order, page=page),
-                    lambda: clinic_counts(report).write.parquet(self._root / f"{draft}/{_COUNTS}"),
-                )
-                self._root.move(f"{draft}/{_COUNTS}", f"{draft}/{run_date}/{_COUNTS}")
+                filed = rows.withColumn("sheet", sheet_folder("clinic"))
+                write = partial(write_files, filed, folder_by="sheet", page=page)
             else:
                 log.warning("The report of %s has no clinic column; writing one sheet", run_date)
                 rows = flat_sheet(report, self._rules)
-                metrics = write_files(rows, path, csv=True, order=order)
+                write = partial(write_files, rows)
+            write = partial(write, csv=True, order=["row_position"])
+            metrics, *_ = together(
+                self._spark,
+                *(partial(write, self._root / folder) for folder in folders),
+                lambda: totals.write.parquet(self._root / f"{_TOTALS}/{name}"),
+            )
         if not metrics["rows"]:
-            write_header(rows.columns, self._root, f"{draft}/{run_date}")
-        about = {"run_date": str(run_date), "schema": rows.schema.jsonValue()}
-        self._root.create_text(f"{draft}/{run_date}/{_ABOUT}", json.dumps(about))
+            for folder in folders:
+                write_header(rows.columns, self._root, folder)
+        manifest = Manifest(
+            str(run_date),
+            **period_fields(period),
+            edition=edition,
+            files=self._csv_files(edition),
+            row_count=metrics["rows"],
+            schema=rows.schema.jsonValue(),
+        )
+        self._root.create_text(f"{staged}/{_MANIFEST}", manifest.text())
 
     def show(self, draft: str) -> None:
-        """Move a draft's days to their places. If this is cut short, calling it again finishes."""
+        """Publish a draft's days. If this is cut short, calling it again finishes."""
         for staged in self._root.glob(f"{draft}/*"):
-            run_date, current = as_date(staged.rpartition("/")[2]), self._current_date()
-            if run_date < max(self.dates(), default=run_date):
-                self._root.replace(f"{ARCHIVE}/{run_date}", staged)
-                continue
-            if current and current < run_date:
-                self._root.move(CURRENT, f"{ARCHIVE}/{current}")
-            self._root.supersede(f"{ARCHIVE}/{run_date}")
-            self._root.replace(CURRENT, staged)
+            manifest = self._manifest_in(staged)
+            self.manifests.publish(manifest)
+            self._shelve(staged, manifest.run_date)
 
     def dates(self) -> list[date]:
         """The days that have sheets, in order."""
-        archived = (as_date(name.partition("/")[2]) for name in self._root.glob(f"{ARCHIVE}/*-*-*"))
-        return [*archived, *filter(None, [self._current_date()])]
+        return self.manifests.dates()
+
+    def period(self, run_date: date) -> Period | None:
+        """The period of a day's sheets, or None if it has none or they do not say."""
+        return self.manifests.of(run_date).period if run_date in self.dates() else None
 
     def location(self, run_date: date) -> str | None:
-        """The folder that holds a day's sheets, or None if it has none."""
-        return self._root / self._place(run_date) if run_date in self.dates() else None
+        """The folder in which to browse a day's sheets, or None if it has none."""
+        dates = self.dates()
+        if run_date not in dates:
+            return None
+        copy = CURRENT if run_date == dates[-1] else f"{ARCHIVE}/{run_date}"
+        return self._root / (copy if self._csv_files(copy) else self.manifests.of(run_date).edition)
 
     def read(self, run_date: date) -> DataFrame:
         """The rows of a day's sheets."""
-        place = self._place(run_date)
-        reader = self._spark.read.schema(StructType.fromJson(self._about(place)["schema"]))
+        manifest = self.manifests.of(run_date)
+        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.options(recursiveFileLookup=True, **LOSSLESS_READ_OPTIONS).csv(
-            self._root / place
+            self._root / manifest.edition
         )
 
+    def totals(self) -> DataFrame:
+        """The rows and hours of each clinic in each ``edition``, also in those replaced since."""
+        if not self._root.exists(_TOTALS):
+            return no_rows(self._spark, StructType.fromDDL(_TOTALS_SCHEMA))
+        reader = self._spark.read.schema(_TOTALS_SCHEMA)
+        return reader.parquet(self._root / _TOTALS, recursiveFileLookup=True)
+
     def counts(self, run_date: date) -> DataFrame:
         """The recorded number of rows of each clinic."""
-        return self._spark.read.parquet(self._root / f"{self._place(run_date)}/{_COUNTS}/part-*")
-
-    def _place(self, run_date: date) -> str:
-        return CURRENT if run_date == self._current_date() else f"{ARCHIVE}/{run_date}"
-
-    def _current_date(self) -> date | None:
-        return as_date(self._about(CURRENT)["run_date"]) if self._root.exists(CURRENT) else None
-
-    def _about(self, place: str) -> dict:
-        if not self._root.exists(f"{place}/{_ABOUT}"):
-            raise MissingInputError(f"{self._root / place} holds no sheets")
-        return json.loads(self._root.read_text(f"{place}/{_ABOUT}"))
+        own = self.totals().where(F.col("edition") == self.manifests.of(run_date).edition)
+        return own.where("clinic IS NOT NULL").select("run_date", "clinic", "row_count")
+
+    def _shelve(self, staged: str, day: str) -> None:
+        """Move a day's copy to its place. Without copies, the folder holds just the manifest."""
+        if day < str(self.dates()[-1]):
+            self._root.replace(f"{ARCHIVE}/{day}", staged)
+            return
+        if self._root.exists(CURRENT) and (shown := self._manifest_in(CURRENT).run_date) < day:
+            self._root.replace(f"{ARCHIVE}/{shown}", CURRENT)
+        self._root.replace(CURRENT, staged)
+
+    def _wants_copies(self) -> bool:
+        return self._spark.conf.get(BROWSABLE_COPIES_SETTING, "true").lower() != "false"
+
+    def _csv_files(self, folder: str) -> list[str]:
+        return self._root.glob(f"{folder}/sheet=*/*.csv") or self._root.glob(f"{folder}/*.csv")
+
+    def _manifest_in(self, folder: str) -> Manifest:
+        return Manifest.parse(self._root.read_text(f"{folder}/{_MANIFEST}"))

@@ -1,6 +1,6 @@
 """Short ways to write down test rows. All people and places are made up."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 from decimal import Decimal
 
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tandemhours import schemas
+from tandemhours.plans.report import compliance_report
 
 CODES = [(1, "97153"), (2, "97155"), (3, "BACB Supervision Meeting without client")]
 
@@ -88,3 +89,12 @@ def clinic_tables(spark: SparkSession, entries: list[tuple]) -> dict[str, DataFr
         name: frame(spark, table, schemas.TABLES[name])
         for name, table in zip(schemas.REPORT_SOURCES, rows, strict=True)
     }
+
+
+def report_of(spark: SparkSession, run_date: date, clinics: list[str | None]) -> DataFrame:
+    """A report with a row per clinic name, each supervised less than the one before."""
+    summary = [(run_date, clinic, n, "A B", 100, 99 - n) for n, clinic in enumerate(clinics)]
+    return compliance_report(
+        frame(spark, summary, schemas.dated(schemas.SUMMARY)),
+        frame(spark, [], schemas.dated(schemas.MEETINGS)),
+    )

@@ -74,3 +74,9 @@ def csv_values(folder: str | Path, column: str) -> list[str]:
 def stored_rows(folder: Path) -> int:
     """The number of rows in all Parquet files that were ever written below a folder."""
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """All files below a folder, by their way from it."""
+    files = (file for file in folder.rglob("*") if file.is_file())
+    return {file.relative_to(folder): file.read_bytes() for file in files}

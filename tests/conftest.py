@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
@@ -57,3 +58,12 @@ def odd_dir(tmp_path_factory) -> str:
 def hot_keys(spark) -> Iterator[None]:
     with settings(spark, LOW_LIMITS):
         yield
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under an address that only Hadoop's file systems can open."""
+    table = uuid.uuid4().hex
+    link = f"fs.viewfs.mounttable.{table}.link./folder"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{table}/folder"

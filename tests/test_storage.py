@@ -1,17 +1,14 @@
 """Stored tables, sheets, the report store and scratch space."""
 
 from datetime import date
-from pathlib import Path
 from random import Random
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tandemhours import schemas
 from tandemhours.errors import ConcurrentWriteError, MissingInputError
 from tandemhours.files import OutputFolder
-from tandemhours.plans.report import compliance_report
 from tandemhours.session import together
 from tandemhours.sinks import change_log, sheets
 from tandemhours.sinks.csv_table import DatedCsv
@@ -19,27 +16,13 @@ from tandemhours.sinks.reports import ReportStore
 from tandemhours.sinks.table import StoredTable
 from tandemhours.sinks.upsert import stage_upsert
 from tandemhours.workspace import materialize, scratch_scope, shared_folder
-from tests.builders import frame
-from tests.compare import csv_lines, csv_values, rows
+from tests.builders import frame, report_of
+from tests.compare import csv_lines, csv_values, file_contents, rows
 
 ITEMS = "id bigint, part bigint, note string"
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
 
-def file_contents(folder: Path) -> dict[Path, bytes]:
-    files = (file for file in folder.rglob("*") if file.is_file())
-    return {file.relative_to(folder): file.read_bytes() for file in files}
-
-
-def report_of(spark, run_date: date, clinics: list[str | None]):
-    """A report with a row per clinic name, each supervised less than the one before."""
-    summary = [(run_date, clinic, n, "A B", 100, 99 - n) for n, clinic in enumerate(clinics)]
-    return compliance_report(
-        frame(spark, summary, schemas.dated(schemas.SUMMARY)),
-        frame(spark, [], schemas.dated(schemas.MEETINGS)),
-    )
-
-
 def test_a_write_replaces_only_its_partitions(spark, tmp_path):
     table = StoredTable(spark, tmp_path, "part")
     table.write(frame(spark, [(1, 1, "a"), (2, 2, "b"), (3, None, "c")], ITEMS))
