@@ -27,6 +27,8 @@ from tandemhours.plans.report import with_bands
 from tandemhours.plans.runs import dated
 from tandemhours.rules import DEFAULT_RULES, MEETING
 from tandemhours.sinks.sheets import Sheets
+from tandemhours.sources.listing import list_files
+from tandemhours.sources.pull_files import pull_calendar
 from tandemhours.sources.tables import Database, folder_tables
 from tandemhours.workspace import output_folder, scratch_scope
 
@@ -91,7 +93,8 @@ def extract_hours_detail(
     outputs = Outputs(spark, output_folder(spark, output_dir))
     entries = select_entries(tables, CLIENT_ROLES, period)
     with scratch_scope():
-        save_detail(take_detail(entries, tables, run_date, outputs.rules), outputs, run_date)
+        detail = take_detail(entries, tables, run_date, outputs.rules)
+        save_detail(detail, outputs, run_date, period)
     return outputs.detail.read([run_date]).drop("run_date")
 
 
@@ -105,7 +108,7 @@ def extract_meeting_hours(
     """The saved hours of each provider's supervision meetings without the client."""
     entries = select_entries(folder_tables(spark, data_dir), [MEETING], period)
     outputs = Outputs(spark, output_folder(spark, output_dir))
-    save_meetings(dated(meeting_hours(entries), run_date), outputs, run_date)
+    save_meetings(dated(meeting_hours(entries), run_date), outputs, run_date, period)
     return outputs.meetings.read([run_date]).drop("run_date")
 
 
@@ -126,6 +129,18 @@ def resume_extract(
     )
 
 
+def raw_pull_calendar(
+    spark: SparkSession, data_dir: str, raw_folder: str | None = None
+) -> DataFrame:
+    """The days that have raw pulls, the gaps between them, and where an extract would resume.
+
+    The files are those named in ``pull_lines``, or those in and below ``raw_folder``.
+    """
+    if raw_folder is None:
+        return pull_calendar(folder_tables(spark, data_dir)["pull_lines"])
+    return pull_calendar(list_files(spark, raw_folder, recursive=True))
+
+
 def transform_saved_pulls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,18 @@ SELECT {_RESUME_DATE} AS window_start, DATE '2024-04-01' AS window_end, * EXCLUD
 FROM ({steps.detail(steps.ending(_RESUME_DATE, "'2024-04-01'"))})
 """
 
+PULL_CALENDAR_SQL = r"""
+SELECT pull_date, count(*) AS file_count,
+    pull_date - lag(pull_date) OVER (ORDER BY pull_date) AS days_since_previous,
+    ifnull(pull_date = max(pull_date) OVER (), false) AS is_newest
+FROM (
+    SELECT DISTINCT file_name,
+        try_cast(regexp_extract(file_name, '\d{4}-\d\d-\d\d') AS DATE) AS pull_date
+    FROM pull_lines WHERE file_name LIKE '%.csv'
+)
+GROUP BY pull_date
+"""
+
 SAVED_PULL_SUMMARIES_SQL = steps.summary("FROM detail_pulls")
 
 _ENTRIES_BY_MONTH = f"""

@@ -15,6 +15,7 @@ from tandemhours.errors import MissingInputError
 from tandemhours.files import Folder
 from tandemhours.operators.ordered import position, scan_groups
 from tandemhours.periods import as_date
+from tandemhours.plans.runs import run_calendar
 from tandemhours.workspace import materialize
 
 _ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -46,20 +47,6 @@ class ParsedPulls:
     """All files: ``file_name``, ``run_date``, ``is_accepted`` and ``has_row_type``."""
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file in a folder, without reading any. The folder may be absent.
-
-    The names come from Spark's own file index, which unlike a scan has the empty files too. They
-    never pass through Python.
-    """
-    if not Folder(spark, path).exists():
-        return spark.range(0).selectExpr("string(NULL) AS file_name")
-    index = spark.read.format("binaryFile").load(path)._jdf.inputFiles()
-    uris = F.explode(Column(spark._jvm.org.apache.spark.sql.functions.lit(index)))
-    listed = spark.range(1, numPartitions=1).select(uris.alias("uri"))
-    return listed.select(_file_name(F.substring_index("uri", "/", -1)))
-
-
 def _file_name(as_in_uri: Column) -> Column:
     """A file's real name. In a URI, a plus sign is not a space."""
     return F.url_decode(F.replace(as_in_uri, F.lit("+"), F.lit("%2B"))).alias("file_name")
@@ -94,6 +81,24 @@ def latest_pull_date(files: DataFrame) -> date | None:
     return None if latest is None else as_date(latest)
 
 
+def pull_calendar(files: DataFrame) -> DataFrame:
+    """The CSV files per date in their names, the days since the pull before, and the newest.
+
+    Files without a calendar date share a row whose ``pull_date`` is null.
+    """
+    per_day = (
+        files.where(F.col("file_name").endswith(".csv"))
+        .groupBy(date_in_name().try_cast("date").alias("run_date"))
+        .agg(F.count_distinct("file_name").alias("file_count"))
+    )
+    return per_day.join(F.broadcast(run_calendar(per_day)), "run_date", "left").selectExpr(
+        "run_date AS pull_date",
+        "file_count",
+        "bigint(datediff(run_date, previous_run_date)) AS days_since_previous",
+        "run_date IS NOT NULL AND next_run_date IS NULL AS is_newest",
+    )
+
+
 def parse_pulls(lines: DataFrame) -> ParsedPulls:
     """Check each file's name and header, then parse and check each of its lines."""
     files = _check_files(lines)

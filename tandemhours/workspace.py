@@ -40,6 +40,14 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or shared_folder(spark) / f"tandemhours-output-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder inside the shared one, which goes when the enclosing ``scratch_scope`` ends."""
+    folder = ScratchFolder(shared_folder(spark))
+    if (made := _scratch_tables.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table in the shared folder.
 
@@ -47,9 +55,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     need, and Spark learns the true size of the rows when it chooses a join.
     """
     spark = rows.sparkSession
-    folder = ScratchFolder(shared_folder(spark))
-    if (made := _scratch_tables.get()) is not None:
-        made.append(folder)
+    folder = scratch_folder(spark)
     rows.write.parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -13,7 +13,8 @@ from tandemhours.periods import Period
 from tandemhours.plans.entries import in_period
 from tandemhours.session import settings
 from tandemhours.sources.csv_files import read_csv
-from tandemhours.sources.pull_files import latest_pull_date, list_files, parse_pulls, read_lines
+from tandemhours.sources.listing import list_files
+from tandemhours.sources.pull_files import latest_pull_date, parse_pulls, read_lines
 from tandemhours.sources.tables import Database, folder_tables
 from tests.builders import direct, frame, numbered
 from tests.compare import rows
