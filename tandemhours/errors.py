@@ -11,3 +11,7 @@ class SchemaError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table between this job's read and its commit."""
+
+
+class IncompleteCopyError(RuntimeError):
+    """What was read back from a copy is not what its original holds."""

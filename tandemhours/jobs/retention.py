@@ -1,17 +1,61 @@
-"""Keeping raw pulls at hand for a fixed time, and packing older ones into an archive."""
+"""Keeping raw pulls at hand for a fixed time, and packing older ones into an archive.
 
+``PullShelves`` does so for a folder of dated files from elsewhere, and ``PullArchive`` for the
+daily job's own output folder. Both commit to the archive before anything leaves its place, so a
+pass that stops can be repeated, and a pass with nothing to do writes nothing.
+"""
+
+import json
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhours.files import Folder
-from tandemhours.sinks.table import StoredTable, partition_text
+from tandemhours.errors import IncompleteCopyError
+from tandemhours.files import Folder, OutputFolder
+from tandemhours.functions.columns import or_zero
+from tandemhours.jobs.outputs import Outputs
+from tandemhours.periods import period_fields
+from tandemhours.plans.runs import listed_runs
+from tandemhours.schemas import TOTAL_HOURS
+from tandemhours.session import together
+from tandemhours.sinks.csv_table import DatedCsv
+from tandemhours.sinks.table import StoredTable, partition_text, partition_values
 from tandemhours.sinks.upsert import stage_upsert
 from tandemhours.sources.pull_files import date_in_name
+from tandemhours.workspace import materialize, materialize_counted, scratch_scope
 
 RETENTION_DAYS = 90
 
+# What stands for the provider, the direct hours and the supervision hours in each dataset.
+_FIGURES = {
+    "detail": ("direct_provider_id", "direct_hours", "supervision_hours"),
+    "meetings": ("provider_contact_id", "NULL", "bacb_supervision_hours"),
+    "summary": ("direct_provider_id", "direct_hours", "supervision_hours"),
+    "report": ("direct_provider_id", "direct_hours", "supervision_hours"),
+}
+
+
+def overdue(dates: Sequence[str], day: date, retention_days: int) -> list[str]:
+    """The dates more than ``retention_days`` before ``day``, but for the newest of all.
+
+    That one stays however old it is, because an extract resumes from it.
+    """
+    if retention_days < 0:
+        raise ValueError("The days to keep must not be negative")
+    oldest_kept = str(day - timedelta(days=retention_days))
+    return [saved for saved in sorted(dates)[:-1] if saved < oldest_kept]
+
+
+def checksums(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each key a ``checksum`` that depends on all its rows, but not on their order."""
+    # A hash passes over nulls, so it is also told where they are.
+    content = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), name)))
+    checksum = F.struct(F.count("*"), F.sum(content.cast("decimal(38,0)")))
+    return rows.groupBy(*keys).agg(checksum.alias("checksum"))
+
 
 class PullShelves:
     """A working copy of the raw folder and its archive, both as numbered lines by file date.
@@ -25,30 +69,136 @@ class PullShelves:
         self.archive = StoredTable(spark, folder / "archived_pulls", "file_date")
 
     def check_in(self, lines: DataFrame) -> None:
-        """Put files into the working copy, in place of any of the same name."""
+        """Put new and changed files into the working copy, in place of any of the same name."""
         dated = lines.withColumn("file_date", date_in_name().try_cast("date"))
-        files = dated.select("file_name", "file_date").distinct()
-        stage_upsert(self.raw, dated, ["file_name"], files).commit()
+        _shelve(dated, self.raw, also_held_in=[self.archive])
 
     def expire(self, run_date: date, retention_days: int = RETENTION_DAYS) -> None:
-        """Archive the files that date from more than ``retention_days`` before the run day.
-
-        Files without a date stay, and so do the newest, from which an extract resumes. The archive
-        is committed first and takes each name once, so a pass that was cut short can be repeated.
-        """
+        """Archive the files that are ``overdue`` on the run day. Files without a date stay."""
         dates = [day for day in self.raw.partitions() if day != partition_text(None)]
-        oldest_kept = str(run_date - timedelta(days=retention_days))
-        expired = [day for day in dates[:-1] if day < oldest_kept]
-        lines = self.raw.read(expired)
-        files = lines.select("file_name", "file_date").distinct()
-        stage_upsert(self.archive, lines, ["file_name"], files).commit()
-        self.raw.write(lines.limit(0), replace=[], drop=expired)
+        if expired := overdue(dates, run_date, retention_days):
+            lines = self.raw.read(expired)
+            _shelve(lines, self.archive)
+            self.raw.write(lines.limit(0), replace=[], drop=expired)
 
     def inventory(self) -> DataFrame:
         """Each stored file's date, ``shelf``, and number of lines and characters."""
-        raw = self.raw.read().withColumn("shelf", F.lit("raw"))
+        lines = self.raw.read().withColumn("shelf", F.lit("raw"))
+        if self.archive.exists():
+            lines = lines.unionByName(self.archive.read().withColumn("shelf", F.lit("archived")))
+        return lines.groupBy("file_name", "file_date", "shelf").agg(
+            F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count")
+        )
+
+
+def _shelve(lines: DataFrame, shelf: StoredTable, also_held_in: Sequence[StoredTable] = ()) -> None:
+    """Write the files that differ from their copy on the shelf, or else from that elsewhere."""
+    if not shelf.exists():
+        stage_upsert(shelf, lines, ["file_name"]).commit()
+        return
+    with scratch_scope():
+        files = materialize(checksums(lines, "file_name", "file_date"))
+        dates, stored = set(partition_values(files, "file_date")), []
+        for table in filter(StoredTable.exists, [shelf, *also_held_in]):
+            copies = table.read(dates.intersection(table.partitions())).select(*lines.columns)
+            stored.append(f"stored_{len(stored)}")
+            held = checksums(copies, "file_name").toDF("file_name", stored[-1])
+            files = files.join(held, "file_name", "left")
+        differs = ~F.col("checksum").eqNullSafe(F.coalesce(*stored))
+        changed, count = materialize_counted(files.where(differs).select("file_name", "file_date"))
+        if count:
+            fresh = lines.join(changed, "file_name", "left_semi")
+            stage_upsert(shelf, fresh, ["file_name"], changed).commit()
+
+
+class ArchivedPulls:
+    """One dataset's pulls: CSV folders while they are young, and then a Parquet table by run date.
+
+    A receipt names the CSV files that each archived pull was made from. It tells a pull that has
+    yet to leave its place, or has left only in part, from a later rerun of the same day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pulls: DatedCsv):
+        self.pulls = pulls
+        self.table = StoredTable(spark, path, "run_date")
+        self._receipts = OutputFolder(spark, self.table.folder / "_receipts")
+
+    def expire(self, day: date, retention_days: int) -> list[str]:
+        """Archive the pulls that are ``overdue``, take them from their place, and name them."""
+        expired = overdue(self.pulls.dates(), day, retention_days)
+        if unpacked := [run for run in expired if not self._is_packed(run)]:
+            self._pack(unpacked)
+        for run in expired:
+            self.pulls.withdraw(run)
+        return expired
+
+    def expired_dates(self) -> list[str]:
+        """The runs whose pull is to be read from the archive."""
+        archived, in_place = self.table.partitions(), set(self.pulls.dates())
+        return [run for run in archived if run not in in_place or self._is_packed(run)]
+
+    def _pack(self, run_dates: list[str]) -> None:
+        records = self.pulls.read(run_dates)
+        draft = self.table.stage(records, run_dates)
+        both = checksums(records, "run_date").union(checksums(draft.read(run_dates), "run_date"))
+        if not both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+            raise IncompleteCopyError(f"The copy in {self.table.folder.path} is not complete")
+        draft.commit()
+        for run in run_dates:
+            receipt = {"files": self.pulls.files(run), **period_fields(self.pulls.period(run))}
+            self._receipts.put_text(f"{run}.json", json.dumps(receipt))
+
+    def _is_packed(self, run: str) -> bool:
+        if not self._receipts.exists(f"{run}.json"):
+            return False
+        receipt = json.loads(self._receipts.read_text(f"{run}.json"))
+        return set(self.pulls.files(run)) <= set(receipt["files"])
+
+
+class PullArchive:
+    """Retention for an output folder of the daily job. Only detail and meeting hours expire."""
+
+    def __init__(self, outputs: Outputs):
+        self._outputs = outputs
+        self.datasets = {
+            name: ArchivedPulls(outputs.spark, outputs.folder / f"pull_archive/{name}", pulls)
+            for name, pulls in (("detail", outputs.detail), ("meetings", outputs.meetings))
+        }
+
+    def expire(self, day: date, retention_days: int = RETENTION_DAYS) -> dict[str, list[str]]:
+        """Archive the pulls that are ``overdue``, and return their run dates for each dataset."""
+        passes = (partial(own.expire, day, retention_days) for own in self.datasets.values())
+        return dict(zip(self.datasets, together(self._outputs.spark, *passes)))
+
+    def inventory(self) -> DataFrame:
+        """The rows, providers and hours of each run and dataset, from wherever it is now stored."""
+        summary, reports = self._outputs.summary, self._outputs.reports.table
+        places = [("summary", False, summary, summary.dates())]
+        if reports.exists():
+            places.append(("report", False, reports, reports.partitions()))
+        for name, own in self.datasets.items():
+            expired = own.expired_dates()
+            places.append((name, False, own.pulls, sorted({*own.pulls.dates()} - {*expired})))
+            if expired:
+                places.append((name, True, own.table, expired))
+        return (
+            reduce(DataFrame.union, (self._figures(*place) for place in places))
+            .groupBy("run_date", "dataset", "is_expired")
+            .agg(
+                F.count("is_record").alias("row_count"),
+                F.count_distinct("provider").alias("provider_count"),
+                or_zero(F.sum("direct")).cast(TOTAL_HOURS).alias("direct_hours"),
+                or_zero(F.sum("supervision")).cast(TOTAL_HOURS).alias("supervision_hours"),
+            )
+        )
+
+    def _figures(
+        self, dataset: str, is_expired: bool, store: DatedCsv | StoredTable, run_dates: list[str]
+    ) -> DataFrame:
+        """A row per record, and one more per run so that an empty run is listed too."""
+        records = store.read(run_dates).selectExpr("run_date", "true", *_FIGURES[dataset])
         return (
-            raw.unionByName(self.archive.read().withColumn("shelf", F.lit("archived")))
-            .groupBy("file_name", "file_date", "shelf")
-            .agg(F.count("*").alias("line_count"), F.sum(F.length("line_text")).alias("char_count"))
+            records.toDF("run_date", "is_record", "provider", "direct", "supervision")
+            .unionByName(listed_runs(self._outputs.spark, run_dates), allowMissingColumns=True)
+            .withColumns({"dataset": F.lit(dataset), "is_expired": F.lit(is_expired)})
         )
