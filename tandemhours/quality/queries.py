@@ -18,11 +18,12 @@ from tandemhours.plans.staff import staff_records
 from tandemhours.plans.summary import high_hours, roll_up
 from tandemhours.quality import billing, names, runs
 from tandemhours.quality.lineage import trace_entries
+from tandemhours.quality.pulls import PullCheck
 from tandemhours.quality.reconciliation import reconcile
 from tandemhours.quality.report_gap import explain_gap
 from tandemhours.quality.validation import EntryScreen
 from tandemhours.rules import DEFAULT_RULES
-from tandemhours.sinks.table import StoredTable
+from tandemhours.sinks.table import StoredTable, partition_values
 from tandemhours.sources.tables import folder_tables
 from tandemhours.workspace import output_folder, scratch_scope
 
@@ -62,6 +63,15 @@ def validate_billing_entries(
     return EntryScreen(spark, output_folder(spark, output_dir)).run(folder_tables(spark, data_dir))
 
 
+def validate_saved_pulls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of saved detail whose hours the transform would lose or miscount, and why."""
+    detail, run_dates = saved_runs(spark, data_dir, "detail_pulls")
+    check = PullCheck(spark, output_folder(spark, output_dir))
+    return check.run(detail, partition_values(run_dates, "run_date"))
+
+
 def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that bill a session again, which inflates overlap and meeting hours."""
     tables = folder_tables(spark, data_dir)

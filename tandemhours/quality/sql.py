@@ -274,3 +274,33 @@ SELECT billing_entry_id, entry_role, CASE
 END AS fate, direct_provider_id, client_office_location_name, clinic
 FROM everything LEFT JOIN links USING (billing_entry_id)
 """
+
+_PULL_RULES = {
+    "unknown_type": f"ifnull(row_type, '') NOT IN {_ROW_TYPES}",
+    "missing_client": "client_contact_id IS NULL",
+    "missing_office": "client_office_location_name IS NULL",
+    "missing_hours": "direct_hours + supervision_hours IS NULL",
+    "several_names": """EXISTS (
+        FROM detail_pulls o
+        WHERE o.run_date = d.run_date AND o.direct_provider_id = d.direct_provider_id
+            AND (o.direct_first_name <> d.direct_first_name)::INT
+                + (o.direct_last_name <> d.direct_last_name)::INT > 0
+    )""",
+    "missing_provider": f"""
+        row_type IN ({steps.DIRECT_ONLY}, {steps.OVERLAPPED}) AND direct_provider_id IS NULL
+    """,
+    "missing_location": f"""
+        row_type IN ({steps.DIRECT_ONLY}, {steps.OVERLAPPED})
+        AND direct_service_location_name IS NULL
+    """,
+    "wrong_hours": f"""direct_hours + supervision_hours IS NOT NULL AND CASE row_type
+        WHEN {steps.DIRECT_ONLY} THEN direct_hours <= 0 OR supervision_hours <> 0
+        WHEN {steps.OVERLAPPED} THEN direct_hours <= 0 OR supervision_hours <> direct_hours
+        WHEN {steps.SUPERVISION_ONLY} THEN direct_hours <> 0 OR supervision_hours <= 0
+    END""",
+}
+
+BROKEN_PULL_RULES_SQL = " UNION ALL ".join(
+    f"SELECT *, '{rule}' AS broken_rule FROM detail_pulls d WHERE {condition}"
+    for rule, condition in _PULL_RULES.items()
+)

@@ -31,6 +31,7 @@ STATEMENTS = {
     jobs.extract_hours_detail: job_sql.HOURS_DETAIL_SQL,
     jobs.extract_meeting_hours: job_sql.MEETING_HOURS_SQL,
     jobs.resume_extract: job_sql.RESUMED_DETAIL_SQL,
+    jobs.raw_pull_calendar: job_sql.PULL_CALENDAR_SQL,
     jobs.transform_saved_pulls: job_sql.SAVED_PULL_SUMMARIES_SQL,
     jobs.merge_saved_stages: step_sql.SAVED_REPORTS_SQL,
     jobs.monthly_report_backfill: job_sql.MONTHLY_REPORTS_SQL,
@@ -64,6 +65,7 @@ STATEMENTS = {
     quality.stage_audit: quality_sql.TRANSFORM_METRICS_SQL,
     quality.high_hours_exceptions: quality_sql.HIGH_HOURS_SQL,
     quality.validate_billing_entries: quality_sql.BROKEN_RULES_SQL,
+    quality.validate_saved_pulls: quality_sql.BROKEN_PULL_RULES_SQL,
     quality.duplicate_billing: quality_sql.DUPLICATE_BILLING_SQL,
     quality.reconcile_report_to_source: quality_sql.RECONCILIATION_SQL,
     quality.trace_entries_to_report: quality_sql.ENTRY_FATES_SQL,
