@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tandemhours.insights import queries as insight_queries
 from tandemhours.jobs import queries as job_queries
 from tandemhours.jobs.backfill import backfill_months
+from tandemhours.jobs.catalog import list_reports
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract
 from tandemhours.jobs.landing import Landing, open_source
@@ -21,18 +22,20 @@ from tandemhours.jobs.merge import run_merge
 from tandemhours.jobs.monitor import RunMonitor
 from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls, replay_pulls
-from tandemhours.jobs.retention import RETENTION_DAYS, PullShelves
+from tandemhours.jobs.retention import RETENTION_DAYS, PullArchive, PullShelves
 from tandemhours.jobs.transform import run_transform
 from tandemhours.models import queries as model_queries
 from tandemhours.periods import Period, as_date
 from tandemhours.plans import queries as step_queries
 from tandemhours.quality import queries as quality_queries
+from tandemhours.quality.pulls import PullCheck
 from tandemhours.revisions import queries as revision_queries
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import build_session
 from tandemhours.sources.csv_files import read_csv
-from tandemhours.sources.pull_files import list_files, read_lines
+from tandemhours.sources.listing import list_files
+from tandemhours.sources.pull_files import read_lines
 from tandemhours.sources.tables import Database, Tables
 from tandemhours.streaming import queries as stream_queries
 from tandemhours.streaming.high_hours import HighHoursAlerts
@@ -79,9 +82,10 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Save the hours detail and meeting hours, resuming from the newest pull."""
-    raw_files = list_files(spark, args.raw_folder) if args.raw_folder else None
     tables, outputs = _source(spark, args), _outputs(spark, args)
-    run_extract(tables, outputs, args.run_date, args.start_date, args.end_date, raw_files)
+    with scratch_scope():
+        raw_files = list_files(spark, args.raw_folder, args.subfolders) if args.raw_folder else None
+        run_extract(tables, outputs, args.run_date, args.start_date, args.end_date, raw_files)
 
 
 def transform(spark: SparkSession, args: Namespace) -> None:
@@ -123,6 +127,28 @@ def expire(spark: SparkSession, args: Namespace) -> None:
     shelves.expire(args.run_date, args.retention_days)
 
 
+def expire_pulls(spark: SparkSession, args: Namespace) -> None:
+    """Archive the daily job's own detail and meeting hours once they are past their retention."""
+    expired = PullArchive(_outputs(spark, args)).expire(args.run_date, args.retention_days)
+    for dataset, run_dates in expired.items():
+        print(f"Archived {dataset}: {', '.join(run_dates) or 'none'}")
+
+
+def check_pulls(spark: SparkSession, args: Namespace) -> None:
+    """List the rows of the saved detail that the transform would lose or miscount."""
+    detail, check = _outputs(spark, args).detail, PullCheck(spark, args.output)
+    check.run(detail.read(), detail.dates())
+    check.rule_counts.read().orderBy("run_date", "row_count", ascending=False).show(truncate=False)
+
+
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest reports of an output folder, each with the period that it covers."""
+    per_clinic = list_reports(spark, args.output)
+    report = "run_no", "run_date", "period_kind", "window_start", "window_end", "shelf"
+    totals = per_clinic.groupBy(*report).sum("row_count", "direct_hours")
+    totals.toDF(*report, "rows", "direct_hours").orderBy("run_no", ascending=False).show(args.last)
+
+
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Check an output folder for missed runs, shrinking clinics and falling hours."""
     RunMonitor(_outputs(spark, args)).run().orderBy("calendar_date", ascending=False).show()
@@ -211,6 +237,8 @@ _ARGUMENTS = {
     "--end-date": dict(type=as_date, help="stop before this day"),
     "--month": dict(type=as_date, help="any day of the one month to rebuild (default: all)"),
     "--raw-folder": dict(help="a folder of older CSV pulls whose dates also count"),
+    "--subfolders": dict(action="store_true", help="also look into the raw folder's subfolders"),
+    "--last": dict(type=int, default=40, help="how many reports to show"),
     "--detail": dict(help="a CSV to read instead of the run day's saved detail"),
     "--summary": dict(help="a CSV to read instead of the run day's saved summary"),
     "--meetings": dict(help="a CSV to read instead of the run day's saved meeting hours"),
@@ -237,6 +265,7 @@ _COMMANDS = {
         "--start-date",
         "--end-date",
         "--raw-folder",
+        "--subfolders",
     ),
     transform: ("--output", "--rules", "--run-date", "--detail"),
     merge: ("--output", "--shared-folder", "--rules", "--run-date", "--summary", "--meetings"),
@@ -245,6 +274,9 @@ _COMMANDS = {
     load: ("--input", "--output"),
     replay: (*_SOURCE, "--input", "--output", "--rules"),
     expire: ("--input", "--output", "--run-date", "--retention-days"),
+    expire_pulls: ("--output", "--run-date", "--retention-days"),
+    check_pulls: ("--output",),
+    catalog: ("--output", "--last"),
     monitor: ("--output",),
     compact: ("--output",),
     clean_lookup: ("--input", "--output"),
