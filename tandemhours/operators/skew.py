@@ -96,7 +96,7 @@ def spread_lookup(
 
     A short lookup is broadcast, so its rows must be narrow. Any other goes to ``spread_join``.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return spread_join(rows, lookup, key, spread_by, how, census)
 
@@ -134,11 +134,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     A longer one is returned as it is and takes part in an ordinary shuffled join.
     """
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= MAX_BROADCAST_ROWS
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table is short enough to broadcast. A long one is read only until that is plain."""
+    return not lookup.select().offset(MAX_BROADCAST_ROWS).take(1)
 
 
 def join_aggregate(
@@ -172,7 +173,7 @@ def salted_semi_join(rows: DataFrame, known: DataFrame, key: str, spread_by: str
     spread over several tasks by the column ``spread_by``, and the key is sent to all of these.
     """
     keys = known.select(key)
-    if _is_small(keys):
+    if is_small(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALT_WAYS)))
     copies = keys.withColumn("_salt", F.explode(F.lit(list(range(SALT_WAYS)))))

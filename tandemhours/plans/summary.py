@@ -35,7 +35,7 @@ _DUPLICATE_KEY = (
 )
 
 # The other columns, in the order that ranks duplicates.
-_LABELS = (
+LABELS = (
     "client_full_name",
     "direct_last_name",
     "direct_first_name",
@@ -64,13 +64,13 @@ def merge_duplicates(detail: DataFrame, *measures: Column) -> DataFrame:
     Each label takes its first non-null value in the set. Rows without a provider are duplicates
     only if they are identical. One shuffle removes exact and keyed duplicates together.
     """
-    whole_row = F.when(F.isnull("direct_provider_id"), F.struct(*_LABELS)).alias("whole_row")
+    whole_row = F.when(F.isnull("direct_provider_id"), F.struct(*LABELS)).alias("whole_row")
     firsts = [
         F.expr(
-            f"(min(struct({', '.join(_LABELS[: rank + 1])})) FILTER (WHERE {label} IS NOT NULL))"
+            f"(min(struct({', '.join(LABELS[: rank + 1])})) FILTER (WHERE {label} IS NOT NULL))"
             f".{label} AS {label}"
         )
-        for rank, label in enumerate(_LABELS)
+        for rank, label in enumerate(LABELS)
     ]
     merged = detail.groupBy("direct_provider_id", "run_date", *_DUPLICATE_KEY, whole_row).agg(
         *firsts, *measures

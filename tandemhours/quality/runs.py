@@ -6,7 +6,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours import schemas
 from tandemhours.functions.clock import business_days_after
 from tandemhours.functions.columns import or_zero
 from tandemhours.plans import summary
@@ -26,11 +25,14 @@ _ROW_TYPES = {
 
 
 def merge_counting(detail: DataFrame) -> DataFrame:
-    """``merge_duplicates``, saved, with each row's ``copies`` and distinct ``variants``."""
-    detail = summary.with_row_type(detail)
-    variants = detail.groupBy(*schemas.dated(schemas.DETAIL).names).count()
-    measures = F.sum("count").alias("copies"), F.count("*").alias("variants")
-    return materialize(summary.merge_duplicates(variants, *measures))
+    """``merge_duplicates``, saved, with each row's ``copies`` and distinct ``variants``.
+
+    Both are counted in the merge's own shuffle. A row's variants differ only in the supervisor and
+    in the spelling of names, so they stay few however many copies there are.
+    """
+    variants = F.size(F.collect_set(F.struct(*summary.LABELS))).cast("bigint")
+    measures = F.count("*").alias("copies"), variants.alias("variants")
+    return materialize(summary.merge_duplicates(summary.with_row_type(detail), *measures))
 
 
 def transform_metrics(merged: DataFrame, summarised: DataFrame, runs: DataFrame) -> DataFrame:
