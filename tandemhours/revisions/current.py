@@ -1,18 +1,20 @@
 """The stored table of current billing entries, kept up to date from revisions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.files import Folder
+from tandemhours.revisions.versions import ENTRY_ID, EntryVersions
 from tandemhours.schemas import ENTRY_CONTENT
+from tandemhours.session import together
 from tandemhours.sinks.change_log import ChangeLog, outranking
 from tandemhours.sinks.table import Draft
 from tandemhours.workspace import scratch_scope
 
-ENTRY_ID = "billing_entry_id"
-
 # Of an entry's revisions, the last in this order decides.
 REVISION_ORDER = ("revised_at", "revision_id")
 
@@ -34,12 +36,18 @@ class PendingMerge:
     """Revisions that are written as a load of their own, but not yet shown to readers."""
 
     table: ChangeLog
+    versions: EntryVersions
     draft: Draft
     changes: DataFrame
 
-    def entries(self) -> DataFrame:
-        """The entries as they will be."""
-        return _surviving(self.table.read(self.draft.content))
+    def entries(self, clients: DataFrame | None = None) -> DataFrame:
+        """The entries as they will be: all, or those of some clients, which reads no others."""
+        return _surviving(self.table.read(self.draft.content, clients))
+
+    def commit(self, *first: Callable[[], object]) -> None:
+        """Show the merge to readers, once the actions in ``first`` have succeeded."""
+        together(self.changes.sparkSession, partial(self.versions.follow, self.draft), *first)
+        self.draft.commit()
 
     def touched_clients(self) -> DataFrame:
         """The clients that a changed entry belonged to before, or belongs to now."""
@@ -50,13 +58,14 @@ class PendingMerge:
 class CurrentEntries:
     """Billing entries with all merged revisions applied.
 
-    A merge writes only the entries that it changes. A deleted entry stays as a row, so that an
-    older update delivered later cannot revive it.
+    A merge reads and writes only the entries that it changes. A deleted entry stays as a row, so
+    that an older update delivered later cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        folder = Folder(spark, path) / "current_entries"
-        self._table = ChangeLog(spark, folder, ENTRY_ID, sorted_by="client_contact_id")
+        folder = Folder(spark, path)
+        self._table = ChangeLog(spark, folder / "current_entries", ENTRY_ID, "client_contact_id")
+        self._versions = EntryVersions(spark, folder / "entry_versions")
 
     def exists(self) -> bool:
         """Whether the entries were stored."""
@@ -64,7 +73,7 @@ class CurrentEntries:
 
     def store(self, entries: DataFrame) -> None:
         """Start the table from entries without any revision."""
-        self._table.write(
+        self._rewrite(
             entries.selectExpr(
                 ENTRY_ID,
                 *ENTRY_CONTENT,
@@ -83,23 +92,32 @@ class CurrentEntries:
             "revised_at AS updated_at",
             f"{IS_DELETE} AS is_deleted",
         )
-        needed = ENTRY_ID, "client_contact_id", "revision_id", "updated_at"
-        changes = outranking(rows, self._table.read().select(*needed), ENTRY_ID, _STORED_ORDER)
-        draft = self._table.stage(changes.drop("replaced"), replaced=changes)
-        return PendingMerge(self._table, draft, changes)
+        changes = outranking(rows, self.versions_of, ENTRY_ID, _STORED_ORDER)
+        replaced = changes.where("replaced IS NOT NULL").select("replaced.*")
+        draft = self._table.stage(changes.drop("replaced"), replaced)
+        return PendingMerge(self._table, self._versions, draft, changes)
+
+    def versions_of(self, ids: DataFrame) -> DataFrame:
+        """The client and last change of each of these entries that is stored, even as deleted."""
+        return self._versions.look_up(ids, self._table.loads())
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply revisions. Until the merge is complete, readers see the old table."""
         with scratch_scope():
-            self.stage_merge(revisions).draft.commit()
+            self.stage_merge(revisions).commit()
 
     def compact(self) -> None:
         """Rewrite the table without its replaced versions. This changes no result."""
-        self._table.compact()
+        self._rewrite(self._table.read())
+
+    def read(self, clients: DataFrame | None = None) -> DataFrame:
+        """The surviving entries, of all or some clients, each with its last change."""
+        return _surviving(self._table.read(only=clients))
 
-    def read(self) -> DataFrame:
-        """The surviving entries, with the ``revision_id`` and time of their last change."""
-        return _surviving(self._table.read())
+    def _rewrite(self, rows: DataFrame) -> None:
+        draft = self._table.stage_all(rows)
+        self._versions.follow(draft)
+        draft.commit()
 
 
 def _surviving(stored: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from tandemhours.plans.entries import CLIENT_ROLES, in_period, with_role
 from tandemhours.plans.overlap import SESSION_KEY, overlap_hours
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.rules import DEFAULT_RULES, Rules
-from tandemhours.sinks.change_log import ChangeLog, only_keys
+from tandemhours.session import together
+from tandemhours.sinks.change_log import ChangeLog
 from tandemhours.sources.tables import Tables
 from tandemhours.workspace import materialize, materialize_counted, scratch_scope
 
@@ -35,8 +36,14 @@ class OverlapStore:
     def open(self) -> None:
         """Store the entries and their overlap, unless an earlier run has done so."""
         if not self._entries.exists():
-            self._entries.store(self._tables["billing_entries"])
-        if not self._overlap.exists():
+            entries = self._tables["billing_entries"]
+            overlap, _ = together(
+                entries.sparkSession,
+                lambda: self._overlap.stage_all(self._overlap_of(self._labelled(entries))),
+                lambda: self._entries.store(entries),
+            )
+            overlap.commit()
+        elif not self._overlap.exists():
             self._overlap.write(self._overlap_of(self._labelled(self._entries.read())))
 
     def apply(self, revisions: DataFrame) -> int:
@@ -48,10 +55,13 @@ class OverlapStore:
         with scratch_scope():
             merge = self._entries.stage_merge(revisions)
             clients, count = materialize_counted(merge.touched_clients())
-            if count:
-                theirs = materialize(only_keys(self._labelled(merge.entries()), clients, _CLIENT))
-                self._overlap.stage(self._overlap_of(theirs), replaced=clients).commit()
-            merge.draft.commit()
+
+            def refresh() -> None:
+                if count:
+                    theirs = materialize(self._labelled(merge.entries(clients)))
+                    self._overlap.stage(self._overlap_of(theirs), replaced=clients).commit()
+
+            merge.commit(refresh)
         return count
 
     def compact(self) -> None:

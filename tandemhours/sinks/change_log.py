@@ -5,12 +5,13 @@ the key's rows of all earlier loads, which readers work out as they read. ``comp
 and for all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhours.operators.skew import broadcast_if_small
+from tandemhours.operators.key_ranges import SHORT_PAGES, in_key_order, only_keys
+from tandemhours.operators.skew import is_small
 from tandemhours.sinks.table import Commit, Draft, StoredTable
 from tandemhours.workspace import materialize
 
@@ -18,96 +19,107 @@ from tandemhours.workspace import materialize
 # table thus has few folders, while a row is copied only a logarithmic number of times.
 LOADS_PER_FOLD = 16
 
-MAX_LISTED_KEYS = 2_000
-
-_LOAD, _IS_MARKER = "load_number", "is_marker"
+LOAD, IS_MARKER = "load_number", "is_marker"
 
 
 class ChangeLog:
     """Rows with an integer ``key`` that is not null. Several rows may share a key.
 
-    Files are sorted by ``sorted_by``, by default the key, so that ``only_keys`` on that column
-    skips most of their pages.
+    A table that is read a few values of some column at a time names that column as ``ranged_by``.
+    Its loads are then laid out by ranges of it, with each marker beside the rows that it voids.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, sorted_by: str | None = None):
-        self._table = StoredTable(spark, path, _LOAD)
+    def __init__(self, spark: SparkSession, path: str, key: str, ranged_by: str | None = None):
+        self._table = StoredTable(spark, path, LOAD, SHORT_PAGES if ranged_by else None)
         self._key = key
-        self._sorted_by = sorted_by or key
+        self._ranged_by = ranged_by
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self._table.exists()
 
+    def loads(self) -> list[int]:
+        """The numbers of the committed loads."""
+        return sorted(map(int, self._table.partitions()))
+
     def last_batch_id(self) -> int:
         """The last micro-batch that went into the table, or -1."""
         return self._table.last_commit().batch_id
 
     def write(self, rows: DataFrame) -> None:
         """Replace all rows."""
-        self._table.write(self._as_load(rows.withColumn(_IS_MARKER, F.lit(False)), 0))
+        self.stage_all(rows).commit()
+
+    def stage_all(self, rows: DataFrame) -> Draft:
+        """Stage a load that takes the place of all others."""
+        load = self._as_load(rows.withColumn(IS_MARKER, F.lit(False)), 0)
+        return self._table.stage(load, [0], drop=self.loads())
 
     def stage(self, rows: DataFrame, replaced: DataFrame, batch_id: int | None = None) -> Draft:
-        """Stage a load that voids the keys in ``replaced`` and adds ``rows``."""
-        markers = replaced.select(self._key, F.lit(True).alias(_IS_MARKER))
-        load = rows.withColumn(_IS_MARKER, F.lit(False)).unionByName(markers, True)
-        numbers = [int(number) for number in self._table.partitions()]
+        """Stage a load that voids the keys in ``replaced`` and adds ``rows``.
+
+        ``replaced`` also has the value of ``ranged_by`` under which each key is stored now.
+        """
+        place = sorted({self._key, self._ranged_by or self._key})
+        markers = replaced.select(*place, F.lit(True).alias(IS_MARKER))
+        load = rows.withColumn(IS_MARKER, F.lit(False)).unionByName(markers, True)
+        numbers = self.loads()
         number, span = max(numbers, default=0) + 1, 1
         while number % (span * LOADS_PER_FOLD) == 0:
             span *= LOADS_PER_FOLD
         if folded := [earlier for earlier in numbers if earlier > number - span]:
-            newest = materialize(load).withColumn(_LOAD, F.lit(number))
-            load = self._unvoided(newest.unionByName(self._table.read(folded)))
+            newest = materialize(load).withColumn(LOAD, F.lit(number))
+            stored = newest.unionByName(self._table.read(folded))
+            markers = stored.where(IS_MARKER).drop(LOAD).distinct()
+            load = self._unvoided(stored).drop(LOAD).unionByName(markers)
         return self._table.stage(
             self._as_load(load, number), [number], drop=folded, batch_id=batch_id
         )
 
-    def read(self, content: Commit | None = None) -> DataFrame:
-        """The rows that stand, in the table or in a draft's ``content``."""
-        stored = self._unvoided(self._table.read(content=content))
-        return stored.where(~F.col(_IS_MARKER)).drop(_LOAD, _IS_MARKER)
+    def read(self, content: Commit | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The rows that stand, in the table or in a draft's ``content``.
+
+        Given ``only``, a table of values of ``ranged_by``, just the pages with these are read.
+        """
+        stored = self._table.read(content=content)
+        if only is not None:
+            stored = only_keys(stored, only, self._ranged_by)
+        return self._unvoided(stored).drop(LOAD, IS_MARKER)
 
     def compact(self) -> None:
         """Rewrite the table without its voided rows, which makes reading cheaper again."""
         self.write(self.read())
 
     def _unvoided(self, stored: DataFrame) -> DataFrame:
-        newest = (
-            stored.where(F.col(_IS_MARKER) & (F.col(_LOAD) > 0))
-            .groupBy(F.col(self._key).alias("_voided"))
-            .agg(F.max(_LOAD).alias("_since"))
+        markers = stored.where(F.col(IS_MARKER) & (F.col(LOAD) > 0)).select(self._key, LOAD)
+        markers = markers.toDF("_voided", "_since")
+        if is_small(markers):
+            markers = F.broadcast(markers)
+        else:
+            newest = markers.groupBy("_voided").agg(F.max("_since").alias("_since"))
             # Giving up the partitioning lets adaptive execution split a hot key in the join.
-            .repartition(F.xxhash64("_voided"))
-        )
-        is_void = (F.col(self._key) == F.col("_voided")) & (F.col(_LOAD) < F.col("_since"))
-        return stored.join(broadcast_if_small(newest), is_void, "left_anti")
+            markers = newest.repartition(F.xxhash64("_voided"))
+        is_void = (F.col(self._key) == F.col("_voided")) & (F.col(LOAD) < F.col("_since"))
+        return stored.where(~F.col(IS_MARKER)).join(markers, is_void, "left_anti")
 
     def _as_load(self, rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn(_LOAD, F.lit(number)).sortWithinPartitions(_LOAD, self._sorted_by)
-
-
-def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose integer ``key`` is in ``wanted``, where it is distinct and not null.
-
-    A short list of keys is spelled out as a filter, which reaches the files' statistics.
-    """
-    keys = wanted.select(key)
-    listed = keys.take(MAX_LISTED_KEYS + 1)
-    if len(listed) > MAX_LISTED_KEYS:
-        return rows.join(broadcast_if_small(keys), key, "left_semi").select(*rows.columns)
-    values = ", ".join(f"{value}L" for (value,) in listed)
-    return rows.where(f"{key} IN ({values})" if listed else "false")
+        load = rows.withColumn(LOAD, F.lit(number))
+        return in_key_order(load, self._ranged_by, LOAD) if self._ranged_by else load
 
 
-def outranking(changes: DataFrame, stored: DataFrame, key: str, rank: Sequence[str]) -> DataFrame:
+def outranking(
+    changes: DataFrame, look_up: Callable[[DataFrame], DataFrame], key: str, rank: Sequence[str]
+) -> DataFrame:
     """The changes, one per key, that outrank the stored row of their key or have none.
 
-    Rows rank by the SQL expressions in ``rank``. The stored row is added as the struct
-    ``replaced``. A change that was applied before does not outrank itself, so it drops out.
+    ``look_up`` returns the stored rows for a table of keys, and rows rank by the SQL expressions in
+    ``rank``. The stored row is added as the struct ``replaced``. A change that was applied before
+    does not outrank itself, so it drops out.
     """
     ranking = F.expr(f"struct({', '.join(f'{part} AS r{n}' for n, part in enumerate(rank))})")
     changes = materialize(changes)
-    rivals = only_keys(stored, changes, key).select(
+    stored = look_up(changes)
+    rivals = stored.select(
         key, F.struct(*stored.columns).alias("replaced"), ranking.alias("rank_to_beat")
     )
     return materialize(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +74,19 @@ class Draft:
 
 
 class StoredTable:
-    """A table that is replaced partition by partition."""
+    """A table that is replaced partition by partition. ``options`` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
+        self._options = options
 
     def last_commit(self) -> Commit:
         """The content that readers see. Its number is 0 if nothing was ever committed."""
@@ -126,7 +133,8 @@ class StoredTable:
         """
         last = self.last_commit()
         version = f"{last.number + 1:06d}-{uuid.uuid4().hex[:8]}"
-        metrics = write_files(rows, self.folder / f"{_VERSION}={version}", self.partition_by)
+        path = self.folder / f"{_VERSION}={version}"
+        metrics = write_files(rows, path, self.partition_by, options=self._options)
 
         folders = dict.fromkeys(map(partition_text, replace or ()))
         for name in self._folders_of(version):

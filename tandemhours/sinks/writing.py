@@ -1,7 +1,7 @@
 """Writing rows to a new folder, in order if need be, and measuring them on the way."""
 
 import io
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from csv import writer as csv_writer
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,6 +23,7 @@ def write_files(
     order: Sequence[ColumnOrName] = (),
     page: Column | None = None,
     measure: Sequence[Column] = (),
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Write Parquet or CSV, and return the number of ``rows`` with the aggregates in ``measure``.
 
@@ -40,7 +41,7 @@ def write_files(
     rows = rows.observe(seen, F.count("*").alias("rows"), *measure)
     if order:
         rows = rows.sortWithinPartitions(*layout, *order)
-    writer = rows.write.partitionBy(*layout)
+    writer = rows.write.partitionBy(*layout).options(**(options or {}))
     if csv:
         writer.options(**csv_files.WRITE_OPTIONS).csv(path)
     else:

@@ -24,7 +24,7 @@ from tandemhours.plans.runs import dated
 from tandemhours.plans.summary import as_summary, merge_duplicates, roll_up
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.session import together
-from tandemhours.sinks.change_log import ChangeLog, only_keys
+from tandemhours.sinks.change_log import ChangeLog
 from tandemhours.sinks.reports import ReportStore
 from tandemhours.sources.tables import Tables
 from tandemhours.streaming.job import StreamJob, for_each_batch
@@ -55,9 +55,10 @@ class LiveReport(StreamJob):
         self.reports = ReportStore(spark, path, rules)
         # Each run day has its own period, and so its own progress and state.
         self._name = f"live_report_{run_date}"
-        self._entries = ChangeLog(spark, self.folder / f"{self._name}/entries", _CLIENT)
-        self._merged = ChangeLog(spark, self.folder / f"{self._name}/merged_detail", _CLIENT)
-        self._meetings = ChangeLog(spark, self.folder / f"{self._name}/meetings", _PROVIDER)
+        state = self.folder / self._name
+        self._entries = ChangeLog(spark, f"{state}/entries", _CLIENT, ranged_by=_CLIENT)
+        self._merged = ChangeLog(spark, f"{state}/merged_detail", _CLIENT)
+        self._meetings = ChangeLog(spark, f"{state}/meetings", _PROVIDER, ranged_by=_PROVIDER)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         in_month = in_period(arrivals, Period.month_to_date(self.run_date))
@@ -89,7 +90,7 @@ class LiveReport(StreamJob):
             self._entries.stage(arrived, arrived.limit(0), batch_id).commit()
         if batch_id > self._merged.last_batch_id():
             clients = materialize(arrived.select(_CLIENT).distinct())
-            theirs = only_keys(self._entries.read(), clients, _CLIENT)
+            theirs = self._entries.read(only=clients)
             detail = dated(hours_detail(theirs, self.tables, self.rules), self.run_date)
             self._merged.stage(merge_duplicates(detail), clients, batch_id).commit()
 
@@ -99,7 +100,7 @@ class LiveReport(StreamJob):
         amounts = meetings.select(_PROVIDER, entry_minutes().alias("minutes"))
         providers = amounts.select(_PROVIDER).distinct()
         if self._meetings.exists():
-            amounts = amounts.union(only_keys(self._meetings.read(), providers, _PROVIDER))
+            amounts = amounts.union(self._meetings.read(only=providers))
         totals = amounts.groupBy(_PROVIDER).agg(F.sum("minutes").alias("minutes"))
         self._meetings.stage(totals, providers, batch_id).commit()
 

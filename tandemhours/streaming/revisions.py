@@ -23,7 +23,7 @@ class RevisionUpsert(StreamJob):
     @cached_property
     def table(self) -> ChangeLog:
         """The stored revisions."""
-        return ChangeLog(self.spark, self.folder / "latest_revisions", ENTRY_ID)
+        return ChangeLog(self.spark, self.folder / "latest_revisions", ENTRY_ID, ranged_by=ENTRY_ID)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"latest_revisions": for_each_batch(arrivals, self.apply)}
@@ -31,8 +31,11 @@ class RevisionUpsert(StreamJob):
     def apply(self, revisions: DataFrame, batch_id: int) -> None:
         """Upsert a batch. A revision never outranks itself, so a replay changes nothing."""
         latest = deciding_revisions(revisions)
-        stored = self.table.read() if self.table.exists() else latest.limit(0)
-        ranks = stored.select(ENTRY_ID, *REVISION_ORDER)
+
+        def ranks(ids: DataFrame) -> DataFrame:
+            stored = self.table.read(only=ids) if self.table.exists() else latest.limit(0)
+            return stored.select(ENTRY_ID, *REVISION_ORDER)
+
         newer = outranking(latest, ranks, ENTRY_ID, REVISION_ORDER)
         self.table.stage(newer.drop("replaced"), newer.where("replaced IS NOT NULL")).commit()
 
