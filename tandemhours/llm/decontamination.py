@@ -1,69 +1,34 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Documents and items are cut into overlapping passages and mapped into the corpus's latent semantic
-space, where a word counts once per passage. Every passage of the corpus is scored against those of
-the items, and for an item shorter than a passage the corpus is cut to the item's length. A high
-cosine makes a candidate, and so does a shared run of words, so that no verbatim copy is missed.
-Candidates are then checked on their words, regardless of case and punctuation, by the longest
-common subsequence with the item and by whether the item's answer stands nearby.
+Items are cut into overlapping passages and mapped into the corpus's latent semantic space, where a
+word counts once per passage. An index of these vectors tells which stretches of a document could be
+near one, and a high cosine makes such a stretch a candidate. So does a shared run of words, so that
+no verbatim copy is missed. Candidates are then checked on their words, regardless of case and
+punctuation, by the longest common subsequence with the item and by whether its answer stands
+nearby. Items that are too short for that are matched as exact phrases.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import reduce
-from itertools import chain, groupby
 from math import ceil
-from operator import itemgetter
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.llm.latent_space import LatentSpace, cut_evenly, fit_latent_space
-from tandemhours.llm.support.arrays import GOLDEN, opens_run, ragged_range, sorted_set
-from tandemhours.llm.support.blocks import Block, Columns, as_columns, map_blocks, texts_in
-from tandemhours.llm.support.corpus import ids_and_texts, in_steps, without_ids
-from tandemhours.llm.support.words import split_words
-from tandemhours.operators.skew import join_aggregate
+from tandemhours.llm.latent_space import LatentSpace, fit_latent_space
+from tandemhours.llm.leak_search import BenchmarkIndex, LeakRules
+from tandemhours.llm.support.blocks import Block, Columns, as_columns, map_blocks, rows_of, texts_in
+from tandemhours.llm.support.corpus import ids_and_texts, in_steps, one_row_per_id, without_ids
+from tandemhours.operators.skew import broadcast_if_small, join_aggregate
 from tandemhours.workspace import materialize
 
-# The benchmark is collected and broadcast in parts of about this size, with a scan for each.
-BENCHMARK_PART_BYTES = 4 << 20
-
-_SCORES_AT_ONCE = 1 << 18
-_RUN_FILTER_BITS = 19
-# With more items of one length than this, sieving costs as much as it saves.
-_SIEVE_ITEMS = 128
-_SIEVE_WORDS = 32
-_SIEVE_TILE = 8
-_LEAK = "doc_id bigint, item_id bigint, lcs_share double, answer_found boolean, cosine double"
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a passage is a candidate, and when a candidate is a leak."""
-
-    stride: int = 12
-    """A passage starts every so many words and is twice as long. Short items get less."""
-    min_cosine: float = 0.4
-    min_share: float = 0.7
-    """The share of an item's words that must occur in order near the candidate."""
-    min_share_with_answer: float = 0.5
-    """The share that is enough if the answer is there too."""
-    excerpt_words: int = 19
-    """So many words in order, within a passage's length anywhere in an item, are always a leak."""
-    min_words: int = 8
-    """Fewer common words prove nothing, so shorter items are never reported.
-
-    So many in a row make a candidate, whatever the cosine.
-    """
-    closing_words: int = 4
-    """How many of its last words stand for the answer of an item that has none."""
+# About this much of a benchmark, some 25,000 items, is collected and broadcast as one index. A
+# larger one takes a scan for each such part.
+BENCHMARK_PART_BYTES = 8 << 20
 
-    def room(self, item_words: int) -> int:
-        """How many words on each side of a candidate are checked too, to allow for rewording."""
-        return 2 * self.stride + item_words // 4
+_LEAK = (
+    "doc_id bigint, item_id bigint, lcs_share double, answer_found boolean, cosine double,"
+    " start bigint, end bigint"
+)
 
 
 def find_leaks(
@@ -74,12 +39,14 @@ def find_leaks(
 ) -> DataFrame:
     """A row per document and leaked item, with ``lcs_share``, ``answer_found`` and ``cosine``.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Unless a ``space`` is given,
-    one is fitted to ``docs``. Texts are not shuffled, and the work is linear in the corpus.
+    ``start`` and ``end`` say in characters where the leak lies. ``benchmark`` has ``item_id``,
+    ``text`` and optionally ``answer``. Unless a ``space`` is given, one is fitted to ``docs``.
+    Texts of any length are searched whole, none is shuffled, and other columns are ignored.
 
-    Null and empty texts on either side match nothing, nor does an empty table. Repeated items
-    count once. Documents are searched row by row, so a repeated row is reported again, and null
-    ids on either side are reported as null.
+    Every item with a word is searched for, so one that is just a common word flags every document
+    with that word. Texts without words on either side match nothing, nor does an empty table.
+    Repeated items count once. Documents are searched row by row, so a repeated row is reported
+    again, and null ids on either side are reported as null.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -101,7 +68,7 @@ def find_leaks(
         def leaks(block: Block) -> Columns:
             ids = block["doc_id"].to_pylist()
             found = index.value.search(texts_in(block))
-            return as_columns(((ids[text], item, *proof) for text, item, proof in found), 5)
+            return as_columns(((ids[text], item, *proof) for text, item, proof in found), 7)
 
         saved = materialize(map_blocks(texts, leaks, _LEAK))
         index.destroy()
@@ -134,258 +101,61 @@ def flag_contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    originals: DataFrame | None = None,
 ) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing, unchanged.
 
+    Cutting passages out of documents can leave too little of a leak to be recognised, while the
+    rest of it stays in another document. Given the ``originals`` from before such cuts, the
+    documents of ``find_remnants`` go too.
+
     Rows that share an id go together, and rows without an id stay.
     """
-    return without_ids(docs, find_leaks(docs, benchmark, rules))
-
-
-class Proof(NamedTuple):
-    """Why a document is held to contain an item. Stronger proofs sort later."""
-
-    lcs_share: float
-    answer_found: bool
-    cosine: float
-
-
-class Texts:
-    """The hashed words of some texts. Positions count the words of all texts together."""
-
-    def __init__(self, texts: Sequence[str], space: LatentSpace, rules: LeakRules):
-        split = split_words(texts)
-        self.words, self.bounds = split.hashes(), split.bounds
-        self.columns, self.weights = space.terms(self.words)
-        self.gaps = _repeat_gaps(self.words, 2 * rules.stride)
-        self.run_starts, self.runs = _hashed_runs(self.words, self.bounds, rules.min_words)
 
-    def words_of(self, text: int, start: int = 0, end: int | None = None) -> list[int]:
-        """One text's words, as far as they lie between two positions."""
-        first, last = self.bounds[text : text + 2]
-        return self.words[max(first, start) : last if end is None else min(last, end)].tolist()
-
-
-class Passages:
-    """The overlapping passages of some texts."""
-
-    def __init__(self, texts: Texts, stride: int):
-        self.texts, self.stride = texts, stride
-        owners, starts, ends = cut_evenly(texts.bounds, stride)
-        opens_text = opens_run(owners)
-        has_next = ~np.roll(opens_text, -1)
-        firsts = np.flatnonzero(has_next | opens_text)
-        seconds = firsts + has_next[firsts]
-        self.owners, self.starts, self.ends = owners[firsts], starts[firsts], ends[seconds]
-
-    def embed(self, space: LatentSpace, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """A unit vector of the distinct words of each chosen passage."""
-        texts, offsets = self.texts, np.arange(2 * self.stride)
-        places = self.starts[chosen, None] + offsets
-        is_new = texts.gaps.take(places, mode="clip") > offsets
-        counted = is_new & (places < self.ends[chosen, None])
-        weights = texts.weights.take(places, mode="clip") * counted
-        return space.embed(texts.columns.take(places, mode="clip"), weights)
-
-    def words_around(self, passage: int, margin: int) -> list[int]:
-        """A passage's words, with up to ``margin`` more of its text on each side."""
-        start, end = self.starts[passage] - margin, self.ends[passage] + margin
-        return self.texts.words_of(self.owners[passage], start, end)
-
-    def at(self, positions: np.ndarray) -> np.ndarray:
-        """The last passage that holds each position."""
-        return np.searchsorted(self.starts, positions, "right") - 1
+    def build() -> DataFrame:
+        space = fit_latent_space(docs)
+        leaky = find_leaks(docs, benchmark, rules, space).select("doc_id")
+        if originals is None:
+            return leaky
+        uncut = one_row_per_id(ids_and_texts(originals))
+        return leaky.union(find_remnants(docs, uncut, find_leaks(uncut, benchmark, rules, space)))
 
+    return without_ids(docs, in_steps(docs.sparkSession, build))
 
-class WordSieve:
-    """Rules out the passages near which too few of any item's words occur, in whatever order.
 
-    Their count bounds the common subsequence from above, so no leak is lost. Each item must be a
-    single passage of at most ``_SIEVE_WORDS`` words.
-    """
+def find_remnants(docs: DataFrame, originals: DataFrame, leaks: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each document that still has a part of one of its original's ``leaks``.
 
-    def __init__(self, items: Texts, answer_words: int, space: LatentSpace, rules: LeakRules):
-        sizes = np.diff(items.bounds)
-        owners, places = ragged_range(sizes)
-        self._places = np.zeros((len(space.basis), len(sizes)), np.uint32)
-        np.bitwise_or.at(self._places, (items.columns, owners), 1 << places.astype(np.uint32))
-        share = min(rules.min_share, rules.min_share_with_answer)
-        enough = np.minimum((share * sizes).astype(int), rules.excerpt_words)
-        self._needed = np.maximum(enough, rules.min_words)
-        room = rules.room(sizes.max())
-        self._before = ceil(room / _SIEVE_TILE)
-        self._after = ceil((sizes.max() + answer_words + room) / _SIEVE_TILE)
-
-    def keep(self, passages: Passages) -> np.ndarray:
-        """The numbers of the passages that could prove a leak."""
-        columns = passages.texts.columns
-        tiles = np.pad(columns, (0, -len(columns) % _SIEVE_TILE)).reshape(-1, _SIEVE_TILE)
-        own = np.bitwise_or.reduce(self._places.take(tiles.T, 0))
-        near = own.copy()
-        for shift in range(1, self._before + 1):
-            near[shift:] |= own[:-shift]
-        for shift in range(1, self._after + 1):
-            near[:-shift] |= own[shift:]
-        possible = (np.bitwise_count(near) >= self._needed).any(1)
-        return np.flatnonzero(possible[passages.starts // _SIEVE_TILE])
-
-
-class BenchmarkIndex:
-    """A part of the benchmark, ready to be searched for in blocks of documents."""
-
-    def __init__(self, items: Sequence[Row], space: LatentSpace, rules: LeakRules):
-        self._space, self._rules = space, rules
-        sizes = np.diff(split_words([item.text for item in items]).bounds)
-        by_stride: dict[int, list[Row]] = {}
-        for item, size in zip(items, sizes.tolist()):
-            if size >= max(rules.min_words, 1):
-                by_stride.setdefault(min(ceil(size / 2), rules.stride), []).append(item)
-        self._groups = [ItemGroup(own, space, rules, stride) for stride, own in by_stride.items()]
-
-    def search(self, texts: Sequence[str]) -> list[tuple[int, int | None, Proof]]:
-        """The number of a text, the id of an item in it and the best proof, for all leaks."""
-        hashed = Texts(texts, self._space, self._rules)
-        return [leak for group in self._groups for leak in group.search(hashed)]
-
-
-class ItemGroup:
-    """The items that are searched for in passages of one length."""
-
-    def __init__(self, items: Sequence[Row], space: LatentSpace, rules: LeakRules, stride: int):
-        self._space, self._rules = space, rules
-        self._ids = [item.item_id for item in items]
-        texts = Texts([item.text for item in items], space, rules)
-        self._items = Passages(texts, stride)
-        self._vectors = self._items.embed(space)
-        answers = split_words([item.answer for item in items])
-        self._answers = np.split(answers.hashes(), answers.bounds[1:-1])
-
-        order = np.argsort(texts.runs)
-        self._runs, self._run_passages = texts.runs[order], self._items.at(texts.run_starts[order])
-        # Most runs of a document are ruled out by their leading bits, without a binary search.
-        self._run_filter = np.zeros(1 << _RUN_FILTER_BITS, bool)
-        self._run_filter[_leading_bits(self._runs)] = True
-
-        self._sieve = None
-        longest = np.diff(texts.bounds).max()
-        if len(items) <= _SIEVE_ITEMS and longest <= min(2 * stride, _SIEVE_WORDS):
-            answer_words = max(len(self._answer(item)) for item in range(len(items)))
-            self._sieve = WordSieve(texts, answer_words, space, rules)
-
-    def search(self, texts: Texts) -> list[tuple[int, int | None, Proof]]:
-        """The leaks of these items, as in ``BenchmarkIndex.search``."""
-        passages = Passages(texts, self._items.stride)
-        candidates = chain(self._similar(passages), self._sharing_a_run(passages))
-        best: dict[tuple[int, int], Proof] = {}
-        for passage, item_passage, cosine in candidates:
-            key = passages.owners[passage], self._items.owners[item_passage]
-            if proof := self._check(passages, passage, item_passage, round(float(cosine), 3)):
-                best[key] = max(proof, best.get(key, proof))
-        return [(text, self._ids[item], proof) for (text, item), proof in best.items()]
-
-    def _similar(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs of a passage and an item's passage that reach the least cosine."""
-        kept = self._sieve.keep(passages) if self._sieve else np.arange(len(passages.starts))
-        vectors, queries = passages.embed(self._space, kept), self._vectors
-        step = max(_SCORES_AT_ONCE // len(queries), 64)
-        for first in range(0, len(vectors), step):
-            cosines = (vectors[first : first + step] @ queries.T).ravel()
-            for cell in np.flatnonzero(cosines >= self._rules.min_cosine).tolist():
-                row, column = divmod(cell, len(queries))
-                yield kept[first + row], column, cosines[cell]
-
-    def _sharing_a_run(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """All pairs of a passage and an item's passage in which the same run of words starts."""
-        texts = passages.texts
-        maybe = np.flatnonzero(self._run_filter.take(_leading_bits(texts.runs)))
-        lows = np.searchsorted(self._runs, texts.runs[maybe])
-        highs = np.searchsorted(self._runs, texts.runs[maybe], "right")
-        hits = np.column_stack([passages.at(texts.run_starts[maybe]), lows, highs])[lows < highs]
-        vectors = passages.embed(self._space, sorted_set(hits[:, 0]))
-        for vector, (passage, own) in zip(vectors, groupby(hits.tolist(), itemgetter(0))):
-            shared = np.concatenate([self._run_passages[low:high] for _, low, high in own])
-            for item_passage in sorted_set(shared).tolist():
-                yield passage, item_passage, vector @ self._vectors[item_passage]
-
-    def _answer(self, item: int) -> list[int]:
-        given = self._answers[item].tolist()
-        return given or self._items.texts.words_of(item)[-self._rules.closing_words :]
-
-    def _check(
-        self, found: Passages, passage: int, item_passage: int, cosine: float
-    ) -> Proof | None:
-        rules, items = self._rules, self._items
-        text, item = found.owners[passage], items.owners[item_passage]
-        question, answer = items.texts.words_of(item), self._answer(item)
-
-        # Where the item would lie if the two passages matched, with room for rewording.
-        start = found.starts[passage] - (items.starts[item_passage] - items.texts.bounds[item])
-        room = rules.room(len(question))
-        end = start + len(question) + len(answer)
-        region = found.texts.words_of(text, start - room, end + room)
-        common = common_subsequence(question, region)
-        if common < rules.min_words:
-            return None
-        share, answered = common / len(question), _contains(region, answer)
-        if share < (rules.min_share_with_answer if answered else rules.min_share):
-            excerpt = items.words_around(item_passage, rules.stride)
-            nearby = found.words_around(passage, rules.stride)
-            if not _shares_an_excerpt(excerpt, nearby, rules):
-                return None
-        return Proof(share, answered, cosine)
-
-
-def common_subsequence(left: Sequence, right: Sequence) -> int:
-    """The length of the longest common subsequence, with a row of the table in one integer.
-
-    See Hyyrö, "Bit-parallel LCS-length computation revisited" (2004).
+    Such a text can be cut from its original, but not from the original without the leaks. A
+    document that has lost all of them is clean, and one that was not cut from the original with its
+    id is not judged. Ids must be unique among the originals. Only leaking documents are shuffled.
     """
-    places: dict = {}
-    for place, word in enumerate(left):
-        places[word] = places.get(word, 0) | 1 << place
-    row = everything = (1 << len(left)) - 1
-    for matches in filter(None, map(places.get, right)):
-        taken = row & matches
-        row = (row + taken | row - taken) & everything
-    return len(left) - row.bit_count()
-
-
-def _shares_an_excerpt(item: list[int], words: list[int], rules: LeakRules) -> bool:
-    """Whether some stretch of ``item``, a passage long, has enough of ``words`` in order."""
-    size = 2 * rules.stride
-    return common_subsequence(item, words) >= rules.excerpt_words and any(
-        common_subsequence(item[start : start + size], words) >= rules.excerpt_words
-        for start in range(max(len(item) - size, 0) + 1)
-    )
-
-
-def _contains(words: list[int], phrase: list[int]) -> bool:
-    return any(
-        word == phrase[0] and words[place : place + len(phrase)] == phrase
-        for place, word in enumerate(words)
+    places = leaks.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("places"))
+    ids = broadcast_if_small(leaks.select("doc_id"))
+    now, before = (
+        ids_and_texts(side).join(ids, "doc_id", "left_semi").toDF("doc_id", name).hint("merge")
+        for side, name in ((docs, "text"), (originals, "original"))
     )
 
+    def with_remnants(block: Block) -> Columns:
+        return [[doc_id for doc_id, *rest in rows_of(block) if _has_remnant(*rest)]]
 
-def _repeat_gaps(words: np.ndarray, reach: int) -> np.ndarray:
-    """How many words ago each word last occurred, or ``reach`` if it is not nearer than that."""
-    gaps = np.full(len(words), reach, np.min_scalar_type(reach))
-    for gap in range(reach - 1, 0, -1):
-        np.copyto(gaps[gap:], gap, where=words[gap:] == words[:-gap])
-    return gaps
+    compared = now.dropna().join(before, "doc_id").join(places.hint("merge"), "doc_id")
+    return map_blocks(compared, with_remnants, "doc_id bigint")
 
 
-def _hashed_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the hash of every ``size`` consecutive words within one text."""
-    count = max(len(words) - size + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(size):
-        hashes += words[offset : offset + count]
-        hashes *= GOLDEN
-    text_ends = np.repeat(bounds[1:], np.diff(bounds))
-    starts = np.flatnonzero(np.arange(len(words)) + size <= text_ends)
-    return starts, hashes[starts]
+def _has_remnant(text: str, original: str, leaks: list[list[int]]) -> bool:
+    harmless, reached = [], 0
+    for start, end in sorted(leaks):
+        harmless.append(original[reached:start])
+        reached = max(reached, end)
+    harmless.append(original[reached:])
+    return _is_cut_from(text, original) and not _is_cut_from(text, "".join(harmless))
 
 
-def _leading_bits(runs: np.ndarray) -> np.ndarray:
-    return (runs >> 64 - _RUN_FILTER_BITS).view(np.int64)
+def _is_cut_from(text: str, original: str) -> bool:
+    rest = iter(original)
+    return all(character in rest for character in text)

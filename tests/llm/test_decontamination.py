@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from tandemhours.llm import decontamination, queries
-from tandemhours.llm.decontamination import LeakRules, common_subsequence, find_leaks
-from tandemhours.llm.latent_space import fit_latent_space, tf_idf_rows
+from tandemhours.llm.decontamination import decontaminate, find_leaks, flag_contamination
+from tandemhours.llm.latent_space import LatentSpace, fit_latent_space, tf_idf_rows
+from tandemhours.llm.leak_search import BenchmarkIndex, LeakRules, common_subsequence
+from tandemhours.llm.support import postings
 from tandemhours.llm.support.corpus import read_table
 from tests.builders import frame
 from tests.compare import rows
@@ -34,15 +36,36 @@ def amid_one_word(writer: Writer, text: str, offset: int) -> str:
     return " ".join([*[word] * (24 + offset), text, *[word] * 30])
 
 
+def by_full_table(left: list, right: list) -> int:
+    """The length of the longest common subsequence."""
+    row = [0] * (len(right) + 1)
+    for a in left:
+        above, row = row, [0]
+        for j, b in enumerate(right):
+            row.append(max(above[j] + (a == b), above[j + 1], row[j]))
+    return row[-1]
+
+
+def by_comparing_all(texts: list[str], items: list[tuple]) -> set[tuple[int, int]]:
+    """The texts with an item's answer and half its words in order, by trying every pair."""
+    return {
+        (number, item_id)
+        for (number, text), (item_id, question, answer) in product(enumerate(texts), items)
+        if f" {answer} " in text
+        and by_full_table(asked := question.split(), text.split()) >= max(len(asked) / 2, 8)
+    }
+
+
+def pairs_found(items: list[tuple], texts: list[str], space: LatentSpace) -> set[tuple[int, int]]:
+    index = BenchmarkIndex(items, space, LeakRules())
+    return {(text, item) for text, item, _ in index.search(texts)}
+
+
 def test_the_common_subsequence_equals_that_of_the_full_table():
     random = Random(1)
     for _ in range(300):
         left, right = (random.choices("abcd", k=random.randrange(80)) for _ in range(2))
-        table = np.zeros((len(left) + 1, len(right) + 1), int).tolist()
-        for i, a in enumerate(left):
-            for j, b in enumerate(right):
-                table[i + 1][j + 1] = max(table[i][j] + (a == b), table[i][j + 1], table[i + 1][j])
-        assert common_subsequence(left, right) == table[-1][-1]
+        assert common_subsequence(left, right) == by_full_table(left, right)
 
 
 def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
@@ -63,12 +86,104 @@ def test_nine_in_ten_paraphrases_are_retrieved_and_clean_documents_left_alone(sp
     assert found <= {(n, n) for n in range(len(items))}
     assert len(found) >= 0.9 * len(items)
 
-    # Without a least cosine, every passage is checked against every passage of the items.
+    # Without a least cosine, all that the index proposes is checked.
     some_docs, some_items = docs.where("doc_id < 30"), benchmark.where("item_id < 30")
     exhaustive = find_leaks(some_docs, some_items, LeakRules(min_cosine=-2), space)
     assert rows(exhaustive, "doc_id", "item_id") == [(n, n) for n in range(30)]
 
 
+@pytest.mark.parametrize("share", [0.2, 0.3, 0.4, 0.5])
+def test_recall_among_thousands_of_items_against_comparing_all(planted, share):
+    writer = Writer(8)
+    items = [(n, " ".join(writer.words(16 + n % 45)), f"answer{n}") for n in range(3000)]
+    texts = [
+        f"{writer.prose(3)} {writer.reworded(question, share)} {answer} {writer.prose(2)}"
+        for _, question, answer in items[:200]
+    ]
+    expected, found = by_comparing_all(texts, items), pairs_found(items, texts, planted[2])
+    assert len(expected) == len(texts)
+    assert found <= expected and len(found) >= 0.9 * len(expected)
+
+
+def test_words_that_are_left_out_or_put_in_do_not_hide_an_item(planted):
+    writer = Writer(9)
+    items = [(n, " ".join(writer.words(20 + n % 40)), "") for n in range(100)]
+
+    def edited(place: int, word: str) -> str:
+        return {2: "", 5: f"{word} {' '.join(writer.words(2))}"}.get(place % 6, word)
+
+    texts = [" ".join(edited(*word) for word in enumerate(text.split())) for _, text, _ in items]
+    assert len(pairs_found(items, texts, planted[2])) >= 95
+
+
+def test_a_large_benchmark_costs_less_than_one_cosine_per_passage(planted, monkeypatch):
+    writer, embed, scored = Writer(10), LatentSpace.embed, []
+    items = [(n, f"which of these is true {' '.join(writer.words(40))}", "") for n in range(12_000)]
+    index = BenchmarkIndex(items, planted[2], LeakRules())
+
+    def counting_embed(space, columns, weights):
+        scored.append(len(columns))
+        return embed(space, columns, weights)
+
+    monkeypatch.setattr(LatentSpace, "embed", counting_embed)
+    texts = [f"{writer.prose(30)} Which of these is true?" for _ in range(100)]
+    assert not list(index.search(texts))
+    assert 0 < sum(scored) < len(" ".join(texts).split()) / LeakRules().stride
+
+
+def test_items_of_a_few_words_are_found_as_exact_phrases_at_every_offset(planted, monkeypatch):
+    monkeypatch.setattr(postings, "MATCHES_AT_ONCE", 5)
+    writer = Writer(11)
+    phrases = [writer.words(size) for size in range(1, 8) for _ in range(2)]
+    phrases += [phrases[-1][:4], phrases[-1][2:], phrases[-1]]
+    items = [(n, " ".join(words).title() + "?", "") for n, words in enumerate(phrases)]
+    texts = [" ".join(writer.words(offset) + words) for words in phrases for offset in range(12)]
+    texts += [" ".join(half) for words in phrases for half in (words[:1], words[1:])]
+    assert pairs_found(items, texts, planted[2]) == {
+        (number, item_id)
+        for (number, text), (item_id, words) in product(enumerate(texts), enumerate(phrases))
+        if f" {' '.join(words)} " in f" {text} "
+    }
+
+
+def test_a_short_question_counts_together_with_its_answer(planted):
+    writer = Writer(12)
+    question, answer = (" ".join(writer.words(count)) for count in (7, 8))
+    items = [(0, question, answer), (1, "Two plus two?", "Four")]
+    leaky = [amid_one_word(writer, f"{question}? Answer: {answer}.", n) for n in range(12)]
+    leaky.append(writer.reworded(f"{question} {answer}", 0.2))
+    texts = [*leaky, "Two plus two is four.", "Two plus two is five.", question]
+    expected = {(n, 0) for n in range(len(leaky))} | {(len(leaky), 1)}
+    assert pairs_found(items, texts, planted[2]) == expected
+
+
+def test_a_leak_s_place_is_that_of_its_first_copy(spark, planted):
+    writer, item = Writer(13), planted[0][20]
+    before = f"😀 {writer.prose(4)} "
+    texts = ["Other text.", f"{before}{item}. {writer.prose(20)} {item}"]
+    leaks = find_leaks(documents(spark, texts), frame(spark, [(1, item)], ITEMS), space=planted[2])
+    assert rows(leaks, "start", "end") == [(len(before), len(before) + len(item))]
+
+
+def test_of_equally_complete_leaks_the_least_item_is_shown(spark):
+    found = [(1, 9, 1.0, True, 0.9), (1, 4, 1.0, False, 0.5), (1, 2, 0.8, True, 1.0)]
+    schema = "doc_id bigint, item_id bigint, lcs_share double, answer_found boolean, cosine double"
+    flagged = flag_contamination(documents(spark, ["", ""]), frame(spark, found * 2, schema))
+    assert rows(flagged) == [(0, False, 0, *[None] * 4), (1, True, 3, 4, 1.0, False, 0.5)]
+
+
+def test_a_document_goes_for_its_original_only_if_it_kept_part_of_the_leak(spark, planted):
+    writer, item = Writer(14), planted[0][20]
+    before, after = writer.prose(5), writer.prose(5)
+    rests = {0: item[:30], 1: item[-30:], 2: ""}
+    cut = {n: f"{before} {rest} {after}" for n, rest in rests.items()}
+    docs = documents(spark, cut | {3: writer.prose(40), 4: None, None: before})
+    originals = documents(spark, [f"{before} {item} {after}"] * 5)
+    benchmark = frame(spark, [(1, item)], ITEMS)
+    kept = decontaminate(docs, benchmark, originals=originals.union(originals))
+    assert rows(kept, "doc_id") == [(None,), (2,), (3,), (4,)]
+
+
 def test_layout_answers_excerpts_and_odd_items(spark, planted, monkeypatch):
     monkeypatch.setattr(decontamination, "BENCHMARK_PART_BYTES", 2000)
     writer = Writer(3)
@@ -88,7 +203,7 @@ def test_layout_answers_excerpts_and_odd_items(spark, planted, monkeypatch):
     benchmark = frame(spark, items, f"{ITEMS}, answer string")
     leaks = find_leaks(documents(spark, texts), benchmark, space=planted[2])
     found = rows(leaks, "doc_id", "item_id", "answer_found")
-    assert found == [(0, 1, True), (1, 2, True), (3, None, False)]
+    assert found == [(0, 1, True), (1, 2, True), (3, None, False), (5, 4, True)]
 
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_cosine=2)], ids=["both", "runs"])
@@ -125,15 +240,6 @@ def test_the_words_around_a_short_item_do_not_dilute_its_cosine(spark, planted):
     assert rows(leaks, "item_id", "cosine") == [(1, 1.0)]
 
 
-def test_the_word_sieve_changes_no_result(spark, planted, monkeypatch):
-    items, docs, space = planted
-    benchmark = frame(spark, list(enumerate(items)), ITEMS)
-    proof = "doc_id", "item_id", "lcs_share", "answer_found"
-    sieved = rows(find_leaks(docs, benchmark, space=space), *proof)
-    monkeypatch.setattr(decontamination, "_SIEVE_ITEMS", 0)
-    assert rows(find_leaks(docs, benchmark, space=space), *proof) == sieved
-
-
 def test_an_excerpt_is_found_wherever_it_starts_but_scattered_words_are_not(spark, planted):
     writer = Writer(7)
     item = writer.words(59)
