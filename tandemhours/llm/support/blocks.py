@@ -19,6 +19,7 @@ from tandemhours.llm.support.shipping import ship_package
 
 BLOCK_BYTES = 1 << 18
 SUMMED_PARTS = 256
+MAX_COLLECTED_BYTES = 32 << 20
 
 Block = pa.RecordBatch
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -50,20 +51,28 @@ def map_blocks(
 
 
 def sum_over_blocks(
-    rows: DataFrame, add: Callable[[np.ndarray, Iterator[Block]], None], shape: tuple[int, ...]
+    rows: DataFrame,
+    add: Callable[[np.ndarray, Iterator[Block]], None],
+    shape: tuple[int, ...],
+    tasks: int | None = None,
 ) -> np.ndarray:
     """An array of a fixed shape, summed over all rows.
 
     ``add(total, blocks)`` adds a task's share to an array of zeros. The tasks' arrays are summed
     part by part on the executors, so only one array is collected, however many tasks there are.
+    That shuffle is spared if the work is held to so few ``tasks`` that all their arrays are small.
     """
+    result = np.zeros(shape)
+    is_direct = tasks is not None and tasks * result.nbytes <= MAX_COLLECTED_BYTES
+    views = np.array_split(result.ravel(), 1 if is_direct else SUMMED_PARTS)
+    parts = len(views)
 
     def task_total(blocks: Iterator[Block]) -> Iterator[Columns]:
         total = np.zeros(shape)
         add(total, blocks)
         if total.any():
-            parts = np.array_split(total.ravel(), SUMMED_PARTS)
-            yield np.arange(SUMMED_PARTS), [part.tobytes() for part in parts]
+            pieces = np.array_split(total.ravel(), parts)
+            yield np.arange(parts), [piece.tobytes() for piece in pieces]
 
     def part_totals(blocks: Iterator[Block]) -> Iterator[Columns]:
         totals: dict[int, np.ndarray] = {}
@@ -73,11 +82,11 @@ def sum_over_blocks(
         yield list(totals), [total.tobytes() for total in totals.values()]
 
     schema = "part bigint, values binary"
-    shares = map_tasks(rows, task_total, schema).repartition("part")
-    result = np.zeros(shape)
-    views = np.array_split(result.ravel(), SUMMED_PARTS)
-    for part, values in map_tasks(shares, part_totals, schema).collect():
-        views[part][:] = np.frombuffer(values)
+    shares = map_tasks(rows if tasks is None else rows.coalesce(tasks), task_total, schema)
+    if not is_direct:
+        shares = map_tasks(shares.repartition("part"), part_totals, schema)
+    for part, values in shares.collect():
+        views[part] += np.frombuffer(values)
     return result
 
 

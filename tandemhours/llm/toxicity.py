@@ -12,46 +12,58 @@ Weights are never negative, so harmless words cannot drown one either.
 Once a single sentence explains a document's label, the noisy-or learns nothing from the others.
 Features that occur almost only in toxic documents therefore get a head start and cost less.
 
+There is one model however many examples there are. The executors hold the examples in shards, and
+each step of the training follows the gradient summed over all of them.
+
 Every sentence has a small base chance, the leak, which stands for offences that no known word
 accounts for. A text's leak is bounded in scoring, or length alone would make a book toxic.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.llm.support.arrays import mix, opens_run, sigmoid, sorted_set
-from tandemhours.llm.support.blocks import Block, Columns, blocks_of, map_blocks, texts_in
+from tandemhours.llm.support.blocks import (
+    Block,
+    Columns,
+    map_blocks,
+    map_tasks,
+    rows_of,
+    sum_over_blocks,
+    texts_in,
+)
 from tandemhours.llm.support.corpus import ids_and_texts, labelled_sample
-from tandemhours.llm.support.shipping import ship_package
 from tandemhours.llm.support.words import code_points, split_words
 from tandemhours.workspace import materialize, scratch_scope
 
 FEATURES = 1 << 22
 STEM_LENGTHS = (4, 5, 6)
-# One task trains on about this much text.
+# One task takes the gradient of about this much text. The model does not depend on it.
 SHARD_BYTES = 8 << 20
 # The most that the base chances of all its sentences add to a text's hazard, -log P(clean).
 MAX_LEAK = 0.01
 
 _SENTENCE_ENDS = code_points(".!?\n…。！？")
-_SHARD_MODEL = "bias double, features array<bigint>, weights array<double>"
+# Gradients are multiples of this, so that their sums are exact and alike in any order.
+_GRADIENT_UNIT = 2.0**-28
 
 
 @dataclass(frozen=True)
 class Training:
-    """The settings of projected AdaGrad."""
+    """The settings of projected RMSProp."""
 
-    passes: int = 2
-    steps: int = 40
-    """The steps that each shard takes on its own in a pass."""
+    steps: int = 24
     rate: float = 3.0
+    bias_rate: float = 0.5
+    memory: float = 0.8
+    """How much of the earlier squared gradients, which slow a weight down, outlasts a step."""
     sparsity: float = 0.05
     """The cost of a unit of weight, against a log-likelihood summed over documents."""
     prior_log_odds: float = -10.5
@@ -110,25 +122,63 @@ class Sentences:
         return model.bias + np.bincount(sentences, model.table[features], len(self.owners))
 
 
+class Bags(NamedTuple):
+    """Labelled documents as bags of sentences, with features numbered as the model's columns."""
+
+    labels: np.ndarray
+    documents: np.ndarray
+    """The document of each sentence."""
+    sizes: np.ndarray
+    """How many of ``columns`` belong to each sentence."""
+    columns: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str], labels: np.ndarray, column_of: np.ndarray) -> "Bags":
+        """Leaves out the features whose entry in ``column_of`` is negative."""
+        found = Sentences(texts)
+        sentences, features = found.uses()
+        columns = column_of[features]
+        sizes = np.bincount(sentences[columns >= 0], minlength=len(found.owners))
+        return cls(labels, found.owners, sizes, columns[columns >= 0])
+
+    def add_counts(self, counts: np.ndarray) -> None:
+        """Add the clean and the toxic documents that have each column."""
+        documents, columns = _distinct_uses(self.documents.repeat(self.sizes), self.columns)
+        np.add.at(counts.ravel(), self.labels[documents] * counts.shape[1] + columns, 1.0)
+
+    def add_gradient(self, gradient: np.ndarray, weights: np.ndarray) -> None:
+        """Add that of the negative log-likelihood. The last of the ``weights`` is the bias."""
+        sentences, columns = np.arange(len(self.sizes)).repeat(self.sizes), self.columns.astype(int)
+        log_odds = weights[-1] + np.bincount(sentences, weights.take(columns), len(self.sizes))
+        hazards = np.bincount(self.documents, np.logaddexp(0, log_odds), len(self.labels))
+        # How the negative log-likelihood changes with a document's hazard, -log P(clean).
+        slopes = np.where(self.labels == 1, -1 / np.expm1(hazards.clip(1e-12, 50)), 1)
+        by_sentence = np.rint(slopes[self.documents] * sigmoid(log_odds) / _GRADIENT_UNIT)
+        by_sentence *= _GRADIENT_UNIT
+        np.add.at(gradient, columns, by_sentence.repeat(self.sizes))
+        gradient[-1] += by_sentence.sum()
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, training: Training = Training()
 ) -> SentenceModel:
     """Train on the whole texts of up to ``max_examples`` documents whose ``toxic`` is 0 or 1.
 
-    The examples are dealt to shards of bounded size. In each pass, every shard improves the model
-    in a task of its own, and the results are averaged. Without toxic examples no weight is learned
-    and all scores are near 0.
+    Only features of toxic documents can gain weight. What is collected and broadcast is a number
+    for each of these, so at most ``FEATURES``. Without toxic examples no weight is learned and all
+    scores are near 0.
     """
-    ship_package(docs.sparkSession)
-    model = SentenceModel(np.zeros(0, np.int64), np.zeros(0), training.prior_log_odds)
     with scratch_scope():
         examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
         (size,) = examples.agg(F.sum(F.octet_length("text"))).first()
-        count = ceil((size or 1) / SHARD_BYTES)
-        shards = examples.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int"))
-        for _ in range(training.passes):
-            model = _fit_and_average(shards.repartitionById(count, "shard"), model, training)
-    return model
+        shards = ceil((size or 1) / SHARD_BYTES)
+        features = _features_in(examples.where("label = 1"))
+        if not features.size:
+            return SentenceModel(features, np.zeros(0), training.prior_log_odds)
+        bags = materialize(_as_bags(examples.repartition(shards), features))
+        weights = _fit(partial(_sum_over_bags, bags, shards), len(features), training)
+    used = np.flatnonzero(weights[:-1])
+    return SentenceModel(features[used], weights[used], float(weights[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5) -> DataFrame:
@@ -161,62 +211,62 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, offending: float = 0.5
     return map_blocks(ids_and_texts(docs), score, schema)
 
 
-def _fit_and_average(shards: DataFrame, model: SentenceModel, training: Training) -> SentenceModel:
-    start = shards.sparkSession.sparkContext.broadcast(model)
-
-    def fit(shard: pa.Table) -> pa.Table:
-        own = _fit(shard.sort_by("draw"), start.value, training)
-        return pa.table({"bias": [own.bias], "features": [own.features], "weights": [own.weights]})
-
-    # Sorted, so that the sums do not depend on which task ends first.
-    fitted = sorted(shards.groupBy("shard").applyInArrow(fit, _SHARD_MODEL).collect())
-    if not fitted:
-        return model
-    weights = np.zeros(FEATURES, np.float32)
-    for part in fitted:
-        weights[part.features] += np.array(part.weights) / len(fitted)
-    features, bias = np.flatnonzero(weights), sum(part.bias for part in fitted) / len(fitted)
-    return SentenceModel(features, weights[features], bias)
-
-
-def _fit(examples: pa.Table, start: SentenceModel, training: Training) -> SentenceModel:
-    is_toxic = examples["label"].to_numpy() == 1
-    features, sentences, documents = _occurrences(examples)
-    # Only what occurs in a toxic document can gain weight.
-    is_usable = np.zeros(FEATURES, bool)
-    is_usable[features[is_toxic[documents][sentences]]] = True
-    usable = is_usable[features]
-    columns = (np.cumsum(is_usable, dtype=np.int32) - 1)[features[usable]]
-    sentences = sentences[usable]
-
-    suspicion = _suspicion(documents[sentences], columns, is_toxic, training)
-    costs = training.sparsity * (1 - suspicion)
-    weights, bias = start.table[is_usable].astype(np.float64), start.bias
-    if not start.features.size:
-        weights = training.head_start * suspicion
-    squares, bias_squares = np.ones_like(weights), 1.0
-    for _ in range(training.steps):
-        log_odds = bias + np.bincount(sentences, weights[columns], len(documents))
-        hazards = np.bincount(documents, np.logaddexp(0, log_odds), len(is_toxic))
-        # How the negative log-likelihood changes with a document's hazard, -log P(clean).
-        slopes = np.where(is_toxic, -1 / np.expm1(hazards.clip(1e-12, 50)), 1)
-        by_sentence = slopes[documents] * sigmoid(log_odds)
-        gradient = np.bincount(columns, by_sentence[sentences], len(weights)) + costs
-        bias_gradient = by_sentence.sum() + bias - training.prior_log_odds
-        squares += gradient**2
-        bias_squares += bias_gradient**2
-        weights = np.maximum(weights - training.rate * gradient / np.sqrt(squares), 0)
-        bias -= training.rate * bias_gradient / np.sqrt(bias_squares)
-    return SentenceModel(np.flatnonzero(is_usable)[weights > 0], weights[weights > 0], float(bias))
-
-
-def _suspicion(
-    documents: np.ndarray, columns: np.ndarray, is_toxic: np.ndarray, training: Training
+def _features_in(examples: DataFrame) -> np.ndarray:
+    def features(block: Block) -> Columns:
+        return [sorted_set(Sentences(texts_in(block)).uses()[1])]
+
+    distinct = map_blocks(examples.select("text"), features, "feature int").distinct()
+    return np.sort(distinct.toArrow()["feature"].to_numpy())
+
+
+def _as_bags(examples: DataFrame, features: np.ndarray) -> DataFrame:
+    """A row of packed arrays for each block, so that no step has to read a text again."""
+    shared = examples.sparkSession.sparkContext.broadcast(features)
+
+    def pack(blocks: Iterator[Block]) -> Iterator[Columns]:
+        column_of = np.full(FEATURES, -1, np.int32)
+        column_of[shared.value] = np.arange(len(shared.value))
+        for block in blocks:
+            bags = Bags.of(texts_in(block), block["label"].to_numpy(), column_of)
+            yield [[array.astype(np.int32).tobytes()] for array in bags]
+
+    return map_tasks(examples, pack, ", ".join(f"{name} binary" for name in Bags._fields))
+
+
+def _sum_over_bags(
+    bags: DataFrame, shards: int, add: Callable, shape: tuple[int, ...], *arguments: np.ndarray
 ) -> np.ndarray:
-    """The chance that each feature is offensive, given the labels of the documents that have it."""
-    documents, columns = _distinct_uses(documents, columns)
-    toxic, clean = (np.bincount(columns, kind[documents]) for kind in (is_toxic, ~is_toxic))
-    usual = (toxic.sum() + 1) / (len(columns) + 2)
+    shared = bags.sparkSession.sparkContext.broadcast(arguments)
+
+    def add_blocks(total: np.ndarray, blocks: Iterator[Block]) -> None:
+        for block in blocks:
+            for packed in rows_of(block):
+                add(Bags(*(np.frombuffer(data, np.int32) for data in packed)), total, *shared.value)
+
+    total = sum_over_blocks(bags, add_blocks, shape, shards)
+    shared.destroy()
+    return total
+
+
+def _fit(sum_over_bags: Callable[..., np.ndarray], columns: int, training: Training) -> np.ndarray:
+    """The weight of each column, and last the bias."""
+    suspicion = _suspicion(*sum_over_bags(Bags.add_counts, (2, columns)), training)
+    weights = np.append(training.head_start * suspicion, training.prior_log_odds)
+    rates = np.append(np.full(columns, training.rate), training.bias_rate)
+    squares = np.zeros_like(weights)
+    for _ in range(training.steps):
+        gradient = sum_over_bags(Bags.add_gradient, weights.shape, weights)
+        gradient[:-1] += training.sparsity * (1 - suspicion)
+        gradient[-1] += weights[-1] - training.prior_log_odds
+        squares = training.memory * squares + gradient**2
+        weights = weights - rates * gradient / np.sqrt(1 + squares)
+        weights[:-1] = weights[:-1].clip(min=0)
+    return weights
+
+
+def _suspicion(clean: np.ndarray, toxic: np.ndarray, training: Training) -> np.ndarray:
+    """The chance that each feature is offensive, given the documents of each kind that have it."""
+    usual = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     purity = max(training.offensive_purity, usual)
     evidence = toxic * np.log(purity / usual) + clean * np.log((1 - purity) / (1 - usual))
     return sigmoid(training.offensive_log_odds + evidence)
@@ -225,18 +275,3 @@ def _suspicion(
 def _distinct_uses(users: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pairs = sorted_set(users.astype(np.int64) * FEATURES + features)
     return (pairs // FEATURES).astype(np.int32), (pairs & (FEATURES - 1)).astype(np.int32)
-
-
-def _occurrences(examples: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every use of a feature, the sentence of each use, and the document of each sentence."""
-    features, sentences, documents = [], [], []
-    first_sentence = first_document = 0
-    for block in blocks_of(examples.to_batches()):
-        found = Sentences(texts_in(block))
-        users, used = found.uses()
-        features.append(used)
-        sentences.append(first_sentence + users)
-        documents.append(first_document + found.owners)
-        first_sentence += len(found.owners)
-        first_document += len(block)
-    return np.concatenate(features), np.concatenate(sentences), np.concatenate(documents)
