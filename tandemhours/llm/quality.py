@@ -3,7 +3,8 @@
 One zstandard dictionary is trained on good text and one on bad text. A document compresses better
 with the dictionary of the kind that it resembles. The difference of the two sizes, per byte of the
 document, is turned into a probability by a logistic curve fitted to examples that neither
-dictionary has seen. A few bytes say little, so a short text's score stays near the base rate.
+dictionary has seen. A few bytes say little, so a very short text's score stays near the base rate.
+How short that is, is fitted to the same examples.
 
 A dictionary helps mostly at the start of a frame. Texts are therefore compressed in short pieces,
 so that all parts of a long document weigh the same.
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.llm.support.arrays import sigmoid
+from tandemhours.llm.support.arrays import mix, sigmoid
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks
 from tandemhours.llm.support.corpus import ids_and_texts, labelled_sample
 from tandemhours.workspace import materialize, scratch_scope
@@ -29,6 +30,10 @@ LEVEL = 3
 # One labelled document in this many is kept from the dictionaries, to calibrate the score.
 CALIBRATION_SHARE = 3
 
+# The trainer needs a few samples, so it always gets these pieces of noise, which match no text.
+_NOISE = [piece.tobytes() for piece in mix(np.arange(16 * 16)).reshape(16, -1)]
+_HALF_WEIGHT_CHOICES = [1 << power for power in range(4, 13)]
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -61,6 +66,12 @@ class QualityModel:
     dictionaries: Dictionaries
     curve: tuple[float, ...]
     """The log-odds without evidence, and the intercept and slope that full evidence adds."""
+    half_weight_bytes: int
+    """The length of a text whose evidence counts half."""
+
+    def log_odds(self, advantages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """That texts with these results of ``Dictionaries.compare`` are good."""
+        return (_curve_terms(advantages, sizes, self.half_weight_bytes) * self.curve).sum(axis=1)
 
 
 def learn_quality(
@@ -86,8 +97,17 @@ def learn_quality(
             "advantage double, n_bytes bigint, label int",
         ).collect()
     advantages, sizes, outcomes = np.array(sorted(measured)).reshape(-1, 3).T
-    curve = fit_logistic_curve(_curve_terms(advantages, sizes), outcomes == 1)
-    return QualityModel(dictionaries, curve)
+
+    def fitted(half_weight_bytes: int) -> QualityModel:
+        terms = _curve_terms(advantages, sizes, half_weight_bytes)
+        curve = fit_logistic_curve(terms, outcomes == 1)
+        return QualityModel(dictionaries, curve, half_weight_bytes)
+
+    def loss(model: QualityModel) -> float:
+        log_odds = model.log_odds(advantages, sizes)
+        return (np.logaddexp(0, log_odds) - outcomes * log_odds).sum()
+
+    return min(map(fitted, _HALF_WEIGHT_CHOICES), key=loss)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -102,8 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(block: Block) -> Columns:
         fitted = shared.value
         advantages, sizes = fitted.dictionaries.compare(bytes_in(block))
-        log_odds = (_curve_terms(advantages, sizes) * fitted.curve).sum(axis=1)
-        return block["doc_id"], sigmoid(log_odds), advantages
+        return block["doc_id"], sigmoid(fitted.log_odds(advantages, sizes)), advantages
 
     return map_blocks(ids_and_texts(docs), score, "doc_id bigint, score double, advantage double")
 
@@ -133,8 +152,8 @@ def fit_logistic_curve(terms: np.ndarray, outcomes: np.ndarray) -> tuple[float,
     return float(base), *fitted.tolist()
 
 
-def _curve_terms(advantages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    evidence = sizes / (sizes + PIECE_BYTES)
+def _curve_terms(advantages: np.ndarray, sizes: np.ndarray, half_weight_bytes: int) -> np.ndarray:
+    evidence = sizes / (sizes + half_weight_bytes)
     return np.column_stack([np.ones(len(sizes)), evidence, evidence * advantages])
 
 
@@ -146,14 +165,9 @@ def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:
         .withColumn("start", starts)
         .select(F.xxhash64("draw", "start"), F.substring("data", "start", PIECE_BYTES))
         .toDF("lot", "piece")
-        .orderBy("lot")
-        .limit(max_pieces)
     )
-    # Saved first, so that the tasks' candidates meet on an executor and only the winners come here.
-    pieces = [bytes(piece) for _, piece in sorted(materialize(drawn).collect())]
-    try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=6, level=LEVEL)
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of pieces. They then fit into the dictionary as they are.
-        return b"".join(pieces)[:DICTIONARY_BYTES]
+    # Only the lots compete, and then just the winning pieces are fetched.
+    (last,) = drawn.select("lot").orderBy("lot").limit(max_pieces).agg(F.max("lot")).first()
+    pieces = [bytes(piece) for _, piece in sorted(drawn.where(F.col("lot") <= last).collect())]
+    trained = zstandard.train_dictionary(DICTIONARY_BYTES, pieces + _NOISE, k=200, d=6, level=LEVEL)
     return trained.as_bytes()

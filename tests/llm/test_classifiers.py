@@ -1,17 +1,23 @@
 """Language, toxicity and quality on held-out documents. The insults and the junk are made up."""
 
+import math
 import re
 import zlib
 from collections import Counter
+from dataclasses import astuple
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from tandemhours.llm import queries, toxicity
 from tandemhours.llm.language import identify_languages, keep_languages, learn_profiles
 from tandemhours.llm.quality import fit_logistic_curve, learn_quality, score_quality
+from tandemhours.llm.support import blocks
 from tandemhours.llm.support.arrays import sigmoid
-from tandemhours.llm.support.corpus import labelled_sample, read_table
+from tandemhours.llm.support.corpus import in_fold, labelled_sample, read_table
+from tandemhours.session import together
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.texts import SYLLABLES, Writer, documents
@@ -35,6 +41,47 @@ def labels(spark, name: str, values: list[int | None]):
     return frame(spark, list(enumerate(values)), f"doc_id bigint, {name} int")
 
 
+def plain_noisy_or(texts: list[str], marks: list[int], training: toxicity.Training):
+    """Fit the sentence model on spelled-out features in plain loops, and return its scorer."""
+
+    def sentences(text: str) -> list[set]:
+        parts = filter(None, (re.findall(r"\w+", part) for part in re.split("[.!?]", text.lower())))
+        return [{(word[:size], size) for word in own for size in (4, 5, 6, None)} for own in parts]
+
+    def chance(log_odds: float) -> float:
+        return (1 + math.tanh(log_odds / 2)) / 2
+
+    def chances(bag: list[set]) -> list[float]:
+        return [chance(weights["bias"] + sum(weights.get(f, 0) for f in own)) for own in bag]
+
+    bags, clean, toxic = [sentences(text) for text in texts], Counter(), Counter()
+    for bag, mark in zip(bags, marks):
+        (toxic if mark else clean).update(set().union(*bag))
+    usual = (toxic.total() + 1) / (toxic.total() + sum(clean[f] for f in toxic) + 2)
+    pro = math.log(training.offensive_purity / usual)
+    con = math.log((1 - training.offensive_purity) / (1 - usual))
+    prior = training.offensive_log_odds
+    suspicion = {f: chance(prior + toxic[f] * pro + clean[f] * con) for f in toxic}
+    weights = {f: training.head_start * suspicion[f] for f in toxic}
+    weights["bias"], squares = training.prior_log_odds, Counter()
+    for _ in range(training.steps):
+        gradient = Counter({f: training.sparsity * (1 - suspicion[f]) for f in toxic})
+        gradient["bias"] = weights["bias"] - training.prior_log_odds
+        for bag, mark in zip(bags, marks):
+            harmless = math.prod(1 - p for p in chances(bag))
+            for features, p in zip(bag, chances(bag)):
+                slope = -harmless / (1 - harmless) if mark else 1
+                gradient.update(dict.fromkeys([*features, "bias"], slope * p))
+        for f in weights:
+            squares[f] = training.memory * squares[f] + gradient[f] ** 2
+            step = gradient[f] / math.sqrt(1 + squares[f])
+            if f == "bias":
+                weights[f] -= training.bias_rate * step
+            else:
+                weights[f] = max(weights[f] - training.rate * step, 0)
+    return lambda text: 1 - math.prod(1 - p for p in chances(sentences(text)))
+
+
 def test_a_language_s_score_is_its_out_of_place_distance(spark):
     training = {language: Writer(1, language).prose(60) for language in SYLLABLES}
     examples = frame(spark, list(training.items()), "lang string, text string")
@@ -96,6 +143,22 @@ def test_sentences_are_blamed_although_only_documents_were_labelled(spark, monke
     assert both == pytest.approx(1 - (1 - first.score) * (1 - second.score))
 
 
+def test_one_shard_or_seven_give_the_model_of_a_plain_noisy_or(spark, monkeypatch):
+    writer, training = Writer(3), toxicity.Training(steps=4)
+    marks = [int(n % 5 == 0) for n in range(100)]
+    texts = [f"{writer.prose(3)} {INSULTS[n % 4] * (n % 5 == 0)}!" for n in range(120)]
+    docs, known = documents(spark, texts), labels(spark, "toxic", marks)
+    whole = toxicity.learn_toxicity(docs, known, training=training)
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", len("".join(texts[:100])) // 7 + 1)
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_BYTES", 0)
+    sharded = toxicity.learn_toxicity(docs, known, training=training)
+    assert sharded.bias == whole.bias and np.array_equal(sharded.weights, whole.weights)
+
+    expected = map(plain_noisy_or(texts[:100], marks, training), texts)
+    scores = [score for _, score, _ in rows(toxicity.score_toxicity(docs, sharded))]
+    assert scores == pytest.approx(list(expected), abs=1e-4)
+
+
 def test_a_word_weighs_no_more_for_being_repeated_in_a_sentence(spark):
     _, features = toxicity.Sentences(["buffalo"]).uses()
     model = toxicity.SentenceModel(features, np.full(len(features), 0.1), bias=-10.0)
@@ -147,6 +210,34 @@ def test_junk_is_told_from_prose_wherever_it_stands(spark):
     assert scores[4] == scores[5] == pytest.approx(2 / 3, abs=0.1)
 
 
+@pytest.mark.parametrize("count", [3, 3000])
+def test_the_score_is_the_curve_of_two_trained_dictionaries_sizes(spark, count):
+    writer = Writer(4)
+
+    def text(mark: int, sentences: int) -> str:
+        return writer.prose(sentences) if mark else writer.prose(sentences).upper()
+
+    marks = [int(n % 4 > 0) for n in range(count)]
+    training = documents(spark, [text(mark, 1 + n % 7) for n, mark in enumerate(marks)])
+    model = learn_quality(training, labels(spark, "quality", marks))
+    good, bad = map(zstandard.ZstdCompressionDict, astuple(model.dictionaries))
+    assert good.dict_id() and bad.dict_id()
+
+    def size(data: bytes, dictionary: zstandard.ZstdCompressionDict) -> int:
+        compressor = zstandard.ZstdCompressor(3, dictionary, write_dict_id=False)
+        return sum(len(compressor.compress(data[at:][:1024])) for at in range(0, len(data), 1024))
+
+    def score(data: bytes) -> float:
+        base, intercept, slope = model.curve
+        evidence = intercept * len(data) + slope * (size(data, bad) - size(data, good))
+        return 1 / (1 + math.exp(-base - evidence / (len(data) + model.half_weight_bytes)))
+
+    unseen = [text(mark, sentences) for mark in (0, 1) for sentences in (1, 2, 60)]
+    scores = [row[1] for row in rows(score_quality(documents(spark, unseen), model))]
+    assert scores == pytest.approx([score(own.encode()) for own in unseen])
+    assert count == 3 or max(scores[:3]) < 0.3 < min(scores[3:])
+
+
 def test_calibration_recovers_the_curve_behind_the_outcomes():
     random = np.random.default_rng(1)
     values = random.normal(0, 0.03, 20_000)
@@ -189,3 +280,27 @@ def test_held_out_labels_are_predicted(
     assert (found.predicted == (found.score >= threshold)).all()
     positive, negative = (found.score[found.held_out & (found[label] == n)].values for n in (1, 0))
     assert (positive[:, None] > negative).mean() > least_area
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "column", "other", "fold"),
+    [
+        (queries.language_predictions, "documents", "lang", "'xx'", (4, 2)),
+        (queries.toxicity_scores, "labels", "toxic", "1 - toxic", (3, 1)),
+        (queries.quality_scores, "labels", "quality", "1 - quality", (5, 0)),
+    ],
+    ids=["language", "toxicity", "quality"],
+)
+def test_held_out_labels_change_no_result(
+    spark, small_dir, tmp_path, query, table, column, other, fold
+):
+    for name in "documents", "labels":
+        given = read_table(spark, small_dir, name)
+        if name == table:
+            changed = F.when(in_fold(*fold), F.expr(other)).otherwise(F.col(column))
+            given = given.withColumn(column, changed)
+        given.write.parquet(f"{tmp_path}/{name}.parquet")
+    before, after = together(
+        spark, lambda: rows(query(spark, small_dir)), lambda: rows(query(spark, str(tmp_path)))
+    )
+    assert before == after
