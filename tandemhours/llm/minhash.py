@@ -103,3 +103,20 @@ class MinHash:
         agreement = chance + (1 - chance) * similarity
         error = sqrt(agreement * (1 - agreement) / self.permutations) / (1 - chance)
         return similarity - self.tolerance * error
+
+
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """Whether each of at least twice as many bins as there are shingles holds an odd number.
+
+    Two sets differ in at least as many shingles as bits. Unlike an estimate, that bound is exact.
+    """
+    bins = max(1 << (2 * len(shingles)).bit_length(), 64)
+    counts = np.bincount(shingles.view(np.int64) & (bins - 1), minlength=bins)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
+
+
+def fold_parities(parities: Sequence[bytes]) -> np.ndarray:
+    """A row of 64-bit words per set, with bins merged until all have as few as the smallest."""
+    width = min(map(len, parities)) // 8
+    rows = np.frombuffer(b"".join(parities), np.uint64).reshape(-1, width)
+    return np.bitwise_xor.reduceat(rows, bounds_of([len(p) // (8 * width) for p in parities])[:-1])

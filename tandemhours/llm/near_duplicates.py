@@ -4,8 +4,9 @@ Documents with equal shingle sets are reduced to one. The others meet in band bu
 are screened by their signatures and confirmed on their full sets. No bucket is expanded into pairs:
 
 1. Each member is compared with its bucket's hub, which joins a crowd of copies in linear time.
-2. Large buckets shed the members that have too much text of their own to reach the threshold with
-   anyone. That empties a bucket which only boilerplate has filled, in linear time too.
+2. Large buckets shed the members that ``prefix_filter`` proves to have no partner, which empties a
+   bucket that only boilerplate has filled. Where many groups are left, as with filled-in forms,
+   they meet under their rarest shingles instead, if that is less work.
 3. Members that are still outside their bucket's largest group are compared with all that is left.
 
 So every pair in a bucket is compared, connected or ruled out.
@@ -13,21 +14,23 @@ So every pair in a bucket is compared, connected or ruled out.
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tandemhours.llm import panels
-from tandemhours.llm.minhash import MinHash
-from tandemhours.llm.support.arrays import ragged_range
+from tandemhours.llm.minhash import MinHash, parity_bits
+from tandemhours.llm.prefix_filter import rare_shingle_buckets
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks
 from tandemhours.llm.support.corpus import ids_and_texts, in_steps, one_row_per_id, without_ids
 from tandemhours.operators.graph import connected_components
 from tandemhours.operators.skew import broadcast_if_small, join_aggregate
-from tandemhours.workspace import materialize
+from tandemhours.workspace import materialize, materialize_counted
 
-_SKETCH = "doc_id bigint, n_shingles bigint, digest binary, signature binary, bands array<bigint>"
+_SKETCH = (
+    "doc_id bigint, n_shingles bigint, digest binary, parity binary, signature binary,"
+    " bands array<bigint>"
+)
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -75,6 +78,7 @@ def _sketch(minhash: MinHash, block: Block) -> Columns:
         block["doc_id"],
         [len(shingles) for shingles in sets],
         [xxh3_128_digest(shingles.tobytes()) for shingles in sets],
+        [parity_bits(shingles) for shingles in sets],
         minhash.signatures(minima),
         list(minhash.band_keys(minima)),
     )
@@ -96,7 +100,7 @@ def _link(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     groups = materialize(connected_components(nodes, links))
 
     grouped = others.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    undecided = _within_reach(materialize(_in_mixed_buckets(grouped)), candidates, minhash)
+    undecided = _thin_out_crowds(materialize(_in_mixed_buckets(grouped)), candidates, minhash)
     further = panels.compare(_across_groups(undecided), candidates, minhash)
     merged = connected_components(groups.selectExpr("node AS doc_id", "component AS node"), further)
     return materialize(merged.selectExpr("doc_id AS node", "component"))
@@ -129,7 +133,10 @@ def _around_hubs(others: DataFrame) -> DataFrame:
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with ``largest`` and ``size``."""
+    """The members of buckets that hold several components.
+
+    Each gets its bucket's ``size``, ``largest`` component and number of ``outsiders`` to that.
+    """
     mixed = (
         members.groupBy("bucket", "component")
         .count()
@@ -137,49 +144,45 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
         .agg(
             F.expr("max_by(component, (count, component)) AS largest"),
             F.sum("count").alias("size"),
-            F.count("*").alias("components"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
         )
-        .where("components > 1")
+        .where("outsiders > 0")
     )
-    return join_aggregate(members, mixed.drop("components"), ["bucket"])
+    return join_aggregate(members.select("bucket", "doc_id", "component"), mixed, ["bucket"])
 
 
-def _within_reach(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop from the buckets that exceed a tile all members that provably have no further link.
-
-    A shingle is a document's own if no other component in these buckets has it. Across components,
-    own shingles lie in the union but never in the intersection, which bounds the similarity.
-    """
+def _thin_out_crowds(members: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Replace the buckets that exceed a tile by smaller ones that lose no link."""
     is_crowded = F.col("size") > panels.TILE_DOCUMENTS
-    crowd = members.where(is_crowded)
+    crowd, rest = members.where(is_crowded), members.where(~is_crowded)
     if crowd.isEmpty():
         return members
 
-    def list_shingles(block: Block) -> Columns:
-        sets = minhash.shingle_sets(bytes_in(block))
-        owners, _ = ragged_range([len(shingles) for shingles in sets])
-        return *block.drop_columns("text").take(owners).columns, np.hstack(sets).view(np.int64)
-
     documents = crowd.select("doc_id", "component").distinct()
     texts = documents.join(panels.texts_of(candidates), "doc_id")
-    uses = map_blocks(texts, list_shingles, "doc_id bigint, component bigint, shingle bigint")
-    common = uses.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_common"))
-    owned = materialize(
-        join_aggregate(uses, common.where("is_common"), ["shingle"], "left")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("total"), F.count_if(F.isnull("is_common")).alias("own"))
-    )
-    measured = crowd.join(owned, "doc_id")
-    least = measured.groupBy("bucket").agg(
-        F.min("own").alias("least_own"), F.min("total").alias("least_total")
-    )
-    least_union = "greatest(total + least_own, own + least_total)"
-    hopeful = materialize(
-        join_aggregate(measured, least, ["bucket"])
-        .where(f"100 * (total - own) >= {minhash.percent} * {least_union}")
-        .select("bucket", "doc_id", "component")
-    )
-    return members.where(~is_crowded).unionByName(_in_mixed_buckets(hopeful))
+    rare, count = materialize_counted(rare_shingle_buckets(texts, minhash))
+    if not count:
+        return rest
+    hopeful = materialize(_in_mixed_buckets(_also_in(crowd, rare)))
+
+    # A bucket's outsiders are compared with all its members, so with many the work is quadratic.
+    is_quadratic = F.col("outsiders") > panels.TILE_DOCUMENTS
+    costly = hopeful.where(is_quadratic)
+    if work := _work(costly):
+        regrouped = materialize(_in_mixed_buckets(_also_in(rare, costly)))
+        if _work(regrouped) < work:
+            hopeful = hopeful.where(~is_quadratic).unionByName(regrouped)
+    return rest.unionByName(hopeful)
+
+
+def _also_in(members: DataFrame, others: DataFrame) -> DataFrame:
+    return members.join(others.select("doc_id").distinct(), "doc_id", "left_semi")
+
+
+def _work(members: DataFrame) -> int:
+    """The pairs that would be screened. Moving a member costs about as much as a tile of them."""
+    each = f"IF(component = largest, 0, size) + {panels.TILE_DOCUMENTS}"
+    return members.agg(F.expr(f"sum({each})")).first()[0] or 0
 
 
 def _across_groups(members: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Comparing two sides of documents in bounded panels, without listing their pairs.
 
 Each side of a contest is cut into tiles, and a panel is one tile against another. Panels are
-screened on signatures first, so that only documents with a likely partner are sent their texts.
-A panel then returns just the links that join components.
+screened on signatures and parities first, so that only documents with a likely partner are sent
+their texts. A panel then returns just the links that join components.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.llm.minhash import MinHash
+from tandemhours.llm.minhash import MinHash, fold_parities
 from tandemhours.llm.support.arrays import bounds_of
 from tandemhours.llm.support.blocks import bytes_in
 from tandemhours.operators.skew import join_aggregate
@@ -40,7 +40,7 @@ def compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
     """
     entrants = materialize(
         contests.join(candidates.drop("text"), "doc_id")
-        .withColumn("band", F.expr("coalesce(array_position(bands, bucket) - 1, 0)"))
+        .withColumn("band", F.expr("greatest(array_position(bands, bucket) - 1, 0)"))
         .drop("bucket")
     )
     # The share of a tile that a document fills. Decimals sum alike in any order.
@@ -75,7 +75,7 @@ def compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
 
 
 def _likely_partners(panel: pa.Table, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row, with the right rows of other components that its signature allows.
+    """Each left row, with the right rows of other components that its sketches allow.
 
     A pair that also shares an earlier band is left to that band.
     """
@@ -83,18 +83,22 @@ def _likely_partners(panel: pa.Table, minhash: MinHash) -> Iterator[tuple[int, n
         panel[name].to_numpy() for name in ("on_left", "component", "n_shingles", "band")
     )
     signatures = minhash.unpack(panel["signature"].to_pylist())
+    parities = fold_parities(panel["parity"].to_pylist())
     keys = panel["bands"].combine_chunks().flatten().to_numpy().reshape(len(panel), -1)
     rights = np.flatnonzero(~on_left)
     for left in np.flatnonzero(on_left):
         partners = rights[components[rights] != components[left]]
         estimates = minhash.estimate(signatures[left], signatures[partners])
         partners = partners[estimates >= minhash.least_estimate]
+        if partners.size:
+            odd_bins = np.bitwise_count(parities[left] ^ parities[partners]).sum(1, dtype=np.int64)
+            differing = np.maximum(odd_bins, np.abs(sizes[partners] - sizes[left]))
+            both = sizes[partners] + sizes[left]
+            partners = partners[100 * (both - differing) >= minhash.percent * (both + differing)]
         if partners.size:
             met = (keys[partners, : band[left]] == keys[left, : band[left]]).any(axis=1)
-            smaller = np.minimum(sizes[partners], sizes[left])
-            fits = 100 * smaller >= minhash.percent * np.maximum(sizes[partners], sizes[left])
-            if (partners := partners[fits & ~met]).size:
-                yield left, partners
+            if not met.all():
+                yield left, partners[~met]
 
 
 def _with_likely_partner(panel: pa.Table, minhash: MinHash) -> pa.Table:
@@ -108,17 +112,18 @@ def _confirmed_links(panel: pa.Table, minhash: MinHash) -> pa.Table:
     panel = panel.sort_by([("doc_id", "ascending"), ("on_left", "ascending")])
     sets = minhash.shingle_sets(bytes_in(panel))
     sizes = panel["n_shingles"].to_numpy()
-    bounds = bounds_of(sizes)
-    vocabulary, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    shingles, is_own = np.split(numbers, bounds_of(sizes)[1:-1]), np.zeros(len(vocabulary), bool)
     components = panel["component"].to_numpy().copy()
     links = []
     for left, partners in _likely_partners(panel, minhash):
         partners = partners[components[partners] != components[left]]
         if not partners.size:
             continue
-        is_own = np.zeros(len(vocabulary), bool)
-        is_own[shingles[bounds[left] : bounds[left + 1]]] = True
-        common = np.add.reduceat(is_own[shingles], bounds[:-1])[partners]
+        is_own[shingles[left]] = True
+        theirs = np.concatenate([shingles[partner] for partner in partners])
+        common = np.add.reduceat(is_own[theirs], bounds_of(sizes[partners])[:-1])
+        is_own[shingles[left]] = False
         union = sizes[partners] + sizes[left] - common
         joined = np.unique(components[partners[100 * common >= minhash.percent * union]])
         links += [{"source": components[left], "target": other} for other in joined]

@@ -1,12 +1,14 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
 
 from tandemhours.llm import near_duplicates, panels, queries
-from tandemhours.llm.minhash import MinHash
+from tandemhours.llm.minhash import MinHash, fold_parities, parity_bits
+from tandemhours.llm.prefix_filter import rare_shingle_buckets
 from tandemhours.llm.support.corpus import read_table
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, Writer, documents
@@ -31,6 +33,18 @@ def numbers(prefix: str, start: int, stop: int) -> str:
     return " ".join(f"{prefix}{n}" for n in range(start, stop))
 
 
+def filled_forms(count: int) -> list[str]:
+    """One form of 16 fields, filled in at random. Every tenth copies from the one before."""
+    random, forms = Random(count), []
+    for number in range(count):
+        values = [random.randrange(20) for _ in range(16)]
+        for field in random.sample(range(16), random.randint(7, 10)) if number % 10 == 9 else ():
+            values[field] = forms[-1][field]
+        forms.append(values)
+    blank = " ".join(f"{numbers(f'{n}-', 0, 8)} {{}} {numbers(f'{n}-', 8, 16)}" for n in range(16))
+    return [blank.format(*values) for values in forms]
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("common", [0, 100, 300])
 def test_the_corrected_estimate_is_unbiased(bits, common):
@@ -91,6 +105,45 @@ def test_a_bucket_filled_by_boilerplate_is_not_compared_pair_by_pair(spark, monk
     assert entrants[0] >= len(forms) and entrants[1] == 0
 
 
+def test_parities_never_differ_more_than_the_sets_do():
+    writer = Writer(2)
+    words = writer.words(700)
+    texts = [writer.reworded(" ".join(words[: 30 * n]), n / 200).encode() for n in range(24)]
+    sets = MinHash().shingle_sets(texts)
+    for one, other in combinations(sets, 2):
+        left, right = fold_parities([parity_bits(one), parity_bits(other)])
+        assert 0 < np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(one, other))
+
+
+def test_all_similar_pairs_and_few_others_meet_under_a_rare_shingle(spark):
+    texts = filled_forms(200) + [numbers("edge", 0, stop) for stop in (78, 79, 104, 137, 138)]
+    docs = documents(spark, texts).selectExpr("*", "doc_id AS component")
+    buckets = [set() for _ in texts]
+    for bucket, doc_id in rows(rare_shingle_buckets(docs, MinHash()), "bucket", "doc_id"):
+        buckets[doc_id].add(bucket)
+    sets, pairs = [shingles(text) for text in texts], list(combinations(range(len(texts)), 2))
+    similar = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    meeting = {(a, b) for a, b in pairs if buckets[a] & buckets[b]}
+    assert (201, 202) in similar and len(similar) > 10
+    assert similar <= meeting and len(meeting) < len(pairs) / 4
+
+
+def test_filled_in_forms_lose_no_link_by_being_regrouped(spark, monkeypatch):
+    work, amounts = near_duplicates._work, []
+
+    def recording_work(members) -> int:
+        amounts.append(work(members))
+        return amounts[-1]
+
+    monkeypatch.setattr(panels, "TILE_DOCUMENTS", 24)
+    monkeypatch.setattr(near_duplicates, "_work", recording_work)
+    forms = dict(enumerate(filled_forms(250)))
+    found = near_duplicates.near_duplicate_groups(documents(spark, forms))
+    assert rows(found) == groups_by_all_pairs(forms)
+    by_bands, by_rare_shingles = amounts
+    assert by_rare_shingles < by_bands
+
+
 def test_the_query_on_the_sample_documents(spark, small_dir):
     texts = dict(rows(read_table(spark, small_dir, "documents"), "doc_id", "text"))
     assert rows(queries.near_duplicates(spark, small_dir)) == groups_by_all_pairs(texts)
