@@ -3,12 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with the other tables. Its result is saved as Parquet in the shared folder
 and read again, so a lost executor never costs more than the running stage.
+
+Every stage takes texts of any length whole, and gives no rows for none. The first four hand on all
+columns as they got them, whatever these are called.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tandemhours.files import Folder
 from tandemhours.llm.decontamination import decontaminate
 from tandemhours.llm.language import keep_languages, learn_profiles
 from tandemhours.llm.near_duplicates import drop_near_duplicates
@@ -23,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages that ``lang`` names, and drop the documents that are in none of them.
 
     Null texts and texts without letters go. A null ``lang`` only means that the row teaches
-    nothing, but if no row names a language, none is known and all go.
+    nothing. Text of which no row names a language is refused with ``ValueError``, as all would go.
+    Long texts count whole, and extra columns stay.
     """
     return keep_languages(docs, learn_profiles(docs))
 
@@ -31,7 +36,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Rows that share an id become one. Rows without an id or without words stay.
+    Rows that share an id become one. Rows without an id or without words stay. Long texts are
+    compared whole, and extra columns stay.
     """
     return drop_near_duplicates(docs)
 
@@ -39,23 +45,32 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 100 bytes or more that occurred before; drop what that empties.
 
-    Rows that share an id become one. Rows without an id or without text stay as they are.
+    Rows that share an id become one. Rows without an id or without text stay as they are. Long
+    texts are searched whole, and extra columns stay.
     """
     return remove_repeats(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table.
+    """Drop the documents that contain an item of the ``benchmark`` table, or what is left of one.
+
+    The stage before may have cut a leak down until it is no longer recognised. So the uncut texts
+    in the folder's ``documents`` are searched too, and a document goes if it has kept any part of
+    a leak found there. One that has lost all of it is clean and stays.
 
-    Rows that share an id go together. Rows without an id or without text stay.
+    Rows that share an id go together. Rows without an id or without text stay. Long texts are
+    searched whole, and extra columns stay.
     """
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    has_originals = Folder(spark, sf_dir).exists("documents.parquet")
+    originals = read_table(spark, sf_dir, "documents") if has_originals else None
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"), originals=originals)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ids, their checksum, and the text that they decode to.
 
-    A null text is encoded as the empty one.
+    A null text is encoded as the empty one and a long one whole. Repeated rows and null ids come
+    back as they are, and extra columns are left out.
     """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
 
