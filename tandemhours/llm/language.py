@@ -121,7 +121,12 @@ def keep_languages(
 
     Texts that are ``und`` go, and so do those that resemble no profile by ``min_score``, such as
     other scripts, distant languages or strings of codes. The rows that stay are unchanged.
+
+    Profiles without any language would drop every text, so they raise ``ValueError`` unless no
+    text has a letter.
     """
+    if not profiles.languages and not docs.where(F.col("text").rlike(LETTERS)).isEmpty():
+        raise ValueError("No language was learned; some rows with text need a lang")
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     accepted = frozenset(profiles.languages if wanted is None else wanted) - {UNDETERMINED}
 

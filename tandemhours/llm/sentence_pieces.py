@@ -63,7 +63,8 @@ def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     """``doc_id`` and ``text`` for each row of ``doc_id`` and ``ids``.
 
     Markers vanish and a null list gives the empty text. An id that is null or outside the
-    vocabulary reads as the unknown piece, and each byte that forms no character as U+FFFD.
+    vocabulary reads as the unknown piece, and each byte that forms no character as U+FFFD. Repeated
+    rows and null ids come back as they are, other columns are ignored, and no rows give none.
     """
     codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(read_piece_model(model_path)))
     return map_blocks(

@@ -91,6 +91,34 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir, monkeypatch):
     assert len(own.glob("*scratch*")) == 1
 
 
+def test_cutting_repeats_does_not_hide_a_leak_or_a_short_item(spark, tmp_path):
+    writer = Writer(3)
+    items = [" ".join(writer.random.sample(writer.vocabulary[100:], 27 + n)) for n in range(9)]
+    quoting = [f"{writer.prose(5)} {' '.join(item.split()[-18:])}" for item in items]
+    short = " ".join(writer.vocabulary[500:505])
+    leaking = [f"{writer.prose(5)} {item} {writer.prose(5)}" for item in [*items, short]]
+    docs = as_documents(spark, list(enumerate(quoting + leaking)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = frame(spark, list(enumerate([*items, short])), "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    cut = workspace.materialize(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)))
+    assert not any(item in text for (text,) in rows(cut, "text") for item in items)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path))
+    assert rows(kept, "doc_id", "text") == list(enumerate(quoting))
+
+
+def test_text_without_any_named_language_is_refused(spark, awkward, data_dir):
+    unlabelled = awkward.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="No language was learned"):
+        corpus_pipeline.keep_known_languages(spark, unlabelled, data_dir)
+
+
+def test_an_empty_table_goes_through_all_stages(spark, data_dir):
+    as_documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
+    assert rows(corpus_pipeline.run(spark, data_dir), "doc_id", "ids") == []
+
+
 @pytest.mark.parametrize(
     ("name", "survivors"),
     [

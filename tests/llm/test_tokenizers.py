@@ -21,7 +21,7 @@ from tandemhours.llm.support.corpus import read_table
 from tandemhours.llm.token_counts import TokenCounter, count_tokens
 from tests.builders import frame
 from tests.compare import rows
-from tests.llm.texts import ODD_TEXTS, Writer, documents
+from tests.llm.texts import ODD_TEXTS, Writer, documents, with_clashing_columns
 
 LONG_TEXTS = [Writer(1).prose(6000), "".join(Writer(2).words(8000)), " " * 5003, "ab" * 9001]
 FRAGMENTS = st.sampled_from([*" ▁\n\r'.", "  ", "'s", "the", "ing", "<|endoftext|>", "42", "😀"])
@@ -165,3 +165,11 @@ def test_tokenizers_that_work_differently_are_refused(byte_path, tmp_path):
     (tmp_path / "lowering.json").write_text(json.dumps(lowering))
     with pytest.raises(ValueError, match="not a plain byte-level"):
         TokenCounter.from_file(tmp_path / "lowering.json")
+
+
+def test_decoding_takes_repeated_rows_extra_columns_and_no_rows(spark, piece_path, pieces):
+    given = [(doc_id, pieces.encode("Two words")) for doc_id in (None, 1, 1)]
+    encoded = frame(spark, given, "doc_id bigint, own array<int>")
+    encoded = with_clashing_columns(encoded).withColumns({"ids": encoded.own, "text": encoded.own})
+    assert rows(decode_pieces(encoded, piece_path)) == [(n, "Two words") for n, _ in given]
+    assert rows(decode_pieces(encoded.limit(0), piece_path)) == []
