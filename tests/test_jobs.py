@@ -92,6 +92,8 @@ def test_the_daily_run_saves_each_stage_and_records_itself(spark, tables, tmp_pa
     [run] = outputs.runs().collect()
     assert (run.job, run.run_date, run.status) == ("report", TODAY, "success")
     assert run.started_at < run.finished_at
+    assert (run.period_kind, run.window_start.day, run.window_end) == ("month_to_date", 1, TODAY)
+    assert outputs.reports.sheets.period(TODAY) == Period.month_to_date(TODAY)
     assert run.row_counts == {"detail": 3, "meetings": 2, "summary": 2, "report": 2}
     assert "over 200 direct hours" in run.warnings[0]
     assert "could not be copied" in run.warnings[1]
@@ -126,6 +128,7 @@ def test_the_report_of_a_month_s_first_day_is_empty_but_complete(tables, outputs
     assert rows(outputs.findings(first), "finding_count") == [(0,)] * 11
     assert outputs.reports.current().columns[-1] == "total_supervision_percent"
     assert outputs.reports.current().isEmpty()
+    assert outputs.reports.sheets.period(first) == Period(first, first)
 
 
 def test_a_start_date_must_be_a_date(tables, outputs):
@@ -166,6 +169,8 @@ def test_the_stages_run_one_by_one_from_the_command_line(source_dir, outputs, co
     assert command("merge", *day) == 0
     published = rows(outputs.reports.current(), "clinic", *HOURS)
     assert published == [("Nor", 2, 250, 1), ("Sou", 1, 4, 1.5)]
+    period = outputs.reports.sheets.period(TODAY)
+    assert (period.kind, period.start, period.end) == ("resumed", date(2024, 1, 5), TODAY)
 
 
 def test_transform_and_merge_take_files_from_elsewhere(outputs, command, tmp_path, capsys):
@@ -175,6 +180,7 @@ def test_transform_and_merge_take_files_from_elsewhere(outputs, command, tmp_pat
     assert command("transform", "--run-date", TODAY, "--detail", detail) == 0
     assert command("merge", "--run-date", TODAY, "--meetings", meetings) == 0
     assert rows(outputs.reports.current(), *HOURS) == [(7, 8, 2)]
+    assert outputs.reports.sheets.period(TODAY) is None
     assert command("status") == 0
     assert "/out/current" in capsys.readouterr().out
 

@@ -59,13 +59,16 @@ def test_what_a_load_writes_follows_the_load_and_not_the_table(spark, small_dir,
     store = OverlapStore(spark, tmp_path, tables, DEFAULT_QUARTER)
     store.open()
     client, groups = store.read().groupBy("client_contact_id").count().orderBy("count").first()
-    entries, overlap = tmp_path / "current_entries", tmp_path / "overlap_hours"
-    before = stored_rows(entries), stored_rows(overlap)
+    folders = [tmp_path / name for name in ("current_entries", "entry_versions", "overlap_hours")]
 
-    night = direct(1, "02:00", "02:01", client=client)
-    assert store.apply(revisions(spark, (1, -1, "12:00", night))) == 1
-    # Each table gets the new rows and one marker.
-    assert (stored_rows(entries), stored_rows(overlap)) == (before[0] + 2, before[1] + groups + 1)
+    def rows_written(number: int) -> list[int]:
+        before, night = list(map(stored_rows, folders)), direct(1, "02:00", "02:01", client=client)
+        assert store.apply(revisions(spark, (number, -1, "12:00", night))) == 1
+        return [stored_rows(folder) - count for folder, count in zip(folders, before)]
+
+    # Each table gets the new rows, and a marker for the client or entry that these replace.
+    assert rows_written(1) == [1, 1, groups + 1]
+    assert rows_written(2) == [2, 1, groups + 1]
     refreshed = rows(store.read())
     store.compact()
     assert rows(store.read()) == refreshed
