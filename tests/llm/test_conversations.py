@@ -85,7 +85,7 @@ def test_a_plan_worked_by_hand(spark):
 
 
 def test_the_end_of_a_giant_conversation_decides_an_edit_at_its_start(spark):
-    """Roles are all unknown, so whether the first turn gets a partner depends on their number."""
+    """Roles are all unknown, so whether the first turn is deleted depends on their number."""
     sizes = {1: 60_000, 2: 60_001}
     turns = spark.range(sum(sizes.values())).selectExpr(
         f"IF(id < {sizes[1]}, 1, 2) AS conv_id", "id AS turn", "'x' AS role", "id || '.' AS text"
@@ -95,7 +95,7 @@ def test_the_end_of_a_giant_conversation_decides_an_edit_at_its_start(spark):
         even, odd = rows(audits, "conv_id", "audit", "repaired_sha256")
     lines = (f"{('user', 'assistant')[n % 2]}:{n}." for n in range(sizes[1]))
     assert even == (1, "R" * sizes[1], sha256("\n".join(lines).encode()).hexdigest())
-    assert odd[1] == "I" + "R" * sizes[2]
+    assert odd[1] == "D" + "R" * (sizes[2] - 1)
     assert audits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 

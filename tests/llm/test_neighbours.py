@@ -20,7 +20,7 @@ def test_repeated_and_null_ids_have_their_place(spark, count, ids):
 
     ordered = sorted((doc_id, text or "") for doc_id, text in named)
     expected = [(None, text, text) for _, text in unnamed]
-    expected += [(*row, ordered[place - 1][1]) for place, row in enumerate(ordered)]
+    expected += sorted((*row, ordered[place - 1][1]) for place, row in enumerate(ordered))
     assert rows(with_next_text(with_clashing_columns(docs))) == expected
 
 
