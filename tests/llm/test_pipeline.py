@@ -94,7 +94,7 @@ def test_each_stage_s_decisions_take_effect(spark, data_dir, monkeypatch):
 def test_cutting_repeats_does_not_hide_a_leak_or_a_short_item(spark, tmp_path):
     writer = Writer(3)
     items = [" ".join(writer.random.sample(writer.vocabulary[100:], 27 + n)) for n in range(9)]
-    quoting = [f"{writer.prose(5)} {' '.join(item.split()[-18:])}" for item in items]
+    quoting = [f"{writer.prose(5)} {' '.join(item.split()[:18])}" for item in items]
     short = " ".join(writer.vocabulary[500:505])
     leaking = [f"{writer.prose(5)} {item} {writer.prose(5)}" for item in [*items, short]]
     docs = as_documents(spark, list(enumerate(quoting + leaking)))
