@@ -115,8 +115,28 @@ def parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(counts.astype(np.uint8) & 1).tobytes()
 
 
-def fold_parities(parities: Sequence[bytes]) -> np.ndarray:
-    """A row of 64-bit words per set, with bins merged until all have as few as the smallest."""
-    width = min(map(len, parities)) // 8
-    rows = np.frombuffer(b"".join(parities), np.uint64).reshape(-1, width)
-    return np.bitwise_xor.reduceat(rows, bounds_of([len(p) // (8 * width) for p in parities])[:-1])
+class Parities:
+    """The ``parity_bits`` of some sets. Of two sets, the larger has its bins merged to compare."""
+
+    def __init__(self, parities: Sequence[bytes]):
+        self._words = np.frombuffer(b"".join(parities), np.uint64)
+        self._widths = np.array([len(own) // 8 for own in parities])
+        self._folded: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def least_difference(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For pairs of sets, a lower bound on the shingles that only one of the two has."""
+        widths = np.minimum(self._widths[ones], self._widths[others])
+        bounds = np.empty(len(widths), np.int64)
+        for width in sorted_set(widths).tolist():
+            (rows, bits), some = self._fold(width), widths == width
+            differing = bits.take(rows[ones[some]], 0) ^ bits.take(rows[others[some]], 0)
+            bounds[some] = np.bitwise_count(differing).sum(axis=1)
+        return bounds
+
+    def _fold(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        if width not in self._folded:
+            is_wide = self._widths >= width
+            slices = self._words[is_wide.repeat(self._widths)].reshape(-1, width)
+            bits = np.bitwise_xor.reduceat(slices, bounds_of(self._widths[is_wide] // width)[:-1])
+            self._folded[width] = np.cumsum(is_wide) - 1, bits
+        return self._folded[width]

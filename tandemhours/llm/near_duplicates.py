@@ -171,7 +171,11 @@ def _thin_out_crowds(members: DataFrame, candidates: DataFrame, minhash: MinHash
     if work := _work(costly):
         regrouped = materialize(_in_mixed_buckets(_also_in(rare, costly)))
         if _work(regrouped) < work:
-            hopeful = hopeful.where(~is_quadratic).unionByName(regrouped)
+            # All pairs among the regrouped documents are settled, in smaller buckets too.
+            cheap = rest.unionByName(hopeful.where(~is_quadratic))
+            others = cheap.join(costly.select("doc_id").distinct(), "doc_id", "left_anti")
+            needed = join_aggregate(cheap, others.select("bucket").distinct(), ["bucket"])
+            return needed.unionByName(regrouped)
     return rest.unionByName(hopeful)
 
 

@@ -6,21 +6,23 @@ their texts. A panel then returns just the links that join components.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.llm.minhash import MinHash, fold_parities
-from tandemhours.llm.support.arrays import bounds_of
-from tandemhours.llm.support.blocks import bytes_in
+from tandemhours.llm.minhash import MinHash, Parities
+from tandemhours.llm.support.arrays import bounds_of, opens_run, ragged_batches
+from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_tasks
 from tandemhours.operators.skew import join_aggregate
 from tandemhours.workspace import materialize
 
 TILE_DOCUMENTS = 512
 TILE_SHINGLES = 400_000
 
+_PAIRS_AT_ONCE = 1 << 13
 _LINKS = pa.schema([("source", pa.int64()), ("target", pa.int64())])
 
 
@@ -59,53 +61,83 @@ def compare(contests: DataFrame, candidates: DataFrame, minhash: MinHash) -> Dat
         .select(*entrants.columns, F.concat_ws(" ", "contest", "square").alias("panel"))
     )
 
-    def screen(panel: pa.Table) -> pa.Table:
-        return _with_likely_partner(panel, minhash)
+    def screen(blocks: Iterator[Block]) -> Iterator[Columns]:
+        return (_with_likely_partner(some, minhash).columns for some in _whole_panels(blocks))
 
     def confirm(panel: pa.Table) -> pa.Table:
         return _confirmed_links(panel, minhash)
 
+    # Most panels are tiny, so they are screened many at a time.
+    in_order = panels.repartition("panel").sortWithinPartitions("panel")
     return (
-        panels.groupBy("panel")
-        .applyInArrow(screen, panels.schema.toNullable())
+        map_tasks(in_order, screen, panels.schema.toNullable())
         .join(texts_of(candidates), "doc_id")
         .groupBy("panel")
         .applyInArrow(confirm, "source bigint, target bigint")
     )
 
 
-def _likely_partners(panel: pa.Table, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row, with the right rows of other components that its sketches allow.
+def _whole_panels(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Cut sorted rows anew, so that no panel is divided."""
+    held: list[Block] = []
+    for block in blocks:
+        last_start = block["panel"].index(block["panel"][-1]).as_py()
+        if last_start or held and held[0]["panel"][0] != block["panel"][0]:
+            yield pa.concat_batches([*held, block[:last_start]])
+            held = []
+        held.append(block[last_start:])
+    if held:
+        yield pa.concat_batches(held)
+
 
-    A pair that also shares an earlier band is left to that band.
+def _likely_pairs(panels: Block, minhash: MinHash) -> Iterator[np.ndarray]:
+    """Batches of left rows over the right rows of their panels that the sketches allow.
+
+    Rows of one component are no pair, and a pair that shares an earlier band is left to that band.
     """
-    on_left, components, sizes, band = (
-        panel[name].to_numpy() for name in ("on_left", "component", "n_shingles", "band")
-    )
-    signatures = minhash.unpack(panel["signature"].to_pylist())
-    parities = fold_parities(panel["parity"].to_pylist())
-    keys = panel["bands"].combine_chunks().flatten().to_numpy().reshape(len(panel), -1)
-    rights = np.flatnonzero(~on_left)
-    for left in np.flatnonzero(on_left):
-        partners = rights[components[rights] != components[left]]
-        estimates = minhash.estimate(signatures[left], signatures[partners])
-        partners = partners[estimates >= minhash.least_estimate]
-        if partners.size:
-            odd_bins = np.bitwise_count(parities[left] ^ parities[partners]).sum(1, dtype=np.int64)
-            differing = np.maximum(odd_bins, np.abs(sizes[partners] - sizes[left]))
-            both = sizes[partners] + sizes[left]
-            partners = partners[100 * (both - differing) >= minhash.percent * (both + differing)]
-        if partners.size:
-            met = (keys[partners, : band[left]] == keys[left, : band[left]]).any(axis=1)
-            if not met.all():
-                yield left, partners[~met]
-
-
-def _with_likely_partner(panel: pa.Table, minhash: MinHash) -> pa.Table:
-    needed = np.zeros(len(panel), bool)
-    for left, partners in _likely_partners(panel, minhash):
-        needed[left] = needed[partners] = True
-    return panel.filter(needed)
+    on_left = panels["on_left"].to_numpy(zero_copy_only=False)
+    components, sizes, band = (panels[n].to_numpy() for n in ("component", "n_shingles", "band"))
+    signatures = minhash.unpack(panels["signature"].to_pylist())
+    parities = Parities(panels["parity"].to_pylist())
+    keys = panels["bands"].flatten().to_numpy().reshape(len(panels), -1)
+
+    def are_apart(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return components[left] != components[right]
+
+    def seem_alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        estimates = minhash.estimate(signatures.take(left, 0), signatures.take(right, 0))
+        return estimates >= minhash.least_estimate
+
+    def can_be_alike(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        both, excess = sizes[left] + sizes[right], np.abs(sizes[left] - sizes[right])
+        differing = np.maximum(parities.least_difference(left, right), excess)
+        return 100 * (both - differing) >= minhash.percent * (both + differing)
+
+    def meet_here_first(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        is_earlier = np.arange(minhash.bands) < band[left, None]
+        return ~((keys[left] == keys[right]) & is_earlier).any(axis=1)
+
+    numbers = panels["panel"].dictionary_encode().indices.to_numpy()
+    lefts, rights = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+    firsts, ends = (numbers[rights].searchsorted(numbers[lefts], s) for s in ("left", "right"))
+    for owners, steps in ragged_batches(ends - firsts, _PAIRS_AT_ONCE):
+        pairs = np.stack([lefts[owners], rights[firsts[owners] + steps]])
+        for test in are_apart, seem_alike, can_be_alike, meet_here_first:
+            pairs = pairs.compress(test(*pairs), axis=1)
+        yield pairs
+
+
+def _with_likely_partner(panels: Block, minhash: MinHash) -> Block:
+    needed = np.zeros(len(panels), bool)
+    for pairs in _likely_pairs(panels, minhash):
+        needed[pairs] = True
+    return panels.filter(needed)
+
+
+def _likely_partners(panel: pa.Table, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
+    for lefts, rights in _likely_pairs(pa.concat_batches(panel.to_batches()), minhash):
+        for first, end in pairwise([*np.flatnonzero(opens_run(lefts)), len(lefts)]):
+            yield lefts[first], rights[first:end]
 
 
 def _confirmed_links(panel: pa.Table, minhash: MinHash) -> pa.Table:

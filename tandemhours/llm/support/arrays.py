@@ -1,5 +1,8 @@
 """Hashing and ragged ranges on whole arrays. Hashes are the same in every process."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 generator.
@@ -53,6 +56,14 @@ def ragged_range(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - bounds_of(counts)[owners]
 
 
+def ragged_batches(counts: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``ragged_range`` in batches of about ``size``, none of which divides an ``i``."""
+    firsts = np.flatnonzero(opens_run(bounds_of(counts)[:-1] // size))
+    for first, end in pairwise([*firsts, len(counts)]):
+        owners, numbers = ragged_range(counts[first:end])
+        yield first + owners, numbers
+
+
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it. The first one does."""
     opens = np.ones(len(values), bool)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tandemhours.llm.support.arrays import bounds_of, opens_run, ragged_range
+from tandemhours.llm.support.arrays import opens_run, ragged_batches
 
 MATCHES_AT_ONCE = 1 << 14
 
@@ -35,8 +35,5 @@ class Postings:
         """Each place of a hash with each of its values, in batches that a hot key cannot swell."""
         places, rows = self.find(hashes)
         firsts = self._bounds[rows]
-        counts = self._bounds[rows + 1] - firsts
-        cuts = np.flatnonzero(opens_run(bounds_of(counts)[:-1] // MATCHES_AT_ONCE))
-        for batch in np.split(np.arange(len(rows)), cuts)[1:]:
-            owners, numbers = ragged_range(counts[batch])
-            yield places[batch][owners], self._values[firsts[batch][owners] + numbers]
+        for owners, numbers in ragged_batches(self._bounds[rows + 1] - firsts, MATCHES_AT_ONCE):
+            yield places[owners], self._values[firsts[owners] + numbers]

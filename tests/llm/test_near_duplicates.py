@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tandemhours.llm import near_duplicates, panels, queries
-from tandemhours.llm.minhash import MinHash, fold_parities, parity_bits
+from tandemhours.llm.minhash import MinHash, Parities, parity_bits
 from tandemhours.llm.prefix_filter import rare_shingle_buckets
 from tandemhours.llm.support.corpus import read_table
 from tests.compare import rows
@@ -110,9 +110,10 @@ def test_parities_never_differ_more_than_the_sets_do():
     words = writer.words(700)
     texts = [writer.reworded(" ".join(words[: 30 * n]), n / 200).encode() for n in range(24)]
     sets = MinHash().shingle_sets(texts)
-    for one, other in combinations(sets, 2):
-        left, right = fold_parities([parity_bits(one), parity_bits(other)])
-        assert 0 < np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(one, other))
+    pairs = list(combinations(range(len(sets)), 2))
+    bounds = Parities([parity_bits(own) for own in sets]).least_difference(*np.array(pairs).T)
+    differences = np.array([len(np.setxor1d(sets[one], sets[other])) for one, other in pairs])
+    assert (bounds <= differences).all() and bounds.sum() > differences.sum() / 3
 
 
 def test_all_similar_pairs_and_few_others_meet_under_a_rare_shingle(spark):
