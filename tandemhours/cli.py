@@ -181,11 +181,13 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
-    """Show where the current report's sheets are, and how the latest runs ended."""
+    """Show the current report's period and sheets, and how the latest runs ended."""
     outputs = _outputs(spark, args)
     outputs.reports.settle()
     run_date = outputs.reports.current_date()
     print(f"Current report: {run_date}")
+    if period := outputs.reports.sheets.period(run_date):
+        print(f"Period: {period.kind}, from {period.start} until before {period.end}")
     print(f"Sheets: {outputs.reports.sheets.location(run_date) or 'none'}")
     if outputs.folder.exists("runs"):
         outputs.runs().orderBy("started_at", ascending=False).show(truncate=False)

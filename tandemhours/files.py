@@ -117,17 +117,18 @@ class OutputFolder(Folder):
     def put_text(self, name: str, text: str) -> None:
         """Give a small file new content in one step, so that it is never missing or half done."""
         storage, path = self._locate(name)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
         storage.mkdirs(path.getParent())
         if storage.hasPathCapability(path, _WRITES_IN_ONE_STEP):
             with closing(storage.create(path, True)) as stream:
                 stream.write(text.encode())
         elif storage.getScheme() == "file":
             # Without the file of checksums, which would have to be renamed in a second step.
-            disk = storage.getRawFileSystem()
+            disk = hadoop.RawLocalFileSystem()
+            disk.initialize(storage.getUri(), storage.getConf())
             if not disk.rename(self._write_aside(disk, text.encode()), path):
                 raise OSError(f"Could not replace {self / name}")
         else:
-            hadoop = self._spark._jvm.org.apache.hadoop.fs
             options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
             options[0] = hadoop.Options.Rename.OVERWRITE
             context = hadoop.FileContext.getFileContext(storage.getUri(), storage.getConf())

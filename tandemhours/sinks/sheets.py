@@ -97,9 +97,9 @@ class Sheets:
     def show(self, draft: str) -> None:
         """Publish a draft's days. If this is cut short, calling it again finishes."""
         for staged in self._root.glob(f"{draft}/*"):
-            manifest = self._manifest_in(staged)
-            self.manifests.publish(manifest)
-            self._shelve(staged, manifest.run_date)
+            if manifest := self._manifest_in(staged):
+                self.manifests.publish(manifest)
+                self._shelve(staged, manifest.run_date)
 
     def dates(self) -> list[date]:
         """The days that have sheets, in order."""
@@ -142,8 +142,8 @@ class Sheets:
         if day < str(self.dates()[-1]):
             self._root.replace(f"{ARCHIVE}/{day}", staged)
             return
-        if self._root.exists(CURRENT) and (shown := self._manifest_in(CURRENT).run_date) < day:
-            self._root.replace(f"{ARCHIVE}/{shown}", CURRENT)
+        if (shown := self._manifest_in(CURRENT)) and shown.run_date < day:
+            self._root.replace(f"{ARCHIVE}/{shown.run_date}", CURRENT)
         self._root.replace(CURRENT, staged)
 
     def _wants_copies(self) -> bool:
@@ -152,5 +152,6 @@ class Sheets:
     def _csv_files(self, folder: str) -> list[str]:
         return self._root.glob(f"{folder}/sheet=*/*.csv") or self._root.glob(f"{folder}/*.csv")
 
-    def _manifest_in(self, folder: str) -> Manifest:
-        return Manifest.parse(self._root.read_text(f"{folder}/{_MANIFEST}"))
+    def _manifest_in(self, folder: str) -> Manifest | None:
+        name = f"{folder}/{_MANIFEST}"
+        return Manifest.parse(self._root.read_text(name)) if self._root.exists(name) else None

@@ -82,7 +82,7 @@ class LiveReport(StreamJob):
         )
         summary = as_summary(roll_up(self._merged.read(), self.rules))
         report = compliance_report(summary, dated(meetings, self.run_date))
-        self.reports.publish(report, self.run_date)
+        self.reports.publish(report, self.run_date, Period.month_to_date(self.run_date))
 
     def _refresh_clients(self, entries: DataFrame, batch_id: int) -> None:
         arrived = entries.dropna(subset=[_CLIENT])
