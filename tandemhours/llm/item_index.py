@@ -21,7 +21,9 @@ from tandemhours.llm.support.words import split_words
 PAIR_REACH = 3
 # Each stretch of so many words of an item contributes as many pairs, so no excerpt is without any.
 PAIRS_PER_STRETCH = 6
-# A pair that recurs among the items must weigh this much, or it is a stock phrase like "of the".
+# What the items use more often than this may be a stock phrase, which points to none of them.
+STOCK_USES = 2
+# Such a pair must weigh this much to be filed, unlike "of the".
 STOCK_WEIGHT = 5.0
 # A pair of this weight is worth a cosine on its own. A lighter one needs a second in its passage.
 TELLING_WEIGHT = 10.0
@@ -75,9 +77,14 @@ class Texts:
 
 
 class VectorIndex:
-    """The latent vectors of the overlapping passages of all items with at least ``run_words``."""
+    """The latent vectors of the overlapping passages of all items with at least ``run_words``.
 
-    def __init__(self, items: Texts, space: LatentSpace, stride: int, run_words: int):
+    ``needed`` says for each item how many of its words a leak has at the least.
+    """
+
+    def __init__(
+        self, items: Texts, space: LatentSpace, stride: int, run_words: int, needed: np.ndarray
+    ):
         self._items, self._space, self._run_words = items, space, run_words
         spare = np.maximum(items.sizes - 2 * stride, 0)
         counts = (-(-spare // stride) + 1) * (items.sizes >= run_words)
@@ -93,24 +100,21 @@ class VectorIndex:
         self._passage_at = (bounds_of(counts)[items.owners] + own).astype(np.int32)
 
         self._pairs = self._weightiest_pairs(positions[counts[items.owners] > 0])
-        whole = positions[items.fits(positions, run_words)]
-        self._runs = Postings(items.runs(run_words)[whole], whole)
+        self._runs = self._telling_runs(positions[items.fits(positions, run_words)], needed)
 
-    def search(self, texts: Texts, min_cosine: float) -> dict[tuple[int, int, int], float]:
-        """The cosine of each candidate: a text, a passage, and where in ``texts`` that would start.
+    def search(self, texts: Texts, min_cosine: float) -> Iterator[tuple[int, int, int, float]]:
+        """Each candidate's text, its passage, where in ``texts`` that would start, and the cosine.
 
         A stretch that shares a whole run of words with a passage is a candidate at any cosine.
         """
-        found = {}
         for least, hits in (min_cosine, self._pair_hits(texts)), (-np.inf, self._run_hits(texts)):
             for owners, passages, starts in hits:
                 ends = starts + self.ends[passages] - self.starts[passages]
                 within = (edge.clip(*texts.bounds[[owners, owners + 1]]) for edge in (starts, ends))
                 cosines = np.vecdot(texts.embed(self._space, *within), self._vectors[passages])
                 near = cosines >= least
-                keys = zip(*(column[near].tolist() for column in (owners, passages, starts)))
-                found.update(zip(keys, cosines[near].tolist()))
-        return found
+                found = (column[near].tolist() for column in (owners, passages, starts, cosines))
+                yield from zip(*found)
 
     def _pair_hits(self, texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
         hashes = np.zeros((len(texts.words), PAIR_REACH), np.uint64)
@@ -126,7 +130,7 @@ class VectorIndex:
     def _run_hits(self, texts: Texts) -> Iterator[tuple[np.ndarray, ...]]:
         for here, there in self._runs.matches(texts.runs(self._run_words)):
             inside = texts.fits(here, self._run_words)
-            yield self._align(texts, here[inside], there[inside], inside[inside])
+            yield self._align(texts, here[inside], there[inside], np.ones(inside.sum(), bool))
 
     def _align(
         self, texts: Texts, here: np.ndarray, there: np.ndarray, is_telling: np.ndarray
@@ -145,6 +149,16 @@ class VectorIndex:
         kept &= opens_run(meetings) | opens_run(starts)
         return *np.divmod(meetings[kept], len(self.starts)), starts[kept]
 
+    def _telling_runs(self, starts: np.ndarray, needed: np.ndarray) -> Postings:
+        """All runs but those in a stock phrase that is too short to be a leak on its own."""
+        hashes, owners = self._items.runs(self._run_words)[starts], self._items.owners[starts]
+        _, alike, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        is_stock = uses[alike] > STOCK_USES
+        phrases = np.cumsum(opens_run(is_stock) | opens_run(owners))
+        is_short = np.bincount(phrases)[phrases] + self._run_words - 1 < needed[owners]
+        kept = ~(is_stock & is_short)
+        return Postings(hashes[kept], starts[kept])
+
     def _weightiest_pairs(self, positions: np.ndarray) -> Postings:
         """Pairs weigh what their words do, less if many items have them, as in a stock question."""
         items, shape = self._items, (len(self._items.words) + 1, PAIR_REACH)
@@ -155,7 +169,7 @@ class VectorIndex:
             hashes[firsts, gap - 1] = pairs = items.pairs(gap)[firsts]
             _, alike, uses = np.unique(pairs, return_inverse=True, return_counts=True)
             own = word_weights[firsts] + word_weights[firsts + gap] - np.log(uses[alike])
-            is_stock = (uses[alike] > 2) & (own < STOCK_WEIGHT)
+            is_stock = (uses[alike] > STOCK_USES) & (own < STOCK_WEIGHT)
             weights[firsts, gap - 1] = np.where(is_stock, -np.inf, own)
 
         _, starts, ends = cut_evenly(items.bounds, PAIRS_PER_STRETCH)

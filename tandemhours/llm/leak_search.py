@@ -34,6 +34,11 @@ class LeakRules:
     closing_words: int = 4
     """How many of its last words stand for the answer of an item that has none."""
 
+    def least_words(self, item_words: np.ndarray) -> np.ndarray:
+        """How many words of items with these lengths any leak has in order."""
+        by_share = (min(self.min_share, self.min_share_with_answer) * item_words).astype(int)
+        return np.maximum(np.minimum(by_share, self.excerpt_words), self.min_words)
+
     def room(self, item_words: int) -> int:
         """How many words on each side of a candidate are checked too, to allow for rewording."""
         return 2 * self.stride + item_words // 4
@@ -64,7 +69,9 @@ class BenchmarkIndex:
         self._answers = Texts.of([answer for _, _, answer in items])
         sized = zip(items, is_short.tolist())
         self._items = Texts.of([f"{text} {answer * short}" for (_, text, answer), short in sized])
-        self._vectors = VectorIndex(self._items, space, rules.stride, max(rules.min_words, 1))
+        self._needed = rules.least_words(self._items.sizes)
+        run_words = max(rules.min_words, 1)
+        self._vectors = VectorIndex(self._items, space, rules.stride, run_words, self._needed)
         self._phrases = PhraseAutomaton(questions, np.flatnonzero(is_short))
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[int, int | None, Proof]]:
@@ -80,8 +87,7 @@ class BenchmarkIndex:
     def _proofs(self, texts: Texts) -> Iterator[tuple[int, int, Proof]]:
         # The passages of a copied item all put it in the same place, which is checked once.
         check_whole = lru_cache(maxsize=1 << 12)(partial(self._check_whole, texts))
-        candidates = self._vectors.search(texts, self._rules.min_cosine)
-        for (text, passage, start), cosine in candidates.items():
+        for text, passage, start, cosine in self._vectors.search(texts, self._rules.min_cosine):
             item = int(self._vectors.owners[passage])
             offset = int(self._vectors.starts[passage] - self._items.bounds[item])
             share, answered, span = check_whole(text, item, start - offset)
@@ -102,10 +108,8 @@ class BenchmarkIndex:
         answer = self._answers.words_of(item) or question[-rules.closing_words :]
         room, end = rules.room(len(question)), start + len(question) + len(answer)
         first, region = _between(texts, text, start - room, end + room)
-        least_share = min(rules.min_share, rules.min_share_with_answer)
-        needed = max(min(int(least_share * len(question)), rules.excerpt_words), rules.min_words)
         # The words in any order bound those in order, and are much quicker to count.
-        in_any_order = sum(map(set(region).__contains__, question))
+        in_any_order, needed = sum(map(set(region).__contains__, question)), self._needed[item]
         if in_any_order < needed or (common := common_subsequence(question, region)) < needed:
             return 0.0, False, None
         share, answered = common / len(question), _contains(region, answer)

@@ -118,7 +118,8 @@ def test_words_that_are_left_out_or_put_in_do_not_hide_an_item(planted):
 
 def test_a_large_benchmark_costs_less_than_one_cosine_per_passage(planted, monkeypatch):
     writer, embed, scored = Writer(10), LatentSpace.embed, []
-    items = [(n, f"which of these is true {' '.join(writer.words(40))}", "") for n in range(12_000)]
+    stock = "Which one of the following four statements about this is true?"
+    items = [(n, f"{stock} {' '.join(writer.words(40))}", "") for n in range(12_000)]
     index = BenchmarkIndex(items, planted[2], LeakRules())
 
     def counting_embed(space, columns, weights):
@@ -126,11 +127,20 @@ def test_a_large_benchmark_costs_less_than_one_cosine_per_passage(planted, monke
         return embed(space, columns, weights)
 
     monkeypatch.setattr(LatentSpace, "embed", counting_embed)
-    texts = [f"{writer.prose(30)} Which of these is true?" for _ in range(100)]
+    texts = [f"{writer.prose(30)} {stock}" for _ in range(100)]
     assert not list(index.search(texts))
     assert 0 < sum(scored) < len(" ".join(texts).split()) / LeakRules().stride
 
 
+def test_items_that_share_most_of_their_words_are_all_found(planted):
+    writer = Writer(15)
+    shared = " ".join(writer.words(19))
+    items = [(n, f"{shared} {' '.join(writer.words(40))}", "") for n in range(30)]
+    items += [(n, " ".join(writer.vocabulary[:9]), "") for n in range(30, 60)]
+    found = pairs_found(items, [shared, items[-1][1]], planted[2])
+    assert found == {(n // 30, n) for n in range(60)}
+
+
 def test_items_of_a_few_words_are_found_as_exact_phrases_at_every_offset(planted, monkeypatch):
     monkeypatch.setattr(postings, "MATCHES_AT_ONCE", 5)
     writer = Writer(11)
