@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from tandemhours.operators.skew import broadcast_if_small
 
-SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
-
+PAGE_ROWS = 1000
 MAX_RANGES = 512
 MAX_LISTED_KEYS = 50_000
 
 Range = tuple[int, int]
 
 
-def in_key_order(rows: DataFrame, key: str, folder_by: str) -> DataFrame:
-    """Give each task one range of keys, sorted, to write to a folder. A hot key spans tasks."""
+def key_layout(rows: DataFrame, key: str) -> dict:
+    """The arguments with which ``write_files`` lays rows out by key. A hot key spans files."""
     content = F.xxhash64(*(f"`{name}`" for name in rows.columns))
-    return rows.repartitionByRange(key, content).sortWithinPartitions(folder_by, key)
+    return {"order": [key, content], "options": {"parquet.page.row.count.limit": str(PAGE_ROWS)}}
 
 
 def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

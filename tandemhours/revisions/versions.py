@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhours.operators.key_ranges import SHORT_PAGES, in_key_order, only_keys
+from tandemhours.operators.key_ranges import key_layout, only_keys
 from tandemhours.sinks.change_log import IS_MARKER, LOAD
 from tandemhours.sinks.table import Draft, StoredTable
 
@@ -24,14 +24,14 @@ class EntryVersions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, LOAD, SHORT_PAGES)
+        self._table = StoredTable(spark, path, LOAD)
 
     def follow(self, entries: Draft) -> None:
         """Take in the load that a draft of the entries adds, and let go of those folded earlier."""
         number = max(map(int, entries.content.folders))
         load = entries.read([number]).where(~F.col(IS_MARKER)).select(ENTRY_ID, *_VERSION, LOAD)
         folded = set(self._table.partitions()) - set(entries.table.partitions())
-        self._table.write(in_key_order(load, ENTRY_ID, LOAD), [number], drop=folded)
+        self._table.write(load, [number], drop=folded, **key_layout(load, ENTRY_ID))
 
     def look_up(self, ids: DataFrame, loads: Sequence[int]) -> DataFrame:
         """The latest version of each of these entries within the given loads."""

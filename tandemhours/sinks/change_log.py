@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandemhours.operators.key_ranges import SHORT_PAGES, in_key_order, only_keys
+from tandemhours.operators.key_ranges import key_layout, only_keys
 from tandemhours.operators.skew import is_small
 from tandemhours.sinks.table import Commit, Draft, StoredTable
 from tandemhours.workspace import materialize
@@ -30,7 +30,7 @@ class ChangeLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, ranged_by: str | None = None):
-        self._table = StoredTable(spark, path, LOAD, SHORT_PAGES if ranged_by else None)
+        self._table = StoredTable(spark, path, LOAD)
         self._key = key
         self._ranged_by = ranged_by
 
@@ -52,8 +52,7 @@ class ChangeLog:
 
     def stage_all(self, rows: DataFrame) -> Draft:
         """Stage a load that takes the place of all others."""
-        load = self._as_load(rows.withColumn(IS_MARKER, F.lit(False)), 0)
-        return self._table.stage(load, [0], drop=self.loads())
+        return self._stage_load(rows.withColumn(IS_MARKER, F.lit(False)), 0, drop=self.loads())
 
     def stage(self, rows: DataFrame, replaced: DataFrame, batch_id: int | None = None) -> Draft:
         """Stage a load that voids the keys in ``replaced`` and adds ``rows``.
@@ -72,9 +71,7 @@ class ChangeLog:
             stored = newest.unionByName(self._table.read(folded))
             markers = stored.where(IS_MARKER).drop(LOAD).distinct()
             load = self._unvoided(stored).drop(LOAD).unionByName(markers)
-        return self._table.stage(
-            self._as_load(load, number), [number], drop=folded, batch_id=batch_id
-        )
+        return self._stage_load(load, number, drop=folded, batch_id=batch_id)
 
     def read(self, content: Commit | None = None, only: DataFrame | None = None) -> DataFrame:
         """The rows that stand, in the table or in a draft's ``content``.
@@ -102,9 +99,10 @@ class ChangeLog:
         is_void = (F.col(self._key) == F.col("_voided")) & (F.col(LOAD) < F.col("_since"))
         return stored.where(~F.col(IS_MARKER)).join(markers, is_void, "left_anti")
 
-    def _as_load(self, rows: DataFrame, number: int) -> DataFrame:
-        load = rows.withColumn(LOAD, F.lit(number))
-        return in_key_order(load, self._ranged_by, LOAD) if self._ranged_by else load
+    def _stage_load(self, rows: DataFrame, number: int, **options) -> Draft:
+        if self._ranged_by:
+            options |= key_layout(rows, self._ranged_by)
+        return self._table.stage(rows.withColumn(LOAD, F.lit(number)), [number], **options)
 
 
 def outranking(

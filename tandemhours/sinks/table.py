@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,19 +74,12 @@ class Draft:
 
 
 class StoredTable:
-    """A table that is replaced partition by partition. ``options`` go to the Parquet writer."""
+    """A table that is replaced partition by partition."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
-        self._options = options
 
     def last_commit(self) -> Commit:
         """The content that readers see. Its number is 0 if nothing was ever committed."""
@@ -124,17 +117,18 @@ class StoredTable:
         *,
         drop: Iterable = (),
         batch_id: int | None = None,
+        **layout,
     ) -> Draft:
         """Write ``rows`` without showing them yet.
 
         They replace the whole table, or, if ``replace`` lists partitions, these and any others
         that they fall into. A listed partition without rows becomes empty, and those in ``drop``
-        leave the table.
+        leave the table. ``layout`` goes to ``write_files``.
         """
         last = self.last_commit()
         version = f"{last.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = self.folder / f"{_VERSION}={version}"
-        metrics = write_files(rows, path, self.partition_by, options=self._options)
+        metrics = write_files(rows, path, self.partition_by, **layout)
 
         folders = dict.fromkeys(map(partition_text, replace or ()))
         for name in self._folders_of(version):

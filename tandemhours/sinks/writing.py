@@ -29,6 +29,7 @@ def write_files(
 
     With ``order``, the files of a folder hold its rows in that order when taken by name. ``page``
     is a value that rises with the order; if it is given, a new file begins only with a new page.
+    ``options`` go to the file writer.
     """
     layout = [folder_by] if folder_by else []
     if page is not None:

@@ -67,3 +67,13 @@ def mounted(spark, tmp_path) -> str:
     link = f"fs.viewfs.mounttable.{table}.link./folder"
     spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
     return f"viewfs://{table}/folder"
+
+
+@pytest.fixture
+def spilling_sorts(spark) -> Iterator[None]:
+    """Let small sorts go through disk as large ones do, which mixes up the order of equal rows."""
+    limit = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    executor = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    executor.set(limit, "20000")
+    yield
+    executor.remove(limit)

@@ -2,16 +2,18 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
 from tandemhours import schemas
 from tandemhours.operators import key_ranges
-from tandemhours.operators.key_ranges import covering_ranges, in_key_order, only_keys
+from tandemhours.operators.key_ranges import covering_ranges, key_layout, only_keys
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.session import settings
 from tandemhours.sinks import change_log
-from tests.balance import NO_HELP_WITH_SKEW, largest_task_share
+from tandemhours.sinks.writing import write_files
+from tests.balance import NO_HELP_WITH_SKEW
 from tests.builders import clinic_tables, direct, frame, revision
 from tests.compare import rows
 
@@ -35,7 +37,7 @@ def read_and_count_scanned(result: DataFrame) -> tuple[list, int]:
     with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         found = result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName())
     return found, sum(scan.longMetric("numOutputRows").value() for scan in scans)
 
 
@@ -57,13 +59,16 @@ def test_just_the_wanted_keys_come_back_however_many_they_are(spark, monkeypatch
     assert rows(only_keys(table, keys(spark, "id", []), "id")) == []
 
 
-def test_a_hot_key_is_written_by_many_tasks(spark):
-    table = spark.range(9000).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id", "0 AS load")
+def test_a_hot_key_is_written_by_many_tasks(spark, tmp_path):
+    table = spark.range(9000).selectExpr("IF(id % 2 = 0, 7, id) AS key", "id")
     with settings(spark, NO_HELP_WITH_SKEW):
-        assert largest_task_share(in_key_order(table, "key", "load")) < 0.25
+        write_files(table, f"{tmp_path}/table", **key_layout(table, "key"))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 9000 / 4
 
 
-def test_a_few_scattered_clients_or_entries_read_a_small_part_of_the_table(spark, tmp_path):
+def test_a_few_scattered_clients_or_entries_read_a_small_part_of_the_table(
+    spark, tmp_path, spilling_sorts
+):
     one = clinic_tables(spark, [direct(1, "09:00", "10:00")])["billing_entries"]
     many = one.selectExpr("*", f"explode(sequence(0L, {ENTRIES - 1})) AS id")
     ids = {"billing_entry_id": many.id, "client_contact_id": many.id * 7919 % CLIENTS}
