@@ -84,19 +84,24 @@ def test_a_plan_worked_by_hand(spark):
     assert rows(audit_repairs(turns))[0][:-1] == ("c", 2, 0, 1, 1, 3, 13, "KIKDKR")
 
 
-def test_the_end_of_a_giant_conversation_decides_an_edit_at_its_start(spark):
+def test_the_end_of_a_giant_conversation_decides_an_edit_at_its_start(spark, spilling_sorts):
     """Roles are all unknown, so whether the first turn is deleted depends on their number."""
     sizes = {1: 60_000, 2: 60_001}
     turns = spark.range(sum(sizes.values())).selectExpr(
         f"IF(id < {sizes[1]}, 1, 2) AS conv_id", "id AS turn", "'x' AS role", "id || '.' AS text"
     )
-    with settings(spark, {BATCH_ROWS: "1000"}):
+    with settings(spark, {BATCH_ROWS: "1000", "spark.sql.adaptive.enabled": "false"}):
         audits = audit_repairs(turns)
         even, odd = rows(audits, "conv_id", "audit", "repaired_sha256")
     lines = (f"{('user', 'assistant')[n % 2]}:{n}." for n in range(sizes[1]))
     assert even == (1, "R" * sizes[1], sha256("\n".join(lines).encode()).hexdigest())
     assert odd[1] == "D" + "R" * (sizes[2] - 1)
-    assert audits._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    step = audits._jdf.queryExecution().executedPlan()
+    assert step.toString().count("Exchange") == 1
+    while step.nodeName() != "Sort":
+        step = step.children().head()
+    assert "pointers" in step.schema().toDDL() and step.longMetric("spillSize").value() > 0
 
 
 def test_very_long_texts_and_turn_numbers_far_apart(spark):
