@@ -91,8 +91,8 @@ def test_the_end_of_a_giant_conversation_decides_an_edit_at_its_start(spark, spi
         f"IF(id < {sizes[1]}, 1, 2) AS conv_id", "id AS turn", "'x' AS role", "id || '.' AS text"
     )
     with settings(spark, {BATCH_ROWS: "1000", "spark.sql.adaptive.enabled": "false"}):
-        audits = audit_repairs(turns)
-        even, odd = rows(audits, "conv_id", "audit", "repaired_sha256")
+        audits = audit_repairs(turns).select("conv_id", "audit", "repaired_sha256")
+        even, odd = rows(audits)
     lines = (f"{('user', 'assistant')[n % 2]}:{n}." for n in range(sizes[1]))
     assert even == (1, "R" * sizes[1], sha256("\n".join(lines).encode()).hexdigest())
     assert odd[1] == "D" + "R" * (sizes[2] - 1)
