@@ -4,7 +4,8 @@ One zstandard dictionary is trained on good text and one on bad text. A document
 with the dictionary of the kind that it resembles. The difference of the two sizes, per byte of the
 document, is turned into a probability by a logistic curve fitted to examples that neither
 dictionary has seen. A few bytes say little, so a very short text's score stays near the base rate.
-How short that is, is fitted to the same examples.
+How short that is, is fitted to the same examples. The curve also weighs how much of a text is left
+at all, because a word said over and over shrinks to nothing with either dictionary.
 
 A dictionary helps mostly at the start of a frame. Texts are therefore compressed in short pieces,
 so that all parts of a long document weigh the same.
@@ -13,6 +14,7 @@ so that all parts of a long document weigh the same.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -35,6 +37,23 @@ _NOISE = [piece.tobytes() for piece in mix(np.arange(16 * 16)).reshape(16, -1)]
 _HALF_WEIGHT_CHOICES = [1 << power for power in range(4, 13)]
 
 
+class Sizes(NamedTuple):
+    """The bytes of some texts: as they are, and compressed with each dictionary."""
+
+    plain: np.ndarray
+    with_good: np.ndarray
+    with_bad: np.ndarray
+
+    def advantages(self) -> np.ndarray:
+        """What the good dictionary saves over the bad one, per byte of each text."""
+        return (self.with_bad - self.with_good) / np.maximum(self.plain, 1)
+
+    def curve_terms(self, half_weight_bytes: int) -> np.ndarray:
+        """A constant, then 1, the advantage and the compressed share, all weighed by length."""
+        amounts = np.column_stack([self.plain, self.with_bad - self.with_good, self.with_bad])
+        return np.insert(amounts / (self.plain[:, None] + half_weight_bytes), 0, 1, axis=1)
+
+
 @dataclass(frozen=True)
 class Dictionaries:
     """The two dictionaries. Their compressors are made where they are first used."""
@@ -42,16 +61,15 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def compare(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """What the good dictionary saves over the bad one per byte of each text, and the sizes."""
-        with_good, with_bad = (compressor.compress for compressor in self._compressors)
+    def measure(self, texts: Sequence[bytes]) -> Sizes:
+        """Compress each text with both dictionaries."""
 
-        def saved(data: bytes) -> int:
+        def size(data: bytes, compressor: zstandard.ZstdCompressor) -> int:
             pieces = (data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES))
-            return sum(len(with_bad(piece)) - len(with_good(piece)) for piece in pieces)
+            return sum(map(len, map(compressor.compress, pieces)))
 
-        sizes = np.array([len(data) for data in texts])
-        return [saved(data) for data in texts] / np.maximum(sizes, 1), sizes
+        compressed = ([size(data, each) for data in texts] for each in self._compressors)
+        return Sizes(*np.array([list(map(len, texts)), *compressed]))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -65,13 +83,13 @@ class QualityModel:
 
     dictionaries: Dictionaries
     curve: tuple[float, ...]
-    """The log-odds without evidence, and the intercept and slope that full evidence adds."""
+    """The weight of each of the ``curve_terms``. The first is the log-odds without evidence."""
     half_weight_bytes: int
     """The length of a text whose evidence counts half."""
 
-    def log_odds(self, advantages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """That texts with these results of ``Dictionaries.compare`` are good."""
-        return (_curve_terms(advantages, sizes, self.half_weight_bytes) * self.curve).sum(axis=1)
+    def log_odds(self, sizes: Sizes) -> np.ndarray:
+        """That texts of these sizes are good."""
+        return (sizes.curve_terms(self.half_weight_bytes) * self.curve).sum(axis=1)
 
 
 def learn_quality(
@@ -80,7 +98,7 @@ def learn_quality(
     """Fit the model to up to ``max_examples`` documents whose ``quality`` is 0 or 1.
 
     Each dictionary is trained on up to ``max_pieces`` pieces, drawn from all parts of its examples.
-    These pieces and one number per calibration example are all that is collected. Without any
+    These pieces and three sizes per calibration example are all that is collected. Without any
     label, every score is one half.
     """
     calibrates = F.pmod("draw", F.lit(CALIBRATION_SHARE)) == 0
@@ -93,18 +111,22 @@ def learn_quality(
         dictionaries = Dictionaries(good, bad)
         measured = map_blocks(
             examples.where(calibrates),
-            lambda block: (*dictionaries.compare(bytes_in(block)), block["label"]),
-            "advantage double, n_bytes bigint, label int",
+            lambda block: (*dictionaries.measure(bytes_in(block)), block["label"]),
+            "plain bigint, with_good bigint, with_bad bigint, label int",
         ).collect()
-    advantages, sizes, outcomes = np.array(sorted(measured)).reshape(-1, 3).T
+    *amounts, outcomes = np.array(sorted(measured)).reshape(-1, 4).T
+    sizes = Sizes(*amounts)
 
     def fitted(half_weight_bytes: int) -> QualityModel:
-        terms = _curve_terms(advantages, sizes, half_weight_bytes)
+        terms = sizes.curve_terms(half_weight_bytes)
         curve = fit_logistic_curve(terms, outcomes == 1)
+        if curve[-1] < 0:
+            # Being repetitive never speaks for a text, so that weight is held at its bound.
+            curve = *fit_logistic_curve(terms[:, :-1], outcomes == 1), 0.0
         return QualityModel(dictionaries, curve, half_weight_bytes)
 
     def loss(model: QualityModel) -> float:
-        log_odds = model.log_odds(advantages, sizes)
+        log_odds = model.log_odds(sizes)
         return (np.logaddexp(0, log_odds) - outcomes * log_odds).sum()
 
     return min(map(fitted, _HALF_WEIGHT_CHOICES), key=loss)
@@ -120,9 +142,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(block: Block) -> Columns:
-        fitted = shared.value
-        advantages, sizes = fitted.dictionaries.compare(bytes_in(block))
-        return block["doc_id"], sigmoid(fitted.log_odds(advantages, sizes)), advantages
+        sizes = shared.value.dictionaries.measure(bytes_in(block))
+        return block["doc_id"], sigmoid(shared.value.log_odds(sizes)), sizes.advantages()
 
     return map_blocks(ids_and_texts(docs), score, "doc_id bigint, score double, advantage double")
 
@@ -152,11 +173,6 @@ def fit_logistic_curve(terms: np.ndarray, outcomes: np.ndarray) -> tuple[float,
     return float(base), *fitted.tolist()
 
 
-def _curve_terms(advantages: np.ndarray, sizes: np.ndarray, half_weight_bytes: int) -> np.ndarray:
-    evidence = sizes / (sizes + half_weight_bytes)
-    return np.column_stack([np.ones(len(sizes)), evidence, evidence * advantages])
-
-
 def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:
     starts = F.explode(F.sequence(F.lit(1), F.length("data"), F.lit(PIECE_BYTES)))
     drawn = (
@@ -169,5 +185,6 @@ def _train_dictionary(examples: DataFrame, max_pieces: int) -> bytes:
     # Only the lots compete, and then just the winning pieces are fetched.
     (last,) = drawn.select("lot").orderBy("lot").limit(max_pieces).agg(F.max("lot")).first()
     pieces = [bytes(piece) for _, piece in sorted(drawn.where(F.col("lot") <= last).collect())]
-    trained = zstandard.train_dictionary(DICTIONARY_BYTES, pieces + _NOISE, k=200, d=6, level=LEVEL)
-    return trained.as_bytes()
+    return zstandard.train_dictionary(
+        DICTIONARY_BYTES, pieces + _NOISE, k=200, d=6, split_point=1.0, level=LEVEL
+    ).as_bytes()

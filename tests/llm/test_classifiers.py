@@ -228,8 +228,9 @@ def test_the_score_is_the_curve_of_two_trained_dictionaries_sizes(spark, count):
         return sum(len(compressor.compress(data[at:][:1024])) for at in range(0, len(data), 1024))
 
     def score(data: bytes) -> float:
-        base, intercept, slope = model.curve
+        base, intercept, slope, per_byte_left = model.curve
         evidence = intercept * len(data) + slope * (size(data, bad) - size(data, good))
+        evidence += per_byte_left * size(data, bad)
         return 1 / (1 + math.exp(-base - evidence / (len(data) + model.half_weight_bytes)))
 
     unseen = [text(mark, sentences) for mark in (0, 1) for sentences in (1, 2, 60)]
