@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.operators.graph import connected_components, nearest_origins
-from tandemhours.operators.skew import join_aggregate
+from tandemhours.operators.skew import spread_join
 from tandemhours.plans.entries import CLIENT_ROLES, of_role, with_client
 from tandemhours.plans.overlap import known_overlap
 from tandemhours.plans.staff import billing_providers
@@ -25,7 +25,7 @@ def care_teams(entries: DataFrame) -> DataFrame:
     """
     links = materialize(of_role(entries, DIRECT).select(*_LINK).dropna().distinct())
     anchors = links.groupBy("client_contact_id").agg(F.min("provider_contact_id").alias("anchor"))
-    anchored = join_aggregate(links, anchors, ["client_contact_id"])
+    anchored = spread_join(links, anchors, "client_contact_id", spread_by="provider_contact_id")
     providers = anchored.groupBy(F.col("provider_contact_id").alias("node")).agg(
         F.expr("count_if(provider_contact_id = anchor) AS anchored_clients")
     )
@@ -36,7 +36,7 @@ def care_teams(entries: DataFrame) -> DataFrame:
         F.count("*").alias("provider_count"),
         F.sum("anchored_clients").alias("client_count"),
     )
-    return join_aggregate(members, teams, ["component"]).selectExpr(
+    return spread_join(members, teams, "component", spread_by="node").selectExpr(
         "node AS provider_contact_id", "team_id", "provider_count", "client_count"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tandemhours.functions.text import match_key
 from tandemhours.operators.ordered import position, scan_groups
-from tandemhours.operators.skew import broadcast_if_small, join_aggregate
+from tandemhours.operators.skew import broadcast_if_small, spread_join
 from tandemhours.plans.entries import entry_minutes, with_client
 from tandemhours.workspace import distil, materialize, materialize_counted
 
@@ -52,9 +52,9 @@ def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> D
             F.max(F.when(F.col("habit.trait") == trait, F.col("bits"))).alias(f"{trait}_surprise")
             for trait in _TRAITS
         )
+        in_cells = traits.withColumn("cell", F.struct(*_PEOPLE, "habit"))
         return (
-            traits.withColumn("cell", F.struct(*_PEOPLE, "habit"))
-            .join(surprises, "cell")
+            spread_join(in_cells, surprises, "cell", spread_by="billing_entry_id")
             .groupBy("billing_entry_id", *_PEOPLE)
             .agg(*by_trait)
             .selectExpr(
@@ -86,11 +86,13 @@ def _traits(entries: DataFrame, codes: DataFrame) -> DataFrame:
 def _surprises(traits: DataFrame, clients: DataFrame, entries: int) -> DataFrame:
     """The ``bits`` of each ``cell``, which is a provider, a client and a habit.
 
-    Values are counted as they are, however many there are. All lookups run on the counted cells.
+    Values are counted as they are, however many there are. All lookups run on the counted cells,
+    and are salted for common habits, large offices and house accounts.
     """
-    counted = traits.groupBy(*_PEOPLE, "habit").count()
+    cell = F.struct(*_PEOPLE, "habit")
+    counted = traits.groupBy(*_PEOPLE, "habit").count().withColumn("cell_hash", F.hash(cell))
     cells = materialize(
-        with_client(counted, clients, "left").select(
+        with_client(counted, clients, "left", "cell_hash", census=traits).select(
             *counted.columns, F.struct("client_office_location_name").alias("office")
         )
     )
@@ -98,12 +100,13 @@ def _surprises(traits: DataFrame, clients: DataFrame, entries: int) -> DataFrame
         # The entry itself counts half, so that no share is 0.
         ((F.sum("count") - 0.5) / max(entries, 1)).alias("overall_share")
     )
-    rows = _with_share(join_aggregate(cells, overall, ["habit"]), cells, "office", "overall")
+    rows = spread_join(cells, overall, "habit", "cell_hash")
+    rows = _with_share(rows, cells, "office", "overall")
     for person in _PEOPLE:
         rows = _with_share(rows, cells, person, "office")
     likelihood = " * ".join(f"{person}_share" for person in _PEOPLE)
     return rows.select(
-        F.struct(*_PEOPLE, "habit").alias("cell"),
+        cell.alias("cell"),
         F.expr(f"round(-log2({likelihood}) / {len(_PEOPLE)}, 4) AS bits"),
     )
 
@@ -112,8 +115,8 @@ def _with_share(rows: DataFrame, cells: DataFrame, party: str, prior: str) -> Da
     """Add the habit's share of the party's other entries, drawn towards its share in ``prior``."""
     alike = cells.groupBy(party, "habit").agg(F.sum("count").alias("alike"))
     totals = cells.groupBy(party).agg(F.expr(f"sum(count) div {len(_TRAITS)} AS entries"))
-    with_alike = join_aggregate(rows, alike, [party, "habit"], "left")
-    return join_aggregate(with_alike, totals, [party], "left").selectExpr(
+    with_alike = spread_join(rows, alike, [party, "habit"], "cell_hash", "left", census=cells)
+    return spread_join(with_alike, totals, party, "cell_hash", "left", census=cells).selectExpr(
         *rows.columns,
         f"(coalesce(alike - 1, 0) + {PRIOR_ENTRIES} * {prior}_share)"
         f" / (coalesce(entries - 1, 0) + {PRIOR_ENTRIES}) AS {party}_share",

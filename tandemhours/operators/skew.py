@@ -104,29 +104,30 @@ def spread_lookup(
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: str,
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffled join in which the hot keys of ``rows`` are salted.
+    """A shuffled join, on one column or several, in which the hot keys of ``rows`` are salted.
 
     The large keys are counted, in ``census`` if that is given. The rows of each are spread by the
     column ``spread_by``, in proportion to their number, and the key's row of the lookup is sent to
     all of them.
     """
-    tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    tasks, key_hash = shuffle_tasks(rows.sparkSession), F.xxhash64(*keys)
     total, largest = _largest_keys(rows if census is None else census, key_hash, 0, 2 * tasks)
     shares = {value: size * tasks / total for value, size in largest}
     pieces = [f"{value}L, {ceil(n * PIECES_PER_TASK)}" for value, n in shares.items() if n >= 0.5]
     if not pieces:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
     ways = F.coalesce(F.try_element_at(F.expr(f"map({', '.join(pieces)})"), key_hash), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
-    copies = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType)).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), ways - 1))
-    )
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    # Equal values hash alike only if they have the same type.
+    typed = lookup.withColumns({own: F.col(own).cast(rows.schema[own].dataType) for own in keys})
+    copies = typed.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

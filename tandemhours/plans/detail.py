@@ -187,4 +187,7 @@ def hours_detail(
     stays_apart = F.when(row_type == SUPERVISION_ONLY_ROW, F.col("supervisor_provider_id"))
     shown = [name for name in schemas.DETAIL.names if name in named.columns]
     merged = named.select(*per, *shown, stays_apart.alias("stays_apart")).distinct()
-    return with_client(merged, tables["therapy_clients"]).select(*per, *schemas.DETAIL.names)
+    # A house account has rows for nearly all staff, so even its totals have to be spread.
+    hashed = merged.withColumn("row_hash", F.hash("*"))
+    labelled = with_client(hashed, tables["therapy_clients"], spread_by="row_hash", census=entries)
+    return labelled.select(*per, *schemas.DETAIL.names)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tandemhours.functions.text import blank_to_null, clean_clinic, is_diagnostics
-from tandemhours.operators.skew import join_aggregate
+from tandemhours.operators.skew import spread_join
 from tandemhours.rules import DEFAULT_RULES, Rules
 from tandemhours.sources.csv_files import empty_as_null
+from tandemhours.workspace import materialize
 
 
 def clean_lookup(lookup: DataFrame) -> DataFrame:
@@ -17,12 +18,15 @@ def clean_lookup(lookup: DataFrame) -> DataFrame:
 def lookup_conflicts(lookup: DataFrame) -> DataFrame:
     """The clean pairs whose id has several names or whose name has several ids.
 
-    Pairs are counted and not gathered, so a name that thousands of ids bear fills no task.
+    Pairs are counted and salted, not gathered, so a name that thousands of ids bear fills no task.
     """
-    rows = pairs = clean_lookup(lookup)
-    for key, name in ("location_id", "names_for_id"), ("location_name", "ids_for_name"):
+    rows = pairs = materialize(clean_lookup(lookup))
+    for key, other, name in (
+        ("location_id", "location_name", "names_for_id"),
+        ("location_name", "location_id", "ids_for_name"),
+    ):
         several = pairs.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-        rows = join_aggregate(rows, several, [key], "left").fillna({name: 1})
+        rows = spread_join(rows, several, key, other, "left", census=pairs).fillna({name: 1})
     kind = (
         F.when(F.col("ids_for_name") == 1, "several_names")
         .when(F.col("names_for_id") == 1, "several_ids")

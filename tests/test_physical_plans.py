@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 from tandemhours.insights import queries as insights
 from tandemhours.insights.timeline import opposed_bookings
 from tandemhours.jobs.landing import Landing
+from tandemhours.jobs.sql import HOURS_DETAIL_SQL
 from tandemhours.operators import skew
 from tandemhours.operators.interval_join import interval_join
 from tandemhours.operators.ordered import position, scan_groups
-from tandemhours.operators.skew import join_aggregate
-from tandemhours.periods import Period
+from tandemhours.operators.skew import join_aggregate, spread_join
+from tandemhours.periods import DEFAULT_QUARTER, Period
 from tandemhours.plans import queries as steps
-from tandemhours.plans.entries import select_entries, with_client
+from tandemhours.plans.detail import hours_detail
+from tandemhours.plans.entries import CLIENT_ROLES, select_entries, with_client
+from tandemhours.plans.locations import lookup_conflicts
 from tandemhours.plans.meetings import meeting_hours
 from tandemhours.quality import queries as quality
 from tandemhours.rules import MEETING
 from tandemhours.session import settings
 from tandemhours.sources.tables import folder_tables
 from tests.balance import NO_HELP_WITH_SKEW, NOTHING_IS_SMALL, largest_task_share
-from tests.compare import rows
+from tests.compare import assert_matches_sql, rows
 
 
 @pytest.fixture
@@ -131,6 +134,37 @@ def test_entries_are_never_shuffled_on_the_client_alone(
     assert not re.search(r"hashpartitioning\(client_contact_id#\w+, \d+\)", plan)
 
 
+def test_a_hot_key_of_several_columns_is_spread_without_any_help(spark):
+    facts = spark.range(30_000).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id % 100) AS office", "nullif(string(id % 3), '1') AS habit"
+    )
+    totals = facts.groupBy(facts.office.cast("int").alias("office"), "habit").count()
+    keys = ["office", "habit"]
+    with settings(spark, NO_HELP_WITH_SKEW):
+        joined = spread_join(facts, totals, keys, "id", "left")
+        assert largest_task_share(joined.where("nvl(count, 1) > 0")) < 0.25
+        assert rows(joined) == rows(facts.join(totals, keys, "left"))
+
+
+def test_a_name_that_half_of_all_locations_bear_is_spread_without_any_help(spark):
+    name = "IF(id % 2 = 0, 'Home', string(id % 1000)) AS location_name"
+    with settings(spark, NO_HELP_WITH_SKEW):
+        conflicts = lookup_conflicts(spark.range(20_000).selectExpr("id AS location_id", name))
+        assert largest_task_share(conflicts) < 0.25
+        assert rows(conflicts.groupBy("ids_for_name").count()) == [(20, 10_000), (10_000, 10_000)]
+
+
+def test_the_detail_is_right_when_its_clients_are_too_many_to_broadcast(
+    spark, odd_dir, plan_of, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    tables = folder_tables(spark, odd_dir)
+    with settings(spark, NO_HELP_WITH_SKEW):
+        detail = hours_detail(select_entries(tables, CLIENT_ROLES, DEFAULT_QUARTER), tables)
+        assert re.search(r"hashpartitioning\(client_contact_id#\w+, _salt", plan_of(detail))
+        assert_matches_sql(detail, HOURS_DETAIL_SQL, odd_dir)
+
+
 def test_bookings_of_a_single_client_never_reach_the_pair_join(spark):
     def bookings(count: int, client: int) -> DataFrame:
         return spark.range(count).selectExpr(
