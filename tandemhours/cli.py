@@ -10,10 +10,12 @@ from typing import get_args, get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tandemhours.errors import DamagedOutputError
 from tandemhours.insights import queries as insight_queries
 from tandemhours.jobs import queries as job_queries
 from tandemhours.jobs.backfill import backfill_months
 from tandemhours.jobs.catalog import list_reports
+from tandemhours.jobs.corrections import corrections
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract
 from tandemhours.jobs.landing import Landing, open_source
@@ -24,6 +26,7 @@ from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.pulls import load_pulls, replay_pulls
 from tandemhours.jobs.retention import RETENTION_DAYS, PullArchive, PullShelves
 from tandemhours.jobs.transform import run_transform
+from tandemhours.jobs.verification import INTACT, SheetCheck
 from tandemhours.models import queries as model_queries
 from tandemhours.periods import Period, as_date
 from tandemhours.plans import queries as step_queries
@@ -45,7 +48,7 @@ from tandemhours.streaming.overlap import OverlapMatcher
 from tandemhours.streaming.report import LiveReport
 from tandemhours.streaming.revisions import RevisionUpsert
 from tandemhours.streaming.work_blocks import WorkBlocks
-from tandemhours.workspace import scratch_scope
+from tandemhours.workspace import materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -149,6 +152,31 @@ def catalog(spark: SparkSession, args: Namespace) -> None:
     totals.toDF(*report, "rows", "direct_hours").orderBy("run_no", ascending=False).show(args.last)
 
 
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """Show whose hours or traffic light changed when a day's report was published again."""
+    changed = corrections(_outputs(spark, args).reports.sheets, args.run_date, args.since)
+    if args.save_to:
+        changed.write.parquet(args.save_to)
+    changed.orderBy("clinic", "direct_provider_id").show(truncate=False)
+
+
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Compare all published sheets with the stored reports, and fail if any differs."""
+    with scratch_scope():
+        findings = SheetCheck(spark, args.output, args.rules).findings()
+        damaged, count = materialize_counted(findings.where(findings.status != INTACT))
+        if count:
+            damaged.orderBy("run_date", "place", "clinic").show(truncate=False)
+            raise DamagedOutputError(f"{count} sheets in {args.output} differ from their report")
+    print("All sheets are intact")
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Publish the days with damaged sheets again, from the stored reports."""
+    days = SheetCheck(spark, args.output, args.rules).repair()
+    print(f"Published again: {', '.join(map(str, days)) or 'none'}")
+
+
 def monitor(spark: SparkSession, args: Namespace) -> None:
     """Check an output folder for missed runs, shrinking clinics and falling hours."""
     RunMonitor(_outputs(spark, args)).run().orderBy("calendar_date", ascending=False).show()
@@ -241,6 +269,8 @@ _ARGUMENTS = {
     "--raw-folder": dict(help="a folder of older CSV pulls whose dates also count"),
     "--subfolders": dict(action="store_true", help="also look into the raw folder's subfolders"),
     "--last": dict(type=int, default=40, help="how many reports to show"),
+    "--since": dict(type=int, help="the run_no to compare with (default: the day's first)"),
+    "--save-to": dict(help="a new Parquet folder for the whole result"),
     "--detail": dict(help="a CSV to read instead of the run day's saved detail"),
     "--summary": dict(help="a CSV to read instead of the run day's saved summary"),
     "--meetings": dict(help="a CSV to read instead of the run day's saved meeting hours"),
@@ -279,6 +309,9 @@ _COMMANDS = {
     expire_pulls: ("--output", "--run-date", "--retention-days"),
     check_pulls: ("--output",),
     catalog: ("--output", "--last"),
+    changes: ("--output", "--run-date", "--since", "--save-to"),
+    verify: ("--output", "--rules"),
+    repair: ("--output", "--rules"),
     monitor: ("--output",),
     compact: ("--output",),
     clean_lookup: ("--input", "--output"),

@@ -15,3 +15,7 @@ class ConcurrentWriteError(RuntimeError):
 
 class IncompleteCopyError(RuntimeError):
     """What was read back from a copy is not what its original holds."""
+
+
+class DamagedOutputError(RuntimeError):
+    """Published files no longer hold what was published."""

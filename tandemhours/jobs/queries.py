@@ -3,6 +3,7 @@
 Without ``output_dir``, a job writes to a new folder inside the session's shared folder.
 """
 
+from collections import ChainMap
 from dataclasses import replace
 from datetime import date
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tandemhours import schemas
 from tandemhours.jobs.backfill import backfill_months
+from tandemhours.jobs.corrections import corrections
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract, save_detail, save_meetings, take_detail
 from tandemhours.jobs.landing import Landing, open_source, profile_sources
@@ -25,6 +27,7 @@ from tandemhours.plans.entries import CLIENT_ROLES, select_entries
 from tandemhours.plans.meetings import meeting_hours
 from tandemhours.plans.report import with_bands
 from tandemhours.plans.runs import dated
+from tandemhours.revisions.queries import apply_billing_revisions
 from tandemhours.rules import DEFAULT_RULES, MEETING
 from tandemhours.sinks.sheets import Sheets
 from tandemhours.sources.listing import list_files
@@ -72,6 +75,25 @@ def report_from_start_date(
     return outputs.reports.read([run_date])
 
 
+def report_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish a day's report again with the billing revisions, and list whose figures changed.
+
+    If the folder has no sheets for that day yet, the uncorrected report is published first.
+    """
+    tables, folder = folder_tables(spark, data_dir), output_folder(spark, output_dir)
+    outputs = Outputs(spark, folder)
+    if run_date not in outputs.reports.sheets.dates():
+        run_report(tables, outputs, run_date)
+    corrected = {"billing_entries": apply_billing_revisions(spark, data_dir, f"{folder}/billing")}
+    run_report(ChainMap(corrected, tables), outputs, run_date)
+    return corrections(outputs.reports.sheets, run_date)
+
+
 def extract_source_tables(
     spark: SparkSession, source: str | Database, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from tandemhours import schemas
 from tandemhours.plans import sql as steps
 from tandemhours.quality.sql import transform_metrics
+from tandemhours.revisions.sql import entries_as_of
 
 BANDS = """
 CASE WHEN total_supervision_percent >= 10 THEN 'green'
@@ -170,3 +171,35 @@ UNION ALL BY NAME
 SELECT * EXCLUDE (supervision_hours), 'high_hours' AS finding, 1 AS finding_count
 FROM ({steps.summary("FROM own_detail")}) WHERE direct_hours > 200
 """
+
+
+def _provider_figures(entries: str) -> str:
+    return f"""
+    SELECT run_date, clinic, direct_provider_id, max(direct_provider_name) AS name,
+        sum(direct_hours)::DECIMAL(18,2) AS direct,
+        sum(total_supervision_hours)::DECIMAL(18,2) AS supervised,
+        first(percent_band ORDER BY total_supervision_percent NULLS LAST) AS band, true AS is_listed
+    FROM (SELECT *, {BANDS} FROM ({steps.whole_report(entries)}))
+    WHERE clinic IS NOT NULL GROUP BY run_date, clinic, direct_provider_id
+    """
+
+
+_CORRECTED_ENTRIES = steps.ending(
+    "'2024-03-01'", "'2024-03-31'", "2024-03-31", steps.labelled(entries_as_of("infinity"))
+)
+
+REPORT_CORRECTIONS_SQL = f"""
+SELECT run_date, clinic, direct_provider_id,
+    if(later.is_listed, later.name, earlier.name) AS direct_provider_name,
+    CASE WHEN earlier.is_listed IS NULL THEN 'added'
+        WHEN later.is_listed IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    earlier.direct AS earlier_direct_hours, later.direct AS direct_hours,
+    earlier.supervised AS earlier_total_supervision_hours,
+    later.supervised AS total_supervision_hours,
+    earlier.band AS earlier_percent_band, later.band AS percent_band
+FROM ({_provider_figures(steps.MONTH_TO_DATE_ENTRIES_SQL)}) earlier
+FULL JOIN ({_provider_figures(_CORRECTED_ENTRIES)}) later
+    USING (run_date, clinic, direct_provider_id)
+WHERE (earlier.is_listed, earlier.direct, earlier.supervised, earlier.band)
+    IS DISTINCT FROM (later.is_listed, later.direct, later.supervised, later.band)
+"""

@@ -14,10 +14,12 @@ report with its own period.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tandemhours.errors import MissingInputError
@@ -94,6 +96,25 @@ class Manifests:
             raise MissingInputError(f"{self._root.path} holds no sheets for {run_date}")
         return self._read(_of_day(run_date))
 
+    def numbered(self, number: int) -> Manifest:
+        """The manifest of any publication, by its place in the catalogue."""
+        if not self._root.exists(_catalogued(number)):
+            raise MissingInputError(f"{self._root.path} has no publication {number}")
+        return self._read(_catalogued(number))
+
+    def first_like(self, manifest: Manifest) -> int:
+        """The number of the first publication with the day and period of a published manifest."""
+        alike = self.history()
+        for name in "run_date", "period_kind", "window_start", "window_end":
+            alike = alike.where(F.col(name).cast("string").eqNullSafe(getattr(manifest, name)))
+        return alike.agg(F.min("number")).first()[0]
+
+    def named_files(self, run_dates: Iterable[date]) -> DataFrame:
+        """``run_date`` and ``file`` for all that the manifests of one or more days name."""
+        reader = self._spark.read.schema("run_date date, files array<string>")
+        named = reader.json([self._root / _of_day(day) for day in run_dates], mode="FAILFAST")
+        return named.select("run_date", F.explode("files").alias("file"))
+
     def history(self) -> DataFrame:
         """A row per publication, with its ``number``, day, period and ``edition``."""
         if not self._root.exists(_catalogued(1)):

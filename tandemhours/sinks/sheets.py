@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tandemhours.errors import MissingInputError
 from tandemhours.files import OutputFolder
 from tandemhours.functions.text import sheet_folder
 from tandemhours.periods import Period, period_fields
@@ -26,7 +27,7 @@ from tandemhours.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-CURRENT, ARCHIVE = "current", "archive"
+CURRENT, ARCHIVE, EDITIONS = "current", "archive", "editions"
 
 # Set to false where renaming a folder means copying it, as on an object store.
 BROWSABLE_COPIES_SETTING = "spark.tandemhours.browsableSheets"
@@ -62,8 +63,8 @@ class Sheets:
     ) -> None:
         """Add a day to a draft: a folder per clinic, or one table if the report has no clinics."""
         name = f"{run_date}-{draft.rpartition('/')[2]}"
-        edition, staged = f"editions/{name}", f"{draft}/{run_date}"
-        folders = [edition, staged] if self._wants_copies() else [edition]
+        edition, staged = f"{EDITIONS}/{name}", f"{draft}/{run_date}"
+        folders = [edition, staged] if self.wants_copies() else [edition]
         totals = clinic_totals(report).withColumn("edition", F.lit(edition))
         with scratch_scope():
             if "clinic" in report.columns:
@@ -119,11 +120,17 @@ class Sheets:
 
     def read(self, run_date: date) -> DataFrame:
         """The rows of a day's sheets."""
-        manifest = self.manifests.of(run_date)
-        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
-        return reader.options(recursiveFileLookup=True, **LOSSLESS_READ_OPTIONS).csv(
-            self._root / manifest.edition
-        )
+        return self._read(self.manifests.of(run_date))
+
+    def read_whole(self, manifest: Manifest) -> DataFrame:
+        """The rows of any publication, also a replaced one, provided it still has its files."""
+        if self._csv_files(manifest.edition) != manifest.files:
+            raise MissingInputError(f"{self._root / manifest.edition} has lost or gained files")
+        return self._read(manifest)
+
+    def wants_copies(self) -> bool:
+        """Whether the session keeps browsable copies beside the editions."""
+        return self._spark.conf.get(BROWSABLE_COPIES_SETTING, "true").lower() != "false"
 
     def totals(self) -> DataFrame:
         """The rows and hours of each clinic in each ``edition``, also in those replaced since."""
@@ -146,8 +153,11 @@ class Sheets:
             self._root.replace(f"{ARCHIVE}/{shown.run_date}", CURRENT)
         self._root.replace(CURRENT, staged)
 
-    def _wants_copies(self) -> bool:
-        return self._spark.conf.get(BROWSABLE_COPIES_SETTING, "true").lower() != "false"
+    def _read(self, manifest: Manifest) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.options(recursiveFileLookup=True, **LOSSLESS_READ_OPTIONS).csv(
+            self._root / manifest.edition
+        )
 
     def _csv_files(self, folder: str) -> list[str]:
         return self._root.glob(f"{folder}/sheet=*/*.csv") or self._root.glob(f"{folder}/*.csv")

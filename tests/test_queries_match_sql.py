@@ -27,6 +27,7 @@ STATEMENTS = {
     jobs.daily_report_run: job_sql.DAILY_REPORT_SQL,
     jobs.audit_daily_run: job_sql.RUN_FINDINGS_SQL,
     jobs.report_from_start_date: job_sql.QUARTER_REPORT_SQL,
+    jobs.report_corrections: job_sql.REPORT_CORRECTIONS_SQL,
     jobs.extract_source_tables: job_sql.SOURCE_PROFILE_SQL,
     jobs.extract_hours_detail: job_sql.HOURS_DETAIL_SQL,
     jobs.extract_meeting_hours: job_sql.MEETING_HOURS_SQL,
