@@ -35,7 +35,7 @@ from tandemhours.llm.support.arrays import (
 )
 from tandemhours.llm.support.blocks import Block, Columns, bytes_in, map_blocks, map_tasks, rows_of
 from tandemhours.llm.support.corpus import ids_and_texts, in_steps, one_row_per_id
-from tandemhours.operators.skew import join_aggregate
+from tandemhours.operators.skew import find_hot_keys
 from tandemhours.session import shuffle_tasks
 from tandemhours.workspace import materialize
 
@@ -44,6 +44,8 @@ MIN_BYTES = 100
 PASSAGE_WINDOWS = 1 << 16
 # An index is built once a task has gathered this much. An anchor with more text is crowded.
 SHARD_BYTES = 1 << 18
+# One passage in this many is cut beforehand to spot the commonest anchors. No result depends on it.
+PROBE_ONE_IN = 32
 
 _PASSAGE = ["doc_id", "start"]
 _SEGMENT = "anchor bigint, doc_id bigint, start bigint, first int, windows int"
@@ -152,39 +154,19 @@ def _passages(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
     """Cut out the segments whose anchor recurs, each with its ``home``, or null if crowded."""
-    segments = map_blocks(passages, partial(_segments, min_bytes, width), _SEGMENT)
-    # A place is a hash of the document followed by 24 bits of the position in it.
-    place = F.expr("shiftleft(xxhash64(doc_id), 24) + start + first")
-    # The more text an anchor draws, the shorter the stretch of 2^bits bytes that shares its home.
-    load = F.col("load")
-    bits = F.when(load <= SHARD_BYTES >> 8, 16).when(load <= SHARD_BYTES >> 4, 12).otherwise(8)
-    homes = (
-        segments.groupBy("anchor")
-        .agg(
-            F.count("*").alias("uses"),
-            F.sum(F.col("windows") + min_bytes).alias("load"),
-            F.min(place).alias("place"),
-        )
-        .where("uses > 1")
-        .withColumn("bits", bits)
-        .selectExpr(
-            "anchor",
-            f"IF(load > {SHARD_BYTES}, NULL, xxhash64(bits, shiftright(place, bits))) AS home",
-        )
-    )
     in_order = Window.partitionBy(*_PASSAGE).orderBy("first")
     continues = (F.lag("home").over(in_order) == F.col("home")) & (
         F.lag("after").over(in_order) == F.col("first")
     )
-    # Repetitive text compresses so well that its size on disk must not decide on a broadcast.
     routes = materialize(
-        join_aggregate(segments.hint("merge"), homes, ["anchor"])
+        _homed_segments(passages, min_bytes, width)
         .selectExpr(*_PASSAGE, "home", "first", "first + windows AS after")
         .withColumn("opening", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("opening", F.max("opening").over(in_order))
         .groupBy(*_PASSAGE, "opening", "home")
         .agg(F.max("after").alias("after"))
     )
+    # Repetitive text compresses so well that its size on disk must not decide on a broadcast.
     return materialize(
         routes.join(passages.hint("merge"), _PASSAGE).selectExpr(
             "home",
@@ -195,6 +177,40 @@ def _deal(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
     )
 
 
+def _homed_segments(passages: DataFrame, min_bytes: int, width: int) -> DataFrame:
+    """The segments whose anchor recurs, with their ``home``, in one shuffle that moves no text.
+
+    The commonest anchors are crowded without being gathered, so their segments are scattered. Any
+    anchor may be treated as crowded, which is why a probe suffices to name these.
+    """
+    cut = partial(_segments, min_bytes, width)
+    probe = map_blocks(passages.where(F.xxhash64(*_PASSAGE) % PROBE_ONE_IN == 0), cut, _SEGMENT)
+    hot = find_hot_keys(probe, ["anchor"], max(SHARD_BYTES // min_bytes // PROBE_ONE_IN, 1))
+    salt = F.when(hot.is_listed if hot else F.lit(False), F.hash(*_PASSAGE))
+
+    alike = Window.partitionBy("anchor", "salt")
+    totals = {
+        "uses": F.count("*").over(alike),
+        "load": F.sum(F.col("windows") + min_bytes).over(alike),
+        # A place is a hash of the document followed by 24 bits of the position in it.
+        "place": F.min(F.expr("shiftleft(xxhash64(doc_id), 24) + start + first")).over(alike),
+    }
+    # The more text an anchor draws, the shorter the stretch of 2^bits bytes that shares its home.
+    load = F.col("load")
+    bits = F.when(load <= SHARD_BYTES >> 8, 16).when(load <= SHARD_BYTES >> 4, 12).otherwise(8)
+    has_room = F.isnull("salt") & (load <= SHARD_BYTES)
+    return (
+        map_blocks(passages, cut, _SEGMENT)
+        .withColumn("salt", salt)
+        .repartition("anchor", "salt")
+        .sortWithinPartitions("anchor", "salt")
+        .withColumns(totals)
+        .where("uses > 1 OR salt IS NOT NULL")
+        .withColumn("bits", bits)
+        .withColumn("home", F.when(has_room, F.expr("xxhash64(bits, shiftright(place, bits))")))
+    )
+
+
 def _segments(min_bytes: int, width: int, block: Block) -> Columns:
     """The runs of windows that share an anchor, with ``first`` counted within the passage."""
     passages = bytes_in(block, "data")

@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tandemhours import session
 from tandemhours.llm import queries, repeats
 from tandemhours.llm.run_length_index import END, RunLengthIndex
 from tandemhours.llm.support.corpus import read_table
+from tests.balance import NO_HELP_WITH_SKEW, largest_task_share
 from tests.builders import frame
 from tests.compare import rows
 from tests.llm.texts import ODD_TEXTS, Writer, documents
@@ -60,9 +62,15 @@ def test_copies_add_hardly_any_runs():
     assert many <= single + 4
 
 
-@pytest.mark.parametrize(("size", "shard_bytes"), [(100, 1 << 18), (100, 1500), (7, 300)])
-def test_removal_does_not_depend_on_how_the_text_is_dealt(spark, monkeypatch, size, shard_bytes):
+@pytest.mark.parametrize(
+    ("size", "shard_bytes", "probe_one_in"),
+    [(100, 1 << 18, 32), (100, 1500, 32), (7, 300, 32), (100, 400, 2)],
+)
+def test_removal_does_not_depend_on_how_the_text_is_dealt(
+    spark, monkeypatch, size, shard_bytes, probe_one_in
+):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeats, "PROBE_ONE_IN", probe_one_in)
     monkeypatch.setattr(repeats, "PASSAGE_WINDOWS", 700)
     writer = Writer(2, "fr")
     page, notice, line = writer.prose(12), writer.prose(3), "=" * 3 + writer.prose(2)[:80]
@@ -81,6 +89,17 @@ def test_removal_does_not_depend_on_how_the_text_is_dealt(spark, monkeypatch, si
     assert found == repeats_by_every_window(by_id, size)
 
 
+def test_segments_are_cut_and_shuffled_once_and_a_common_anchor_is_spread(spark):
+    text = "IF(id % 3 = 0, repeat('=', 100), left(sha2(string(id), 512), 100))"
+    passages = spark.range(30_000).selectExpr("id AS doc_id", "0L AS start", f"binary({text}) data")
+    with session.settings(spark, NO_HELP_WITH_SKEW):
+        segments = repeats._homed_segments(passages, min_bytes=100, width=33)
+        plan = segments._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("MapInArrow") == plan.count("Exchange") == 1
+        assert largest_task_share(segments) < 0.2
+        assert rows(segments.groupBy("home").count()) == [(None, 10_000)]
+
+
 def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     passage = Writer(4).prose(6)
     # The first letters end in the same byte, and the last ones begin with the same byte.
