@@ -6,14 +6,15 @@ two views. Where someone has few entries, the habits of the client's office fill
 office has few, those of the whole organisation.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandemhours.functions.text import match_key
-from tandemhours.operators.ordered import position, scan_groups
-from tandemhours.operators.skew import broadcast_if_small, spread_join
+from tandemhours.operators.ordered import hot_groups, position, scan_groups
+from tandemhours.operators.skew import IS_HOT, PIECES_PER_TASK, spread_lookup
 from tandemhours.plans.entries import entry_minutes, with_client
-from tandemhours.workspace import distil, materialize, materialize_counted
+from tandemhours.session import tasks_for
+from tandemhours.workspace import distil, materialize
 
 # The habits of the wider circle weigh as much as this many entries of one's own.
 PRIOR_ENTRIES = 10
@@ -29,13 +30,17 @@ _TRAITS = {
     # Lengths within a factor of two. Missing, inverted and empty ones stand apart.
     "length": """CASE WHEN minutes > 0 THEN 3 + floor(log2(minutes))
         WHEN minutes = 0 THEN 2 WHEN minutes < 0 THEN 1 ELSE 0 END""",
-    "place": "lower(trim(service_location_name))",
+    # The mark keeps a missing text apart from an empty one, as a value that joins can match.
+    "place": "coalesce('=' || lower(trim(service_location_name)), '')",
     # Code texts are in lower case, so they cannot be mistaken for the stand-in.
-    "code": "coalesce(code, 'ID ' || service_code_id)",
+    "code": "coalesce(code, 'ID ' || service_code_id, 'ID')",
 }
 
+_ENTRY = "billing_entry_id"
 _PEOPLE = ("provider_contact_id", "client_contact_id")
-_SURPRISES = [f"{trait}_surprise" for trait in _TRAITS]
+
+# Surprises travel as whole numbers of these parts, which take far less room than fractions.
+_PARTS_PER_BIT = 10_000
 
 
 def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFrame:
@@ -43,81 +48,122 @@ def score_entries(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> D
 
     ``main_reason`` is the most surprising trait. ``audit_rank`` counts from the most unusual entry.
     """
-    reasons = ", ".join(f"struct({name}_surprise AS bits, '{name}' AS trait)" for name in _TRAITS)
-
-    def build() -> DataFrame:
-        traits, count = materialize_counted(_traits(entries, codes))
-        surprises = _surprises(traits, clients, count // len(_TRAITS))
-        by_trait = (
-            F.max(F.when(F.col("habit.trait") == trait, F.col("bits"))).alias(f"{trait}_surprise")
-            for trait in _TRAITS
-        )
-        in_cells = traits.withColumn("cell", F.struct(*_PEOPLE, "habit"))
-        return (
-            spread_join(in_cells, surprises, "cell", spread_by="billing_entry_id")
-            .groupBy("billing_entry_id", *_PEOPLE)
-            .agg(*by_trait)
-            .selectExpr(
-                "*",
-                f"round({' + '.join(_SURPRISES)}, 4) AS unusual_score",
-                f"greatest({reasons}).trait AS main_reason",
-                "true AS everyone",
-            )
-        )
-
-    order = [-F.col("unusual_score"), "billing_entry_id"]
-    return scan_groups(distil(build), ["everyone"], order, {"audit_rank": position()}).select(
-        "audit_rank", "billing_entry_id", *_PEOPLE, "unusual_score", "main_reason", *_SURPRISES
+    parts = {trait: F.col(f"{trait}_parts") for trait in _TRAITS}
+    total = sum(parts.values())
+    reasons = (F.struct(parts[name].alias("parts"), F.lit(name).alias("trait")) for name in parts)
+    scores = distil(lambda: _surprises(entries, codes, clients).withColumn("everyone", F.lit(True)))
+    return scan_groups(scores, ["everyone"], [-total, _ENTRY], {"audit_rank": position()}).select(
+        "audit_rank",
+        _ENTRY,
+        *_PEOPLE,
+        (total / _PARTS_PER_BIT).alias("unusual_score"),
+        F.greatest(*reasons)["trait"].alias("main_reason"),
+        *((parts[trait] / _PARTS_PER_BIT).alias(f"{trait}_surprise") for trait in parts),
     )
 
 
 def _traits(entries: DataFrame, codes: DataFrame) -> DataFrame:
-    """A row per entry and ``habit``: a trait with its value. In a struct, null values match too."""
+    """A row per entry, with a column for each trait that is never null."""
     code_texts = codes.select("service_code_id", match_key("service_code").alias("code"))
-    habits = (f"struct('{name}' AS trait, string({sql}) AS value)" for name, sql in _TRAITS.items())
     moment = F.coalesce("service_start_time", "service_end_time")
     return (
-        entries.join(broadcast_if_small(code_texts), "service_code_id", "left")
+        spread_lookup(entries, code_texts, "service_code_id", _ENTRY, "left")
         .withColumns({"moment": moment, "minutes": entry_minutes()})
-        .selectExpr("billing_entry_id", *_PEOPLE, f"explode(array({', '.join(habits)})) AS habit")
+        .selectExpr(_ENTRY, *_PEOPLE, *(f"{sql} AS `{name}`" for name, sql in _TRAITS.items()))
     )
 
 
-def _surprises(traits: DataFrame, clients: DataFrame, entries: int) -> DataFrame:
-    """The ``bits`` of each ``cell``, which is a provider, a client and a habit.
+def _surprises(entries: DataFrame, codes: DataFrame, clients: DataFrame) -> DataFrame:
+    """The surprise of each trait of each entry, in parts of a bit.
 
-    Values are counted as they are, however many there are. All lookups run on the counted cells,
-    and are salted for common habits, large offices and house accounts.
+    An entry stays one narrow row, which goes to its client and then to its provider to be counted
+    there. Values are counted as they are, however many there are.
     """
-    cell = F.struct(*_PEOPLE, "habit")
-    counted = traits.groupBy(*_PEOPLE, "habit").count().withColumn("cell_hash", F.hash(cell))
-    cells = materialize(
-        with_client(counted, clients, "left", "cell_hash", census=traits).select(
-            *counted.columns, F.struct("client_office_location_name").alias("office")
-        )
+    described = _traits(entries, codes)
+    count = described.count()
+    offices = clients.selectExpr("client_id", "'=' || client_office_location_name AS office")
+    located = with_client(described, offices, "left", _ENTRY, census=entries)
+    rows = traits = materialize(located.fillna({"office": ""}))
+    for person in reversed(_PEOPLE):
+        rows = _with_own_counts(rows, traits, person, tasks_for(entries.sparkSession, count))
+    return (
+        _look_up(rows, _office_shares(traits, count), "office", traits)
+        # With the salt among the keys, the rows of an id lie together already.
+        .groupBy(_ENTRY, *_PEOPLE, "salt")
+        .agg(*(F.max(_surprise(trait)).alias(f"{trait}_parts") for trait in _TRAITS))
+        .drop("salt")
     )
-    overall = cells.groupBy("habit").agg(
-        # The entry itself counts half, so that no share is 0.
-        ((F.sum("count") - 0.5) / max(entries, 1)).alias("overall_share")
+
+
+def _surprise(trait: str) -> Column:
+    likelihood = " * ".join(
+        _share(f"{person}_{trait}", f"{person}_entries", f"{trait}_share") for person in _PEOPLE
     )
-    rows = spread_join(cells, overall, "habit", "cell_hash")
-    rows = _with_share(rows, cells, "office", "overall")
-    for person in _PEOPLE:
-        rows = _with_share(rows, cells, person, "office")
-    likelihood = " * ".join(f"{person}_share" for person in _PEOPLE)
-    return rows.select(
-        cell.alias("cell"),
-        F.expr(f"round(-log2({likelihood}) / {len(_PEOPLE)}, 4) AS bits"),
+    return F.expr(f"int(rint(round(-log2({likelihood}) / {len(_PEOPLE)}, 4) * {_PARTS_PER_BIT}))")
+
+
+def _share(alike: str, entries: str, prior: str) -> str:
+    """A value's share of a party's other entries, drawn towards its share in the wider circle."""
+    return f"(({alike} - 1 + {PRIOR_ENTRIES} * {prior}) / ({entries} - 1 + {PRIOR_ENTRIES}))"
+
+
+def _with_own_counts(rows: DataFrame, traits: DataFrame, person: str, tasks: int) -> DataFrame:
+    """Add how many entries the person has, and how many of them share each of the row's traits.
+
+    The rows of a house account are spread by a ``salt``, and its counts are looked up instead. An
+    entry without the person counts only itself.
+    """
+    hot, is_spread = hot_groups(traits, [person], tasks), F.isnull(person)
+    if hot is not None:
+        rows, is_spread = hot.mark(rows), is_spread | F.col(IS_HOT)
+    salt = F.when(is_spread, F.pmod(F.hash(_ENTRY), F.lit(tasks * PIECES_PER_TASK)))
+    rows = rows.withColumn("salt", salt).drop(IS_HOT).repartition(tasks, person, "salt")
+    groups = {trait: [trait] for trait in _TRAITS} | {"entries": []}
+    for name, alike in groups.items():
+        size = F.count("*").over(Window.partitionBy(person, "salt", *alike))
+        rows = rows.withColumn(f"{person}_{name}", F.when(F.isnull(person), 1).otherwise(size))
+    if hot is None:
+        return rows
+    habits = materialize(_habits(hot.mark(traits).where(IS_HOT), person))
+    whole = {trait: f"{trait}_alike" for trait in _TRAITS} | {"entries": "code_entries"}
+    counts = {f"{person}_{name}": F.coalesce(whole[name], f"{person}_{name}") for name in whole}
+    return _look_up(rows, habits, person, traits).withColumns(counts).select(*rows.columns)
+
+
+def _habits(traits: DataFrame, party: str) -> DataFrame:
+    """Per party, ``trait`` and ``value``, the entries that are ``alike`` and all ``entries``."""
+    values = ", ".join(f"'{trait}', string(`{trait}`)" for trait in _TRAITS)
+    alike = materialize(
+        traits.selectExpr(party, f"stack({len(_TRAITS)}, {values}) AS (trait, value)")
+        .groupBy(party, "trait", "value")
+        .agg(F.count("*").alias("alike"))
     )
+    totals = alike.groupBy(party).agg(F.expr(f"sum(alike) div {len(_TRAITS)} AS entries"))
+    return spread_lookup(alike, totals, party, "value")
 
 
-def _with_share(rows: DataFrame, cells: DataFrame, party: str, prior: str) -> DataFrame:
-    """Add the habit's share of the party's other entries, drawn towards its share in ``prior``."""
-    alike = cells.groupBy(party, "habit").agg(F.sum("count").alias("alike"))
-    totals = cells.groupBy(party).agg(F.expr(f"sum(count) div {len(_TRAITS)} AS entries"))
-    with_alike = spread_join(rows, alike, [party, "habit"], "cell_hash", "left", census=cells)
-    return spread_join(with_alike, totals, party, "cell_hash", "left", census=cells).selectExpr(
-        *rows.columns,
-        f"(coalesce(alike - 1, 0) + {PRIOR_ENTRIES} * {prior}_share)"
-        f" / (coalesce(entries - 1, 0) + {PRIOR_ENTRIES}) AS {party}_share",
+def _office_shares(traits: DataFrame, entries: int) -> DataFrame:
+    """The ``share`` of each value in each office, drawn towards that in the whole organisation."""
+    habits = _habits(traits, "office")
+    overall = habits.groupBy("trait", "value").agg(
+        # The entry itself counts half, so that no share is 0.
+        ((F.sum("alike") - 0.5) / max(entries, 1)).alias("overall_share")
     )
+    return materialize(
+        spread_lookup(habits, overall, ["trait", "value"], "office").selectExpr(
+            "office", "trait", "value", f"{_share('alike', 'entries', 'overall_share')} AS share"
+        )
+    )
+
+
+def _look_up(rows: DataFrame, habits: DataFrame, party: str, census: DataFrame) -> DataFrame:
+    """Add the figures that ``habits`` has for each of the row's traits, named after the trait."""
+    figures = habits.drop(party, "trait", "value").columns
+    for trait in _TRAITS:
+        lookup = habits.where(F.col("trait") == trait).select(
+            party,
+            F.col("value").try_cast(rows.schema[trait].dataType).alias(trait),
+            *(F.col(name).alias(f"{trait}_{name}") for name in figures),
+        )
+        rows = spread_lookup(rows, lookup, [party, trait], _ENTRY, "left", census)
+    return rows

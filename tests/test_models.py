@@ -6,6 +6,7 @@ from math import log2
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tandemhours.insights.sql import EXACT_SUPERVISION_SQL
 from tandemhours.models import queries
@@ -232,3 +233,21 @@ def test_every_earlier_month_moves_the_risk_however_few_there_are(spark):
         return red_month_risk(entries, date(2024, 1, 1)).first().red_probability
 
     assert 0 < risk(0) < risk(1) < risk(6) < 1
+
+
+def test_an_entry_stays_one_row_while_it_is_scored(spark, hot_keys, monkeypatch):
+    sizes, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        sizes.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    stranger = direct(None, "09:00", "10:00", client=None, location=None)
+    tables = clinic_tables(spark, [direct(1, "09:00", "10:00")] * 99 + [stranger])
+    scores = score_entries(
+        tables["billing_entries"], tables["service_codes"], tables["therapy_clients"]
+    )
+    first = rows(scores, "audit_rank", "billing_entry_id", "place_surprise")[0]
+    assert first == (1, 100, round(log2(200), 4))
+    assert max(sizes) == 100
