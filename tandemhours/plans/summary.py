@@ -13,10 +13,10 @@ from tandemhours import schemas
 from tandemhours.functions.columns import nulls_last
 from tandemhours.functions.hours import exact, hours_or_zero
 from tandemhours.functions.text import blank_to_null, clean_clinic, display_name, is_diagnostics
-from tandemhours.operators.skew import join_aggregate
+from tandemhours.operators.skew import broadcast_if_small, is_small, join_aggregate
 from tandemhours.rules import DEFAULT_RULES, DIRECT_ONLY_ROW, OVERLAP_ROW, Rules
 from tandemhours.schemas import HOURS
-from tandemhours.workspace import materialize
+from tandemhours.workspace import distil, materialize
 
 log = logging.getLogger(__name__)
 
@@ -58,13 +58,20 @@ def with_row_type(detail: DataFrame) -> DataFrame:
     return detail.withColumn("row_type", F.lit(DIRECT_ONLY_ROW))
 
 
-def merge_duplicates(detail: DataFrame, *measures: Column) -> DataFrame:
-    """Keep one row of each set of duplicates, adding the aggregates in ``measures``.
+def merge_duplicates(detail: DataFrame, *counts: Column) -> DataFrame:
+    """Keep one row of each set of duplicates, adding the aggregates in ``counts``.
 
     Each label takes its first non-null value in the set. Rows without a provider are duplicates
     only if they are identical. One shuffle removes exact and keyed duplicates together.
+
+    Only rows whose key has a hash that repeats go through that shuffle. Any other stays as it is,
+    and its counts are 1. The detail is read three times, so it should be a saved table.
     """
-    whole_row = F.when(F.isnull("direct_provider_id"), F.struct(*LABELS)).alias("whole_row")
+    whole_row = F.when(F.isnull("direct_provider_id"), F.struct(*LABELS))
+    key = "direct_provider_id", "run_date", *_DUPLICATE_KEY
+    hashed = detail.withColumn("key_hash", F.xxhash64(*key, whole_row))
+    sizes = hashed.groupBy("key_hash").count()
+    repeated = broadcast_if_small(materialize(sizes.where("count > 1").drop("count")))
     firsts = [
         F.expr(
             f"(min(struct({', '.join(LABELS[: rank + 1])})) FILTER (WHERE {label} IS NOT NULL))"
@@ -72,11 +79,16 @@ def merge_duplicates(detail: DataFrame, *measures: Column) -> DataFrame:
         )
         for rank, label in enumerate(LABELS)
     ]
-    merged = detail.groupBy("direct_provider_id", "run_date", *_DUPLICATE_KEY, whole_row).agg(
-        *firsts, *measures
+    merged = (
+        hashed.join(repeated, "key_hash", "left_semi")
+        .groupBy(*key, whole_row.alias("whole_row"))
+        .agg(*firsts, *counts)
     )
     added = [name for name in merged.columns if name not in (*_DETAIL_COLUMNS, "whole_row")]
-    return merged.select(*_DETAIL_COLUMNS, *added)
+    single = hashed.join(repeated, "key_hash", "left_anti").select(
+        *_DETAIL_COLUMNS, *(F.lit(1).alias(name) for name in added)
+    )
+    return merged.select(*single.columns).union(single)
 
 
 def supervisor_names(detail: DataFrame) -> DataFrame:
@@ -186,7 +198,8 @@ def as_summary(hours: DataFrame) -> DataFrame:
 
 def provider_summary(detail: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Direct and supervised hours per run, provider and office, without those who supervise."""
-    return as_summary(roll_up(materialize(merge_duplicates(with_row_type(detail))), rules))
+    merged = distil(lambda: merge_duplicates(materialize(with_row_type(detail))))
+    return as_summary(roll_up(merged, rules))
 
 
 def has_high_hours(rules: Rules = DEFAULT_RULES) -> Column:

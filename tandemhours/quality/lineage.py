@@ -43,7 +43,8 @@ def trace_entries(tables: Tables, run_date: date, rules: Rules = DEFAULT_RULES)
     """
     entries = materialize(_labelled(tables, Period.month_to_date(run_date), rules))
     inside = entries.where("is_inside")
-    merged = materialize(merge_duplicates(dated(hours_detail(inside, tables, rules), run_date)))
+    detail = materialize(dated(hours_detail(inside, tables, rules), run_date))
+    merged = materialize(merge_duplicates(detail))
     report = materialize(roll_up(merged, rules).select("direct_provider_id", _OFFICE, "clinic"))
 
     at_office = inside.where("own_office IS NOT NULL").withColumnRenamed("own_office", _OFFICE)

@@ -92,7 +92,7 @@ class LiveReport(StreamJob):
             clients = materialize(arrived.select(_CLIENT).distinct())
             theirs = self._entries.read(only=clients)
             detail = dated(hours_detail(theirs, self.tables, self.rules), self.run_date)
-            self._merged.stage(merge_duplicates(detail), clients, batch_id).commit()
+            self._merged.stage(merge_duplicates(materialize(detail)), clients, batch_id).commit()
 
     def _add_meetings(self, meetings: DataFrame, batch_id: int) -> None:
         if batch_id <= self._meetings.last_batch_id():

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandemhours.session import settings
+
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -14,3 +16,15 @@ def largest_task_share(result: DataFrame) -> float:
     """The share of all rows that the busiest task of the last stage returns."""
     sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and return the number of rows that went through each of its shuffles."""
+    with settings(result.sparkSession, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    steps = [result._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += map(step.children().apply, range(step.children().size()))
+    shuffles = (step for step in steps if step.nodeName() == "Exchange")
+    return [shuffle.longMetric("shuffleRecordsWritten").value() for shuffle in shuffles]
