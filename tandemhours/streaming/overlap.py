@@ -1,13 +1,20 @@
 """Matching direct and supervision entries as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tandemhours.functions.clock import MINUTES_PER_HOUR, event_time
+from tandemhours.functions.clock import MINUTES_PER_DAY, event_time, midnight, minute_number
 from tandemhours.operators.coverage import cells_touched
-from tandemhours.plans.entries import CLIENT_ROLES, of_role, plausible_spans, with_role
-from tandemhours.rules import DIRECT, SUPERVISION
+from tandemhours.plans.entries import CLIENT_ROLES, with_role, with_span
+from tandemhours.rules import DIRECT
+from tandemhours.session import shuffle_tasks
 from tandemhours.streaming.busy_clients import entry_salt, ways_at
 from tandemhours.streaming.job import ForgetfulJob
 from tandemhours.streaming.timeliness import (
@@ -17,66 +24,130 @@ from tandemhours.streaming.timeliness import (
     watermark_delay,
 )
 
+# A group hands over its pairs in pieces of at most this many, however many it has.
+PAIRS_PER_PIECE = 100_000
+
+_BUCKETS = "overlap_buckets.txt"
+# Times in pandas end in this year, so later days are forgotten as if they were this one.
+_LAST_DAY = "2262-01-01"
+
+# An entry in the state. Its minutes count from the beginning of the day.
+_SPAN = np.dtype(
+    [("entry", "<i8"), ("client", "<i8"), ("start", "<i2"), ("end", "<i2"), ("is_direct", "?")]
+)
+_PAIR = ("direct_entry_id", "supervision_entry_id", "client_contact_id", "overlap_minutes")
+
 
 class OverlapMatcher(ForgetfulJob):
     """Appends each overlapping pair of timely entries as soon as its second entry arrives.
 
-    The two roles are joined on client and clock hour. That compares an entry only with those of
-    its own hours, and lets the watermark drop each hour once no timely entry can reach it any more.
-    The hours of a busy client are divided further, into a grid that grows with its load.
+    Entries are grouped by day and by a bucket of clients. A group is one packed row of Spark's
+    state, which the watermark drops once no timely entry can reach that day any more. The days of
+    a busy client are divided further, into a grid that grows with its load.
     """
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        usable = arrivals.where(is_timely() & has_usual_length())
+        usable = arrivals.where(is_timely() & has_usual_length() & F.isnotnull("client_contact_id"))
         entries = with_role(usable, self.tables["service_codes"], CLIENT_ROLES, self.rules)
-        hours = cells_touched(F.col("start_minute"), F.col("end_minute"), MINUTES_PER_HOUR)
-        ways = ways_at(self.busy_clients(), F.col("hour"))
-        cells = (
-            plausible_spans(entries)
-            .withColumn("hour", F.explode(hours))
-            .withColumn("grid_side", F.sqrt(ways).cast("int"))
-        )
-
-        def side(role: str) -> DataFrame:
-            return (
-                of_role(cells, role)
-                .select(
-                    "client_contact_id",
-                    F.explode(_grid_squares(role)).alias("square"),
-                    "hour",
-                    event_time("hour").alias("hour_began"),
-                    F.col("billing_entry_id").alias(f"{role}_entry_id"),
-                    F.col("start_minute").alias(f"{role}_start"),
-                    F.col("end_minute").alias(f"{role}_end"),
-                    F.expr("start_minute >= hour").alias(f"{role}_starts_here"),
-                )
-                .withWatermark("hour_began", watermark_delay(LONGEST_SESSION))
-            )
-
+        start, end, day = F.col("start_minute"), F.col("end_minute"), F.col("day")
+        bucket = F.pmod(F.hash("client_contact_id"), F.lit(self._buckets(arrivals.sparkSession)))
         pairs = (
-            side(DIRECT)
-            .join(side(SUPERVISION), ["client_contact_id", "hour", "hour_began", "square"])
-            # A pair meets in every hour that it shares, and counts in the first of these.
-            .where("direct_starts_here OR supervision_starts_here")
-            .selectExpr(
-                "direct_entry_id",
-                "supervision_entry_id",
-                "client_contact_id",
-                "least(direct_end, supervision_end) - greatest(direct_start, supervision_start)"
-                " AS overlap_minutes",
+            with_span(entries)
+            .withColumn("days", F.when(start < end, cells_touched(start, end, MINUTES_PER_DAY)))
+            # An inner explode would add a filter that works out all the minutes a second time.
+            .withColumn("day", F.explode_outer("days"))
+            .where(day.isNotNull())
+            .withColumn("grid_side", F.sqrt(ways_at(self.busy_clients(), day)).cast("int"))
+            .select(
+                "day",
+                bucket.alias("bucket"),
+                F.explode(_grid_squares()).alias("square"),
+                event_time(F.least(day, minute_number(midnight(_LAST_DAY)))).alias("day_began"),
+                F.col("billing_entry_id").alias("entry"),
+                F.col("client_contact_id").alias("client"),
+                (start - day).cast("smallint").alias("start"),
+                (end - day).cast("smallint").alias("end"),
+                (F.col("entry_role") == DIRECT).alias("is_direct"),
+            )
+            .withColumn("day_millis", F.unix_millis("day_began"))
+            .withWatermark("day_began", watermark_delay(LONGEST_SESSION))
+            .groupBy("bucket", "day", "square")
+            .applyInPandasWithState(
+                _matcher(),
+                ", ".join(f"{name} bigint" for name in _PAIR),
+                "spans binary",
+                "append",
+                GroupStateTimeout.EventTimeTimeout,
             )
-            .where("overlap_minutes > 0")
         )
         return {"overlap_pairs": self.append_to(pairs, "overlap_pairs")}
 
     def result(self) -> DataFrame:
         return self.appended("overlap_pairs")
 
+    def _buckets(self, session: SparkSession) -> int:
+        """The number of buckets. State cannot move, so the first run decides it."""
+        if not self.folder.exists(_BUCKETS):
+            self.folder.create_text(_BUCKETS, str(shuffle_tasks(session)))
+        return int(self.folder.read_text(_BUCKETS))
+
 
-def _grid_squares(role: str) -> Column:
+def _grid_squares() -> Column:
     """A row of the grid for a direct entry, a column for supervision. Any two cross just once."""
     side = F.col("grid_side")
     own = entry_salt(side)
-    if role == DIRECT:
-        return F.sequence(own * side, own * side + side - 1)
-    return F.sequence(own, side * side - 1, side)
+    row = F.sequence(own * side, own * side + side - 1)
+    column = F.sequence(own, side * side - 1, side)
+    return F.when(F.col("entry_role") == DIRECT, row).otherwise(column)
+
+
+def _matcher() -> Callable:
+    """The update of one group. As a closure, it runs on executors that lack this package."""
+
+    def starts_inside(spans: np.ndarray, later: np.ndarray, side: str) -> Iterator[tuple]:
+        """Each span beside those of its client that start in it. ``side`` decides equal starts."""
+        # A pair meets on every day that it shares, and counts on the first of these.
+        later = later[later["start"] >= 0]
+        _, ranks = np.unique(np.append(spans["client"], later["client"]), return_inverse=True)
+        # Each client has a stretch of one axis, with room for the day before and the day after.
+        own, theirs = np.split(ranks * 3 * MINUTES_PER_DAY, [len(spans)])
+        starts = theirs + later["start"]
+        order = np.argsort(starts)
+        firsts = np.searchsorted(starts[order], own + spans["start"], side)
+        stops = np.searchsorted(starts[order], own + spans["end"])
+        before = np.append(0, np.cumsum(stops - firsts))
+        for low, high in pairwise([*range(0, before[-1], PAIRS_PER_PIECE), before[-1]]):
+            numbers = np.arange(low, high)
+            places = np.searchsorted(before, numbers, "right") - 1
+            yield spans[places], later[order[firsts[places] + numbers - before[places]]]
+
+    def as_pairs(direct: np.ndarray, supervision: np.ndarray) -> pd.DataFrame:
+        began = np.maximum(direct["start"], supervision["start"])
+        minutes = np.minimum(direct["end"], supervision["end"]) - began
+        columns = direct["entry"], supervision["entry"], direct["client"], minutes
+        return pd.DataFrame(np.stack(columns).T, columns=_PAIR)
+
+    def pair_up(direct: np.ndarray, supervision: np.ndarray) -> Iterator[pd.DataFrame]:
+        if len(direct) and len(supervision):
+            for earlier, later in starts_inside(direct, supervision, "left"):
+                yield as_pairs(earlier, later)
+            for earlier, later in starts_inside(supervision, direct, "right"):
+                yield as_pairs(later, earlier)
+
+    def update(_, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        arrived = pd.concat(arrivals)
+        new = np.empty(len(arrived), _SPAN)
+        for name in _SPAN.names:
+            new[name] = arrived[name]
+        old = np.frombuffer(state.get[0] if state.exists else b"", _SPAN)
+        known = np.append(old, new)
+        state.update((known.tobytes(),))
+        day_began = int(arrived["day_millis"].iat[0])
+        state.setTimeoutTimestamp(max(day_began, state.getCurrentWatermarkMs()))
+        yield from pair_up(new[new["is_direct"]], known[~known["is_direct"]])
+        yield from pair_up(old[old["is_direct"]], new[~new["is_direct"]])
+
+    return update

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tandemhours.rules import Rules
+from tandemhours.session import settings
 from tandemhours.sources.tables import folder_tables
-from tandemhours.streaming import busy_clients
+from tandemhours.streaming import busy_clients, overlap
 from tandemhours.streaming.high_hours import HighHoursAlerts
 from tandemhours.streaming.ingest import SessionIngest
 from tandemhours.streaming.job import StreamJob
@@ -116,6 +117,18 @@ def test_entries_pair_across_batches_and_are_forgotten_later(create, inbox):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_a_day_of_entries_is_packed_into_few_rows_of_state(spark, create, inbox, monkeypatch):
+    monkeypatch.setattr(overlap, "PAIRS_PER_PIECE", 7)
+    job, clients = create(OverlapMatcher), range(200)
+    inbox.put(job, *(direct(1, "20:00", "2024-01-11 04:00", client=n) for n in clients))
+    [query] = job.run(inbox.path)
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 2 * 8
+    later = (supervision(8, "20:00", "2024-01-11 00:30", client=n) for n in clients)
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        inbox.deliver(job, *later)
+    assert rows(job.result()) == [(n + 1, n + 201, n, 270) for n in clients]
+
+
 def test_entries_from_before_the_first_watermark_pair_once(create, inbox):
     job, times = create(OverlapMatcher), ("1969-12-31 09:00", "1969-12-31 12:00")
     inbox.deliver(job, direct(1, *times), supervision(8, *times))
