@@ -5,6 +5,7 @@ import json
 from datetime import date
 from pathlib import Path
 from shutil import copytree
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from tandemhours.files import Folder, OutputFolder
 from tandemhours.jobs.catalog import list_reports
 from tandemhours.periods import Period
 from tandemhours.session import settings
+from tandemhours.sinks import sheets as sheet_sink
 from tandemhours.sinks.reports import ReportStore
 from tandemhours.sinks.sheets import BROWSABLE_COPIES_SETTING
 from tests.builders import report_of
@@ -132,3 +134,10 @@ def test_a_manifest_is_replaced_on_storage_that_only_spark_reaches(spark, mounte
         folder.put_text("manifests/day.json", text)
         assert folder.read_text("manifests/day.json") == text
     assert (tmp_path / "manifests/day.json").read_text() == "second"
+
+
+def test_the_edition_and_its_copy_share_one_ranking(spark, tmp_path):
+    with patch.object(sheet_sink, "write_files", wraps=sheet_sink.write_files) as write:
+        ReportStore(spark, tmp_path).publish(report_of(spark, MONDAY, ["North"] * 3), MONDAY)
+    plans = [call.args[0]._jdf.queryExecution().analyzed() for call in write.call_args_list]
+    assert ["row_number" in plan.toString() for plan in plans] == [False, False]
