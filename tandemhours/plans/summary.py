@@ -156,6 +156,8 @@ def office_hours(detail: DataFrame) -> DataFrame:
     name = display_name("direct_first_name", "direct_last_name")
     name_rank = F.struct(*nulls_last(*_DUPLICATE_KEY), name.alias("name"))
     provider = Window.partitionBy("direct_provider_id", "run_date")
+    # One shuffle serves both aggregations, and plain rows are narrower than their partial results.
+    detail = detail.where("direct_provider_id IS NOT NULL").repartition(*_PROVIDER_OFFICE)
     return (
         collapse_supervisors(detail, F.max(F.when(name.isNotNull(), name_rank)).alias("name_rank"))
         .groupBy(*_PROVIDER_OFFICE)

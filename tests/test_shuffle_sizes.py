@@ -41,3 +41,7 @@ def test_a_screen_loses_no_row_and_passes_every_wanted_key(spark, monkeypatch, b
     assert rows(suspects.union(others)) == rows(table)
     assert others.where("id % 10 = 0").isEmpty()
     assert suspects.count() <= most
+
+
+def test_the_roll_up_shuffles_the_detail_once_and_then_its_totals(detail):
+    assert shuffled_rows(summary.office_hours(detail.localCheckpoint())) == [10, 1000]
