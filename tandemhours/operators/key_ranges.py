@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tandemhours.operators.skew import broadcast_if_small
+from tandemhours.operators.screen import screen
+from tandemhours.operators.skew import is_small
 
 PAGE_ROWS = 1000
 MAX_RANGES = 512
@@ -36,7 +37,11 @@ def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if not listed:
         return rows.where("false")
     if len(listed) > MAX_LISTED_KEYS:
-        spans, keys = _occupied_cells(keys, key), broadcast_if_small(keys)
+        spans = _occupied_cells(keys, key)
+        if is_small(keys):
+            keys = F.broadcast(keys)
+        else:
+            rows, _ = screen(rows, keys, key)
     else:
         spans, keys = covering_ranges([(value, value) for (value,) in listed]), F.broadcast(keys)
         if len(spans) <= MAX_RANGES:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tandemhours.functions.columns import ColumnOrName
 from tandemhours.functions.hours import to_hours
-from tandemhours.operators.interval_join import interval_join
+from tandemhours.operators.interval_join import crowded_keys, interval_join
+from tandemhours.operators.skew import IS_HOT
 from tandemhours.plans.entries import (
     CLIENT_ROLES,
     of_role,
@@ -108,7 +109,14 @@ def total_overlap(pairs: DataFrame, *by: ColumnOrName) -> DataFrame:
 
 def known_overlap(entries: DataFrame, clients: DataFrame, *by: ColumnOrName) -> DataFrame:
     """``total_overlap`` of the known clients, who are looked up after the rows are summed."""
-    pairs = overlapping_sessions(distinct_sessions(entries), census=_pairable(entries))
+    entries = with_default_location(_pairable(entries)).select(*SESSION_KEY)
+    # Copies can multiply the work only for a crowded client. No other is worth a shuffle for them.
+    ordinary, crowd = entries, entries.limit(0)
+    if crowded := crowded_keys(entries, ["client_contact_id"]):
+        marked = crowded.mark(entries)
+        ordinary, crowd = marked.where(~F.col(IS_HOT)), marked.where(IS_HOT)
+    sessions = ordinary.selectExpr(*SESSION_KEY, "1L AS copies").union(distinct_sessions(crowd))
+    pairs = overlapping_sessions(sessions, census=crowd)
     return with_client(total_overlap(pairs, *by), clients, "left_semi")
 
 

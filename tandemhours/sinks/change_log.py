@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.operators.key_ranges import key_layout, only_keys
+from tandemhours.operators.screen import screen
 from tandemhours.operators.skew import is_small
 from tandemhours.sinks.table import Commit, Draft, StoredTable
 from tandemhours.workspace import materialize
@@ -90,14 +91,15 @@ class ChangeLog:
     def _unvoided(self, stored: DataFrame) -> DataFrame:
         markers = stored.where(F.col(IS_MARKER) & (F.col(LOAD) > 0)).select(self._key, LOAD)
         markers = markers.toDF("_voided", "_since")
-        if is_small(markers):
-            markers = F.broadcast(markers)
-        else:
-            newest = markers.groupBy("_voided").agg(F.max("_since").alias("_since"))
-            # Giving up the partitioning lets adaptive execution split a hot key in the join.
-            markers = newest.repartition(F.xxhash64("_voided"))
+        rows = stored.where(~F.col(IS_MARKER))
         is_void = (F.col(self._key) == F.col("_voided")) & (F.col(LOAD) < F.col("_since"))
-        return stored.where(~F.col(IS_MARKER)).join(markers, is_void, "left_anti")
+        if is_small(markers):
+            return rows.join(F.broadcast(markers), is_void, "left_anti")
+        suspects, others = screen(rows, markers.withColumnRenamed("_voided", self._key), self._key)
+        newest = markers.groupBy("_voided").agg(F.max("_since").alias("_since"))
+        # Giving up the partitioning lets adaptive execution split a hot key in the join.
+        markers = newest.repartition(F.xxhash64("_voided"))
+        return others.union(suspects.join(markers, is_void, "left_anti"))
 
     def _stage_load(self, rows: DataFrame, number: int, **options) -> Draft:
         if self._ranged_by:

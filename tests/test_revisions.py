@@ -1,12 +1,17 @@
 from datetime import date
 
 from tandemhours import schemas
+from tandemhours.operators import skew
 from tandemhours.periods import DEFAULT_QUARTER, Period
+from tandemhours.plans.entries import CLIENT_ROLES, select_entries
+from tandemhours.plans.overlap import overlap_hours
 from tandemhours.revisions.current import CurrentEntries
 from tandemhours.revisions.history import entry_versions
 from tandemhours.revisions.queries import billing_entry_history
 from tandemhours.revisions.refresh import OverlapStore
+from tandemhours.sinks.change_log import ChangeLog
 from tandemhours.sources.tables import folder_tables
+from tests.balance import shuffled_rows
 from tests.builders import at, clinic_tables, direct, frame, revision, supervision
 from tests.compare import rows, stored_rows
 
@@ -89,3 +94,21 @@ def test_a_delete_ends_a_version_without_starting_one(spark):
 def test_writing_the_history_again_adds_no_versions(spark, odd_dir, tmp_path):
     first, second = (rows(billing_entry_history(spark, odd_dir, str(tmp_path))) for _ in range(2))
     assert first == second
+
+
+def test_untouched_rows_are_read_without_a_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    table = ChangeLog(spark, tmp_path, "id")
+    table.write(spark.range(5000).selectExpr("id", "false AS is_new"))
+    changed = spark.range(0, 5000, 50).selectExpr("id", "true AS is_new")
+    table.stage(changed, changed).commit()
+    assert sum(shuffled_rows(table.read())) < 1000
+    assert rows(table.read()) == [(n, n % 50 == 0) for n in range(5000)]
+
+
+def test_entries_of_ordinary_clients_are_shuffled_once_for_their_overlap(spark):
+    billed = [direct(1, f"09:{n:02d}", "11:00") for n in range(60)] + [SESSION] * 2
+    tables = clinic_tables(spark, [*billed, supervision(8, "08:00", "09:01")])
+    hours = overlap_hours(select_entries(tables, CLIENT_ROLES), tables["therapy_clients"])
+    assert sum(shuffled_rows(hours)) < 90
+    assert rows(hours, "pair_count") == [(3,)]
