@@ -23,7 +23,9 @@ Range = tuple[int, int]
 def key_layout(rows: DataFrame, key: str) -> dict:
     """The arguments with which ``write_files`` lays rows out by key. A hot key spans files."""
     content = F.xxhash64(*(f"`{name}`" for name in rows.columns))
-    return {"order": [key, content], "options": {"parquet.page.row.count.limit": str(PAGE_ROWS)}}
+    # The default codec finds next to nothing to save in short pages of ids and times.
+    options = {"parquet.page.row.count.limit": str(PAGE_ROWS), "compression": "zstd"}
+    return {"order": [key, content], "options": options}
 
 
 def only_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

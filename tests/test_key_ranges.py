@@ -104,3 +104,9 @@ def test_an_entry_that_moves_on_leaves_each_client_also_after_a_fold(spark, tmp_
     former = current.read(keys(spark, "client_contact_id", [1, 2]))
     assert rows(former, "billing_entry_id") == [(2,)]
     assert rows(current.read(), "billing_entry_id", "client_contact_id") == [(1, 3), (2, 1)]
+
+
+def test_short_pages_of_ids_take_little_room(spark, tmp_path):
+    table = spark.range(3_000_000_000, 3_000_200_000)
+    write_files(table, f"{tmp_path}/table", **key_layout(table, "id"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * 200_000
