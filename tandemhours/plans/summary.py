@@ -105,7 +105,11 @@ def without_supervisors(detail: DataFrame, supervisors: DataFrame | None = None)
     if supervisors is None:
         supervisors = supervisor_names(detail)
     name = ["run_date", "direct_first_name", "direct_last_name"]
-    kept = join_aggregate(detail, supervisors.toDF(*name), name, "left_anti")
+    supervisors = materialize(supervisors.toDF(*name))
+    if is_small(supervisors):
+        kept = detail.join(F.broadcast(supervisors), name, "left_anti")
+    else:
+        kept = join_aggregate(detail, supervisors, name, "left_anti")
     return kept.select(*detail.columns)
 
 

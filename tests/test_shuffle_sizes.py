@@ -45,3 +45,9 @@ def test_a_screen_loses_no_row_and_passes_every_wanted_key(spark, monkeypatch, b
 
 def test_the_roll_up_shuffles_the_detail_once_and_then_its_totals(detail):
     assert shuffled_rows(summary.office_hours(detail.localCheckpoint())) == [10, 1000]
+
+
+def test_a_short_list_of_supervisors_moves_no_detail(detail):
+    kept = summary.without_supervisors(detail)
+    assert shuffled_rows(kept) == []
+    assert kept.count() == 1000
