@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tandemhours import schemas
 from tandemhours.functions.clock import MINUTES_PER_HOUR
 from tandemhours.functions.hours import hours_or_zero, to_hours
-from tandemhours.operators.skew import left_lookup
-from tandemhours.plans.entries import entry_minutes, of_role, with_client
+from tandemhours.operators.ordered import hot_groups
+from tandemhours.operators.skew import IS_HOT, left_lookup
+from tandemhours.plans.entries import CLIENT_ROLES, entry_minutes, of_role, with_client
 from tandemhours.plans.overlap import (
     PAIR_KEY,
     SIDE_NAMES,
@@ -74,9 +75,9 @@ def billed_totals(entries: DataFrame, clients: DataFrame, role: str) -> DataFram
 def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """A row per account, with its billed ``total_minutes`` and the ``overlap_hours`` against it.
 
-    The entries are read once, so all postings see the same state even of a live database.
+    The sessions are read once, so all postings see the same state even of a live database.
     """
-    sessions = materialize(distinct_sessions(entries, per))
+    sessions = materialize(sessions_by_client(entries, per))
     overlap = in_hours(total_overlap(overlapping_sessions(sessions, per), *per, *PAIR_KEY))
     return (
         _overlap_postings(overlap, per)
@@ -89,6 +90,20 @@ def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def sessions_by_client(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """``distinct_sessions``, with those of a client side by side unless they outweigh a task.
+
+    An account's postings then add up before they are shuffled, however many tasks there are.
+    """
+    entries = of_role(entries, *CLIENT_ROLES).where("client_contact_id IS NOT NULL")
+    salts = []
+    if hot := hot_groups(entries, ["client_contact_id"]):
+        salt = F.when(F.col(IS_HOT), F.hash("provider_contact_id", "service_start_time"))
+        entries, salts = hot.mark(entries).withColumn("salt", salt), ["salt"]
+    sessions = distinct_sessions(entries.repartition("client_contact_id", *salts), [*per, *salts])
+    return sessions.drop(*salts).sortWithinPartitions("client_contact_id", "provider_contact_id")
+
+
 def _billed_postings(sessions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """A direct session that was billed twice is posted once, a supervision session twice."""
     role = F.col("entry_role")
@@ -122,10 +137,10 @@ def _overlap_postings(overlap: DataFrame, per: Sequence[str]) -> DataFrame:
     return postings.where(has_person | (F.col("row_type") == OVERLAP_ROW))
 
 
-def apply_weights(accounts: DataFrame, staff: DataFrame) -> DataFrame:
+def apply_weights(accounts: DataFrame, staff: DataFrame, place: str | None = None) -> DataFrame:
     """Multiply billed minutes by the direct provider's weight, dropping those of weight 0."""
     return (
-        with_staff_record(accounts, staff, "direct_provider_id")
+        with_staff_record(accounts, staff, "direct_provider_id", place)
         .where("weight > 0")
         .withColumn("total_minutes", F.expr("total_minutes * weight"))
     )
@@ -163,7 +178,6 @@ def hours_detail(
     entries: DataFrame, tables: Tables, rules: Rules = DEFAULT_RULES, per: Sequence[str] = ()
 ) -> DataFrame:
     """The detail rows of labelled entries. ``tables`` supplies clients, contacts and employees."""
-    accounts = apply_weights(settle_accounts(entries, per), staff_records(tables, rules))
     row_type = F.col("row_type")
     hours = F.when(row_type == OVERLAP_ROW, F.col("overlap_hours")).otherwise(
         F.col("residual_hours")
@@ -173,8 +187,13 @@ def hours_detail(
         "first_name AS supervisor_first_name",
         "last_name AS supervisor_last_name",
     )
-    positive = _with_residual(accounts).where(hours > 0)
-    named = left_lookup(positive, supervisors, "supervisor_provider_id").withColumns(
+    accounts = left_lookup(settle_accounts(entries, per), supervisors, "supervisor_provider_id")
+    # Rows that can merge below share a place, so the provider's lookup brings them together.
+    scattered = F.xxhash64("client_contact_id", "supervisor_first_name", "supervisor_last_name")
+    placed = accounts.withColumn("place", F.coalesce("direct_provider_id", scattered))
+    weighted = apply_weights(placed, staff_records(tables, rules), "place")
+    positive = _with_residual(weighted).where(hours > 0)
+    named = positive.withColumns(
         {
             "direct_first_name": F.col("first_name"),
             "direct_last_name": F.col("last_name"),
@@ -186,8 +205,8 @@ def hours_detail(
     # supervision-only rows stay apart.
     stays_apart = F.when(row_type == SUPERVISION_ONLY_ROW, F.col("supervisor_provider_id"))
     shown = [name for name in schemas.DETAIL.names if name in named.columns]
-    merged = named.select(*per, *shown, stays_apart.alias("stays_apart")).distinct()
+    merged = named.select("place", *per, *shown, stays_apart.alias("stays_apart")).distinct()
     # A house account has rows for nearly all staff, so even its totals have to be spread.
-    hashed = merged.withColumn("row_hash", F.hash("*"))
+    hashed = merged.drop("place").withColumn("row_hash", F.hash("*"))
     labelled = with_client(hashed, tables["therapy_clients"], spread_by="row_hash", census=entries)
     return labelled.select(*per, *schemas.DETAIL.names)

@@ -34,10 +34,12 @@ def staff_records(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return join_aggregate(contacts, records, list(keys), "left").drop(*keys).fillna(_UNMATCHED)
 
 
-def with_staff_record(rows: DataFrame, staff: DataFrame, provider: str) -> DataFrame:
+def with_staff_record(
+    rows: DataFrame, staff: DataFrame, provider: str, place: str | None = None
+) -> DataFrame:
     """Add the name, record counts and weight of the person in the column ``provider``."""
     lookup = staff.withColumnRenamed("contact_id", provider)
-    return left_lookup(rows, lookup, provider).fillna(_UNMATCHED)
+    return left_lookup(rows, lookup, provider, place).fillna(_UNMATCHED)
 
 
 def billing_providers(entries: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from tandemhours.quality import queries as quality
 from tandemhours.rules import MEETING
 from tandemhours.session import settings
 from tandemhours.sources.tables import folder_tables
-from tests.balance import NO_HELP_WITH_SKEW, NOTHING_IS_SMALL, largest_task_share
+from tests.balance import NO_HELP_WITH_SKEW, NOTHING_IS_SMALL, largest_task_share, shuffled_rows
+from tests.builders import clinic_tables, direct
 from tests.compare import assert_matches_sql, rows
 
 
@@ -178,3 +179,11 @@ def test_bookings_of_a_single_client_never_reach_the_pair_join(spark):
     assert opposed_bookings(bookings(40_000, 1)).isEmpty()
     sides = opposed_bookings(bookings(40_000, 1).union(bookings(1, 2))).groupBy("is_upper").count()
     assert rows(sides) == [(False, 40_000), (True, 1)]
+
+
+def test_the_detail_is_shuffled_only_to_be_settled_and_for_its_two_names(spark):
+    billed = [direct(1, "09:00", "10:00", location=f"Room {n}") for n in range(100)]
+    tables = clinic_tables(spark, billed + [direct(1, "11:00", "12:00", location="Room 0")])
+    detail = hours_detail(select_entries(tables, CLIENT_ROLES), tables)
+    # The fourth is that of the sessions, for the interval join.
+    assert sum(size >= 100 for size in shuffled_rows(detail)) == 4
