@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tandemhours import schemas
 from tandemhours.files import Folder
 from tandemhours.plans.entries import with_end_month
-from tandemhours.session import together
+from tandemhours.session import settings, together
 from tandemhours.sinks.table import StoredTable
+from tandemhours.sinks.writing import OPEN_FOLDERS
 from tandemhours.sources.tables import CheckedTables, Database, Tables, folder_tables
 
 
@@ -27,7 +28,9 @@ class Landing:
         tables = {name: source[name] for name in schemas.REPORT_SOURCES}
         tables["billing_entries"] = with_end_month(tables["billing_entries"])
         copies = (partial(self._table(name).stage, rows) for name, rows in tables.items())
-        for draft in together(self._spark, *copies):
+        with settings(self._spark, OPEN_FOLDERS):
+            drafts = together(self._spark, *copies)
+        for draft in drafts:
             draft.commit()
 
     def exists(self) -> bool:
@@ -57,11 +60,19 @@ def profile_sources(tables: Tables) -> DataFrame:
 
 
 def _profile(tables: Tables, name: str) -> DataFrame:
-    per_column = ", ".join(
-        f"struct('{column}' AS column_name, count(*) AS row_count,"
-        f" count_if({column} IS NULL) AS null_count, count(DISTINCT {column}) AS distinct_count)"
+    """Each column is counted on its own, so a task holds the values of just one, in narrow rows."""
+    table = tables[name]
+    counts = (
+        table.groupBy(column)
+        .count()
+        .selectExpr(
+            f"'{name}' AS table_name",
+            f"'{column}' AS column_name",
+            "coalesce(sum(count), 0) AS row_count",
+            f"coalesce(sum(count) FILTER (WHERE {column} IS NULL), 0) AS null_count",
+            f"count({column}) AS distinct_count",
+        )
         for column in schemas.TABLES[name].names
-        if column in tables[name].columns
+        if column in table.columns
     )
-    counts = tables[name].selectExpr(f"array({per_column}) AS columns")
-    return counts.selectExpr(f"'{name}' AS table_name", "inline(columns)")
+    return reduce(DataFrame.union, counts)

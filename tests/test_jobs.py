@@ -12,7 +12,7 @@ from tandemhours.errors import MissingInputError
 from tandemhours.jobs.backfill import backfill_months
 from tandemhours.jobs.daily import run_report
 from tandemhours.jobs.extract import run_extract
-from tandemhours.jobs.landing import Landing
+from tandemhours.jobs.landing import Landing, profile_sources
 from tandemhours.jobs.lookup import LocationLookup
 from tandemhours.jobs.merge import run_merge
 from tandemhours.jobs.monitor import RunMonitor
@@ -311,3 +311,14 @@ def test_expiry_that_was_cut_short_loses_and_doubles_no_line(spark, tmp_path, mo
         shelves.expire(run_date)
         stored = rows(shelves.inventory(), "file_name", "shelf", "line_count", "char_count")
         assert stored == [(name, "archived" if name < "b" else "raw", 3, 2) for name in names]
+
+
+def test_a_profile_counts_each_column_on_its_own(spark, capsys):
+    billed = [direct(1, "09:00", "10:00", location=place) for place in ("", "", " ", None)]
+    tables = clinic_tables(spark, billed)
+    profile = profile_sources(tables | {"contacts": tables["contacts"].limit(0)})
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
+    counts = {row[:2]: row[2:] for row in rows(profile)}
+    assert counts["billing_entries", "service_location_name"] == (4, 1, 2)
+    assert counts["contacts", "contact_id"] == (0, 0, 0)
