@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tandemhours.files import OutputFolder
-from tandemhours.sinks.writing import no_rows, write_files
+from tandemhours.session import settings
+from tandemhours.sinks.writing import OPEN_FOLDERS, no_rows, write_files
 
 _SET_ASIDE = -1
 
@@ -56,14 +57,17 @@ class Deliveries:
             shares = [n / slices for n in range(1, slices + 1)]
             (quantiles,) = rows.agg(F.percentile_approx(arrival, shares, 30 * slices)).first()
             cuts = sorted(set(quantiles or []))[:-1]
-        place = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < arrival))
+        # The number of earlier cuts. A lambda would keep the whole step out of generated code.
+        in_order = F.sort_array(F.concat(F.lit(cuts).cast("array<bigint>"), F.array(arrival)))
+        place = F.coalesce(F.array_position(in_order, arrival) - 1, F.lit(0))
         folder = f"waiting/{uuid.uuid4().hex}"
-        metrics = write_files(
-            rows.withColumn("slice", F.when(too_late, _SET_ASIDE).otherwise(place)),
-            self._root / folder,
-            "slice",
-            measure=[F.max(arrival).alias("latest"), F.count_if(too_late).alias("set_aside")],
-        )
+        with settings(rows.sparkSession, OPEN_FOLDERS):
+            metrics = write_files(
+                rows.withColumn("slice", F.when(too_late, _SET_ASIDE).otherwise(place)),
+                self._root / folder,
+                "slice",
+                measure=[F.max(arrival).alias("latest"), F.count_if(too_late).alias("set_aside")],
+            )
         if not metrics["rows"]:
             # An empty batch lets a new job create its tables.
             rows.limit(0).write.parquet(self._root / f"{folder}/slice=0")
