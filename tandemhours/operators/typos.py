@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tandemhours.session import tasks_for
+from tandemhours.workspace import materialize
+
 
 def one_typo_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_text: str, right_text: str
@@ -15,10 +18,19 @@ def one_typo_join(
     out between them. Two texts share such a split only if they are equal or one inserted, deleted
     or replaced code point apart, so the join meets no other pairs. Apart from the keys, the two
     sides' columns must differ in name.
+
+    Spark's size estimates ignore the splits, so they are counted to set the width of the join, and
+    neither side is broadcast.
     """
+    left, right = materialize(left), materialize(right)
+    texts = left.select(F.col(left_text).alias("text")).union(right.select(right_text))
+    (splits,) = texts.selectExpr("coalesce(sum(2 * length(text) + 1), 0)").first()
+    tasks, split_key = tasks_for(left.sparkSession, splits), [*keys, "_split"]
     return (
         _with_splits(left, left_text)
-        .join(_with_splits(right, right_text), [*keys, "_split"])
+        .repartition(tasks, *split_key)
+        .hint("merge")
+        .join(_with_splits(right, right_text).repartition(tasks, *split_key), split_key)
         .where(F.levenshtein(left_text, right_text, threshold=1) == 1)
         .drop("_split")
         .distinct()
