@@ -10,12 +10,13 @@ from tandemhours.periods import Period, as_date
 from tandemhours.plans.detail import DETAIL_ORDER, hours_detail
 from tandemhours.plans.entries import ALL_ROLES, select_entries
 from tandemhours.plans.meetings import meeting_hours
+from tandemhours.plans.overlap import SESSION_KEY
 from tandemhours.plans.runs import dated
 from tandemhours.rules import Rules
 from tandemhours.session import together
 from tandemhours.sources.pull_files import latest_pull_date
 from tandemhours.sources.tables import Tables
-from tandemhours.workspace import distil, materialize, scratch_scope
+from tandemhours.workspace import distil, materialize, materialize_by, scratch_scope
 
 
 def take_detail(entries: DataFrame, tables: Tables, run_date: date, rules: Rules) -> DataFrame:
@@ -24,8 +25,12 @@ def take_detail(entries: DataFrame, tables: Tables, run_date: date, rules: Rules
 
 
 def take_pulls(tables: Tables, period: Period, run_date: date, rules: Rules) -> list[DataFrame]:
-    """The detail and the meeting hours of a period, each computed once."""
-    entries = select_entries(tables, ALL_ROLES, period, rules)
+    """The detail and the meeting hours of a period, each computed once.
+
+    The source's entries are read once. Each later step reads only the roles that it needs.
+    """
+    selected = select_entries(tables, ALL_ROLES, period, rules)
+    entries = materialize_by(selected.select(*SESSION_KEY), "entry_role")
     return together(
         entries.sparkSession,
         lambda: take_detail(entries, tables, run_date, rules),

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.errors import IncompleteCopyError
@@ -51,10 +51,13 @@ def overdue(dates: Sequence[str], day: date, retention_days: int) -> list[str]:
 
 def checksums(rows: DataFrame, *keys: str) -> DataFrame:
     """For each key a ``checksum`` that depends on all its rows, but not on their order."""
+    return rows.groupBy(*keys).agg(F.struct(*_checksum_parts(rows)).alias("checksum"))
+
+
+def _checksum_parts(rows: DataFrame) -> list[Column]:
     # A hash passes over nulls, so it is also told where they are.
     content = F.xxhash64(*(part for name in rows.columns for part in (F.isnull(name), name)))
-    checksum = F.struct(F.count("*"), F.sum(content.cast("decimal(38,0)")))
-    return rows.groupBy(*keys).agg(checksum.alias("checksum"))
+    return [F.count("*").alias("rows"), F.sum(content.cast("decimal(38,0)")).alias("hashes")]
 
 
 class PullShelves:
@@ -138,10 +141,13 @@ class ArchivedPulls:
         return [run for run in archived if run not in in_place or self._is_packed(run)]
 
     def _pack(self, run_dates: list[str]) -> None:
-        records = self.pulls.read(run_dates)
-        draft = self.table.stage(records, run_dates)
-        both = checksums(records, "run_date").union(checksums(draft.read(run_dates), "run_date"))
-        if not both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+        """Copy the pulls, taking their checksum on the way, and commit if the copy has the same.
+
+        A record's hash includes its run date, so one checksum covers all the runs.
+        """
+        records, original = self.pulls.read(run_dates), Observation()
+        draft = self.table.stage(records.observe(original, *_checksum_parts(records)), run_dates)
+        if checksums(draft.read(run_dates)).first().checksum.asDict() != original.get:
             raise IncompleteCopyError(f"The copy in {self.table.folder.path} is not complete")
         draft.commit()
         for run in run_dates:

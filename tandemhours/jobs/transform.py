@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from tandemhours import schemas
 from tandemhours.jobs.outputs import Outputs, RunRecord
 from tandemhours.plans.runs import dated, listed_runs
-from tandemhours.plans.summary import as_summary, high_hours, roll_up, summary_order
+from tandemhours.plans.summary import (
+    as_summary,
+    high_hours,
+    roll_up,
+    summary_order,
+    supervisor_names,
+)
 from tandemhours.quality.runs import merge_counting, transform_metrics
 from tandemhours.session import together
 from tandemhours.sinks.table import partition_values
@@ -27,13 +33,15 @@ def summarise(
 ) -> DataFrame:
     """Save each run's summary, its counts of removed rows, and its rows with too many hours.
 
-    The detail is read once. The summary is returned from a table in the shared folder.
+    The summary and the counts share one list of supervisors. The summary is returned from a table
+    in the shared folder.
     """
     spark, rules, period = outputs.spark, outputs.rules, run and run.period
     merged = merge_counting(detail)
-    hours = materialize(roll_up(merged, rules))
+    supervisors = materialize(supervisor_names(merged))
+    hours = materialize(roll_up(merged, rules, supervisors))
     summary = as_summary(hours)
-    metrics = transform_metrics(merged, hours, listed_runs(spark, run_dates))
+    metrics = transform_metrics(merged, hours, listed_runs(spark, run_dates), supervisors)
     saved, exceptions, _ = together(
         spark,
         lambda: outputs.summary.write(summary, run_dates, period, order=summary_order()),

@@ -40,7 +40,7 @@ from tandemhours.rules import (
 )
 from tandemhours.schemas import HOURS
 from tandemhours.sources.tables import Tables
-from tandemhours.workspace import materialize
+from tandemhours.workspace import materialize_by
 
 # The order of saved detail files. Nulls come first.
 DETAIL_ORDER = (
@@ -75,9 +75,10 @@ def billed_totals(entries: DataFrame, clients: DataFrame, role: str) -> DataFram
 def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """A row per account, with its billed ``total_minutes`` and the ``overlap_hours`` against it.
 
-    The sessions are read once, so all postings see the same state even of a live database.
+    The sessions are read once, so all postings see the same state even of a live database. They
+    are saved by role, so each side of the overlap join reads only its own.
     """
-    sessions = materialize(sessions_by_client(entries, per))
+    sessions = materialize_by(sessions_by_client(entries, per), "entry_role")
     overlap = in_hours(total_overlap(overlapping_sessions(sessions, per), *per, *PAIR_KEY))
     return (
         _overlap_postings(overlap, per)

@@ -100,17 +100,24 @@ def supervisor_names(detail: DataFrame) -> DataFrame:
 def without_supervisors(detail: DataFrame, supervisors: DataFrame | None = None) -> DataFrame:
     """Drop the rows whose direct provider has exactly the name of a supervisor, namesakes too.
 
-    ``supervisors`` defaults to the ``supervisor_names`` of the same rows.
+    ``supervisors`` is a saved table of ``supervisor_names``, by default those of the same rows.
     """
     if supervisors is None:
-        supervisors = supervisor_names(detail)
+        supervisors = materialize(supervisor_names(detail))
+    return _join_supervisors(detail, supervisors, "left_anti").select(*detail.columns)
+
+
+def with_supervisor_flag(detail: DataFrame, supervisors: DataFrame) -> DataFrame:
+    """Add ``is_supervisor``, which holds for the rows that ``without_supervisors`` drops."""
+    return _join_supervisors(detail, supervisors, "left").fillna({"is_supervisor": False})
+
+
+def _join_supervisors(detail: DataFrame, supervisors: DataFrame, how: str) -> DataFrame:
     name = ["run_date", "direct_first_name", "direct_last_name"]
-    supervisors = materialize(supervisors.toDF(*name))
-    if is_small(supervisors):
-        kept = detail.join(F.broadcast(supervisors), name, "left_anti")
-    else:
-        kept = join_aggregate(detail, supervisors, name, "left_anti")
-    return kept.select(*detail.columns)
+    flagged = supervisors.toDF(*name).withColumn("is_supervisor", F.lit(True))
+    if is_small(flagged):
+        return detail.join(F.broadcast(flagged), name, how)
+    return join_aggregate(detail, flagged, name, how)
 
 
 def collapse_supervisors(detail: DataFrame, *measures: Column) -> DataFrame:
@@ -192,9 +199,14 @@ def with_clinic(hours: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def roll_up(merged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``office_hours`` and clinic of those who do not supervise. Reads ``merged`` twice."""
-    return with_clinic(office_hours(without_supervisors(merged)), rules)
+def roll_up(
+    merged: DataFrame, rules: Rules = DEFAULT_RULES, supervisors: DataFrame | None = None
+) -> DataFrame:
+    """``office_hours`` and clinic of those who do not supervise.
+
+    Reads ``merged`` once if its saved ``supervisor_names`` are given, and else twice.
+    """
+    return with_clinic(office_hours(without_supervisors(merged, supervisors)), rules)
 
 
 def as_summary(hours: DataFrame) -> DataFrame:

@@ -35,19 +35,26 @@ def merge_counting(detail: DataFrame) -> DataFrame:
     return materialize(summary.merge_duplicates(summary.with_row_type(detail), *measures))
 
 
-def transform_metrics(merged: DataFrame, summarised: DataFrame, runs: DataFrame) -> DataFrame:
+def transform_metrics(
+    merged: DataFrame, summarised: DataFrame, runs: DataFrame, supervisors: DataFrame | None = None
+) -> DataFrame:
     """Per run, the rows that each step of the transform removed, kept or relabelled.
 
     Takes ``merge_counting`` and its ``roll_up``. A date in ``runs`` without any row counts zeros.
+    Reads ``merged`` once if its saved ``supervisor_names`` are given, and else twice.
     """
-    supervisors = summary.supervisor_names(merged)
-    kept = summary.without_supervisors(merged, supervisors)
-    typed = (f"int(row_type = '{row_type}') AS {name}" for name, row_type in _ROW_TYPES.items())
-    tallies = merged.selectExpr("run_date", "copies", "variants", "1 AS merged")
+    if supervisors is None:
+        supervisors = materialize(summary.supervisor_names(merged))
+    typed = (
+        f"int(NOT is_supervisor AND row_type = '{row_type}') AS {name}"
+        for name, row_type in _ROW_TYPES.items()
+    )
+    tallies = summary.with_supervisor_flag(merged, supervisors).selectExpr(
+        "run_date", "copies", "variants", "1 AS merged", "int(NOT is_supervisor) AS kept", *typed
+    )
     for step in (
         runs.select("run_date"),
         supervisors.selectExpr("run_date", "1 AS supervisor_names"),
-        kept.selectExpr("run_date", "1 AS kept", *typed),
         summarised.selectExpr("run_date", "1 AS summary_rows", "int(is_relabelled) AS relabelled"),
     ):
         tallies = tallies.unionByName(step, allowMissingColumns=True)

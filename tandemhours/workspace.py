@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.files import Folder, ScratchFolder
-from tandemhours.session import is_local
+from tandemhours.session import is_local, settings
+from tandemhours.sinks.writing import OPEN_FOLDERS
 
 _scratch_tables: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", default=None)
 
@@ -60,6 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_by(rows: DataFrame, column: str) -> DataFrame:
+    """``materialize``, with a folder per value of ``column``, so that a filter on it skips files.
+
+    The values must be a few plain words. Their folders are written side by side, without a sort.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with settings(spark, OPEN_FOLDERS):
+        rows.write.partitionBy(column).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows counted in the same pass."""
     seen = Observation()

@@ -1,5 +1,7 @@
 """Seeing on small tables how evenly a large one would be spread over tasks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,11 +22,31 @@ def largest_task_share(result: DataFrame) -> float:
 
 def shuffled_rows(result: DataFrame) -> list[int]:
     """Compute a result, and return the number of rows that went through each of its shuffles."""
+    return _counters(result, "Exchange", "shuffleRecordsWritten")
+
+
+def scanned_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and return the number of rows that each of its Parquet scans read."""
+    return _counters(result, "Scan parquet", "numOutputRows")
+
+
+def counting_reads(table: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same table, and a function that tells how many of its rows any job has read so far."""
+    reads = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: reads.value
+
+
+def _counters(result: DataFrame, kind: str, counter: str) -> list[int]:
     with settings(result.sparkSession, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
         result = result.select("*")
         result.collect()
     steps = [result._jdf.queryExecution().executedPlan()]
     for step in steps:
         steps += map(step.children().apply, range(step.children().size()))
-    shuffles = (step for step in steps if step.nodeName() == "Exchange")
-    return [shuffle.longMetric("shuffleRecordsWritten").value() for shuffle in shuffles]
+    return [step.longMetric(counter).value() for step in steps if step.nodeName().strip() == kind]

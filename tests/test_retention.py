@@ -7,6 +7,7 @@ from shutil import copytree
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tandemhours import schemas
 from tandemhours.cli import main
@@ -16,6 +17,7 @@ from tandemhours.jobs.outputs import Outputs
 from tandemhours.jobs.retention import PullArchive, PullShelves, overdue
 from tandemhours.periods import Period
 from tandemhours.sinks.table import Draft, StoredTable
+from tests.balance import counting_reads
 from tests.builders import frame
 from tests.compare import file_contents, rows, stored_rows
 
@@ -121,6 +123,38 @@ def test_a_pull_stays_if_its_copy_is_incomplete(archive, monkeypatch):
     assert detail.pulls.dates() == RUNS and detail.expired_dates() == []
 
 
+@pytest.mark.parametrize(
+    ("column", "value"), [("run_date", f"DATE '{EMPTY}'"), ("direct_provider_id", "7L")]
+)
+def test_a_pull_stays_if_its_copy_has_other_values(archive, monkeypatch, column, value):
+    stage = StoredTable.stage
+
+    def stage_altered(table, records, days):
+        return stage(table, records.withColumn(column, F.expr(value)), days)
+
+    monkeypatch.setattr(StoredTable, "stage", stage_altered)
+    detail = archive.datasets["detail"]
+    with pytest.raises(IncompleteCopyError):
+        detail.expire(RETENTION_DAY, 90)
+    assert detail.pulls.dates() == RUNS and detail.expired_dates() == []
+
+
+def test_expired_pulls_are_read_once(spark, archive, monkeypatch):
+    detail = archive.datasets["detail"]
+    records, reads = counting_reads(detail.pulls.read([OLD, EMPTY]))
+    monkeypatch.setattr(detail.pulls, "read", lambda _: records)
+    assert detail.expire(RETENTION_DAY, 90) == [OLD, EMPTY]
+    assert reads() == 3
+    assert rows(detail.table.read()) == rows(detail_of(spark, [OLD]))
+
+
+def test_pulls_expire_even_if_none_of_them_has_a_record(spark, archive):
+    detail = archive.datasets["detail"]
+    detail.pulls.write(detail_of(spark, []), [OLD])
+    assert detail.expire(RETENTION_DAY, 90) == detail.expired_dates() == [OLD, EMPTY]
+    assert detail.table.read().isEmpty()
+
+
 def test_a_rerun_of_an_archived_day_replaces_it_in_the_archive(spark, archive):
     detail, corrected = archive.datasets["detail"], detail_of(spark, [OLD], hours=9)
     detail.expire(RETENTION_DAY, 90)
