publish_corrected_report: write sheets without sampling them

Symptom: Each sheet folder, in the main store and in the shared one, read the ranked report twice.
Evidence: The range shuffle ahead of each write ran a sampling stage. The four sheet writes of the query's first daily run read 35,200 rows in 12 stages for a report of 4,400 rows (sf0.1-sized input).
Fix: A sheet starts at the task that its name hashes to and each further page goes to the next task, so files stay in order without a sample. The number of tasks grows with the report's rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2443 -> 2311 s, shuffle 6.60 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 5.52 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7239 -> 7074 s, shuffle 42.16 -> 40.01 GB, spill 0.00 -> 0.00 GB, read 49.18 -> 28.28 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 940 -> 1174 MB.

@@ -19,11 +19,11 @@ from tandemhours.functions.text import sheet_folder
 from tandemhours.periods import Period, period_fields
 from tandemhours.plans.report import clinic_sheets, clinic_totals, flat_sheet
 from tandemhours.rules import DEFAULT_RULES, Rules
-from tandemhours.session import together
+from tandemhours.session import tasks_for, together
 from tandemhours.sinks.manifests import Manifest, Manifests
 from tandemhours.sinks.writing import no_rows, write_files, write_header
 from tandemhours.sources.csv_files import LOSSLESS_READ_OPTIONS
-from tandemhours.workspace import materialize, scratch_scope
+from tandemhours.workspace import materialize_counted, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -69,10 +69,13 @@ class Sheets:
         with scratch_scope():
             if "clinic" in report.columns:
                 rows = clinic_sheets(report, self._rules)
-                page = F.expr(f"(row_position - 1) div {PAGE_ROWS}")
-                # Each folder reads the rows twice, first to sample them. They are ranked only once.
-                filed = materialize(rows.withColumn("sheet", sheet_folder("clinic")))
-                write = partial(write_files, filed, folder_by="sheet", page=page)
+                # The rows are ranked only once, and each folder reads them once.
+                filed, count = materialize_counted(rows.withColumn("sheet", sheet_folder("clinic")))
+                # A sheet starts at the task that its name picks, and each page goes to the next.
+                starts = tasks_for(self._spark, count)
+                page = F.expr(f"int((row_position - 1) div {PAGE_ROWS})")
+                task, tasks = F.pmod(F.hash("sheet"), starts) + page, starts + count // PAGE_ROWS
+                write = partial(write_files, filed, folder_by="sheet", task=task, tasks=tasks)
             else:
                 log.warning("The report of %s has no clinic column; writing one sheet", run_date)
                 rows = flat_sheet(report, self._rules)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from tandemhours.files import Folder
 from tandemhours.functions.columns import ColumnOrName
-from tandemhours.session import shuffle_tasks
 from tandemhours.sources import csv_files
 
 # With this setting, a task writes to so many folders at once before it sorts its rows by folder.
@@ -24,20 +23,21 @@ def write_files(
     *,
     csv: bool = False,
     order: Sequence[ColumnOrName] = (),
-    page: Column | None = None,
+    task: Column | None = None,
+    tasks: int | None = None,
     measure: Sequence[Column] = (),
     options: Mapping[str, str] | None = None,
 ) -> dict[str, int]:
     """Write Parquet or CSV, and return the number of ``rows`` with the aggregates in ``measure``.
 
-    With ``order``, the files of a folder hold its rows in that order when taken by name. ``page``
-    is a value that rises with the order; if it is given, a new file begins only with a new page.
-    ``options`` go to the file writer.
+    With ``order``, the files of a folder hold its rows in that order when taken by name. The rows
+    are sampled to cut them into files, unless ``task`` says which of so many ``tasks`` writes each.
+    That number must not fall along the order of a folder. ``options`` go to the file writer.
     """
     layout = [folder_by] if folder_by else []
-    if page is not None:
+    if task is not None:
         # Small pages cost by the file, not by the byte, so they are not merged into one task.
-        rows = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *layout, page)
+        rows = rows.repartitionById(tasks, task)
     elif order:
         rows = rows.repartitionByRange(*layout, *order)
     # Measured after the range shuffle, whose sampling would count each row a second time.
