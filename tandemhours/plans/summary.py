monitor_daily_runs: read the detail once less to merge duplicates

Symptom: Every daily run read its whole detail three times to merge a few hundred duplicates.
Evidence: After the count of key hashes, a semi join and an anti join each scanned the detail. One daily run's merge read 104,024 rows for a detail of 34,564 (sf0.1-sized input, taken in publish_corrected_report, which runs the same daily job).
Fix: One left join saves the detail and sets the possible duplicates aside. Only those are read again, merged and added to the saved table.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2147 -> 2123 s, shuffle 6.46 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 7.39 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7769 -> 6412 s, shuffle 41.84 -> 38.25 GB, spill 0.00 -> 0.00 GB, read 94.33 -> 39.78 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 906 -> 1174 MB.

@@ -16,7 +16,7 @@ from tandemhours.functions.text import blank_to_null, clean_clinic, display_name
 from tandemhours.operators.skew import broadcast_if_small, is_small, join_aggregate
 from tandemhours.rules import DEFAULT_RULES, DIRECT_ONLY_ROW, OVERLAP_ROW, Rules
 from tandemhours.schemas import HOURS
-from tandemhours.workspace import distil, materialize
+from tandemhours.workspace import distil, materialize, materialize_revising
 
 log = logging.getLogger(__name__)
 
@@ -58,14 +58,15 @@ def with_row_type(detail: DataFrame) -> DataFrame:
     return detail.withColumn("row_type", F.lit(DIRECT_ONLY_ROW))
 
 
-def merge_duplicates(detail: DataFrame, *counts: Column) -> DataFrame:
+def merge_duplicates(detail: DataFrame, *counts: Column, save: bool = False) -> DataFrame:
     """Keep one row of each set of duplicates, adding the aggregates in ``counts``.
 
     Each label takes its first non-null value in the set. Rows without a provider are duplicates
     only if they are identical. One shuffle removes exact and keyed duplicates together.
 
     Only rows whose key has a hash that repeats go through that shuffle. Any other stays as it is,
-    and its counts are 1. The detail is read three times, so it should be a saved table.
+    and its counts are 1. The detail is read three times, so it should be a saved table. With
+    ``save`` it is read twice, and the result is a table in the shared folder.
     """
     whole_row = F.when(F.isnull("direct_provider_id"), F.struct(*LABELS))
     key = "direct_provider_id", "run_date", *_DUPLICATE_KEY
@@ -79,15 +80,18 @@ def merge_duplicates(detail: DataFrame, *counts: Column) -> DataFrame:
         )
         for rank, label in enumerate(LABELS)
     ]
-    merged = (
-        hashed.join(repeated, "key_hash", "left_semi")
-        .groupBy(*key, whole_row.alias("whole_row"))
-        .agg(*firsts, *counts)
-    )
-    added = [name for name in merged.columns if name not in (*_DETAIL_COLUMNS, "whole_row")]
-    single = hashed.join(repeated, "key_hash", "left_anti").select(
-        *_DETAIL_COLUMNS, *(F.lit(1).alias(name) for name in added)
-    )
+
+    def merge(rows: DataFrame) -> DataFrame:
+        sets = rows.groupBy(*key, whole_row.alias("whole_row"))
+        return sets.agg(*firsts, *counts).drop("whole_row")
+
+    merged = merge(hashed.join(repeated, "key_hash", "left_semi"))
+    added = (column for column in merged.schema if column.name not in _DETAIL_COLUMNS)
+    as_single = [*_DETAIL_COLUMNS, *(F.lit(1).cast(c.dataType).alias(c.name) for c in added)]
+    if save:
+        marked = hashed.join(repeated.withColumn("is_repeated", F.lit(True)), "key_hash", "left")
+        return materialize_revising(marked.select(*as_single, "is_repeated"), "is_repeated", merge)
+    single = hashed.join(repeated, "key_hash", "left_anti").select(*as_single)
     return merged.select(*single.columns).union(single)
 
 

@@ -32,7 +32,7 @@ def merge_counting(detail: DataFrame) -> DataFrame:
     """
     variants = F.size(F.collect_set(F.struct(*summary.LABELS))).cast("bigint")
     measures = F.count("*").alias("copies"), variants.alias("variants")
-    return materialize(summary.merge_duplicates(summary.with_row_type(detail), *measures))
+    return summary.merge_duplicates(summary.with_row_type(detail), *measures, save=True)
 
 
 def transform_metrics(

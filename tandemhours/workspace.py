@@ -73,6 +73,28 @@ def materialize_by(rows: DataFrame, column: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
 
 
+def materialize_revising(
+    rows: DataFrame, flag: str, revise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``materialize``, with what ``revise`` makes of the rows that have ``flag`` in their place.
+
+    One pass saves all rows and sets the flagged ones aside, so only these are read a second time.
+    The flag is dropped, and ``revise`` must keep the other columns and their types.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    parted = rows.withColumn(flag, F.when(F.col(flag), "aside").otherwise("final"))
+
+    def read(part: str) -> DataFrame:
+        saved = spark.read.schema(parted.schema).parquet(folder.path)
+        return saved.where(F.col(flag) == part).drop(flag)
+
+    with settings(spark, OPEN_FOLDERS):
+        parted.write.partitionBy(flag).parquet(folder.path)
+    revise(read("aside")).write.parquet(folder / f"{flag}=final", mode="append")
+    return read("final")
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows counted in the same pass."""
     seen = Observation()
