expire_daily_pulls: count the large clients once in each daily run

Symptom: Every daily run scanned and aggregated its month of work twice, only to find the large clients.
Evidence: The session shuffle counted entries per client, and the overlap join then counted sessions per client. In one daily run that was 181,678 rows in 4 stages (sf0.1-sized input, taken in publish_corrected_report, which runs the same daily job).
Fix: A client has no more sessions than entries, so one count of the entries serves both steps. A search on other keys, as in a backfill by month, still takes its own count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2107 -> 2233 s, shuffle 6.04 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 8.63 -> 6.16 GB, longest task 5 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7000 -> 7153 s, shuffle 38.62 -> 37.26 GB, spill 0.00 -> 0.00 GB, read 49.29 -> 32.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 940 -> 1174 MB.

@@ -19,11 +19,11 @@ under two hundred rows. The spans of ordinary keys stay one row each, however ma
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandemhours.functions.clock import align_down, align_up
-from tandemhours.operators.skew import IS_HOT, HotKeys, find_hot_keys
+from tandemhours.operators.skew import IS_HOT, HotKeys, KeyCounts, find_hot_keys
 
 CROWDED_SPANS_SETTING = "spark.tandemhours.crowdedKeySpans"
 DEFAULT_CROWDED_SPANS = 1_000
@@ -35,7 +35,11 @@ _CELL = ["_width", "_cell", "_left_is_later"]
 
 
 def interval_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], census: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    census: DataFrame | None = None,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """One row for each left and right span that have equal keys and share at least a minute.
 
@@ -44,11 +48,11 @@ def interval_join(
     pair repeatedly. Null keys, and spans that are open, empty or inverted, never pair.
 
     Crowded keys are counted at once, in ``census`` if that is given. Pass rows that have the same
-    keys as the two sides but are cheaper to compute.
+    keys as the two sides but are cheaper to compute, or ``counts`` already taken of such rows.
     """
     if census is None:
         census = left.select(*keys).unionByName(right.select(*keys))
-    crowded = crowded_keys(census, keys)
+    crowded = crowded_keys(census, keys, counts)
 
     left, right = (side.where("start_minute < end_minute") for side in (left, right))
     if crowded is not None:
@@ -68,10 +72,16 @@ def interval_join(
     )
 
 
-def crowded_keys(spans: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def crowded_spans(spark: SparkSession) -> int:
+    """The number of spans up to which a key is joined without cells."""
+    return int(spark.conf.get(CROWDED_SPANS_SETTING, str(DEFAULT_CROWDED_SPANS)))
+
+
+def crowded_keys(
+    spans: DataFrame, keys: Sequence[str], counts: KeyCounts | None = None
+) -> HotKeys | None:
     """The keys with too many spans to compare each with every other, if any."""
-    limit = int(spans.sparkSession.conf.get(CROWDED_SPANS_SETTING, str(DEFAULT_CROWDED_SPANS)))
-    return find_hot_keys(spans, keys, limit)
+    return find_hot_keys(spans, keys, crowded_spans(spans.sparkSession), counts=counts)
 
 
 def _with_bounds(spans: DataFrame, side: str) -> DataFrame:

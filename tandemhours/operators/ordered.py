@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tandemhours.functions.columns import ColumnOrName, or_zero
-from tandemhours.operators.skew import IS_HOT, HotKeys, find_hot_keys
+from tandemhours.operators.skew import IS_HOT, HotKeys, KeyCounts, find_hot_keys
 from tandemhours.session import shuffle_tasks
 from tandemhours.workspace import materialize
 
@@ -80,10 +80,13 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys | None:
+def hot_groups(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None, counts: KeyCounts | None = None
+) -> HotKeys | None:
     """The groups that outweigh an average task, if any. ``tasks`` defaults to the session's."""
     spark = rows.sparkSession
-    return find_hot_keys(rows, keys, hot_group_rows(spark), 1 / (tasks or shuffle_tasks(spark)))
+    share = 1 / (tasks or shuffle_tasks(spark))
+    return find_hot_keys(rows, keys, hot_group_rows(spark), share, counts)
 
 
 def scan_groups(

@@ -45,29 +45,57 @@ class HotKeys:
         )
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """The largest keys of a table. One count can serve several searches for hot keys."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    more_than: int
+    total: int
+    largest: list[tuple[int, int]]
+    """The hash and size of the largest keys that have more than ``more_than`` rows."""
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> KeyCounts:
+    """Count the rows of each key, for searches that ask for more than ``more_than`` or above."""
+    counted = _largest_keys(rows, F.expr(_hash_sql(keys)), more_than, MAX_LISTED_HOT_KEYS + 1)
+    return KeyCounts(rows, tuple(keys), more_than, *counted)
+
+
 def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], more_than: int, share: float = 0
+    rows: DataFrame,
+    keys: Sequence[str],
+    more_than: int,
+    share: float = 0,
+    counts: KeyCounts | None = None,
 ) -> HotKeys | None:
     """The keys with more than ``more_than`` rows and more than ``share`` of all rows, if any.
 
-    This runs a job, which reads only the key columns and counts before it shuffles.
+    This runs a job, which reads only the key columns and counts before it shuffles. Earlier
+    ``counts`` stand in for the rows and save that job, if they have these keys and reach as low.
     """
-    hash_sql = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    if counts is None or counts.keys != tuple(keys) or counts.more_than > more_than:
+        counts = count_keys(rows, keys, more_than)
+    hash_sql = _hash_sql(keys)
     key_hash = F.expr(hash_sql)
-    total, largest = _largest_keys(rows, key_hash, more_than, MAX_LISTED_HOT_KEYS + 1)
-    least = max(more_than, share * total)
-    hashes = [f"{value}L" for value, size in largest if size > least]
+    least = max(more_than, share * counts.total)
+    hashes = [f"{value}L" for value, size in counts.largest if size > least]
     if not hashes:
         return None
 
     listed = ", ".join(hashes[:MAX_LISTED_HOT_KEYS])
     table = None
     if len(hashes) > MAX_LISTED_HOT_KEYS:
-        sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+        sizes = counts.rows.groupBy(key_hash.alias("_key_hash")).count()
         table = broadcast_if_small(materialize(sizes.where(F.col("count") > least).drop("count")))
     return HotKeys(key_hash, F.expr(f"{hash_sql} IN ({listed})" if listed else "false"), table)
 
 
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
 def _largest_keys(
     rows: DataFrame, key_hash: Column, more_than: int, limit: int
 ) -> tuple[int, list[tuple[int, int]]]:

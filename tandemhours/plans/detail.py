@@ -19,11 +19,12 @@ from tandemhours import schemas
 from tandemhours.functions.clock import MINUTES_PER_HOUR
 from tandemhours.functions.hours import hours_or_zero, to_hours
 from tandemhours.operators.ordered import hot_groups
-from tandemhours.operators.skew import IS_HOT, left_lookup
+from tandemhours.operators.skew import IS_HOT, KeyCounts, left_lookup
 from tandemhours.plans.entries import CLIENT_ROLES, entry_minutes, of_role, with_client
 from tandemhours.plans.overlap import (
     PAIR_KEY,
     SIDE_NAMES,
+    count_clients,
     distinct_sessions,
     in_hours,
     overlapping_sessions,
@@ -76,10 +77,13 @@ def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """A row per account, with its billed ``total_minutes`` and the ``overlap_hours`` against it.
 
     The sessions are read once, so all postings see the same state even of a live database. They
-    are saved by role, so each side of the overlap join reads only its own.
+    are saved by role, so each side of the overlap join reads only its own. A client has no more
+    sessions than entries, so one count of the entries finds the large clients for both steps.
     """
-    sessions = materialize_by(sessions_by_client(entries, per), "entry_role")
-    overlap = in_hours(total_overlap(overlapping_sessions(sessions, per), *per, *PAIR_KEY))
+    counts = count_clients(entries)
+    sessions = materialize_by(sessions_by_client(entries, per, counts), "entry_role")
+    pairs = overlapping_sessions(sessions, per, counts=counts)
+    overlap = in_hours(total_overlap(pairs, *per, *PAIR_KEY))
     return (
         _overlap_postings(overlap, per)
         .unionByName(_billed_postings(sessions, per), allowMissingColumns=True)
@@ -91,14 +95,16 @@ def settle_accounts(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def sessions_by_client(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def sessions_by_client(
+    entries: DataFrame, per: Sequence[str] = (), counts: KeyCounts | None = None
+) -> DataFrame:
     """``distinct_sessions``, with those of a client side by side unless they outweigh a task.
 
     An account's postings then add up before they are shuffled, however many tasks there are.
     """
     entries = of_role(entries, *CLIENT_ROLES).where("client_contact_id IS NOT NULL")
     salts = []
-    if hot := hot_groups(entries, ["client_contact_id"]):
+    if hot := hot_groups(entries, ["client_contact_id"], counts=counts):
         salt = F.when(F.col(IS_HOT), F.hash("provider_contact_id", "service_start_time"))
         entries, salts = hot.mark(entries).withColumn("salt", salt), ["salt"]
     sessions = distinct_sessions(entries.repartition("client_contact_id", *salts), [*per, *salts])

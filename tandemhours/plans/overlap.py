@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tandemhours.functions.columns import ColumnOrName
 from tandemhours.functions.hours import to_hours
-from tandemhours.operators.interval_join import crowded_keys, interval_join
-from tandemhours.operators.skew import IS_HOT
+from tandemhours.operators.interval_join import crowded_keys, crowded_spans, interval_join
+from tandemhours.operators.ordered import hot_group_rows
+from tandemhours.operators.skew import IS_HOT, KeyCounts, count_keys
 from tandemhours.plans.entries import (
     CLIENT_ROLES,
     of_role,
@@ -68,6 +69,13 @@ def distinct_sessions(entries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def count_clients(entries: DataFrame) -> KeyCounts:
+    """The clients with enough direct and supervision entries to be a hot group or a crowded key."""
+    spark = entries.sparkSession
+    least = min(hot_group_rows(spark), crowded_spans(spark))
+    return count_keys(_pairable(entries), ["client_contact_id"], least)
+
+
 def overlapping_entries(entries: DataFrame, clients: DataFrame) -> DataFrame:
     """Every direct entry and supervision entry of one known client that share a minute."""
     entries = _pairable(entries)
@@ -85,14 +93,17 @@ def overlapping_entries(entries: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def overlapping_sessions(
-    sessions: DataFrame, per: Sequence[str] = (), census: DataFrame | None = None
+    sessions: DataFrame,
+    per: Sequence[str] = (),
+    census: DataFrame | None = None,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Every direct session and supervision session of one client that share a minute.
 
     A row stands for ``pair_count`` pairs of entries, each of ``overlap_minutes``. The copies of a
     session are joined as one row, so that their number does not multiply the work.
     """
-    pairs = _pair_up(sessions, sessions if census is None else census, per)
+    pairs = _pair_up(sessions, sessions if census is None else census, per, counts)
     return pairs.withColumn("pair_count", F.expr("direct_copies * supervision_copies"))
 
 
@@ -134,7 +145,9 @@ def _pairable(entries: DataFrame) -> DataFrame:
     return of_role(entries, *CLIENT_ROLES).where("client_contact_id IS NOT NULL")
 
 
-def _pair_up(rows: DataFrame, census: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def _pair_up(
+    rows: DataFrame, census: DataFrame, per: Sequence[str] = (), counts: KeyCounts | None = None
+) -> DataFrame:
     keys = [*per, "client_contact_id"]
     spans = with_span(rows)
 
@@ -142,4 +155,4 @@ def _pair_up(rows: DataFrame, census: DataFrame, per: Sequence[str] = ()) -> Dat
         own = (f"{old} AS {new}" for old, new in SIDE_NAMES[role].items() if old in rows.columns)
         return of_role(spans, role).selectExpr(*keys, "start_minute", "end_minute", *own)
 
-    return interval_join(side(DIRECT), side(SUPERVISION), keys, census)
+    return interval_join(side(DIRECT), side(SUPERVISION), keys, census, counts)
